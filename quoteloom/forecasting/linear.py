@@ -1,12 +1,13 @@
-"""Ridge regression from the newest scaled feature vector to the next scaled close.
+"""Ridge regression from a sample's scaled history to its next scaled close.
 
 Spark sums the products that make up the normal equations, so a fit over any number of samples comes down
-to one row of 36 numbers per model.
+to one row of a few dozen numbers per model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -19,33 +20,61 @@ from quoteloom.schemas import FEATURES
 RIDGE_PENALTY = 0.01
 
 
-def fit_ridge(samples: DataFrame, by: Sequence[str], penalty: float = RIDGE_PENALTY) -> DataFrame:
-    """An `intercept` and `weights` for the training samples of each group, or of all with an empty `by`.
+@dataclass(frozen=True)
+class LinearForm:
+    """A model whose output is `base`, plus an intercept, plus a weight times each of `inputs`.
 
-    They minimise the squared errors plus `penalty` times the squared weights.
+    The expressions read the newest `look_back` vectors of a sample's `x`.
     """
-    terms = [F.lit(1.0), *_newest_vector(), F.col("y")]
-    sums = [F.coalesce(F.sum(left * right), F.lit(0.0)) for left, right in combinations_with_replacement(terms, 2)]
-    moments = samples.where("is_train").groupBy(*by).agg(F.array(*sums).alias("sums"))
-    solution = numpy_call(_solve, "struct<intercept double, weights array<double>>", "sums", F.lit(penalty))
-    return moments.select(*by, solution.alias("solution")).select(*by, "solution.*")
 
+    look_back: int
+    base: Column
+    inputs: Sequence[Column]
 
-def linear_output(intercept: Column, weights: Column) -> Column:
-    """The scaled close that a model gives for a row's sample."""
-    return sum((weights[index] * value for index, value in enumerate(_newest_vector())), intercept)
+    def fit(self, samples: DataFrame, by: Sequence[str], penalty: float = RIDGE_PENALTY) -> DataFrame:
+        """An `intercept` and `weights` for the training samples of each group, or of all with an empty `by`.
 
+        They minimise the squared errors plus `penalty` times the squared weights.
+        """
+        terms = [F.lit(1.0), *self.inputs, F.col("y") - self.base]
+        sums = [F.coalesce(F.sum(left * right), F.lit(0.0)) for left, right in combinations_with_replacement(terms, 2)]
+        moments = samples.where("is_train").groupBy(*by).agg(F.array(*sums).alias("sums"))
+        solution = numpy_call(
+            _solve, "struct<intercept double, weights array<double>>", "sums", F.lit(len(terms)), F.lit(penalty)
+        )
+        return moments.select(*by, solution.alias("solution")).select(*by, "solution.*")
 
-def _newest_vector() -> list[Column]:
-    return [F.element_at("x", -1)[index] for index in range(len(FEATURES))]
+    def output(self, intercept: Column, weights: Column) -> Column:
+        """The scaled close that a fitted model gives for a row's sample."""
+        return sum((weights[index] * value for index, value in enumerate(self.inputs)), self.base + intercept)
 
 
-def _solve(sums: np.ndarray, penalty: float) -> dict:
-    size = len(FEATURES) + 2
+def newest_features_form() -> LinearForm:
+    """One weight for each feature of the newest row."""
+    return LinearForm(look_back=1, base=F.lit(0.0), inputs=[_recent(name, 1) for name in FEATURES])
+
+
+def jump_reversal_form() -> LinearForm:
+    """The newest close, corrected for its level and for its jump from the median of the last three.
+
+    Small jumps tend to last, while large ones are mostly bad ticks that revert. The cube lets one model
+    learn both; without it, a few bad ticks would teach it to distrust every close.
+    """
+    closes = [_recent("close", back) for back in (1, 2, 3)]
+    median = F.greatest(F.least(*closes[:2]), F.least(F.greatest(*closes[:2]), closes[2]))
+    jump = closes[0] - median
+    return LinearForm(look_back=len(closes), base=closes[0], inputs=[closes[0], jump, jump * jump * jump])
+
+
+def _recent(feature: str, rows_back: int) -> Column:
+    return F.element_at("x", -rows_back)[FEATURES.index(feature)]
+
+
+def _solve(sums: np.ndarray, size: int, penalty: float) -> dict:
     moments = np.zeros((size, size))
     moments[np.triu_indices(size)] = moments.T[np.triu_indices(size)] = sums
     # Centring takes the intercept out of the system, and with it out of the penalty.
     means = moments[0, 1:] / max(moments[0, 0], 1)
     centred = moments[1:, 1:] - np.outer(means, moments[0, 1:])
-    weights = np.linalg.solve(centred[:-1, :-1] + penalty * np.eye(len(FEATURES)), centred[:-1, -1])
+    weights = np.linalg.solve(centred[:-1, :-1] + penalty * np.eye(size - 2), centred[:-1, -1])
     return {"intercept": means[-1] - weights @ means[:-1], "weights": weights}

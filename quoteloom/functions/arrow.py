@@ -18,7 +18,7 @@ import quoteloom
 def arrow_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """Wrap a function on Arrow arrays. Its code travels with the tasks, so executors need no install."""
     cloudpickle.register_pickle_by_value(quoteloom)
-    return F.arrow_udf(function, result_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(function, result_type)
 
 
 def numpy_call(function: Callable[..., Any], result_type: str, *arguments: Column | str) -> Column:

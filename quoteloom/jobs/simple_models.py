@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.forecasting import clustering
-from quoteloom.forecasting.linear import fit_ridge, linear_output
+from quoteloom.forecasting.linear import jump_reversal_form, newest_features_form
 from quoteloom.functions.scaling import feature_range, span, to_price
 from quoteloom.jobs.preparation import save_per_symbol
 from quoteloom.operators.features import feature_series
@@ -17,12 +17,13 @@ from quoteloom.sources.versioned import save
 
 def fit_linear_models(quotes: DataFrame, model_dir: str) -> DataFrame:
     """Fit one ridge model per trainable symbol, save it with its scaler, and return it with its test RMSE."""
-    samples = stage(build_samples(feature_series(quotes), look_back=1).where(is_trainable()))
-    fitted = _scalers(samples).join(fit_ridge(samples, ["symbol"]), "symbol")
+    form = newest_features_form()
+    samples = stage(build_samples(feature_series(quotes), form.look_back).where(is_trainable()))
+    fitted = _scalers(samples).join(form.fit(samples, ["symbol"]), "symbol")
     models = save_per_symbol(fitted, f"{model_dir}/linear_models")
 
     tests = samples.where(~F.col("is_train")).join(models.select("symbol", "intercept", "weights"), "symbol")
-    error = F.col("y") - linear_output(F.col("intercept"), F.col("weights"))
+    error = F.col("y") - form.output(F.col("intercept"), F.col("weights"))
     errors = tests.groupBy("symbol").agg(F.sqrt(F.avg(error * error)).alias("scaled_rmse"))
     return models.join(errors, "symbol").select(
         "symbol",
@@ -40,10 +41,11 @@ def fit_pooled_model(quotes: DataFrame, model_dir: str) -> DataFrame:
     Scaling puts all symbols on one footing, so even a symbol without training samples gets forecasts.
     They come from the model as reloaded from `pooled_model`; the scalers are saved to `pooled_scalers`.
     """
-    samples = stage(build_samples(feature_series(quotes), look_back=1))
+    form = jump_reversal_form()
+    samples = stage(build_samples(feature_series(quotes), form.look_back))
     save(_scalers(samples), f"{model_dir}/pooled_scalers")
-    model = save(fit_ridge(samples, by=[]), f"{model_dir}/pooled_model").first()
-    predicted = to_price(linear_output(F.lit(model.intercept), F.lit(model.weights)))
+    model = save(form.fit(samples, by=[]), f"{model_dir}/pooled_model").first()
+    predicted = to_price(form.output(F.lit(model.intercept), F.lit(model.weights)))
     return samples.where(~F.col("is_train")).select(
         "symbol", "sample_no", "event_time", F.col("close").alias("actual"), predicted.alias("predicted")
     )
