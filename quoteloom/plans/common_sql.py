@@ -88,10 +88,16 @@ JSON_LEGACY_TIME = f"""(
     FROM (SELECT {_WALL_CLOCK} AS wall, wall AT TIME ZONE 'America/New_York' AS late)
 )"""
 
+# DuckDB's own repair of UTF-8 also swallows the byte after a bad one, so stray bytes are replaced in hex.
+_MESSAGE_TEXT = """coalesce(try(decode(value)), decode(unhex(array_to_string([
+    if(len(code) = 2 AND code >= '80', 'EFBFBD', code)
+    FOR code IN regexp_extract_all(hex(value), '[CD].[89AB].|E.(?:[89AB].){2}|F[0-4](?:[89AB].){3}|..')
+], '')), 'replace'))"""
+
 DECODED = f"""decoded AS (
     SELECT message_id, broker_time, doc, doc ->> '$.symbol' AS symbol, {JSON_MILLIS} AS "timestamp",
            {JSON_NUMBERS}, {instant('"timestamp"')} AS event_time
-    FROM (SELECT *, {json_document("decode(value, 'replace')")} AS doc FROM quote_messages)
+    FROM (SELECT *, {_MESSAGE_TEXT} AS message_text, {json_document("message_text")} AS doc FROM quote_messages)
 )"""
 
 FEATURE_ROWS = f"""timed AS (
