@@ -39,7 +39,8 @@ def read_json(text: Column, fields: Mapping[str, str]) -> Column:
 
     def settle(typed: Column) -> Column:
         # If the first closing brace is the last character, nothing can follow the object.
-        is_plain = typed.isNotNull() & typed["_flawed"].isNull() & (F.instr(text, "}") == F.length(text))
+        ends_at_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+        is_plain = typed.isNotNull() & typed["_flawed"].isNull() & ends_at_brace
         return F.when(is_plain, _record(F.lit("object"), {name: typed[name] for name in fields})).otherwise(
             _recheck(text, typed, fields)
         )

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.times import period_start, utc_date
 from quoteloom.operators.averages import WINDOW, averages_by_origin
-from quoteloom.operators.indicators import quote_indicators, revised_indicators, unseen_quotes
-from quoteloom.operators.quotes import finite_quotes, timed_quotes
+from quoteloom.operators.indicators import indicator_inputs, quote_indicators, revised_indicators
+from quoteloom.operators.quotes import finite_quotes, on_utc_dates, timed_quotes, without_instants_of
 from quoteloom.schemas import FEATURES
 from quoteloom.sources.scratch import stage
 from quoteloom.sources.versioned import VersionedTable
 
-_INDICATOR_COLUMNS = ("symbol", "seq", "event_time", "is_new", *FEATURES)
-_INSTANT = ["symbol", "event_time"]
 _WINDOW_KEYS = ["window_start", "symbol"]
 
 
@@ -30,11 +28,13 @@ def refresh_indicators(stored: DataFrame, delivery: DataFrame, path: str) -> Dat
     """
     table = VersionedTable(stored.sparkSession, path, "utc_date")
     if not table.exists():
-        table.upsert(_dated(quote_indicators(stored).withColumn("is_new", F.lit(False)), "event_time"), ["symbol", "seq"])
-    known = table.read()
-    revised = revised_indicators(known, stage(unseen_quotes(known, delivery)))
-    table.upsert(_dated(revised, "event_time"), ["symbol", "seq"])
-    return table.read().select(*_INDICATOR_COLUMNS)
+        history = quote_indicators(stored).withColumn("is_new", F.lit(False))
+        table.replace(table.into_files(_dated(history, "event_time")))
+
+    arrived = stage(_dated(indicator_inputs(delivery), "event_time"))
+    unseen = stage(without_instants_of(arrived, table.read(table.dates_of(arrived))))
+    table.upsert(_dated(revised_indicators(table.read(), unseen), "event_time"), ["symbol", "seq"])
+    return table.read().select("symbol", "seq", "event_time", "is_new", *FEATURES)
 
 
 def refresh_averages(stored: DataFrame, delivery: DataFrame, path: str) -> DataFrame:
@@ -47,17 +47,17 @@ def refresh_averages(stored: DataFrame, delivery: DataFrame, path: str) -> DataF
     stored = _windowed(timed_quotes(stored)).withColumn("is_new", F.lit(False))
     table = VersionedTable(spark, path, "utc_date")
     if not table.exists():
-        table.upsert(_dated(averages_by_origin(stored), "window_start"), _WINDOW_KEYS)
+        table.replace(table.into_files(_dated(averages_by_origin(stored), "window_start")))
 
     arrived = stage(_dated(_windowed(finite_quotes(delivery)), "event_time"))
     log = VersionedTable(spark, f"{path}/deliveries", "utc_date")
     dates = log.dates_of(arrived)
-    log.append(_without_instants_of(arrived, log.read_or_empty(arrived, dates)))
+    log.append(without_instants_of(arrived, log.read_or_empty(arrived, dates)))
 
     touched = arrived.select(*_WINDOW_KEYS).distinct()
-    known = stored.where(utc_date("event_time").cast("string").isin(*dates)).join(touched, _WINDOW_KEYS, "left_semi")
+    known = on_utc_dates(stored, dates).join(touched, _WINDOW_KEYS, "left_semi")
     logged = log.read(dates).drop("utc_date").join(touched, _WINDOW_KEYS, "left_semi")
-    new = _without_instants_of(logged, known).withColumn("is_new", F.lit(True))
+    new = without_instants_of(logged, known).withColumn("is_new", F.lit(True))
     table.upsert(_dated(averages_by_origin(known.unionByName(new)), "window_start"), _WINDOW_KEYS)
     return table.read().drop("utc_date")
 
@@ -67,8 +67,4 @@ def _dated(rows: DataFrame, time: str) -> DataFrame:
 
 
 def _windowed(quotes: DataFrame) -> DataFrame:
-    return quotes.select(*_INSTANT, "close", period_start("event_time", WINDOW).alias("window_start"))
-
-
-def _without_instants_of(quotes: DataFrame, others: DataFrame) -> DataFrame:
-    return quotes.join(others.select(*_INSTANT).distinct(), _INSTANT, "left_anti")
+    return quotes.select("symbol", "event_time", "close", period_start("event_time", WINDOW).alias("window_start"))

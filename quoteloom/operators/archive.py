@@ -13,7 +13,7 @@ from quoteloom.functions.json_values import read_json, variant_kind, variant_str
 from quoteloom.functions.numbers import finite
 from quoteloom.functions.times import MARKET_ZONE, from_wall_clock, utc_date
 from quoteloom.operators.messages import inspect_quotes, message_text
-from quoteloom.operators.quotes import timed_quotes
+from quoteloom.operators.quotes import timed_quotes, without_instants_of
 from quoteloom.schemas import NUMBER_FIELDS, QUOTE_COLUMNS
 from quoteloom.session import prepare
 from quoteloom.sources.scratch import stage
@@ -72,9 +72,8 @@ def unusable_lines(typed_lines: DataFrame) -> DataFrame:
 
 def missing_from_store(archived: DataFrame, stored: DataFrame) -> DataFrame:
     """The first archived quote of each symbol and instant that the store lacks, in the store's layout."""
-    identity = ["symbol", "event_time"]
-    first = archived.groupBy(*identity).agg(*(F.min_by(name, "line_id").alias(name) for name in NUMBER_FIELDS))
-    missing = first.join(stored.select(*identity).distinct(), identity, "left_anti")
+    numbers = [F.min_by(name, "line_id").alias(name) for name in NUMBER_FIELDS]
+    missing = without_instants_of(archived.groupBy("symbol", "event_time").agg(*numbers), stored)
     return missing.withColumn("timestamp", F.unix_millis("event_time")).select(*QUOTE_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.numbers import finite, relative_change
 from quoteloom.operators.quotes import close_series, timed_quotes
 from quoteloom.operators.series import Series
-from quoteloom.schemas import FEATURES
+from quoteloom.schemas import FEATURES, INDICATORS
 from quoteloom.sources.scratch import stage
 
 # How many returns the volatility spans, and how many closes the two moving averages do.
@@ -29,38 +29,45 @@ WARM_UP = max(VOLATILITY_RETURNS, LONG_AVERAGE - 1)
 
 def with_indicators(series: Series) -> Series:
     """Add `returns`, `volatility`, `moving_avg_5`, `moving_avg_10` and `price_diff` of `close`."""
-    earlier = [f"_close_{back}" for back in range(1, WARM_UP + 1)]
+    closes = ["close", *(f"_close_{back}" for back in range(1, WARM_UP + 1))]
 
     def earlier_closes(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag("close", back).over(window) for back, name in enumerate(earlier, start=1)}
+        return {closes[back]: F.lag("close", back).over(window) for back in range(1, len(closes))}
 
     # Arithmetic on lagged closes needs one window pass, and a missing input makes the result null.
-    closes = [F.col(name) for name in ("close", *earlier)]
-    returns = [relative_change(closes[back], closes[back + 1]) for back in range(VOLATILITY_RETURNS)]
-    indicators = {
-        "returns": returns[0],
-        "volatility": _sample_deviation(returns),
-        "moving_avg_5": _mean(closes[:SHORT_AVERAGE]),
-        "moving_avg_10": _mean(closes[:LONG_AVERAGE]),
-        "price_diff": closes[0] - closes[1],
-    }
-    return series.with_neighbours(earlier_closes, before=WARM_UP).with_columns(indicators).drop(*earlier)
+    returns = {f"_return_{back}": relative_change(closes[back], closes[back + 1]) for back in range(VOLATILITY_RETURNS)}
+    deviations = [F.col(name) - F.col("_mean_return") for name in returns]
+    indicators = F.struct(
+        F.col("_return_0").alias("returns"),
+        F.sqrt(reduce(operator.add, (value * value for value in deviations)) / (len(returns) - 1)).alias("volatility"),
+        _mean(closes[:SHORT_AVERAGE]).alias("moving_avg_5"),
+        _mean(closes[:LONG_AVERAGE]).alias("moving_avg_10"),
+        (F.col(closes[0]) - F.col(closes[1])).alias("price_diff"),
+    )
+    # The one-row generator stops later filters from inlining these formulas, which made them six times slower.
+    return (
+        series.with_neighbours(earlier_closes, before=WARM_UP)
+        .with_columns(returns)
+        .with_columns({"_mean_return": _mean(list(returns))})
+        .with_columns({"_indicators": F.explode(F.array(indicators))})
+        .with_columns({name: F.col("_indicators")[name] for name in INDICATORS})
+        .drop(*closes[1:], *returns, "_mean_return", "_indicators")
+    )
+
+
+def indicator_inputs(quotes: DataFrame) -> DataFrame:
+    """The closes of timed quotes, null where they are not finite."""
+    return timed_quotes(quotes).select("symbol", "event_time", finite("close").alias("close"))
 
 
 def quote_indicators(quotes: DataFrame) -> DataFrame:
     """Every timed quote with its indicators, numbered by `seq` from 1 within its symbol."""
-    series = close_series(_timed_closes(quotes)).with_position("seq", start=1)
+    series = close_series(indicator_inputs(quotes)).with_position("seq", start=1)
     return with_indicators(series).rows.select("symbol", "seq", "event_time", *FEATURES)
 
 
-def unseen_quotes(indicators: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The closes of those quotes whose symbol and instant an indicator table lacks."""
-    identity = ["symbol", "event_time"]
-    return _timed_closes(quotes).join(indicators.select(*identity).distinct(), identity, "left_anti")
-
-
 def revised_indicators(indicators: DataFrame, unseen: DataFrame) -> DataFrame:
-    """The rows of an indicator table that `unseen_quotes` add or change. `is_new` marks the added ones.
+    """The rows of an indicator table that the `unseen` inputs add or change. `is_new` marks the added ones.
 
     A symbol is recomputed only from its earliest unseen quote on, plus the rows needed to warm up.
     """
@@ -83,15 +90,5 @@ def revised_indicators(indicators: DataFrame, unseen: DataFrame) -> DataFrame:
     )
 
 
-def _timed_closes(quotes: DataFrame) -> DataFrame:
-    return timed_quotes(quotes).select("symbol", "event_time", finite("close").alias("close"))
-
-
-def _mean(values: Sequence[Column]) -> Column:
-    return reduce(operator.add, reversed(values)) / len(values)
-
-
-def _sample_deviation(values: Sequence[Column]) -> Column:
-    mean = _mean(values)
-    squares = [(value - mean) * (value - mean) for value in values]
-    return F.sqrt(reduce(operator.add, squares) / (len(values) - 1))
+def _mean(names: Sequence[str]) -> Column:
+    return reduce(operator.add, map(F.col, reversed(names))) / len(names)

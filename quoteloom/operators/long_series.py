@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import quotient
 from quoteloom.operators.numbering import number_rows, number_slices
+from quoteloom.session import parallelism
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class LongSeries:
     def of(
         cls, rows: DataFrame, keys: tuple[str, ...], order: Sequence[Column | str], block_rows: int
     ) -> LongSeries:
-        return cls(number_rows(rows, [*keys, *order], "_row_no"), keys, block_rows)._cut_into_blocks()
+        numbered = number_rows(rows, [*keys, *order], "_row_no", ranges=parallelism(rows.sparkSession))
+        return cls(numbered, keys, block_rows)._cut_into_blocks()
 
     @property
     def rows(self) -> DataFrame:
@@ -65,13 +67,10 @@ class LongSeries:
         """Each block borrows the rows around it that its own rows look at."""
         series = self._close_gaps()
         row_no = F.col("_row_no")
-        blocks_in_reach = F.sequence(
-            quotient(F.greatest(row_no - after, F.lit(0)), self.block_rows),
-            quotient(row_no + before, self.block_rows),
-        )
-        padded = series.numbered.withColumn("_block", F.explode(blocks_in_reach)).repartition("_block")
+        in_reach = F.sequence(self._block_of(F.greatest(row_no - after, F.lit(0))), self._block_of(row_no + before))
+        padded = _deal_blocks(series.numbered.withColumn("_block", F.explode(in_reach)))
         computed = padded.withColumns(dict(columns(self._block_window)))
-        return replace(series, numbered=computed.where(F.col("_block") == quotient(row_no, self.block_rows)))
+        return replace(series, numbered=computed.where(F.col("_block") == self._block_of(row_no)))
 
     def with_running_max(self, name: str, value: Column) -> LongSeries:
         """Each block starts from the maximum of the blocks before it."""
@@ -80,7 +79,7 @@ class LongSeries:
         series = self._look_up(maxima.withColumn("_carried", F.max("_carried").over(earlier)), "_block")
         so_far = self._block_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = F.greatest("_carried", F.max(value).over(so_far))
-        return series.transform(lambda rows: rows.withColumn(name, running).drop("_carried"))
+        return series.transform(lambda rows: _deal_blocks(rows).withColumn(name, running).drop("_carried"))
 
     @property
     def _identity(self) -> Column:
@@ -95,8 +94,11 @@ class LongSeries:
         joined = self.numbered.select("*", self._identity).join(F.broadcast(summary), ["_series", *more_keys])
         return replace(self, numbered=joined.drop("_series"))
 
+    def _block_of(self, row_no: Column | str) -> Column:
+        return quotient(row_no, self.block_rows).cast("int")
+
     def _cut_into_blocks(self) -> LongSeries:
-        return self.transform(lambda rows: rows.withColumn("_block", quotient("_row_no", self.block_rows)))
+        return self.transform(lambda rows: rows.withColumn("_block", self._block_of("_row_no")))
 
     def _close_gaps(self) -> LongSeries:
         """Renumber after a filter, so that neighbours have consecutive numbers again."""
@@ -105,3 +107,8 @@ class LongSeries:
         index = F.row_number().over(Window.partitionBy("_block").orderBy("_row_no")) - 1
         numbered = number_slices(self.numbered, F.col("_block"), index, "_row_no")
         return replace(self, numbered=numbered, has_gaps=False)._cut_into_blocks()
+
+
+def _deal_blocks(rows: DataFrame) -> DataFrame:
+    """Hand the blocks to the tasks in turn. Left to sizes, blocks that compress well would be merged again."""
+    return rows.repartitionById(parallelism(rows.sparkSession), "_block")

@@ -20,17 +20,21 @@ def sort_keys(order: Sequence[Column | str]) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, ranges: int | None = None
+) -> DataFrame:
     """Add the column `name`, which counts all rows from `start` in `order`.
 
     Rows are sorted in ranges, and each range is offset by the sizes of those before it. Ties are broken
     by the partition that a row came from, so even a flood of identical rows spreads over many ranges.
+    Unless their number is given, adaptive execution sizes them.
     """
     keys = [*sort_keys(order), F.col("_origin")]
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys)
-    ranges = ranges.sortWithinPartitions(*keys).drop("_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    spread = traced.repartitionByRange(ranges, *keys) if ranges else traced.repartitionByRange(*keys)
+    in_order = spread.sortWithinPartitions(*keys).drop("_origin")
     index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
-    return number_slices(ranges, F.spark_partition_id(), index + start, name)
+    return number_slices(in_order, F.spark_partition_id(), index + start, name)
 
 
 def number_slices(rows: DataFrame, slice_no: Column, index: Column, name: str) -> DataFrame:

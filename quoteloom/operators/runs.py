@@ -13,7 +13,7 @@ from quoteloom.functions.numbers import finite
 from quoteloom.functions.quantiles import approx_percentiles
 from quoteloom.functions.scaling import feature_range, to_price
 from quoteloom.operators.metrics import error_metrics, mean_over_folds, report_line
-from quoteloom.operators.quotes import priced_quotes
+from quoteloom.operators.quotes import only_symbols, priced_quotes
 from quoteloom.operators.samples import HOLDOUT_FOLD
 from quoteloom.operators.series import Series
 
@@ -56,14 +56,15 @@ def error_bands(prices: DataFrame) -> DataFrame:
     return usable.groupBy("preset", "fold").agg(F.count("*").alias("row_count"), *approx_percentiles(error, (5, 50, 95)))
 
 
-def forecast_skill(prices: DataFrame, quotes: DataFrame) -> DataFrame:
+def forecast_skill(predictions: DataFrame, runs: DataFrame, quotes: DataFrame) -> DataFrame:
     """Compare each run's holdout forecasts, in size and direction, with the last close known before them.
 
     Forecasts and quotes share one timeline per symbol, so no forecast is paired with more than one quote.
     """
+    prices = priced_predictions(predictions, runs)
     forecasts = prices.where(_is_holdout() & _is_scored() & F.col("event_time").isNotNull())
     forecasts = forecasts.select("symbol", "event_time", "run_id", "actual", "predicted")
-    closes = priced_quotes(quotes).select("symbol", "event_time", "close")
+    closes = priced_quotes(only_symbols(quotes, runs)).select("symbol", "event_time", "close")
     # A forecast has no close, so it comes before the quotes of its own instant and cannot see them.
     order = ["event_time", F.asc_nulls_first("close")]
     timeline = Series.of(forecasts.unionByName(closes, allowMissingColumns=True), ["symbol"], order)

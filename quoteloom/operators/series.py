@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.operators.long_series import LongSeries
@@ -22,7 +22,7 @@ from quoteloom.session import parallelism
 SPLIT_ROWS = "spark.quoteloom.series.splitRows"
 DEFAULT_SPLIT_ROWS = 250_000
 
-# Blocks are smaller than a task's fair share so that hashing spreads them evenly.
+# Blocks are smaller than a task's fair share so that even a barely long series spreads out.
 _BLOCKS_PER_TASK = 8
 
 
@@ -125,7 +125,9 @@ def _find_long_series(rows: DataFrame, key_hash: Column) -> tuple[list[int], int
     tasks = parallelism(spark)
     limit = int(spark.conf.get(SPLIT_ROWS, str(DEFAULT_SPLIT_ROWS)))
     sizes = rows.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(tasks).collect()
+    total = Observation()
+    candidates = sizes.observe(total, F.sum("size").alias("rows")).where(F.col("size") > limit)
+    largest = candidates.orderBy(F.desc("size")).limit(tasks).collect()
     if largest:
-        limit = max(limit, rows.count() // tasks)
+        limit = max(limit, total.get["rows"] // tasks)
     return [series.key_hash for series in largest if series.size > limit], limit

@@ -33,7 +33,7 @@ def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's holdout forecasts beat the last quote known at the time."""
-    return runs.forecast_skill(_prices(spark, data_dir), read_table(spark, data_dir, "stored_quotes"))
+    return runs.forecast_skill(*_logged_runs(spark, data_dir), read_table(spark, data_dir, "stored_quotes"))
 
 
 def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,7 @@ def last_close_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a registry of each symbol's best run, and return it."""
-    predictions = read_table(spark, data_dir, "scaled_predictions")
-    return promote_runs(predictions, read_table(spark, data_dir, "training_runs"), new_folder(spark, "registry"))
+    return promote_runs(*_logged_runs(spark, data_dir), new_folder(spark, "registry"))
 
 
 def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +57,8 @@ def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    predictions = read_table(spark, data_dir, "scaled_predictions")
-    return runs.priced_predictions(predictions, read_table(spark, data_dir, "training_runs"))
+    return runs.priced_predictions(*_logged_runs(spark, data_dir))
+
+
+def _logged_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "scaled_predictions"), read_table(spark, data_dir, "training_runs")

@@ -15,6 +15,11 @@ LIBRARY_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply `LIBRARY_SETTINGS`, except those that the session's owner has chosen already."""
@@ -28,7 +33,7 @@ def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a prepared session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())

@@ -65,6 +65,10 @@ class VersionedTable:
         dates = rows.select(self.date_column).distinct().select(F.col(self.date_column).cast("string"))
         return {date for (date,) in dates.collect()}
 
+    def into_files(self, rows: DataFrame) -> DataFrame:
+        """Gather each date's rows into few tasks, so that a write leaves few files of an even size."""
+        return rows.hint("rebalance", self.date_column) if self.date_column else rows
+
     def replace(
         self, rows: DataFrame, tag: str | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
@@ -83,12 +87,12 @@ class VersionedTable:
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], tag: str | None = None
     ) -> None:
         """Replace the part of the table that `rows` touch by `combine(that part, rows)`."""
-        if self.date_column is None:
-            self._commit(combine(self.read_or_empty(rows), rows), tag, keep=lambda folder: False)
+        if self.date_column is None or not self.exists():
+            self._commit(self.into_files(combine(self.read_or_empty(rows), rows)), tag, keep=lambda folder: False)
             return
         with cached(rows):
-            dates = self.dates_of(rows) if self.exists() else set()
-            merged = combine(self.read_or_empty(rows, dates), rows).hint("rebalance", self.date_column)
+            dates = self.dates_of(rows)
+            merged = self.into_files(combine(self.read(dates), rows))
             self._commit(merged, tag, keep=lambda folder: _date_of(folder) not in dates)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:

@@ -53,7 +53,9 @@ def start_distinct_store(messages: DataFrame, store: str, runner: StreamRunner)
         table = batch.table(store, "utc_date")
         with cached(batch.rows.distinct()) as quotes:
             known = table.read_or_empty(quotes, table.dates_of(quotes))
-            table.append(quotes.subtract(known).hint("rebalance", "utc_date"), batch.tag)
+            is_same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in QUOTE_COLUMNS]
+            unseen = quotes.alias("new").join(known.alias("known"), is_same, "left_anti")
+            table.append(table.into_files(unseen), batch.tag)
 
     quotes = timed_quotes(decode_quotes(messages)).withColumn("utc_date", utc_date("event_time"))
     return runner.start_batches(quotes, append_unseen)

@@ -34,8 +34,7 @@ def test_metrics_and_their_report_line(spark):
 
 def test_a_forecast_cannot_see_the_quote_of_its_own_instant(spark):
     quotes = [quote("X", at(3), 9.0), quote("X", at(3), 10.0), quote("X", at(4), 0.0), quote("X", at(5), 12.0)]
-    prices = priced_predictions(predictions(spark, (0, 12, 11.5)), runs(spark, 0))
-    (skill,) = rows_of(forecast_skill(prices, store(spark, quotes)))
+    (skill,) = rows_of(forecast_skill(predictions(spark, (0, 12, 11.5)), runs(spark, 0), store(spark, quotes)))
     assert (skill["model_mae"], skill["baseline_mae"], skill["hit_count"]) == (0.5, 2, 1)
 
 
