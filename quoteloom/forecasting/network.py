@@ -24,8 +24,14 @@ _ADAM_BETA_1, _ADAM_BETA_2, _ADAM_EPSILON = 0.9, 0.999, 1e-7
 _PREDICTION_BATCH = 128
 
 
-def _sigmoid(z):
-    return 0.5 * np.tanh(0.5 * z) + 0.5
+def _sigmoid(z, out=None):
+    """By way of tanh, which cannot overflow."""
+    half = z.dtype.type(0.5)
+    out = np.multiply(z, half, out)
+    np.tanh(out, out)
+    out *= half
+    out += half
+    return out
 
 
 # Each activation, and its slope as a function of its output.
@@ -33,7 +39,7 @@ _ACTIVATIONS = {
     "tanh": (np.tanh, lambda a: 1 - a * a),
     "sigmoid": (_sigmoid, lambda a: a * (1 - a)),
     "relu": (lambda z: np.maximum(z, 0), lambda a: a > 0),
-    "linear": (lambda z: z, np.ones_like),
+    "linear": (np.copy, np.ones_like),
 }
 
 
@@ -159,7 +165,9 @@ def _dense(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
         layer.gradients["bias"][:] = flow.sum(0).sum(1)
         return layer.weights["kernel"] @ flow
 
-    return layer.weights["kernel"].T @ x + layer.weights["bias"].T, backward
+    output = np.ascontiguousarray(layer.weights["kernel"].T) @ x
+    output += layer.weights["bias"].T.repeat(x.shape[2], axis=1)
+    return output, backward
 
 
 def _lstm(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
@@ -170,12 +178,14 @@ def _lstm(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
     gates = inflow.reshape(steps, 4, units, samples)
     cell, hidden = np.zeros((2, steps + 1, units, samples), x.dtype)
     admit, forget, candidate, emit = gates.transpose(1, 0, 2, 3)
-    for t in range(steps):
-        z = gates[t] + (recurrent.T @ hidden[t]).reshape(4, units, samples)
-        gates[t] = _sigmoid(z)
-        candidate[t] = activate(z[2])
-        cell[t + 1] = forget[t] * cell[t] + admit[t] * candidate[t]
-        hidden[t + 1] = emit[t] * activate(cell[t + 1])
+    feedback = np.ascontiguousarray(recurrent.T)
+    for t, z in enumerate(inflow):
+        z += np.dot(feedback, hidden[t])
+        proposal = activate(candidate[t])
+        _sigmoid(z, out=z)
+        candidate[t] = proposal
+        memory = np.add(forget[t] * cell[t], admit[t] * proposal, cell[t + 1])
+        np.multiply(emit[t], activate(memory), hidden[t + 1])
 
     def backward(flow):
         shown = activate(cell[1:])

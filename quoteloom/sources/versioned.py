@@ -46,7 +46,7 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(files.list_names(self.spark, self._version_folder))
+        return files.last_name(self.spark, self._version_folder) is not None
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest version, optionally only those of some ISO dates."""
@@ -103,6 +103,18 @@ class VersionedTable:
 
         self.merge(rows, prefer_new, tag)
 
+    def obsolete_folders(self, keep_versions: int = 3) -> list[str]:
+        """The data folders that none of the newest versions uses, which a retention job may remove.
+
+        A write in progress looks the same, so such a job should spare folders that changed recently.
+        """
+        newest = files.list_names(self.spark, self._version_folder)[-keep_versions:]
+        if not newest:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        used = {folder.partition("/")[0] for name in newest for folder in self._load(name).folders}
+        written = files.list_names(self.spark, self._data_folder)
+        return [f"{self._data_folder}/{folder}" for folder in written if folder not in used]
+
     @property
     def _version_folder(self) -> str:
         return f"{self.path}/_versions"
@@ -112,10 +124,11 @@ class VersionedTable:
         return f"{self.path}/data"
 
     def _latest(self) -> _Version | None:
-        names = files.list_names(self.spark, self._version_folder)
-        if not names:
-            return None
-        return _Version(**json.loads(files.read_text(self.spark, f"{self._version_folder}/{names[-1]}")))
+        name = files.last_name(self.spark, self._version_folder)
+        return self._load(name) if name else None
+
+    def _load(self, name: str) -> _Version:
+        return _Version(**json.loads(files.read_text(self.spark, f"{self._version_folder}/{name}")))
 
     def _commit(
         self,

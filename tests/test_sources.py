@@ -58,6 +58,15 @@ class TestVersionedTable:
         table.replace(spark.range(5))
         assert earlier.count() == 2
 
+    def test_only_folders_without_a_use_are_obsolete(self, spark, work):
+        table = VersionedTable(spark, work, "day")
+        (replaced,) = table.replace(entries(spark, ("x", 1, 0))).inputFiles()
+        table.replace(entries(spark, ("a", 1, 1), ("b", 2, 2)))
+        table.upsert(entries(spark, ("b", 2, 3)), ["key"])
+        assert table.obsolete_folders(keep_versions=3) == []
+        (obsolete,) = table.obsolete_folders(keep_versions=1)
+        assert obsolete in replaced
+
     def test_a_missing_table_cannot_be_read(self, spark, work):
         with pytest.raises(FileNotFoundError):
             VersionedTable(spark, work).read()
