@@ -7,8 +7,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_HIDDEN = (".", "_")
-
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path as Hadoop's object."""
@@ -34,18 +32,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(_HIDDEN))
+    return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def last_name(spark: SparkSession, folder: str) -> str | None:
-    """The last of `list_names`, found without fetching each name from the JVM."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return None
-    statuses = system.listStatus(location)
-    spark._jvm.java.util.Arrays.sort(statuses)
-    names = (status.getPath().getName() for status in reversed(statuses))
-    return next((name for name in names if not name.startswith(_HIDDEN)), None)
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest file name that matches a glob. Hadoop sorts them, so only that one leaves the JVM."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -46,7 +46,7 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return files.last_name(self.spark, self._version_folder) is not None
+        return self._latest_name() is not None
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest version, optionally only those of some ISO dates."""
@@ -123,8 +123,11 @@ class VersionedTable:
     def _data_folder(self) -> str:
         return f"{self.path}/data"
 
+    def _latest_name(self) -> str | None:
+        return files.last_match(self.spark, f"{self._version_folder}/*.json")
+
     def _latest(self) -> _Version | None:
-        name = files.last_name(self.spark, self._version_folder)
+        name = self._latest_name()
         return self._load(name) if name else None
 
     def _load(self, name: str) -> _Version:
