@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from quoteloom import commands
+from quoteloom.forecasting.training import TrainingSettings
 from quoteloom.session import build_session
 from quoteloom.sources.topics import open_topic
 
@@ -20,15 +21,16 @@ def seconds(text: str) -> timedelta:
 
 # What each option means and how it is parsed, by the name of the parameter that receives it.
 OPTIONS = {
-    "accepted": {"help": "table for the sound quotes"},
+    "accepted": {"help": "folder for the sound quotes"},
     "archive": {"help": "folder of the JSON-lines archive"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
+    "choices": {"help": "table of the presets that the task select-presets chose"},
     "count": {"type": int, "help": "number of symbols"},
     "data_dir": {"help": "folder holding the input tables as NAME.parquet"},
     "every": {"type": seconds, "help": "take a batch every so many seconds instead of ending after the backlog"},
-    "feed": {"help": "table for the updated averages; without it they are printed"},
+    "feed": {"help": "folder for the updated averages; without it they are printed"},
+    "lateness": {"type": seconds, "help": "seconds for which a window stays open after its end"},
     "legacy_zone": {"help": "time zone in which legacy messages state their time"},
-    "max_epochs": {"type": int, "help": "most epochs that a fit may run"},
     "model_dir": {"help": "folder for models, scalers and metrics"},
     "models": {"help": "table of saved models"},
     "name": {"choices": commands.QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -39,7 +41,6 @@ OPTIONS = {
     "reorder": {"type": seconds, "help": "seconds of event time for which a quote waits for earlier ones"},
     "responses": {"help": "table of landed vendor responses"},
     "runs": {"help": "table of finished training runs"},
-    "seed": {"type": int, "help": "seed for initial weights, shuffling and dropout"},
     "store": {"help": "the quote store"},
     "symbols": {"nargs": "+", "help": "symbols to use"},
     "table": {"choices": commands.FOLLOWED_TABLES, "help": "which table to keep up to date"},
@@ -47,9 +48,19 @@ OPTIONS = {
     "topic": {"type": open_topic, "help": "kafka://SERVERS/NAME, or a folder standing in for a topic"},
     "watchlist": {"help": "table whose `retrain` flags name the symbols to train"},
     "what": {"choices": commands.QUICK_FITS, "help": "what to fit"},
+    "window": {"type": seconds, "help": "length of a window in seconds"},
     "zone": {"help": "time zone of the labels"},
 }
 
+# The options that together make up a command's `settings`, by their name in `TrainingSettings`.
+TRAINING_OPTIONS = {
+    "max_epochs": {"type": int, "help": "most epochs that a fit may run"},
+    "batch_size": {"type": int, "help": "samples per gradient step"},
+    "validation_share": {"type": float, "help": "share of the training samples that decides when to stop"},
+    "scale_on_training_rows": {"action": "store_true", "help": "keep the test period out of the scalers"},
+    "seed": {"type": int, "help": "seed for initial weights, shuffling and dropout"},
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
@@ -66,6 +77,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     options = vars(build_parser().parse_args(argv))
     command = options.pop("command")
+    if settings := {name: options.pop(name) for name in TRAINING_OPTIONS if name in options}:
+        options["settings"] = TrainingSettings(**settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quoteloom").setLevel(logging.INFO)
     command(build_session(f"quoteloom {command.__name__}"), **options)
@@ -75,5 +88,14 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None])
     parser.set_defaults(command=command)
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
-        presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-        parser.add_argument(f"--{parameter.name.replace('_', '-')}", **OPTIONS[parameter.name], **presence)
+        if parameter.name == "settings":
+            for name, option in TRAINING_OPTIONS.items():
+                parser.add_argument(_flag(name), default=getattr(TrainingSettings, name), **option)
+        elif parameter.default is parameter.empty:
+            parser.add_argument(_flag(parameter.name), required=True, **OPTIONS[parameter.name])
+        else:
+            parser.add_argument(_flag(parameter.name), default=parameter.default, **OPTIONS[parameter.name])
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom import schemas
 from quoteloom.forecasting.presets import built_in_presets
-from quoteloom.forecasting.scoring import score_history
+from quoteloom.forecasting.scoring import evaluate_models, score_history
 from quoteloom.forecasting.training import TrainingSettings
 from quoteloom.functions.times import MARKET_ZONE
 from quoteloom.jobs import maintenance, preparation, publishing, refresh, reporting, simple_models
 from quoteloom.jobs.training import TrainingRun
+from quoteloom.operators.averages import LATENESS, WINDOW
 from quoteloom.operators.messages import decode_quotes
 from quoteloom.operators.quotes import distinct_symbols, retrain_symbols
 from quoteloom.operators.reports import TOP_SYMBOLS
 from quoteloom.plans.catalog import QUERIES
 from quoteloom.sources.archives import read_numbered_lines
+from quoteloom.sources.files import stream_parquet
 from quoteloom.sources.tables import read_path, read_quotes
 from quoteloom.sources.topics import Topic
 from quoteloom.sources.versioned import save
@@ -52,9 +55,17 @@ QUICK_FITS = {
 }
 
 
-def publish(spark: SparkSession, responses: str, topic: Topic) -> None:
-    """Publish landed vendor responses as quote messages."""
-    publishing.publish_responses(read_path(spark, responses, schemas.VENDOR_RESPONSES), topic)
+def publish(
+    spark: SparkSession, responses: str, topic: Topic, checkpoint: str | None = None, every: timedelta | None = None
+) -> None:
+    """Publish landed vendor responses as quote messages; with a checkpoint, only those that are new."""
+    if checkpoint:
+        landing = stream_parquet(spark, responses, schemas.VENDOR_RESPONSES)
+        await_queries(flows.start_publishing(landing, topic, StreamRunner(checkpoint, every)))
+    elif every:
+        raise ValueError("publishing at intervals needs a checkpoint")
+    else:
+        publishing.publish_responses(read_path(spark, responses, schemas.VENDOR_RESPONSES), topic)
 
 
 def republish(spark: SparkSession, store: str, topic: Topic, symbols: Sequence[str] | None = None) -> None:
@@ -89,9 +100,12 @@ def process(
     feed: str | None = None,
     archive: str | None = None,
     every: timedelta | None = None,
+    window: timedelta = WINDOW,
+    lateness: timedelta = LATENESS,
 ) -> None:
-    """Store a topic's quotes and keep the live five-minute averages."""
-    flows.process_quotes(topic.subscribe(spark), store, feed, StreamRunner(checkpoint, every), archive)
+    """Store a topic's quotes and keep the live window averages."""
+    runner = StreamRunner(checkpoint, every)
+    flows.process_quotes(topic.subscribe(spark), store, feed, runner, archive, window, lateness)
 
 
 def process_responses(
@@ -104,8 +118,8 @@ def process_responses(
     feed: str | None = None,
 ) -> None:
     """Take vendor responses all the way to the archive, the store and the averages."""
-    landed = read_path(spark, responses, schemas.VENDOR_RESPONSES)
-    flows.process_responses(landed, topic, archive, store, feed, StreamRunner(checkpoint))
+    landing = stream_parquet(spark, responses, schemas.VENDOR_RESPONSES)
+    flows.process_responses(landing, topic, archive, store, feed, checkpoint)
 
 
 def validate(
@@ -196,15 +210,17 @@ def forecast(
     spark: SparkSession,
     store: str,
     model_dir: str,
+    settings: TrainingSettings,
     symbols: Sequence[str] | None = None,
     watchlist: str | None = None,
     presets: str | None = None,
+    choices: str | None = None,
     task: str = "all",
-    max_epochs: int = TrainingSettings.max_epochs,
-    seed: int = TrainingSettings.seed,
 ) -> None:
     """Cross-validate, train, score and save a network for each listed symbol, or else for all."""
-    run = _training_run(spark, store, model_dir, symbols, watchlist, presets, TrainingSettings(max_epochs, seed=seed))
+    run = _training_run(spark, store, model_dir, symbols, watchlist, presets, settings)
+    if choices:
+        run = replace(run, choices=read_path(spark, choices))
     TRAINING_TASKS[task](run).show(truncate=False)
 
 
@@ -213,17 +229,22 @@ def retrain(
     store: str,
     models: str,
     model_dir: str,
+    settings: TrainingSettings,
     symbols: Sequence[str] | None = None,
     watchlist: str | None = None,
     presets: str | None = None,
-    max_epochs: int = TrainingSettings.max_epochs,
-    seed: int = TrainingSettings.seed,
 ) -> None:
     """Train on from saved networks, and replace those that improve in the model folder's registry."""
-    run = _training_run(spark, store, model_dir, symbols, watchlist, presets, TrainingSettings(max_epochs, seed=seed))
+    run = _training_run(spark, store, model_dir, symbols, watchlist, presets, settings)
     run.retrain(read_path(spark, models, schemas.SAVED_MODELS)).show(truncate=False)
 
 
+def evaluate(spark: SparkSession, store: str, models: str, output: str) -> None:
+    """Measure the holdout errors of the saved networks."""
+    errors = evaluate_models(read_quotes(spark, store), read_path(spark, models, schemas.SAVED_MODELS))
+    save(errors, output).select("symbol", "kind", "report").show(truncate=False)
+
+
 def score(spark: SparkSession, store: str, models: str, output: str) -> None:
     """Predict the stored closes of the symbols that have a saved network."""
     save(score_history(read_quotes(spark, store), read_path(spark, models, schemas.SAVED_MODELS)), output)
@@ -269,6 +290,7 @@ ALL = (
     report,
     forecast,
     retrain,
+    evaluate,
     score,
     fit,
     promote,

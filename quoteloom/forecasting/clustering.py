@@ -44,13 +44,17 @@ def cluster_profiles(profiles: DataFrame, scaling: DataFrame, groups: int = 3, a
     centres, spreads = scaling.first()
     if None in centres:
         return profiles.withColumn("cluster_no", F.lit(None).cast("int"))
-    scores = [(F.col(name) - centre) / spread if spread else F.lit(0.0) for name, centre, spread in zip(TRAITS, centres, spreads)]
+    scores = [
+        (F.col(name) - centre) / spread if spread else F.lit(0.0)
+        for name, centre, spread in zip(TRAITS, centres, spreads, strict=True)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
     models = [KMeans(k=groups, maxIter=100, tol=1e-4, seed=seed).fit(points) for seed in range(attempts)]
     labelled = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     moves = labelled.groupBy("prediction").agg(F.avg("typical_move"), F.avg("stale_share")).collect()
     labels = [label for label, *_ in sorted(moves, key=lambda group: group[1:])]
-    return labelled.select(*profiles.columns, F.array_position(F.lit(labels), F.col("prediction")).cast("int").alias("cluster_no"))
+    cluster_no = F.array_position(F.lit(labels), F.col("prediction")).cast("int")
+    return labelled.select(*profiles.columns, cluster_no.alias("cluster_no"))
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:

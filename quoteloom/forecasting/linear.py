@@ -11,23 +11,27 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.arrow import numpy_call
+from quoteloom.functions.scaling import scaled
+from quoteloom.operators.samples import STEPS, train_count
+from quoteloom.operators.series import Series
 from quoteloom.schemas import FEATURES
 
 RIDGE_PENALTY = 0.01
 
+# The closes of the two feature rows before a sample's newest one.
+EARLIER_CLOSES = ("close_1", "close_2")
+
+_SOLUTION = "struct<intercept double, weights array<double>>"
+
 
 @dataclass(frozen=True)
 class LinearForm:
-    """A model whose output is `base`, plus an intercept, plus a weight times each of `inputs`.
-
-    The expressions read the newest `look_back` vectors of a sample's `x`.
-    """
+    """A model whose output is `base`, plus an intercept, plus a weight times each of `inputs`."""
 
-    look_back: int
     base: Column
     inputs: Sequence[Column]
 
@@ -36,12 +40,12 @@ class LinearForm:
 
         They minimise the squared errors plus `penalty` times the squared weights.
         """
-        terms = [F.lit(1.0), *self.inputs, F.col("y") - self.base]
-        sums = [F.coalesce(F.sum(left * right), F.lit(0.0)) for left, right in combinations_with_replacement(terms, 2)]
-        moments = samples.where("is_train").groupBy(*by).agg(F.array(*sums).alias("sums"))
-        solution = numpy_call(
-            _solve, "struct<intercept double, weights array<double>>", "sums", F.lit(len(terms)), F.lit(penalty)
-        )
+        values = [F.lit(1.0), *self.inputs, F.col("y") - self.base]
+        terms = {f"term_{index}": value for index, value in enumerate(values)}
+        pairs = combinations_with_replacement(map(F.col, terms), 2)
+        sums = F.array(*(F.zeroifnull(F.sum(left * right)) for left, right in pairs))
+        moments = samples.where("is_train").withColumns(terms).groupBy(*by).agg(sums.alias("sums"))
+        solution = numpy_call(_solve, _SOLUTION, "sums", F.lit(len(terms)), F.lit(penalty))
         return moments.select(*by, solution.alias("solution")).select(*by, "solution.*")
 
     def output(self, intercept: Column, weights: Column) -> Column:
@@ -49,9 +53,32 @@ class LinearForm:
         return sum((weights[index] * value for index, value in enumerate(self.inputs)), self.base + intercept)
 
 
+def with_targets(features: Series) -> DataFrame:
+    """Each feature row with `EARLIER_CLOSES` and the next row's `target_time` and `target_close`.
+
+    The linear models read no more of a sample than that, so they are spared its twenty vectors.
+    """
+
+    def surroundings(window: WindowSpec) -> dict[str, Column]:
+        earlier = {name: F.lag("close", back).over(window) for back, name in enumerate(EARLIER_CLOSES, start=1)}
+        target = {"target_time": F.lead("event_time").over(window), "target_close": F.lead("close").over(window)}
+        return earlier | target
+
+    return features.with_neighbours(surroundings, before=len(EARLIER_CLOSES), after=1).rows
+
+
+def flat_samples(rows: DataFrame, scalers: DataFrame) -> DataFrame:
+    """The rows of `with_targets` that are a sample's newest, with scaler, `sample_no`, `is_train` and `y`."""
+    sample_no = F.col("feature_no") - (STEPS - 1)
+    newest = rows.where((sample_no >= 0) & F.col("target_close").isNotNull()).join(scalers, "symbol")
+    return newest.withColumns(
+        {"sample_no": sample_no, "is_train": sample_no < train_count(), "y": scaled("close", "target_close")}
+    )
+
+
 def newest_features_form() -> LinearForm:
     """One weight for each feature of the newest row."""
-    return LinearForm(look_back=1, base=F.lit(0.0), inputs=[_recent(name, 1) for name in FEATURES])
+    return LinearForm(base=F.lit(0.0), inputs=[scaled(name) for name in FEATURES])
 
 
 def jump_reversal_form() -> LinearForm:
@@ -60,14 +87,10 @@ def jump_reversal_form() -> LinearForm:
     Small jumps tend to last, while large ones are mostly bad ticks that revert. The cube lets one model
     learn both; without it, a few bad ticks would teach it to distrust every close.
     """
-    closes = [_recent("close", back) for back in (1, 2, 3)]
-    median = F.greatest(F.least(*closes[:2]), F.least(F.greatest(*closes[:2]), closes[2]))
-    jump = closes[0] - median
-    return LinearForm(look_back=len(closes), base=closes[0], inputs=[closes[0], jump, jump * jump * jump])
-
-
-def _recent(feature: str, rows_back: int) -> Column:
-    return F.element_at("x", -rows_back)[FEATURES.index(feature)]
+    median = F.greatest(F.least(*EARLIER_CLOSES), F.least(F.greatest(*EARLIER_CLOSES), "close"))
+    newest = scaled("close")
+    jump = newest - scaled("close", median)
+    return LinearForm(base=newest, inputs=[newest, jump, jump * jump * jump])
 
 
 def _solve(sums: np.ndarray, size: int, penalty: float) -> dict:

@@ -59,11 +59,18 @@ def built_in_presets(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(BUILT_IN_PRESETS, MODEL_PRESETS)
 
 
-def assign_presets(symbols: DataFrame, presets: DataFrame) -> DataFrame:
-    """Add `preset`, `learning_rate` and `layers` from the preset naming the symbol, else the default."""
+def assign_presets(symbols: DataFrame, presets: DataFrame, choices: DataFrame | None = None) -> DataFrame:
+    """Add `preset`, `learning_rate` and `layers` from the preset naming the symbol, else the default.
+
+    `choices`, one `symbol` and `preset` per row, take precedence over both.
+    """
     details = F.struct("preset", "learning_rate", "layers")
     default = presets.where("is_default").select(details).scalar()
-    assigned = symbols.join(presets.select("symbol", details.alias("own")), "symbol", "left").withColumns(
+    own = presets.select("symbol", details.alias("own"))
+    if choices is not None:
+        chosen = choices.join(presets.drop("symbol"), "preset").select("symbol", details.alias("own"))
+        own = chosen.union(own.join(chosen, "symbol", "left_anti"))
+    assigned = symbols.join(own, "symbol", "left").withColumns(
         {"used_default": F.col("own").isNull(), "assigned": F.coalesce("own", default)}
     )
     return assigned.select(*symbols.columns, "used_default", "assigned.*")

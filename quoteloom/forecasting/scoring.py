@@ -16,8 +16,9 @@ from quoteloom.functions.arrow import numpy_call
 from quoteloom.functions.times import local_date
 from quoteloom.operators.chunks import pack_chunks
 from quoteloom.operators.features import complete_features, feature_series
+from quoteloom.operators.metrics import error_metrics, report_line
 from quoteloom.operators.quotes import only_symbols
-from quoteloom.operators.samples import STEPS
+from quoteloom.operators.samples import STEPS, train_count
 from quoteloom.schemas import FEATURES
 from quoteloom.session import parallelism
 
@@ -32,7 +33,8 @@ def best_models(models: DataFrame) -> DataFrame:
 def predict_closes(features: DataFrame, models: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """The `actual` and `predicted` close of every feature row that has `STEPS` rows before it.
 
-    `models` has one row per value of `keys`. Its columns other than weights and scaler are passed on.
+    Rows are scored by each model that shares their `keys`. Its other columns, except weights and scaler,
+    are passed on.
     """
     scored = _score_chunks(features, models, keys, rows_before=STEPS)
     return scored.withColumnsRenamed({"close": "actual", "price": "predicted"})
@@ -50,6 +52,14 @@ def score_history(quotes: DataFrame, models: DataFrame) -> DataFrame:
     return predictions.select("symbol", "feature_no", "model_id", "event_time", "actual", "predicted")
 
 
+def evaluate_models(quotes: DataFrame, models: DataFrame) -> DataFrame:
+    """The errors, in prices, of every saved model on its symbol's holdout as the store now has it."""
+    counted = feature_series(only_symbols(quotes, models)).with_totals({"feature_count": F.count("*")}).rows
+    predictions = predict_closes(counted.where(F.col("feature_no") >= train_count()), models)
+    per_model = predictions.groupBy("model_id", "symbol", "kind", "preset")
+    return per_model.agg(F.count("*").alias("test_count"), *error_metrics()).select("*", report_line())
+
+
 def forecast_ahead(quotes: DataFrame, models: DataFrame, horizon: int = 10) -> DataFrame:
     """From the last feature row of each New York day, predict `horizon` closes, feeding each one back."""
 
@@ -68,7 +78,8 @@ def forecast_ahead(quotes: DataFrame, models: DataFrame, horizon: int = 10) -> D
     batches = origins.groupBy("symbol", F.year("trade_date")).agg(
         F.collect_list(F.struct("trade_date", "event_time", F.flatten("recent").alias("recent"))).alias("origins")
     )
-    prices = numpy_call(tasks.closes_ahead, "array<array<double>>", _model(), F.flatten("origins.recent"), F.lit(horizon))
+    values = F.flatten("origins.recent")
+    prices = numpy_call(tasks.closes_ahead, "array<array<double>>", _model(), values, F.lit(horizon))
     paths = _pair_with_models(batches, serving, ["symbol"]).withColumn("prices", prices)
     steps = paths.select("symbol", F.inline(F.arrays_zip("origins", "prices"))).select("*", F.posexplode("prices"))
     return steps.select(

@@ -32,6 +32,7 @@ _FIT_DETAILS = [*FIT_KEYS, "train_count", "test_count", "data_min", "data_max"]
 _EPOCH_FIELDS = ("epoch_no", "loss", "val_loss", "mae", "val_mae")
 _HISTORY = "array<struct<epoch_no int, loss double, val_loss double, mae double, val_mae double>>"
 _OUTCOME = f"struct<history {_HISTORY}, best_epoch int, best_layers {SAVED_LAYERS}, final_layers {SAVED_LAYERS}>"
+_SHARD_RESULT = "struct<sample_count bigint, vector array<double>>"
 
 # Shards are dealt runs of this many samples in turn, so that each sees all of a symbol's price levels.
 _RUN_SAMPLES = 128
@@ -145,7 +146,8 @@ def _deal_shards(fits: DataFrame, features: DataFrame) -> DataFrame:
     shards = pack_chunks(
         rows, ["symbol"], "feature_no", [vector], size=_RUN_SAMPLES, overlap=STEPS, hands=F.col("shard_count")
     )
-    return shards.select("symbol", F.col("items.feature_no").alias("feature_nos"), F.flatten("items.vector").alias("values"))
+    feature_nos = F.col("items.feature_no").alias("feature_nos")
+    return shards.select("symbol", feature_nos, F.flatten("items.vector").alias("values"))
 
 
 def _fit_in_one_task(fits: DataFrame, features: DataFrame, fit_count: int) -> DataFrame:
@@ -190,8 +192,8 @@ def _fit_across_shards(fits: DataFrame, features: DataFrame, max_epochs: int) ->
 def _run_epoch(running: DataFrame, shards: DataFrame) -> DataFrame:
     """Advance the `state` of each running fit by one epoch, and add that epoch's losses and errors."""
     mean = F.col("mean")
-    trained = _mean_over_shards(running, shards, tasks.train_shard)
-    trained = stage(trained.withColumns({"loss": mean[0], "mae": mean[1], "state": F.slice(mean, 3, F.size(mean))}).drop(mean))
+    progress = {"loss": mean[0], "mae": mean[1], "state": F.slice(mean, 3, F.size(mean))}
+    trained = stage(_mean_over_shards(running, shards, tasks.train_shard).withColumns(progress).drop(mean))
     validated = _mean_over_shards(trained, shards, tasks.validate_shard)
     return stage(validated.withColumns({"val_loss": mean[0], "val_mae": mean[1]}).drop(mean))
 
@@ -202,11 +204,11 @@ def _mean_over_shards(fits: DataFrame, shards: DataFrame, task: Callable[..., di
     The vectors are summed element by element before the shuffle, so no task sees all of a fit's copies.
     """
     work = shards.join(fits, "symbol").repartition(parallelism(fits.sparkSession))
-    result = numpy_call(task, "struct<sample_count bigint, vector array<double>>", "fit", "state", "feature_nos", "values")
+    result = numpy_call(task, _SHARD_RESULT, "fit", "state", "feature_nos", "values")
     results = work.select(*FIT_KEYS, result.alias("result"))
     elements = results.select(*FIT_KEYS, "result.sample_count", F.posexplode_outer("result.vector"))
     weighted_mean = F.sum(F.col("col") * F.col("sample_count")) / F.sum("sample_count")
     # Networks train in single precision. Rounding to it hides the order in which the shards were summed.
     means = elements.groupBy(*FIT_KEYS, "pos").agg(weighted_mean.cast("float").cast("double").alias("value"))
-    vectors = means.groupBy(*FIT_KEYS).agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"].alias("mean"))
-    return fits.join(vectors, FIT_KEYS)
+    vector = F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]
+    return fits.join(means.groupBy(*FIT_KEYS).agg(vector.alias("mean")), FIT_KEYS)

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.columns import computed_once
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,26 +28,19 @@ _KIND_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean",
 _KIND_BY_VARIANT = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
-def read_json(text: Column, fields: Mapping[str, str]) -> Column:
-    """Parse `text` into a struct of `json_kind` and the top-level `fields`, given as name and type.
+def with_json(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add the struct `name`: the `json_kind` of `text` and its top-level `fields`, given as name and type.
 
     `json_kind` is object, array, string, number, boolean or null if the text is exactly one standard
     JSON value, and is itself null otherwise. A field is null if its key is absent, null or of another
     type, or if the text is no object. Fields of type string and variant take any value.
-
-    The result is a one-row generator, to be used directly in `select` or `withColumn`. Later filters
-    cannot be pushed through a generator, where each of them would parse the text again.
     """
-
-    def settle(typed: Column) -> Column:
-        # If the first closing brace is the last character, nothing can follow the object.
-        ends_at_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-        is_plain = typed.isNotNull() & typed["_flawed"].isNull() & ends_at_brace
-        return F.when(is_plain, _record(F.lit("object"), {name: typed[name] for name in fields})).otherwise(
-            _recheck(text, typed, fields)
-        )
-
-    return F.explode_outer(F.transform(F.array(_parse(text, fields)), settle))
+    typed = F.col(name)
+    is_plain = typed.isNotNull() & typed["_flawed"].isNull() & _ends_at_first_brace(text)
+    plain = _record(F.lit("object"), {field: typed[field] for field in fields})
+    parsed = rows.withColumn(name, _parse(text, fields))
+    settled = parsed.withColumn(name, F.when(is_plain, plain).otherwise(_recheck(text, typed, fields)))
+    return settled.withColumn(name, computed_once(F.col(name)))
 
 
 def variant_kind(value: Column) -> Column:
@@ -72,6 +67,12 @@ def _record(kind: Column, values: Mapping[str, Column]) -> Column:
     return F.struct(kind.alias("json_kind"), *(value.alias(name) for name, value in values.items()))
 
 
+def _ends_at_first_brace(text: Column) -> Column:
+    """If the only closing brace is the last byte, nothing can follow the object."""
+    all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    return text.endswith("}") & ~all_but_last.contains("}")
+
+
 def _recheck(text: Column, typed: Column, fields: Mapping[str, str]) -> Column:
     """Validate the whole text, and keep a number only if its key's last value has the right type."""
 

@@ -7,10 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+from quoteloom.functions.columns import as_column
 
 
 def is_finite(value: Column | str) -> Column:
@@ -28,11 +25,6 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def all_present(*names: str) -> Column:
-    """Whether none of the columns is null."""
-    return F.least(*map(F.isnotnull, names))
-
-
 def relative_change(new: Column | str, old: Column | str) -> Column:
     """`new / old - 1`; null if `old` is zero."""
     return F.try_divide(new, old) - 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import as_column
+from quoteloom.functions.columns import as_column
 from quoteloom.schemas import FEATURES
 
 # A feature whose range is narrower than this differs only by rounding noise and counts as constant.
@@ -24,10 +24,10 @@ def feature_range(feature: str) -> tuple[Column, Column]:
     return F.col("data_min")[index], F.col("data_max")[index]
 
 
-def scaled(feature: str) -> Column:
-    """A feature of the row, mapped so that its scaler's range becomes 0 to 1."""
+def scaled(feature: str, value: Column | str | None = None) -> Column:
+    """A feature of the row, or another `value` in its units, mapped so that the scaler's range becomes 0 to 1."""
     minimum, maximum = feature_range(feature)
-    return (F.col(feature) - minimum) / span(minimum, maximum)
+    return (as_column(feature if value is None else value) - minimum) / span(minimum, maximum)
 
 
 def scaled_vector() -> Column:

@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import as_column, quotient
+from quoteloom.functions.columns import as_column
+from quoteloom.functions.numbers import quotient
 
 MARKET_ZONE = "America/New_York"
 

@@ -19,7 +19,8 @@ class RowBalanceError(RuntimeError):
 
 def migrate_archive(lines: DataFrame, table: str, quarantine: str, legacy_zone: str = MARKET_ZONE) -> DataFrame:
     """Write the archive's quotes of both formats to `table`, and every other line to `quarantine`."""
-    with cached(type_lines(lines, legacy_zone)) as typed:
+    text_if_unusable = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    with cached(type_lines(lines, legacy_zone).withColumn("line_text", text_if_unusable)) as typed:
         save(unusable_lines(typed), quarantine)
         return save(usable_quotes(typed), table)
 

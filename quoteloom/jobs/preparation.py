@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from quoteloom.operators.features import complete_features, feature_series, fit_scalers, scalers_by_feature
+from quoteloom.operators.features import complete_rows, feature_series, fit_scalers, scalers_by_feature
 from quoteloom.operators.quotes import distinct_symbols
 from quoteloom.operators.samples import fold_periods
 from quoteloom.sources.versioned import VersionedTable, save
@@ -31,7 +31,7 @@ def report_skipped(wanted: DataFrame, kept: DataFrame, model_dir: str) -> None:
 
 def refit_scalers(quotes: DataFrame, model_dir: str) -> DataFrame:
     """Fit the scalers of all symbols in `quotes` and save them to `scalers`, one row per feature."""
-    return save_per_symbol(scalers_by_feature(fit_scalers(complete_features(quotes))), f"{model_dir}/scalers")
+    return save_per_symbol(scalers_by_feature(fit_scalers(complete_rows(quotes).rows)), f"{model_dir}/scalers")
 
 
 def lay_out_folds(quotes: DataFrame, model_dir: str) -> DataFrame:

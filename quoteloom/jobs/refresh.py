@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import period_start, utc_date
+from quoteloom.operators import indicators
 from quoteloom.operators.averages import WINDOW, averages_by_origin
-from quoteloom.operators.indicators import indicator_inputs, quote_indicators, revised_indicators
-from quoteloom.operators.quotes import finite_quotes, on_utc_dates, timed_quotes, without_instants_of
+from quoteloom.operators.quotes import finite_quotes, timed_quotes, without_instants_of
+from quoteloom.operators.spans import DailySpans
 from quoteloom.schemas import FEATURES
-from quoteloom.sources.scratch import stage
+from quoteloom.sources.scratch import lookup_table, stage
 from quoteloom.sources.versioned import VersionedTable
 
 _WINDOW_KEYS = ["window_start", "symbol"]
@@ -28,12 +29,20 @@ def refresh_indicators(stored: DataFrame, delivery: DataFrame, path: str) -> Dat
     """
     table = VersionedTable(stored.sparkSession, path, "utc_date")
     if not table.exists():
-        history = quote_indicators(stored).withColumn("is_new", F.lit(False))
+        history = indicators.quote_indicators(stored).withColumn("is_new", F.lit(False))
         table.replace(table.into_files(_dated(history, "event_time")))
 
-    arrived = stage(_dated(indicator_inputs(delivery), "event_time"))
-    unseen = stage(without_instants_of(arrived, table.read(table.dates_of(arrived))))
-    table.upsert(_dated(revised_indicators(table.read(), unseen), "event_time"), ["symbol", "seq"])
+    arrived = stage(indicators.indicator_inputs(delivery))
+    spans = DailySpans.of(arrived)
+    unseen = without_instants_of(arrived, spans.narrow(table.read(spans.dates)))
+    known = table.read()
+    starts = indicators.revision_starts(known, unseen)
+    inputs = stage(indicators.revision_inputs(known, unseen, starts))
+
+    dates = DailySpans.of(inputs.where(~indicators.is_settled())).dates
+    settled = table.read(dates).join(starts, "symbol", "left").where(indicators.is_settled())
+    revised = _dated(indicators.revised_indicators(inputs), "event_time")
+    table.replace_dates(dates, revised.union(settled.select(*revised.columns)))
     return table.read().select("symbol", "seq", "event_time", "is_new", *FEATURES)
 
 
@@ -43,25 +52,34 @@ def refresh_averages(stored: DataFrame, delivery: DataFrame, path: str) -> DataF
     A missing table is first built from `stored`. Delivered quotes are logged beside the table, and touched
     windows are recomputed from store and log rather than added to, so no quote can count twice.
     """
-    spark = stored.sparkSession
     stored = _windowed(timed_quotes(stored)).withColumn("is_new", F.lit(False))
-    table = VersionedTable(spark, path, "utc_date")
+    table = VersionedTable(stored.sparkSession, path, "utc_date")
     if not table.exists():
         table.replace(table.into_files(_dated(averages_by_origin(stored), "window_start")))
 
-    arrived = stage(_dated(_windowed(finite_quotes(delivery)), "event_time"))
-    log = VersionedTable(spark, f"{path}/deliveries", "utc_date")
-    dates = log.dates_of(arrived)
-    log.append(without_instants_of(arrived, log.read_or_empty(arrived, dates)))
-
-    touched = arrived.select(*_WINDOW_KEYS).distinct()
-    known = on_utc_dates(stored, dates).join(touched, _WINDOW_KEYS, "left_semi")
-    logged = log.read(dates).drop("utc_date").join(touched, _WINDOW_KEYS, "left_semi")
-    new = without_instants_of(logged, known).withColumn("is_new", F.lit(True))
-    table.upsert(_dated(averages_by_origin(known.unionByName(new)), "window_start"), _WINDOW_KEYS)
+    arrived = stage(finite_quotes(delivery).select("symbol", "event_time", "close"))
+    spans = DailySpans.of(arrived, WINDOW)
+    logged = _log_delivery(arrived, spans, f"{path}/_deliveries")
+
+    touched = lookup_table(_windowed(arrived).select(*_WINDOW_KEYS).distinct())
+    known = spans.narrow(stored).join(touched, _WINDOW_KEYS, "left_semi")
+    delivered = _windowed(logged).join(touched, _WINDOW_KEYS, "left_semi")
+    new = without_instants_of(delivered, known).withColumn("is_new", F.lit(True))
+    recomputed = _dated(averages_by_origin(known.unionByName(new)), "window_start")
+    untouched = table.read(spans.dates).join(touched, _WINDOW_KEYS, "left_anti")
+    table.replace_dates(spans.dates, recomputed.unionByName(untouched))
     return table.read().drop("utc_date")
 
 
+def _log_delivery(arrived: DataFrame, spans: DailySpans, path: str) -> DataFrame:
+    """Add the instants that no earlier delivery had to the log, and return the log's quotes within `spans`."""
+    log = VersionedTable(arrived.sparkSession, path, "utc_date")
+    if log.exists():
+        arrived = without_instants_of(arrived, spans.narrow(log.read(spans.dates)))
+    log.append(_dated(arrived, "event_time"))
+    return spans.narrow(log.read(spans.dates))
+
+
 def _dated(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("utc_date", utc_date(time))
 

@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.forecasting import clustering
-from quoteloom.forecasting.linear import jump_reversal_form, newest_features_form
+from quoteloom.forecasting import clustering, linear
 from quoteloom.functions.scaling import feature_range, span, to_price
 from quoteloom.jobs.preparation import save_per_symbol
-from quoteloom.operators.features import feature_series
-from quoteloom.operators.samples import build_samples, is_trainable, sample_count, train_count
-from quoteloom.sources.scratch import stage
+from quoteloom.operators.features import feature_series, fit_scalers
+from quoteloom.operators.samples import is_trainable, sample_count, train_count
+from quoteloom.schemas import FEATURES
+from quoteloom.sources.scratch import lookup_table, stage
 from quoteloom.sources.versioned import save
 
 
 def fit_linear_models(quotes: DataFrame, model_dir: str) -> DataFrame:
     """Fit one ridge model per trainable symbol, save it with its scaler, and return it with its test RMSE."""
-    form = newest_features_form()
-    samples = stage(build_samples(feature_series(quotes), form.look_back).where(is_trainable()))
-    fitted = _scalers(samples).join(form.fit(samples, ["symbol"]), "symbol")
-    models = save_per_symbol(fitted, f"{model_dir}/linear_models")
+    form = linear.newest_features_form()
+    rows = stage(linear.with_targets(feature_series(quotes)).select("symbol", "feature_no", *FEATURES, "target_close"))
+    scalers = lookup_table(fit_scalers(rows).where(is_trainable()))
+    samples = linear.flat_samples(rows, scalers)
+    models = save_per_symbol(scalers.join(form.fit(samples, ["symbol"]), "symbol"), f"{model_dir}/linear_models")
 
-    tests = samples.where(~F.col("is_train")).join(models.select("symbol", "intercept", "weights"), "symbol")
+    tests = linear.flat_samples(rows, models).where(~F.col("is_train"))
     error = F.col("y") - form.output(F.col("intercept"), F.col("weights"))
     errors = tests.groupBy("symbol").agg(F.sqrt(F.avg(error * error)).alias("scaled_rmse"))
-    return models.join(errors, "symbol").select(
+    fitted_now = models.join(scalers, "symbol", "left_semi")
+    return fitted_now.join(errors, "symbol").select(
         "symbol",
         train_count().alias("train_count"),
         (sample_count() - train_count()).alias("test_count"),
@@ -39,15 +41,19 @@ def fit_pooled_model(quotes: DataFrame, model_dir: str) -> DataFrame:
     """Fit one ridge model on the training samples of all symbols, and forecast all test samples with it.
 
     Scaling puts all symbols on one footing, so even a symbol without training samples gets forecasts.
-    They come from the model as reloaded from `pooled_model`; the scalers are saved to `pooled_scalers`.
+    They come from the model and the close scalers as reloaded from `pooled_model` and `pooled_scalers`.
     """
-    form = jump_reversal_form()
-    samples = stage(build_samples(feature_series(quotes), form.look_back))
-    save(_scalers(samples), f"{model_dir}/pooled_scalers")
+    form = linear.jump_reversal_form()
+    columns = ["symbol", "feature_no", "close", *linear.EARLIER_CLOSES, "target_time", "target_close"]
+    rows = stage(linear.with_targets(feature_series(quotes)).select(*columns))
+    samples = linear.flat_samples(rows, save(fit_scalers(rows, ["close"]), f"{model_dir}/pooled_scalers"))
     model = save(form.fit(samples, by=[]), f"{model_dir}/pooled_model").first()
-    predicted = to_price(form.output(F.lit(model.intercept), F.lit(model.weights)))
     return samples.where(~F.col("is_train")).select(
-        "symbol", "sample_no", "event_time", F.col("close").alias("actual"), predicted.alias("predicted")
+        "symbol",
+        "sample_no",
+        F.col("target_time").alias("event_time"),
+        F.col("target_close").alias("actual"),
+        to_price(form.output(F.lit(model.intercept), F.lit(model.weights))).alias("predicted"),
     )
 
 
@@ -58,7 +64,3 @@ def cluster_symbols(quotes: DataFrame, model_dir: str) -> DataFrame:
     clustered = clustering.cluster_profiles(profiles, scaling)
     save(clustering.cluster_means(clustered), f"{model_dir}/cluster_means")
     return clustered
-
-
-def _scalers(samples: DataFrame) -> DataFrame:
-    return samples.where(F.col("sample_no") == 0).select("symbol", "feature_count", "data_min", "data_max")

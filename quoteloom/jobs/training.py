@@ -27,7 +27,7 @@ from quoteloom.operators.features import complete_features, fit_scalers, scalers
 from quoteloom.operators.metrics import METRICS, error_metrics, mean_over_folds, report_line
 from quoteloom.operators.quotes import only_symbols
 from quoteloom.operators.samples import CV_FOLDS, HOLDOUT_FOLD, is_trainable, is_training_row
-from quoteloom.sources.scratch import stage
+from quoteloom.sources.scratch import lookup_table, stage
 from quoteloom.sources.versioned import VersionedTable
 
 
@@ -35,7 +35,8 @@ from quoteloom.sources.versioned import VersionedTable
 class TrainingRun:
     """Trains the distinct `symbols` on `quotes`, with networks from `presets`, and writes to `model_dir`.
 
-    Symbols with too few samples are skipped and listed in the table `skipped_symbols`.
+    Symbols with too few samples are skipped and listed in the table `skipped_symbols`. `choices`, as
+    `select_presets` writes them, override the presets' own assignment.
     """
 
     quotes: DataFrame
@@ -43,6 +44,7 @@ class TrainingRun:
     presets: DataFrame
     model_dir: str
     settings: TrainingSettings = field(default_factory=TrainingSettings)
+    choices: DataFrame | None = None
 
     def forecast(self) -> DataFrame:
         """Cross-validate, train and score each symbol's network. Returns the holdout's forecasts.
@@ -50,7 +52,7 @@ class TrainingRun:
         Writes what `cross_validate` and `train` do, and also `test_metrics` and `forecasts`.
         """
         features, scalers = self._prepare(self.symbols)
-        fits = plan_fits(assign_presets(scalers, self.presets), [HOLDOUT_FOLD, *CV_FOLDS])
+        fits = plan_fits(self._assign(scalers), [HOLDOUT_FOLD, *CV_FOLDS])
         outcomes = run_fits(fits, features, self.settings)
         predictions = stage(predict_test_samples(outcomes, features))
         is_final = F.col("fold") == HOLDOUT_FOLD
@@ -64,14 +66,14 @@ class TrainingRun:
     def train(self) -> DataFrame:
         """Train each symbol's network. Writes `models`, `scalers` and the `learning_curves` it returns."""
         features, scalers = self._prepare(self.symbols)
-        outcomes = run_fits(plan_fits(assign_presets(scalers, self.presets), [HOLDOUT_FOLD]), features, self.settings)
+        outcomes = run_fits(plan_fits(self._assign(scalers), [HOLDOUT_FOLD]), features, self.settings)
         self._save_models(outcomes, scalers)
         return learning_curves(outcomes)
 
     def cross_validate(self) -> DataFrame:
         """Score a fresh network on each fold. Writes `mean_metrics` and the `fold_metrics` it returns."""
         features, scalers = self._prepare(self.symbols)
-        metrics = self._score_folds(assign_presets(scalers, self.presets), features)
+        metrics = self._score_folds(self._assign(scalers), features)
         self._save_fold_metrics(metrics)
         return metrics
 
@@ -86,7 +88,7 @@ class TrainingRun:
             F.sum("test_count").alias("tested_count"), F.avg("rmse").alias("mean_rmse")
         )
         rank = F.row_number().over(Window.partitionBy("symbol").orderBy("mean_rmse", "candidate"))
-        verdicts = assign_presets(means, self.presets).select(
+        verdicts = self._assign(means).select(
             "symbol",
             F.col("candidate").alias("preset"),
             "tested_count",
@@ -135,7 +137,7 @@ class TrainingRun:
     def _prepare(self, symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The feature rows of `symbols`, and the scalers of those that are long enough to train."""
         features = stage(complete_features(only_symbols(self.quotes, symbols)))
-        scalers = fit_scalers(features).where(is_trainable())
+        scalers = lookup_table(fit_scalers(features).where(is_trainable()))
         if self.settings.scale_on_training_rows:
             counts = scalers.select("symbol", "feature_count")
             training_rows = features.join(counts, "symbol").where(is_training_row())
@@ -143,6 +145,9 @@ class TrainingRun:
         report_skipped(symbols, scalers, self.model_dir)
         return features, scalers
 
+    def _assign(self, symbols: DataFrame) -> DataFrame:
+        return assign_presets(symbols, self.presets, self.choices)
+
     def _score_folds(self, networks: DataFrame, features: DataFrame) -> DataFrame:
         outcomes = run_fits(plan_fits(networks, CV_FOLDS), features, self.settings)
         return stage(_fit_metrics(predict_test_samples(outcomes, features)))

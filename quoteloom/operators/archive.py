@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.json_values import read_json, variant_kind, variant_string
+from quoteloom.functions.columns import computed_once
+from quoteloom.functions.json_values import variant_kind, variant_string, with_json
 from quoteloom.functions.numbers import finite
 from quoteloom.functions.times import MARKET_ZONE, from_wall_clock, utc_date
 from quoteloom.operators.messages import inspect_quotes, message_text
 from quoteloom.operators.quotes import timed_quotes, without_instants_of
+from quoteloom.operators.spans import DailySpans
 from quoteloom.schemas import NUMBER_FIELDS, QUOTE_COLUMNS
 from quoteloom.session import prepare
 from quoteloom.sources.scratch import stage
@@ -26,14 +28,13 @@ def to_archive_lines(messages: DataFrame) -> DataFrame:
     """
     text = message_text()
     is_valid = F.is_valid_utf8(text) & F.col("parsed.json_kind").isNotNull()
-    line = F.when(is_valid, F.regexp_replace(text, r"[\r\n]", " "))
-    return messages.select("value", read_json(text, {}).alias("parsed")).select(line.alias("line_text"))
+    one_line = F.when(text.contains("\n") | text.contains("\r"), F.translate(text, "\r\n", "  ")).otherwise(text)
+    return with_json(messages, "parsed", text, {}).select(F.when(is_valid, one_line).alias("line_text"))
 
 
 def describe_lines(lines: DataFrame) -> DataFrame:
     """Each line with its kind of JSON value and, for an object, its number of fields and its symbol."""
-    parsed = lines.select("line_text", read_json(F.col("line_text"), {"symbol": "variant"}).alias("parsed"))
-    return parsed.select(
+    return with_json(lines, "parsed", F.col("line_text"), {"symbol": "variant"}).select(
         "line_text",
         "parsed.json_kind",
         F.array_size(F.array_distinct(F.json_object_keys("line_text"))).alias("field_count"),
@@ -55,9 +56,8 @@ def type_lines(lines: DataFrame, legacy_zone: str = MARKET_ZONE) -> DataFrame:
         .when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("event_time").isNull(), "no_time")
     )
-    return inspected.select(
-        "line_id", "line_text", "message_format", "symbol", "event_time", *NUMBER_FIELDS, reason.alias("reason")
-    )
+    typed = inspected.withColumn("reason", computed_once(reason))
+    return typed.select("line_id", "line_text", "message_format", "symbol", "event_time", *NUMBER_FIELDS, "reason")
 
 
 def usable_quotes(typed_lines: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def unusable_lines(typed_lines: DataFrame) -> DataFrame:
 def missing_from_store(archived: DataFrame, stored: DataFrame) -> DataFrame:
     """The first archived quote of each symbol and instant that the store lacks, in the store's layout."""
     numbers = [F.min_by(name, "line_id").alias(name) for name in NUMBER_FIELDS]
-    missing = without_instants_of(archived.groupBy("symbol", "event_time").agg(*numbers), stored)
+    candidates = stage(archived.groupBy("symbol", "event_time").agg(*numbers))
+    missing = without_instants_of(candidates, DailySpans.of(candidates).narrow(stored))
     return missing.withColumn("timestamp", F.unix_millis("event_time")).select(*QUOTE_COLUMNS)
 
 
@@ -105,8 +106,7 @@ def reconcile(archived: DataFrame, stored: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """For each top-level key and kind of value: in how many object lines it occurs, from where to where."""
     spark = prepare(lines.sparkSession)
-    checked = lines.select("*", read_json(F.col("line_text"), {}).alias("parsed"))
-    objects = checked.where(F.col("parsed.json_kind") == "object")
+    objects = with_json(lines, "parsed", F.col("line_text"), {}).where(F.col("parsed.json_kind") == "object")
     documents = objects.select("line_id", F.try_parse_json("line_text").alias("document"))
     fields = documents.lateralJoin(spark.tvf.variant_explode_outer(F.col("document").outer()))
     # Every object has a first field or none at all, so the same pass also counts the objects.

@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import all_present, finite, relative_change
+from quoteloom.functions.columns import all_present
+from quoteloom.functions.numbers import finite, relative_change
 from quoteloom.functions.times import DAY, HOUR, MINUTE, local_date, period_start, seconds_between, shifted
 from quoteloom.operators.quotes import close_series, distinct_symbols, finite_quotes, timed_quotes
 from quoteloom.schemas import NUMBER_FIELDS
@@ -88,7 +89,8 @@ def stale_price_runs(quotes: DataFrame, min_quotes: int = 5, min_length: timedel
     run_edges = series.with_neighbours(edges, before=1, after=1).where(F.col("opens_run") != F.col("ends_run"))
     runs = run_edges.with_neighbours(since_opening, before=1).rows.where("ends_run")
     is_long = (F.col("quote_count") >= min_quotes) & (F.col("event_time") >= shifted("run_start", min_length))
-    return runs.where(is_long).select("symbol", "run_start", F.col("event_time").alias("run_end"), "close", "quote_count")
+    run_end = F.col("event_time").alias("run_end")
+    return runs.where(is_long).select("symbol", "run_start", run_end, "close", "quote_count")
 
 
 def price_spikes(quotes: DataFrame, reach: int = 4, tolerance: float = 0.1) -> DataFrame:

@@ -1,15 +1,20 @@
-"""How late messages reach the topic, and what that costs the live average."""
+"""How late messages reach the topic, and what that means for the live average.
+
+The live job is taken to run one batch per clock minute. A message is thus measured against its mark, the
+greatest event time of all earlier minutes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.quantiles import approx_percentiles
 from quoteloom.functions.times import HOUR, MINUTE, period_start, seconds_between, shifted
-from quoteloom.operators.averages import WINDOW
+from quoteloom.operators.averages import LATENESS, WINDOW
 from quoteloom.operators.messages import decode_quotes
 from quoteloom.sources.scratch import stage
 
@@ -24,26 +29,10 @@ def delivery_lag(messages: DataFrame) -> DataFrame:
 
 
 def late_messages(messages: DataFrame, allowance_minutes: Sequence[int] = (0, 1, 5, 15, 60)) -> DataFrame:
-    """For each lateness allowance, how many messages and averages a stream would lose.
-
-    The stream is taken to run one batch per clock minute, so a message is measured against the greatest
-    event time of all earlier minutes.
-    """
-    minute = period_start("broker_time", MINUTE).alias("minute")
-    window_end = shifted(period_start("event_time", WINDOW), WINDOW).alias("window_end")
-    groups = stage(
-        _arrivals(messages)
-        .groupBy(minute, window_end, "symbol")
-        .agg(F.count("*").alias("messages"), F.max("event_time").alias("newest"))
-    )
-    # This window is not partitioned, but it sees only one row per clock minute.
-    earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = groups.groupBy("minute").agg(F.max("newest").alias("newest"))
-    marks = minutes.select("minute", F.max("newest").over(earlier_minutes).alias("mark"))
+    """For each lateness allowance, how many messages and averages the live job would lose."""
 
     def lost(allowance: int) -> Column:
-        is_late = shifted("window_end", allowance * MINUTE) <= F.col("mark")
-        return F.sum(F.when(is_late, F.col("messages"))).alias(f"lost_{allowance}")
+        return F.sum(F.when(_is_late(allowance * MINUTE), F.col("messages"))).alias(f"lost_{allowance}")
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0))
@@ -57,12 +46,54 @@ def late_messages(messages: DataFrame, allowance_minutes: Sequence[int] = (0, 1,
         )
 
     windows = (
-        groups.join(marks, "minute")
+        _batch_groups(messages)
         .groupBy("window_end", "symbol")
         .agg(F.sum("messages").alias("messages"), *map(lost, allowance_minutes))
     )
     return windows.agg(F.array(*map(outcome, allowance_minutes)).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def replayed_updates(messages: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Every interim average that the live job would have shown, rebuilt from the messages at rest.
+
+    `update_no` counts from 1 per window and symbol, and `shown_at` is the end of the batch's minute.
+    """
+    so_far = Window.partitionBy("window_end", "symbol").orderBy("minute")
+    on_time = _batch_groups(messages).where(~_is_late(lateness))
+    return on_time.select(
+        shifted("window_end", -WINDOW).alias("window_start"),
+        "window_end",
+        "symbol",
+        F.row_number().over(so_far).alias("update_no"),
+        shifted("minute", MINUTE).alias("shown_at"),
+        F.sum("messages").over(so_far).alias("quote_count"),
+        F.try_divide(F.sum("close_sum").over(so_far), F.sum("close_count").over(so_far)).alias("moving_avg"),
+    )
+
+
+def _batch_groups(messages: DataFrame) -> DataFrame:
+    """The timed messages summed per `minute` of arrival, window and symbol, with that minute's `mark`."""
+    minute = period_start("broker_time", MINUTE).alias("minute")
+    window_end = shifted(period_start("event_time", WINDOW), WINDOW).alias("window_end")
+    groups = stage(
+        _arrivals(messages)
+        .groupBy(minute, window_end, "symbol")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count("close").alias("close_count"),
+            F.sum("close").alias("close_sum"),
+            F.max("event_time").alias("newest"),
+        )
+    )
+    # This window is not partitioned, but it sees only one row per clock minute.
+    earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = groups.groupBy("minute").agg(F.max("newest").alias("newest"))
+    return groups.join(minutes.select("minute", F.max("newest").over(earlier_minutes).alias("mark")), "minute")
+
+
+def _is_late(allowance: timedelta) -> Column:
+    return F.col("mark").isNotNull() & (shifted("window_end", allowance) <= F.col("mark"))
+
+
 def _arrivals(messages: DataFrame) -> DataFrame:
     return decode_quotes(messages, keep=["broker_time"]).where(F.col("event_time").isNotNull())

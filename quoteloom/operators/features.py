@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import all_present, finite
+from quoteloom.functions.columns import all_present
+from quoteloom.functions.numbers import finite
 from quoteloom.functions.scaling import feature_range, scaled_vector, span
 from quoteloom.operators.indicators import with_indicators
 from quoteloom.operators.quotes import QUOTE_ORDER, timed_quotes
 from quoteloom.operators.series import Series
-from quoteloom.schemas import FEATURES, INDICATORS, NUMBER_FIELDS
+from quoteloom.schemas import FEATURES, INDICATORS, NUMBER_FIELDS, QUOTE_COLUMNS
 
 FEATURE_COLUMNS = ("symbol", "feature_no", "event_time", *FEATURES)
 
@@ -26,13 +29,18 @@ def is_complete() -> Column:
     return all_present("timestamp", *NUMBER_FIELDS, *INDICATORS)
 
 
-def feature_series(quotes: DataFrame) -> Series:
-    """Each symbol's complete rows, numbered by `feature_no` from 0.
+def complete_rows(quotes: DataFrame) -> Series:
+    """Each symbol's quotes that have all indicators and no missing value.
 
     Incomplete rows are dropped only after the indicators are computed, so their closes still count.
     """
-    series = with_indicators(Series.of(feature_inputs(quotes), ["symbol"], QUOTE_ORDER))
-    return series.where(is_complete()).with_position("feature_no")
+    series = with_indicators(Series.of(feature_inputs(quotes), "symbol", QUOTE_ORDER))
+    return series.where(is_complete()).drop(*(name for name in QUOTE_COLUMNS if name not in FEATURE_COLUMNS))
+
+
+def feature_series(quotes: DataFrame) -> Series:
+    """The complete rows, numbered by `feature_no` from 0."""
+    return complete_rows(quotes).with_position("feature_no")
 
 
 def complete_features(quotes: DataFrame) -> DataFrame:
@@ -49,12 +57,15 @@ def with_scaler(features: Series) -> Series:
     return totals.with_columns(scaler).drop(*minima, *maxima)
 
 
-def fit_scalers(features: DataFrame) -> DataFrame:
-    """One row per symbol: its `feature_count` and the scaler fitted on those rows."""
+def fit_scalers(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """One row per symbol: its `feature_count` and the scaler fitted on those rows.
+
+    A model that reads only the leading features can name them and gets shorter arrays.
+    """
     return features.groupBy("symbol").agg(
         F.count("*").alias("feature_count"),
-        F.array(*map(F.min, FEATURES)).alias("data_min"),
-        F.array(*map(F.max, FEATURES)).alias("data_max"),
+        F.array(*map(F.min, names)).alias("data_min"),
+        F.array(*map(F.max, names)).alias("data_max"),
     )
 
 

@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from quoteloom.functions.columns import computed_once
 from quoteloom.functions.numbers import finite, relative_change
 from quoteloom.operators.quotes import close_series, timed_quotes
 from quoteloom.operators.series import Series
 from quoteloom.schemas import FEATURES, INDICATORS
-from quoteloom.sources.scratch import stage
+from quoteloom.sources.scratch import lookup_table
 
 # How many returns the volatility spans, and how many closes the two moving averages do.
 VOLATILITY_RETURNS = 5
@@ -44,12 +45,11 @@ def with_indicators(series: Series) -> Series:
         _mean(closes[:LONG_AVERAGE]).alias("moving_avg_10"),
         (F.col(closes[0]) - F.col(closes[1])).alias("price_diff"),
     )
-    # The one-row generator stops later filters from inlining these formulas, which made them six times slower.
     return (
         series.with_neighbours(earlier_closes, before=WARM_UP)
         .with_columns(returns)
         .with_columns({"_mean_return": _mean(list(returns))})
-        .with_columns({"_indicators": F.explode(F.array(indicators))})
+        .with_columns({"_indicators": computed_once(indicators)})
         .with_columns({name: F.col("_indicators")[name] for name in INDICATORS})
         .drop(*closes[1:], *returns, "_mean_return", "_indicators")
     )
@@ -66,28 +66,36 @@ def quote_indicators(quotes: DataFrame) -> DataFrame:
     return with_indicators(series).rows.select("symbol", "seq", "event_time", *FEATURES)
 
 
-def revised_indicators(indicators: DataFrame, unseen: DataFrame) -> DataFrame:
-    """The rows of an indicator table that the `unseen` inputs add or change. `is_new` marks the added ones.
+def revision_starts(indicators: DataFrame, unseen: DataFrame) -> DataFrame:
+    """Per symbol with `unseen` inputs: the earliest one's time, and how many indicator rows lie before it."""
+    starts = lookup_table(unseen.groupBy("symbol").agg(F.min("event_time").alias("first_unseen")))
+    settled = indicators.join(starts, "symbol").where(is_settled()).select(*starts.columns, "seq")
+    counts = settled.union(starts.withColumn("seq", F.lit(0))).groupBy(*starts.columns)
+    return lookup_table(counts.agg(F.max("seq").alias("settled_count")))
 
-    A symbol is recomputed only from its earliest unseen quote on, plus the rows needed to warm up.
-    """
-    starts = unseen.groupBy("symbol").agg(F.min("event_time").alias("first_unseen"))
-    is_settled = F.col("event_time") < F.col("first_unseen")
-    settled = indicators.join(starts, "symbol").where(is_settled).select("symbol", "seq")
-    settled = settled.unionByName(starts.select("symbol", F.lit(0).alias("seq")))
-    bounds = settled.groupBy("symbol").agg(F.max("seq").alias("settled_count"))
-    bounds = bounds.withColumn("skipped_count", F.greatest(F.col("settled_count") - WARM_UP, F.lit(0)))
 
-    columns = ["symbol", "event_time", "close", "is_new", "settled_count", "skipped_count"]
-    known = indicators.join(bounds, "symbol").where(F.col("seq") > F.col("skipped_count"))
-    added = unseen.withColumn("is_new", F.lit(True)).join(bounds, "symbol")
-    rows = stage(known.select(*columns).unionByName(added.select(*columns)))
+def is_settled() -> Column:
+    """Whether a row, joined with `revision_starts`, precedes all its symbol's unseen inputs."""
+    return F.col("first_unseen").isNull() | (F.col("event_time") < F.col("first_unseen"))
 
-    series = Series.of(rows, ["symbol"], ["event_time", "close"]).with_position("place", start=1)
-    revised = with_indicators(series).rows.withColumn("seq", F.col("skipped_count") + F.col("place"))
-    return revised.where(F.col("seq") > F.col("settled_count")).select(
-        "symbol", "seq", "event_time", "is_new", *FEATURES
-    )
+
+def revision_inputs(indicators: DataFrame, unseen: DataFrame, starts: DataFrame) -> DataFrame:
+    """The closes from each symbol's first unseen one on, and those needed to warm up. `is_new` marks added ones."""
+    columns = [*starts.columns, "event_time", "close", "is_new"]
+    known = indicators.join(starts, "symbol").where(F.col("seq") > _skipped_count())
+    added = unseen.withColumn("is_new", F.lit(True)).join(starts, "symbol")
+    return known.select(*columns).union(added.select(*columns))
+
+
+def revised_indicators(inputs: DataFrame) -> DataFrame:
+    """The indicator rows for `revision_inputs`, numbered on from the settled ones."""
+    series = Series.of(inputs, "symbol", ["event_time", "close"]).with_position("place", start=1)
+    revised = with_indicators(series).rows.where(~is_settled())
+    return revised.select("symbol", (_skipped_count() + F.col("place")).alias("seq"), "event_time", "is_new", *FEATURES)
+
+
+def _skipped_count() -> Column:
+    return F.greatest(F.col("settled_count") - WARM_UP, F.lit(0))
 
 
 def _mean(names: Sequence[str]) -> Column:

@@ -27,16 +27,14 @@ class LongSeries:
     """
 
     numbered: DataFrame
-    keys: tuple[str, ...]
+    key: str
     block_rows: int
     has_gaps: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: tuple[str, ...], order: Sequence[Column | str], block_rows: int
-    ) -> LongSeries:
-        numbered = number_rows(rows, [*keys, *order], "_row_no", ranges=parallelism(rows.sparkSession))
-        return cls(numbered, keys, block_rows)._cut_into_blocks()
+    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str], block_rows: int) -> LongSeries:
+        numbered = number_rows(rows, [key, *order], "_row_no", ranges=parallelism(rows.sparkSession))
+        return cls(numbered, key, block_rows)._cut_into_blocks()
 
     @property
     def rows(self) -> DataFrame:
@@ -49,7 +47,7 @@ class LongSeries:
         return replace(self, numbered=self.numbered.where(condition), has_gaps=True)
 
     def reorder(self, order: Sequence[Column | str]) -> LongSeries:
-        return LongSeries.of(self.rows, self.keys, order, self.block_rows)
+        return LongSeries.of(self.rows, self.key, order, self.block_rows)
 
     def with_position(self, name: str, start: int) -> LongSeries:
         series = self._close_gaps().with_totals({"_first_row_no": F.min("_row_no")})
@@ -58,8 +56,7 @@ class LongSeries:
 
     def with_totals(self, aggregates: Mapping[str, Column]) -> LongSeries:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        totals = self.numbered.groupBy(self._identity).agg(*named)
-        return self._look_up(totals)
+        return self._look_up(self.numbered.groupBy(self.key).agg(*named), [self.key])
 
     def with_neighbours(
         self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int, after: int
@@ -74,25 +71,22 @@ class LongSeries:
 
     def with_running_max(self, name: str, value: Column) -> LongSeries:
         """Each block starts from the maximum of the blocks before it."""
-        earlier = Window.partitionBy("_series").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-        maxima = self.numbered.groupBy(self._identity, "_block").agg(F.max(value).alias("_carried"))
-        series = self._look_up(maxima.withColumn("_carried", F.max("_carried").over(earlier)), "_block")
+        earlier = Window.partitionBy(self.key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        maxima = self.numbered.groupBy(self.key, "_block").agg(F.max(value).alias("_carried"))
+        series = self._look_up(maxima.withColumn("_carried", F.max("_carried").over(earlier)), [self.key, "_block"])
         so_far = self._block_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = F.greatest("_carried", F.max(value).over(so_far))
         return series.transform(lambda rows: _deal_blocks(rows).withColumn(name, running).drop("_carried"))
 
-    @property
-    def _identity(self) -> Column:
-        """The keys as one struct, which also matches in a join when one of them is null."""
-        return F.struct(*self.keys).alias("_series")
-
     @property
     def _block_window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy("_row_no")
+        return Window.partitionBy("_block", self.key).orderBy("_row_no")
 
-    def _look_up(self, summary: DataFrame, *more_keys: str) -> LongSeries:
-        joined = self.numbered.select("*", self._identity).join(F.broadcast(summary), ["_series", *more_keys])
-        return replace(self, numbered=joined.drop("_series"))
+    def _look_up(self, summary: DataFrame, by: Sequence[str]) -> LongSeries:
+        aliases = {name: f"_summary_{name}" for name in by}
+        matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+        joined = self.numbered.join(F.broadcast(summary.withColumnsRenamed(aliases)), matches)
+        return replace(self, numbered=joined.drop(*aliases.values()))
 
     def _block_of(self, row_no: Column | str) -> Column:
         return quotient(row_no, self.block_rows).cast("int")

@@ -68,7 +68,8 @@ def minute_grid(quotes: DataFrame, max_age: timedelta = 5 * MINUTE) -> DataFrame
 def daily_summary(quotes: DataFrame) -> DataFrame:
     """Per symbol and New York day: last close, return on the day before, volatility and deepest fall."""
     dated = priced_quotes(quotes).select("symbol", local_date("event_time").alias("trade_date"), "event_time", "close")
-    series = Series.of(dated, ["symbol", "trade_date"], ["event_time", "close"]).with_position("place")
+    keyed = dated.withColumn("symbol_day", F.concat_ws("/", "symbol", F.unix_date("trade_date")))
+    series = Series.of(keyed, "symbol_day", ["event_time", "close"]).with_position("place")
     rows = with_returns(series.with_running_max("peak", F.col("close"))).rows
     days = rows.groupBy("symbol", "trade_date").agg(
         F.count("*").alias("quote_count"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.json_values import read_json, variant_integer, variant_string
+from quoteloom.functions.json_values import variant_integer, variant_string, with_json
 from quoteloom.functions.numbers import finite
 from quoteloom.functions.times import from_epoch_millis, from_wall_clock
 from quoteloom.schemas import MESSAGE_FIELDS, NUMBER_FIELDS, QUOTE_COLUMNS
@@ -31,7 +31,7 @@ def decode_quotes(messages: DataFrame, keep: Sequence[str] = (), legacy_zone: st
     JSON object gives a row of nulls. The text time of a legacy message is read only with `legacy_zone`.
     """
     fields = {**MESSAGE_FIELDS, "timestamp": "variant"} if legacy_zone else MESSAGE_FIELDS
-    quotes = messages.select(*keep, read_json(message_text(), fields).alias("quote")).select(*keep, "quote.*")
+    quotes = with_json(messages, "quote", message_text(), fields).select(*keep, "quote.*")
     if legacy_zone:
         stamp = F.col("timestamp")
         legacy_millis = F.unix_millis(from_wall_clock(variant_string(stamp), legacy_zone))
@@ -46,7 +46,7 @@ def inspect_quotes(rows: DataFrame, text: Column) -> DataFrame:
     string, as in the legacy format, goes to `text_time`.
     """
     fields = {**MESSAGE_FIELDS, "symbol": "variant", "timestamp": "variant"}
-    found = rows.select("*", read_json(text, fields).alias("found")).select(*rows.columns, "found.*")
+    found = with_json(rows, "found", text, fields).select(*rows.columns, "found.*")
     typed = found.withColumns(
         {
             "symbol": variant_string(F.col("symbol")),

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import all_present, finite
+from quoteloom.functions.columns import all_present
+from quoteloom.functions.numbers import finite
 from quoteloom.operators.samples import HOLDOUT_FOLD, is_training_row
 from quoteloom.operators.series import Series
 

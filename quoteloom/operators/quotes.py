@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Collection
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import is_finite, is_price
-from quoteloom.functions.times import DAY, micros, shifted, utc_date
 from quoteloom.operators.numbering import number_rows
 from quoteloom.operators.series import Series
+from quoteloom.sources.scratch import lookup_table
 
 # Time order, with ties broken by every other column so that no result depends on the order of storage.
 QUOTE_ORDER = ("event_time", "close", "open", "high", "low", "volume", "previous_close", "timestamp")
@@ -20,9 +16,6 @@ QUOTE_ORDER = ("event_time", "close", "open", "high", "low", "volume", "previous
 # A symbol list up to this long becomes a filter that reaches the scan; a longer one is joined.
 _PUSHED_SYMBOLS = 500
 
-# Likewise for a list of dates, each of which adds a range to the filter.
-_PUSHED_DATES = 64
-
 
 def timed_quotes(quotes: DataFrame) -> DataFrame:
     """Quotes that have a place in a series: those with a symbol and a time."""
@@ -41,7 +34,7 @@ def priced_quotes(quotes: DataFrame) -> DataFrame:
 
 def close_series(quotes: DataFrame) -> Series:
     """Each symbol's closes in time order, with the greatest last among those of one instant."""
-    return Series.of(quotes.select("symbol", "event_time", "close"), ["symbol"], ["event_time", "close"])
+    return Series.of(quotes.select("symbol", "event_time", "close"), "symbol", ["event_time", "close"])
 
 
 def distinct_symbols(rows: DataFrame) -> DataFrame:
@@ -59,22 +52,13 @@ def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     first_symbols = [symbol for (symbol,) in symbols.select("symbol").take(_PUSHED_SYMBOLS + 1)]
     if len(first_symbols) <= _PUSHED_SYMBOLS:
         return rows.where(F.col("symbol").isin(first_symbols))
-    return rows.join(symbols, "symbol", "left_semi")
-
-
-def on_utc_dates(quotes: DataFrame, dates: Collection[str]) -> DataFrame:
-    """The quotes of some ISO dates. A few dates become time ranges, by which the scan can skip files."""
-    if len(dates) > _PUSHED_DATES:
-        return quotes.where(utc_date("event_time").cast("string").isin(*dates))
-    midnights = [F.timestamp_micros(F.unix_date(F.lit(date).cast("date")) * micros(DAY)) for date in dates]
-    ranges = [(F.col("event_time") >= start) & (F.col("event_time") < shifted(start, DAY)) for start in midnights]
-    return quotes.where(reduce(operator.or_, ranges, F.lit(False)))
+    return rows.join(lookup_table(distinct_symbols(symbols)), "symbol", "left_semi")
 
 
 def without_instants_of(quotes: DataFrame, others: DataFrame) -> DataFrame:
     """The quotes whose pair of symbol and time does not occur in `others`, whatever the prices."""
     identity = ["symbol", "event_time"]
-    return quotes.join(others.select(*identity).distinct(), identity, "left_anti")
+    return quotes.join(lookup_table(others.select(*identity).distinct()), identity, "left_anti")
 
 
 def sorted_quotes(quotes: DataFrame, symbols: DataFrame | None = None) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.json_values import read_json
+from quoteloom.functions.json_values import with_json
 from quoteloom.functions.times import HOUR, period_start
 from quoteloom.schemas import MESSAGE_FIELDS
 
@@ -23,10 +23,9 @@ def interpret_responses(responses: DataFrame) -> DataFrame:
     null, or anything else that is no JSON number, stays null.
     """
     body = F.col("body")
-    parsed = responses.select("*", read_json(body, dict.fromkeys(VENDOR_KEYS.values(), "double")).alias("answer"))
-    parsed = parsed.withColumn("sent_keys", F.json_object_keys(body))
+    parsed = with_json(responses, "answer", body, dict.fromkeys(VENDOR_KEYS.values(), "double"))
     numbers = [
-        F.when(F.array_contains("sent_keys", key), F.col("answer")[key]).otherwise(0.0).alias(name)
+        F.coalesce(F.col("answer")[key], F.when(_lacks_key(body, key), 0.0)).alias(name)
         for name, key in VENDOR_KEYS.items()
     ]
     status = F.col("status")
@@ -57,3 +56,9 @@ def poll_health(responses: DataFrame) -> DataFrame:
     )
     hour_total = F.sum("response_count").over(Window.partitionBy("hour_start"))
     return counts.withColumn("hour_share", F.col("response_count") / hour_total)
+
+
+def _lacks_key(body: Column, key: str) -> Column:
+    """Whether a JSON object has no such top-level key. Only one that could spell it is parsed again."""
+    could_spell_it = body.contains(f'"{key}"') | body.contains("\\")
+    return ~(could_spell_it & F.array_contains(F.json_object_keys(body), key))

@@ -1,7 +1,7 @@
 """Evaluation of finished training runs from their logged, still scaled predictions.
 
-Runs grow with the data, so no join here forces a broadcast. Adaptive execution broadcasts them while they
-are small and otherwise splits the partition of an outsized run or symbol.
+Runs grow with the data, so no join here forces a broadcast. Spark broadcasts them while they are small and
+otherwise splits the partition of an outsized run or symbol.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from quoteloom.operators.metrics import error_metrics, mean_over_folds, report_l
 from quoteloom.operators.quotes import only_symbols, priced_quotes
 from quoteloom.operators.samples import HOLDOUT_FOLD
 from quoteloom.operators.series import Series
+from quoteloom.sources.scratch import lookup_table
 
 # A price closer than this to another has not moved; the rest is rounding from scaling and unscaling.
 _MIN_MOVE = 1e-6
@@ -33,7 +34,7 @@ def priced_predictions(predictions: DataFrame, runs: DataFrame) -> DataFrame:
 def forecast_series(prices: DataFrame) -> DataFrame:
     """The holdout rows of `priced_predictions`, numbered by `seq` from 1 in time order within each run."""
     order = ["event_time", "actual", "predicted"]
-    series = Series.of(prices.where(_is_holdout()).select("run_id", "symbol", *order), ["run_id"], order)
+    series = Series.of(prices.where(_is_holdout()).select("run_id", "symbol", *order), "run_id", order)
     return series.with_position("seq", start=1).rows.select("run_id", "seq", "symbol", *order)
 
 
@@ -53,7 +54,8 @@ def error_bands(prices: DataFrame) -> DataFrame:
     """Per preset and fold, estimated percentiles of the signed error in percent of the actual price."""
     error = 100 * (F.col("predicted") - F.col("actual")) / F.col("actual")
     usable = prices.where(_is_scored() & (F.col("actual") > 0))
-    return usable.groupBy("preset", "fold").agg(F.count("*").alias("row_count"), *approx_percentiles(error, (5, 50, 95)))
+    bands = approx_percentiles(error, (5, 50, 95))
+    return usable.groupBy("preset", "fold").agg(F.count("*").alias("row_count"), *bands)
 
 
 def forecast_skill(predictions: DataFrame, runs: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def forecast_skill(predictions: DataFrame, runs: DataFrame, quotes: DataFrame) -
     closes = priced_quotes(only_symbols(quotes, runs)).select("symbol", "event_time", "close")
     # A forecast has no close, so it comes before the quotes of its own instant and cannot see them.
     order = ["event_time", F.asc_nulls_first("close")]
-    timeline = Series.of(forecasts.unionByName(closes, allowMissingColumns=True), ["symbol"], order)
+    timeline = Series.of(forecasts.unionByName(closes, allowMissingColumns=True), "symbol", order)
     quote = F.when(F.col("close").isNotNull(), F.struct("event_time", "close"))
     rows = timeline.with_running_max("last_quote", quote).rows
     compared = rows.where(F.col("run_id").isNotNull() & F.col("last_quote").isNotNull())
@@ -102,7 +104,7 @@ def scaler_drift(runs: DataFrame, quotes: DataFrame) -> DataFrame:
     """How many closes since each symbol's latest run lie outside the range that the run was scaled for."""
     minimum, maximum = feature_range("close")
     run = F.struct("trained_at", "run_id", minimum.alias("lowest"), maximum.alias("highest"))
-    latest = runs.groupBy("symbol").agg(F.max(run).alias("run")).select("symbol", "run.*")
+    latest = lookup_table(runs.groupBy("symbol").agg(F.max(run).alias("run")).select("symbol", "run.*"))
     since = priced_quotes(quotes).join(latest, "symbol").where(F.col("event_time") > F.col("trained_at"))
     is_below, is_above = F.col("close") < F.col("lowest"), F.col("close") > F.col("highest")
     counts = {"quote_count": F.count("*"), "below_count": F.count_if(is_below), "above_count": F.count_if(is_above)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import quotient
 from quoteloom.functions.scaling import MIN_SPAN, scaled_vector
-from quoteloom.operators.features import feature_series, with_scaler
+from quoteloom.operators.features import complete_rows, with_scaler
 from quoteloom.operators.series import Series
 from quoteloom.schemas import FEATURES
 
@@ -54,18 +54,14 @@ def fold_layout() -> Column:
     return F.inline(F.array(fold(HOLDOUT_FOLD, train_count(), sample_count() - train_count()), *expanding))
 
 
-def build_samples(features: Series, look_back: int = STEPS) -> DataFrame:
-    """One row per sample, with its symbol's scaler and the target's time and close.
-
-    `y` is the target's scaled close and `x` holds the scaled vectors before it, oldest first. A model that
-    reads fewer than `STEPS` of them can ask for only the newest `look_back`; the samples stay the same.
-    """
+def build_samples(features: Series) -> DataFrame:
+    """One row per sample. `y` is the target's scaled close and `x` holds the vectors before it, oldest first."""
 
     def history(window: WindowSpec) -> dict[str, Column]:
-        return {"x": F.array(*(F.lag("vector", back).over(window) for back in range(look_back, 0, -1)))}
+        return {"x": F.array(*(F.lag("vector", back).over(window) for back in range(STEPS, 0, -1)))}
 
     vectors = with_scaler(features).with_columns({"vector": scaled_vector()})
-    targets = vectors.with_neighbours(history, before=look_back).rows.where(F.col("feature_no") >= STEPS)
+    targets = vectors.with_neighbours(history, before=STEPS).rows.where(F.col("feature_no") >= STEPS)
     sample_no = F.col("feature_no") - STEPS
     return targets.select(
         "symbol",
@@ -74,10 +70,6 @@ def build_samples(features: Series, look_back: int = STEPS) -> DataFrame:
         "x",
         F.col("vector")[FEATURES.index("close")].alias("y"),
         (sample_no < train_count()).alias("is_train"),
-        "close",
-        "feature_count",
-        "data_min",
-        "data_max",
     )
 
 
@@ -101,7 +93,7 @@ def readiness(quotes: DataFrame, requested: DataFrame) -> DataFrame:
     stored = quotes.where(F.col("symbol").isNotNull()).groupBy("symbol")
     tallies = (
         stored.agg(F.count("*").alias("quote_count"), F.count("event_time").alias("timed_count"))
-        .join(feature_series(quotes).rows.groupBy("symbol").agg(F.count("*").alias("feature_count")), "symbol", "left")
+        .join(complete_rows(quotes).rows.groupBy("symbol").agg(F.count("*").alias("feature_count")), "symbol", "left")
         .join(requested.select("symbol", F.lit(True).alias("requested")), "symbol", "full")
         .fillna({"requested": False, "quote_count": 0, "timed_count": 0, "feature_count": 0})
     )

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quoteloom.functions.columns import is_any_of
 from quoteloom.operators.long_series import LongSeries
 from quoteloom.operators.numbering import sort_keys
 from quoteloom.session import parallelism
@@ -28,7 +29,7 @@ _BLOCKS_PER_TASK = 8
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that form one ordered series per value of `keys`.
+    """Rows that form one ordered series per value of the column `key`.
 
     Operations return a new `Series`, and `rows` is the result. For short series, any chain of them costs
     one shuffle.
@@ -36,36 +37,40 @@ class Series:
 
     short: DataFrame
     long: LongSeries | None
-    keys: tuple[str, ...]
+    key: str
     order: tuple[Column | str, ...]
+    hidden: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Series:
-        """Group `rows` by `keys`. A name in `order` means ascending with nulls last.
+    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str]) -> Series:
+        """Group `rows` by `key`. A name in `order` means ascending with nulls last.
 
         `rows` are read more than once, so stage or cache them first if they are costly to compute.
         """
-        keys, order = tuple(keys), tuple(order)
-        key_hash = F.xxhash64(*keys)
-        long_hashes, limit = _find_long_series(rows, key_hash)
-        if not long_hashes:
-            return cls(rows, None, keys, order)
-        is_long = key_hash.isin(long_hashes)
-        long = LongSeries.of(rows.where(is_long), keys, order, math.ceil(limit / _BLOCKS_PER_TASK))
-        return cls(rows.where(~is_long), long, keys, order)
+        long_keys, limit = _find_long_series(rows, key)
+        if not long_keys:
+            return cls(rows, None, key, tuple(order))
+        # Both filters reach the scan, so over a store sorted by symbol each branch reads only its own files.
+        is_long = is_any_of(key, long_keys)
+        long = LongSeries.of(rows.where(is_long), key, order, math.ceil(limit / _BLOCKS_PER_TASK))
+        return cls(rows.where(~is_long), long, key, tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows of all series, in no particular order."""
-        return self.short.unionByName(self.long.rows) if self.long else self.short
+        short = self.short.drop(*self.hidden)
+        return short.unionByName(self.long.rows) if self.long else short
 
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         """Add columns that depend only on their own row."""
         return self._transform(lambda rows: rows.withColumns(dict(columns)))
 
     def drop(self, *names: str) -> Series:
-        """Remove columns that are neither keys nor part of the order."""
-        return self._transform(lambda rows: rows.drop(*names))
+        """Remove columns other than the key. Short series still sort by those that the order names."""
+        ordering = [name for name in self.order if isinstance(name, str) and name in names]
+        short = self.short.drop(*(name for name in names if name not in ordering))
+        dropped = self._advance(short, lambda long: long.transform(lambda rows: rows.drop(*names)))
+        return replace(dropped, hidden=(*self.hidden, *ordering))
 
     def where(self, condition: Column) -> Series:
         """Keep some rows. Later operations see the remaining ones as consecutive."""
@@ -88,7 +93,7 @@ class Series:
 
     def with_totals(self, aggregates: Mapping[str, Column]) -> Series:
         """Add aggregates over a row's whole series as new columns."""
-        whole = Window.partitionBy(*self.keys)
+        whole = Window.partitionBy(self.key)
         short = self.short.withColumns({name: total.over(whole) for name, total in aggregates.items()})
         return self._advance(short, lambda long: long.with_totals(aggregates))
 
@@ -107,7 +112,7 @@ class Series:
 
     @property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*sort_keys(self.order))
+        return Window.partitionBy(self.key).orderBy(*sort_keys(self.order))
 
     def _transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
         return self._advance(change(self.short), lambda long: long.transform(change))
@@ -116,18 +121,24 @@ class Series:
         return replace(self, short=short, long=change_long(self.long) if self.long else None)
 
 
-def _find_long_series(rows: DataFrame, key_hash: Column) -> tuple[list[int], int]:
-    """The key hashes of the series that exceed a task's fair share of the rows, and that limit.
+def last_rows(rows: DataFrame, key: str, order: Sequence[str], count: int) -> DataFrame:
+    """The last `count` rows of each series. Spark applies such a limit before the shuffle as well as after."""
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc_nulls_first, order))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= count).drop("_rank")
+
+
+def _find_long_series(rows: DataFrame, key: str) -> tuple[list, int]:
+    """The keys of the series that exceed a task's fair share of the rows, and that limit.
 
     Fewer series than there are tasks can exceed a fair share, so the largest few include them all.
     """
     spark = rows.sparkSession
     tasks = parallelism(spark)
     limit = int(spark.conf.get(SPLIT_ROWS, str(DEFAULT_SPLIT_ROWS)))
-    sizes = rows.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("size"))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
     total = Observation()
     candidates = sizes.observe(total, F.sum("size").alias("rows")).where(F.col("size") > limit)
     largest = candidates.orderBy(F.desc("size")).limit(tasks).collect()
     if largest:
         limit = max(limit, total.get["rows"] // tasks)
-    return [series.key_hash for series in largest if series.size > limit], limit
+    return [value for value, size in largest if size > limit], limit

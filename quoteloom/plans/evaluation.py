@@ -38,7 +38,8 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where early stopping would have ended each logged fit, and which epoch it would have kept."""
-    return metrics.early_stopping(read_table(spark, data_dir, "epoch_losses"), ["run_id", "fold"], metrics.patience_of_fold())
+    curves = read_table(spark, data_dir, "epoch_losses")
+    return metrics.early_stopping(curves, ["run_id", "fold"], metrics.patience_of_fold())
 
 
 def last_close_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of 20 scaled feature rows and the next close, split 80/20 in time order."""
-    built = samples.build_samples(_feature_series(spark, data_dir))
-    return built.select("symbol", "sample_no", "event_time", "x", "y", "is_train")
+    return samples.build_samples(_feature_series(spark, data_dir))
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quoteloom.functions.times import MARKET_ZONE
 from quoteloom.jobs import publishing
 from quoteloom.operators import archive, delivery, messages, responses
-from quoteloom.schemas import MESSAGE_FIELDS, QUOTE_COLUMNS
+from quoteloom.schemas import MESSAGE_FIELDS
 from quoteloom.sources.archives import read_lines
 from quoteloom.sources.scratch import new_folder
-from quoteloom.sources.tables import read_path, read_quotes, read_table, stream_messages
+from quoteloom.sources.tables import read_path, read_quotes, read_table, stream_table
 from quoteloom.sources.topics import FolderTopic
 from quoteloom.streaming import ingest
 from quoteloom.streaming.runner import StreamRunner, await_queries
@@ -52,7 +52,7 @@ def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic into a JSON-lines archive, and describe each line written."""
     work = new_folder(spark, "archive")
     runner = StreamRunner(f"{work}/checkpoint")
-    await_queries(ingest.start_archive(stream_messages(spark, data_dir), f"{work}/archive", runner))
+    await_queries(ingest.start_archive(_message_stream(spark, data_dir), f"{work}/archive", runner))
     return archive.describe_lines(read_lines(spark, f"{work}/archive"))
 
 
@@ -60,7 +60,7 @@ def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a quote store, one row per message, and return the store."""
     work = new_folder(spark, "ingest")
     runner = StreamRunner(f"{work}/checkpoint")
-    await_queries(ingest.start_store(stream_messages(spark, data_dir), f"{work}/store", runner))
+    await_queries(ingest.start_store(_message_stream(spark, data_dir), f"{work}/store", runner))
     return read_quotes(spark, f"{work}/store")
 
 
@@ -69,7 +69,7 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_folder(spark, "validate")
     accepted, quarantine = f"{work}/accepted", f"{work}/quarantine"
     runner = StreamRunner(f"{work}/checkpoint")
-    await_queries(ingest.start_validation(stream_messages(spark, data_dir), accepted, quarantine, runner))
+    await_queries(ingest.start_validation(_message_stream(spark, data_dir), accepted, quarantine, runner))
     passed = read_path(spark, accepted).select("message_id", F.lit("ok").alias("verdict"))
     return passed.unionByName(read_path(spark, quarantine).select("message_id", "verdict"))
 
@@ -78,8 +78,8 @@ def stream_dedup_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table that holds each distinct quote once, and return the table."""
     work = new_folder(spark, "dedup")
     runner = StreamRunner(f"{work}/checkpoint")
-    await_queries(ingest.start_distinct_store(stream_messages(spark, data_dir), f"{work}/store", runner))
-    return read_path(spark, f"{work}/store").select(*QUOTE_COLUMNS)
+    await_queries(ingest.start_distinct_store(_message_stream(spark, data_dir), f"{work}/store", runner))
+    return read_quotes(spark, f"{work}/store")
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,15 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_messages(read_table(spark, data_dir, "quote_messages"))
 
 
+def replay_average_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every interim five-minute average that a display refreshed each minute would have shown."""
+    return delivery.replayed_updates(read_table(spark, data_dir, "quote_messages"))
+
+
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how long quotes take from the poller to the topic."""
     return delivery.delivery_lag(read_table(spark, data_dir, "quote_messages"))
+
+
+def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "quote_messages")

@@ -58,16 +58,28 @@ SELECT message_id,
 FROM decoded JOIN quote_messages USING (message_id)
 """
 
-LATE_MESSAGES = f"""
-WITH {sql.DECODED}, kept AS (
-    SELECT symbol, event_time, time_bucket(INTERVAL 1 MINUTE, broker_time) AS arrival,
+_MARKED = f"""kept AS (
+    SELECT symbol, event_time, close, time_bucket(INTERVAL 1 MINUTE, broker_time) AS arrival,
            {sql.WINDOW_START} + INTERVAL 5 MINUTE AS window_end
     FROM decoded WHERE event_time IS NOT NULL
 ), marked AS (
     SELECT *, max(event_time) OVER (ORDER BY arrival RANGE BETWEEN UNBOUNDED PRECEDING
                                     AND INTERVAL 1 MINUTE PRECEDING) AS mark
     FROM kept
-)
+)"""
+
+REPLAYED_UPDATES = f"""
+WITH {sql.DECODED}, {_MARKED}
+SELECT DISTINCT ON (window_end, symbol, arrival)
+       window_end - INTERVAL 5 MINUTE AS window_start, window_end, symbol,
+       CAST(dense_rank() OVER so_far AS INTEGER) AS update_no, arrival + INTERVAL 1 MINUTE AS shown_at,
+       count(*) OVER so_far AS quote_count, avg(close) OVER so_far AS moving_avg
+FROM marked WHERE mark IS NULL OR window_end > mark - INTERVAL 1 MINUTE
+WINDOW so_far AS (PARTITION BY window_end, symbol ORDER BY arrival)
+"""
+
+LATE_MESSAGES = f"""
+WITH {sql.DECODED}, {_MARKED}
 SELECT allowance_minutes, (SELECT count(*) FROM kept) AS message_count, count(mark) AS late_count,
        count(DISTINCT (window_end, symbol)) FILTER (mark IS NOT NULL) AS affected_windows
 FROM unnest([0, 1, 5, 15, 60]) AS allowances(allowance_minutes)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom import schemas
 from quoteloom.sources.scratch import new_folder
-from quoteloom.sources.tables import read_path, read_table, stream_messages
+from quoteloom.sources.tables import read_path, read_table, stream_table
 from quoteloom.sources.topics import FolderTopic
 from quoteloom.streaming import averages, boards, enrichment, flows, sessions
 from quoteloom.streaming.runner import StreamRunner, await_queries
@@ -34,12 +34,12 @@ def responses_to_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run vendor responses through topic, archive, store and live average, and return the averages."""
     work = new_folder(spark, "flow")
     flows.process_responses(
-        read_table(spark, data_dir, "vendor_responses"),
+        stream_table(spark, data_dir, "vendor_responses"),
         FolderTopic(f"{work}/topic"),
         archive=f"{work}/archive",
         store=f"{work}/store",
         feed=f"{work}/feed",
-        runner=StreamRunner(f"{work}/checkpoint"),
+        checkpoint=f"{work}/checkpoint",
     )
     return averages.latest_averages(read_path(spark, f"{work}/feed"))
 
@@ -67,19 +67,24 @@ def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed quote with its five indicators."""
-    return _work_off(spark, data_dir, enrichment.start_indicators)
+    return _work_off(spark, data_dir, enrichment.start_indicators).drop("batch_no")
 
 
 def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next close that the saved networks expect after each streamed feature row of their symbols."""
-    return _work_off(spark, data_dir, enrichment.start_forecasts, models=read_table(spark, data_dir, "saved_models"))
+    models = read_table(spark, data_dir, "saved_models")
+    return _work_off(spark, data_dir, enrichment.start_forecasts, models=models).drop("batch_no")
 
 
 def _work_off(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], schema: str | None = None, **inputs: DataFrame
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[..., StreamingQuery],
+    schema: str | None = None,
+    **inputs: DataFrame,
 ) -> DataFrame:
     """Run `start(messages, output, runner, **inputs)` to the end of the backlog and read its output."""
     work = new_folder(spark, "stream")
-    output = f"{work}/output"
-    await_queries(start(stream_messages(spark, data_dir), output, StreamRunner(f"{work}/checkpoint"), **inputs))
+    messages, output = stream_table(spark, data_dir, "quote_messages"), f"{work}/output"
+    await_queries(start(messages, output, StreamRunner(f"{work}/checkpoint"), **inputs))
     return read_path(spark, output, schema)

@@ -47,12 +47,17 @@ def retrain_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved networks' one-step predictions over their symbols' stored history."""
-    return scoring.score_history(read_table(spark, data_dir, "stored_quotes"), read_table(spark, data_dir, "saved_models"))
+    return scoring.score_history(*_quotes_and_models(spark, data_dir))
+
+
+def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout errors of every saved network, best and final, with the printed report line."""
+    return scoring.evaluate_models(*_quotes_and_models(spark, data_dir))
 
 
 def multi_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved networks' forecasts for the ten quotes after each day's last."""
-    return scoring.forecast_ahead(read_table(spark, data_dir, "stored_quotes"), read_table(spark, data_dir, "saved_models"))
+    return scoring.forecast_ahead(*_quotes_and_models(spark, data_dir))
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +75,10 @@ def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return simple_models.cluster_symbols(read_table(spark, data_dir, "stored_quotes"), new_folder(spark, "clusters"))
 
 
+def _quotes_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "stored_quotes"), read_table(spark, data_dir, "saved_models")
+
+
 def _training_run(spark: SparkSession, data_dir: str) -> TrainingRun:
     return TrainingRun(
         quotes=read_table(spark, data_dir, "stored_quotes"),

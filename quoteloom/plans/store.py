@@ -13,7 +13,8 @@ from quoteloom.sources.tables import read_table
 def migrate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive's quotes of both formats as one typed table, and return it."""
     work = new_folder(spark, "migrate")
-    return maintenance.migrate_archive(read_table(spark, data_dir, "archive_lines"), f"{work}/quotes", f"{work}/quarantine")
+    lines = read_table(spark, data_dir, "archive_lines")
+    return maintenance.migrate_archive(lines, f"{work}/quotes", f"{work}/quarantine")
 
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store into sorted daily folders with repeats folded, and return the new table."""
     work = new_folder(spark, "compact")
-    return maintenance.compact_store(read_table(spark, data_dir, "stored_quotes"), f"{work}/store", f"{work}/quarantine")
+    stored = read_table(spark, data_dir, "stored_quotes")
+    return maintenance.compact_store(stored, f"{work}/store", f"{work}/quarantine")
 
 
 def quote_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def quote_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which watched symbols are active, silent or never quoted, and which quoted ones nobody watches."""
-    return audits.watchlist_coverage(read_table(spark, data_dir, "stored_quotes"), read_table(spark, data_dir, "watchlist"))
+    stored, watchlist = read_table(spark, data_dir, "stored_quotes"), read_table(spark, data_dir, "watchlist")
+    return audits.watchlist_coverage(stored, watchlist)
 
 
 def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Small-file access on any file system that the cluster's Hadoop configuration knows."""
+"""File access on any file system that the cluster's Hadoop configuration knows."""
 
 from __future__ import annotations
 
+import posixpath
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from quoteloom.session import prepare
 
 
 def locate(spark: SparkSession, path: str):
@@ -20,12 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a single file."""
-    system, location = locate(spark, path)
-    return system.isFile(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder is missing."""
     system, location = locate(spark, folder)
@@ -51,9 +48,31 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole or not at all. Raises `FileExistsError` if there is one already."""
-    system, location = locate(spark, path)
-    _, draft = locate(spark, f"{location.getParent()}/.draft-{uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid4().hex}"
+    system, location = locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name. Raises `FileExistsError` if that name is taken."""
+    system, source = locate(spark, draft)
+    _, target = locate(spark, path)
+    if system.exists(target):
         raise FileExistsError(path)
+    if not system.rename(source, target):
+        raise OSError(f"could not rename {draft} to {path}")
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file or folder as a stream. Without `files_per_batch`, a backlog is read as one batch."""
+    reader = prepare(spark).readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    system, location = locate(spark, path)
+    if system.isFile(location):
+        # A file stream takes a folder or a pattern, so name a lone file by a pattern.
+        folder, slash, name = path.rpartition("/")
+        return reader.parquet(f"{folder}{slash}{{{name}}}")
+    return reader.parquet(path)

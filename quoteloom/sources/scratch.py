@@ -68,6 +68,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def lookup_table(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with the rows that it describes.
+
+    Joined directly, an aggregate is a trap. Spark cannot know its size in time, so it shuffles the large
+    side. It also reuses the aggregate's partitioning, so adaptive execution may not split a hot key's
+    partition. Once written out, the summary is broadcast if its measured size allows, and otherwise gets
+    a shuffle of its own, in which skew can be split.
+    """
+    return stage(summary)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while the block reads them several times."""

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
-from quoteloom.session import prepare
-from quoteloom.sources.topics import FolderTopic
+from quoteloom.session import parallelism, prepare
+from quoteloom.sources.files import stream_parquet
 from quoteloom.sources.versioned import VersionedTable
 
+# The most copies of a folded quote that one row is unfolded into.
+COPIES_PER_LOT = 100_000
+
 
 def read_path(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a versioned table, a Parquet file or folder, or the committed files of a streaming sink."""
@@ -31,12 +34,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `quote_messages` of a data folder as a stream from their start."""
-    return FolderTopic(table_path(data_dir, "quote_messages")).subscribe(spark)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of `schemas.TABLES` in a data folder, as a stream from its start."""
+    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def read_quotes(spark: SparkSession, store: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    """Read the quote store. `symbols` is pushed down to the scan; no list or an empty one means all."""
-    quotes = read_path(spark, store, schemas.QUOTES).select(*schemas.QUOTE_COLUMNS)
-    return quotes.where(F.col("symbol").isin(*symbols)) if symbols else quotes
+    """Read the quote store. `symbols` is pushed down to the scan; no list or an empty one means all.
+
+    A compacted store gives each quote as often as it was stored, so compaction changes no timed result.
+    """
+    quotes = read_path(spark, store, schemas.QUOTES)
+    if symbols:
+        quotes = quotes.where(F.col("symbol").isin(*symbols))
+    if "copies" in quotes.columns:
+        quotes = _unfold_copies(quotes)
+    return quotes.select(*schemas.QUOTE_COLUMNS)
+
+
+def _unfold_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row `copies` times. A row with very many is first cut into lots, which spread over tasks."""
+    copies, lot = F.col("copies"), F.lit(COPIES_PER_LOT)
+    lots = rows.where(copies > lot).withColumn("start", F.explode(F.sequence(F.lit(0), copies - 1, lot)))
+    lots = lots.withColumn("copies", F.least(copies - F.col("start"), lot)).drop("start")
+    bounded = rows.where(copies <= lot).union(lots.repartition(parallelism(rows.sparkSession)))
+    return bounded.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies)))

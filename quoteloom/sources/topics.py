@@ -47,14 +47,7 @@ class FolderTopic(Topic):
         return prepare(spark).read.schema(schemas.MESSAGES).parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        reader = prepare(spark).readStream.schema(schemas.MESSAGES)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if files.is_file(spark, self.path):
-            # A file stream takes a folder or a pattern, so name a lone file by a pattern.
-            folder, slash, name = self.path.rpartition("/")
-            return reader.parquet(f"{folder}{slash}{{{name}}}")
-        return reader.parquet(self.path)
+        return files.stream_parquet(spark, self.path, schemas.MESSAGES, self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(

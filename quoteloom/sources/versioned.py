@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteloom.sources import files
-from quoteloom.sources.scratch import cached
+from quoteloom.sources.scratch import cached, lookup_table, stage
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,14 @@ class VersionedTable:
     With `date_column`, which must hold non-null dates, rows lie in one folder per date and updates
     rewrite only the dates that they touch.
 
-    Every write takes an optional `tag` and changes nothing if the latest version bears that tag already.
-    Streams use this to make the replay of their last batch harmless.
+    With `tag`, a write marks its version, and changes nothing if the latest version bears that mark
+    already. Streams use this to make the replay of their last batch harmless.
     """
 
     spark: SparkSession
     path: str
     date_column: str | None = None
+    tag: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -56,52 +57,47 @@ class VersionedTable:
         folders = [folder for folder in version.folders if dates is None or _date_of(folder) in dates]
         return self._scan(folders, StructType.fromJson(version.schema))
 
-    def read_or_empty(self, like: DataFrame, dates: Collection[str] | None = None) -> DataFrame:
-        """As `read`, but before the first write no rows with the columns of `like`."""
-        return self.read(dates) if self.exists() else like.limit(0)
-
-    def dates_of(self, rows: DataFrame) -> set[str]:
-        """The dates into which `rows` would fall."""
-        dates = rows.select(self.date_column).distinct().select(F.col(self.date_column).cast("string"))
-        return {date for (date,) in dates.collect()}
-
     def into_files(self, rows: DataFrame) -> DataFrame:
         """Gather each date's rows into few tasks, so that a write leaves few files of an even size."""
         return rows.hint("rebalance", self.date_column) if self.date_column else rows
 
-    def replace(
-        self, rows: DataFrame, tag: str | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as written.
 
         `check` sees the written rows before any reader can, and refuses them by raising.
         """
-        self._commit(rows, tag, keep=lambda folder: False, check=check)
-        return self.read()
+        return self._commit(rows, keep=lambda folder: False, check=check)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add `rows` to the table and return those that were written."""
-        return self._commit(rows, tag, keep=lambda folder: True)
+    def replace_dates(self, dates: Collection[str], rows: DataFrame) -> None:
+        """Put `rows`, which must lie within these ISO dates, in place of all that the dates held."""
+        self._commit(self.into_files(rows), keep=lambda folder: _date_of(folder) not in dates)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], tag: str | None = None
-    ) -> None:
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table and return them as written."""
+        return self._commit(rows, keep=lambda folder: True)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the part of the table that `rows` touch by `combine(that part, rows)`."""
-        if self.date_column is None or not self.exists():
-            self._commit(self.into_files(combine(self.read_or_empty(rows), rows)), tag, keep=lambda folder: False)
-            return
-        with cached(rows):
-            dates = self.dates_of(rows)
-            merged = self.into_files(combine(self.read(dates), rows))
-            self._commit(merged, tag, keep=lambda folder: _date_of(folder) not in dates)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
+        if not self.exists():
+            self.replace(self.into_files(combine(rows.limit(0), rows)))
+        elif self.date_column is None:
+            self.replace(combine(self.read(), rows))
+        else:
+            with cached(rows):
+                found = rows.select(F.col(self.date_column).cast("string")).distinct().collect()
+                dates = {date for (date,) in found}
+                self.replace_dates(dates, combine(self.read(dates), rows))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert `rows` in place of all rows that share their non-null `keys` and their date."""
 
         def prefer_new(old: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(old.join(new.select(*keys), list(keys), "left_anti"))
+            return new.unionByName(old.join(lookup_table(new.select(*keys).distinct()), list(keys), "left_anti"))
 
-        self.merge(rows, prefer_new, tag)
+        if self.exists():
+            self.merge(stage(rows), prefer_new)
+        else:
+            self.replace(self.into_files(rows))
 
     def obsolete_folders(self, keep_versions: int = 3) -> list[str]:
         """The data folders that none of the newest versions uses, which a retention job may remove.
@@ -134,23 +130,18 @@ class VersionedTable:
         return _Version(**json.loads(files.read_text(self.spark, f"{self._version_folder}/{name}")))
 
     def _commit(
-        self,
-        rows: DataFrame,
-        tag: str | None,
-        keep: Callable[[str], bool],
-        check: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, keep: Callable[[str], bool], check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
         """Publish a version made of `rows` and the earlier folders to `keep`; return the rows written."""
         previous = self._latest() or _Version(number=0, schema={}, folders=[], tag=None)
-        # A replayed batch is still computed, because a stateful stream saves its state only then.
-        added = self._write(rows)
-        if tag is not None and tag == previous.tag:
+        if self.tag is not None and self.tag == previous.tag:
             return self._scan([], rows.schema)
+        added = self._write(rows)
         written = self._scan(added, rows.schema)
         if check:
             check(written)
         folders = [*filter(keep, previous.folders), *added]
-        version = _Version(previous.number + 1, rows.schema.jsonValue(), folders, tag)
+        version = _Version(previous.number + 1, rows.schema.jsonValue(), folders, self.tag)
         version_file = f"{self._version_folder}/{version.number:012d}.json"
         files.create_text(self.spark, version_file, json.dumps(asdict(version)))
         return written

@@ -12,7 +12,7 @@ from quoteloom.functions.times import MINUTE
 from quoteloom.operators.averages import LATENESS, WINDOW, running_window_average
 from quoteloom.operators.messages import decode_quotes
 from quoteloom.operators.quotes import finite_quotes
-from quoteloom.streaming.runner import Batch, StreamRunner
+from quoteloom.streaming.runner import StreamRunner
 
 
 def start_live_average(
@@ -22,7 +22,7 @@ def start_live_average(
     size: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Append the averages that each batch touches to the table `feed`, or print them if there is none."""
+    """Append the averages that each batch touches to the folder `feed`, or print them if there is none."""
     return _start_feed(running_window_average(decode_quotes(messages), size, lateness=lateness), feed, runner)
 
 
@@ -65,9 +65,4 @@ def number_updates(feed: DataFrame) -> DataFrame:
 def _start_feed(averages: DataFrame, feed: str | None, runner: StreamRunner) -> StreamingQuery:
     if feed is None:
         return runner.start(averages.writeStream.outputMode("update").format("console").option("truncate", False))
-
-    def append_updates(batch: Batch) -> None:
-        updates = batch.rows.select(F.lit(batch.number).cast("long").alias("batch_no"), "*")
-        batch.table(feed).append(updates, batch.tag)
-
-    return runner.start_batches(averages, append_updates, mode="update")
+    return runner.start_batches(averages, lambda batch: batch.append(batch.rows, feed), mode="update")

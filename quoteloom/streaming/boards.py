@@ -11,24 +11,28 @@ from quoteloom.operators.market import direction, latest_quotes, price_moves
 from quoteloom.operators.messages import decode_quotes
 from quoteloom.sources.scratch import cached
 from quoteloom.sources.versioned import VersionedTable
-from quoteloom.streaming.runner import Batch, StreamRunner
+from quoteloom.streaming.batches import Batch
+from quoteloom.streaming.runner import StreamRunner
+
+# How many symbols the summary of the most-quoted ones keeps.
+COUNTERS = 2000
 
 _ALERT_KEYS = ("symbol", "trade_date", "direction")
 
 
-def update_board(board: VersionedTable, quotes: DataFrame, tag: str | None = None) -> None:
+def update_board(board: VersionedTable, quotes: DataFrame) -> None:
     """Upsert quotes into the board of latest quotes. An older quote never replaces a newer one."""
-    board.merge(latest_quotes(quotes), lambda shown, new: latest_quotes(shown.unionByName(new)), tag)
+    board.merge(latest_quotes(quotes), lambda shown, new: latest_quotes(shown.unionByName(new)))
 
 
-def start_board(messages: DataFrame, board: str, runner: StreamRunner, stored: DataFrame | None = None) -> StreamingQuery:
+def start_board(
+    messages: DataFrame, board: str, runner: StreamRunner, stored: DataFrame | None = None
+) -> StreamingQuery:
     """Keep each symbol's latest priced quote in the table `board`. A new board starts from `stored`."""
     table = VersionedTable(messages.sparkSession, board)
     if stored is not None and not table.exists():
         update_board(table, stored)
-    return runner.start_batches(
-        decode_quotes(messages), lambda batch: update_board(batch.table(board), batch.rows, batch.tag)
-    )
+    return runner.start_batches(decode_quotes(messages), lambda batch: update_board(batch.table(board), batch.rows))
 
 
 def with_change(board: DataFrame) -> DataFrame:
@@ -37,7 +41,9 @@ def with_change(board: DataFrame) -> DataFrame:
     return board.withColumn("change_pct", change)
 
 
-def start_move_alerts(messages: DataFrame, alerts: str, runner: StreamRunner, threshold: float = 0.02) -> StreamingQuery:
+def start_move_alerts(
+    messages: DataFrame, alerts: str, runner: StreamRunner, threshold: float = 0.02
+) -> StreamingQuery:
     """Keep one alert per symbol, New York day and direction in which the price moved beyond `threshold`.
 
     An alert carries the earliest breach. If an earlier one arrives late, it corrects the alert rather
@@ -51,12 +57,12 @@ def start_move_alerts(messages: DataFrame, alerts: str, runner: StreamRunner, th
 
     moves = price_moves(decode_quotes(messages, keep=["message_id"])).where(F.abs("price_move") > threshold)
     breaches = moves.select("symbol", "trade_date", direction(), "message_id", "event_time", "close", "price_move")
-    return runner.start_batches(
-        breaches, lambda batch: batch.table(alerts, "trade_date").merge(batch.rows, earliest, batch.tag)
-    )
+    return runner.start_batches(breaches, lambda batch: batch.table(alerts, "trade_date").merge(batch.rows, earliest))
 
 
-def start_symbol_counters(messages: DataFrame, summary: str, runner: StreamRunner, counters: int = 2000) -> StreamingQuery:
+def start_symbol_counters(
+    messages: DataFrame, summary: str, runner: StreamRunner, counters: int = COUNTERS
+) -> StreamingQuery:
     """Count messages per symbol in a table of at most `counters` rows, however many symbols there are.
 
     This is the mergeable form of the Misra-Gries summary (Agarwal et al. 2012). A `count_estimate` is
@@ -66,16 +72,18 @@ def start_symbol_counters(messages: DataFrame, summary: str, runner: StreamRunne
     def count_batch(batch: Batch) -> None:
         table = batch.table(summary)
         with cached(batch.rows.groupBy("symbol").agg(F.count("*").alias("count_estimate"))) as new:
-            old = table.read_or_empty(new.withColumn("total_count", F.col("count_estimate")))
-            total = (old.agg(F.max("total_count")).first()[0] or 0) + (new.agg(F.sum("count_estimate")).first()[0] or 0)
-            kept = _largest_counters(old.drop("total_count").unionByName(new), counters)
-            table.replace(kept.withColumn("total_count", F.lit(total).cast("long")), batch.tag)
+            counts, total = new, new.agg(F.sum("count_estimate")).first()[0] or 0
+            if table.exists():
+                old = table.read()
+                counts = counts.unionByName(old.drop("total_count"))
+                total += old.agg(F.max("total_count")).first()[0] or 0
+            table.replace(_largest_counters(counts, counters).withColumn("total_count", F.lit(total).cast("long")))
 
     symbols = decode_quotes(messages).select("symbol").where(F.col("symbol").isNotNull())
     return runner.start_batches(symbols, count_batch)
 
 
-def frequent_symbols(summary: DataFrame, share: float = 0.005, counters: int = 2000) -> DataFrame:
+def frequent_symbols(summary: DataFrame, share: float = 0.005, counters: int = COUNTERS) -> DataFrame:
     """Every symbol with at least `share` of the messages, and none with under `share - 1 / counters`."""
     return summary.where(F.col("count_estimate") >= (share - 1 / counters) * F.col("total_count"))
 

@@ -1,6 +1,6 @@
 """Indicators and forecasts for quotes as they arrive.
 
-Each symbol's last few rows are carried from batch to batch in a table beside the checkpoint, and every
+Each symbol's last few rows are carried from batch to batch in a folder beside the checkpoint, and every
 batch runs through the same operators as stored history. Keyed state would instead send all of a hot
 symbol's backlog through one task.
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,80 +26,88 @@ from quoteloom.operators.indicators import WARM_UP, with_indicators
 from quoteloom.operators.messages import decode_quotes
 from quoteloom.operators.quotes import QUOTE_ORDER, finite_quotes, only_symbols
 from quoteloom.operators.samples import STEPS
-from quoteloom.operators.series import Series
+from quoteloom.operators.series import Series, last_rows
 from quoteloom.schemas import FEATURES, INDICATORS
-from quoteloom.sources.scratch import cached, stage
-from quoteloom.streaming.runner import Batch, StreamRunner
+from quoteloom.sources.scratch import cached, lookup_table, stage
+from quoteloom.streaming.batches import Batch, CarriedRows
+from quoteloom.streaming.runner import StreamRunner
 
 
 def start_indicators(
-    messages: DataFrame, table: str, runner: StreamRunner, reorder: timedelta | None = None
+    messages: DataFrame, output: str, runner: StreamRunner, reorder: timedelta | None = None
 ) -> StreamingQuery:
-    """Append every quote with a finite close to `table`, with its five indicators."""
+    """Append every quote with a finite close to the folder `output`, with its five indicators."""
+    history = CarriedRows(f"{runner.checkpoint}/recent_quotes")
 
     def enrich(batch: Batch) -> None:
-        with _due_quotes(batch, batch.rows, ["event_time", "message_id"], runner, reorder) as due:
-            batch.table(table).append(due.select("message_id", "symbol", "event_time", *FEATURES), batch.tag)
+        with _due_quotes(batch, batch.rows, history, ["event_time", "message_id"], reorder) as due:
+            batch.append(due.rows.select("message_id", "symbol", "event_time", *FEATURES), output)
 
     quotes = finite_quotes(decode_quotes(messages, keep=["message_id"]))
     return runner.start_batches(quotes.select("message_id", "symbol", "event_time", "close"), enrich)
 
 
 def start_forecasts(
-    messages: DataFrame, table: str, runner: StreamRunner, models: DataFrame, reorder: timedelta | None = None
+    messages: DataFrame, output: str, runner: StreamRunner, models: DataFrame, reorder: timedelta | None = None
 ) -> StreamingQuery:
-    """Append to `table` the `next_close` that a symbol's best model expects after each feature row."""
+    """Append to `output` the `next_close` that a symbol's best model expects after each feature row."""
     serving = best_models(models)
+    history = CarriedRows(f"{runner.checkpoint}/recent_quotes")
+    recent_features = CarriedRows(f"{runner.checkpoint}/recent_features")
 
     def forecast(batch: Batch) -> None:
-        with _due_quotes(batch, only_symbols(batch.rows, serving), QUOTE_ORDER, runner, reorder) as due:
-            recent = batch.table(f"{runner.checkpoint}/recent_features")
-            new = due.where(is_complete()).withColumn("feature_no", F.lit(None).cast("long"))
-            features = _continue_features(recent.read_or_empty(new.select(*FEATURE_COLUMNS)), new)
-            forecasts = forecast_next_closes(features, serving)
-            columns = ["symbol", "feature_no", "model_id", "event_time", "close", "next_close"]
-            batch.table(table).append(forecasts.select(*columns), batch.tag)
-            recent.replace(features.where(F.col("rows_after") < STEPS - 1).select(*FEATURE_COLUMNS), batch.tag)
+        with _due_quotes(batch, only_symbols(batch.rows, serving), history, QUOTE_ORDER, reorder) as due:
+            features = due.where(is_complete()).with_position("feature_no").rows.select(*FEATURE_COLUMNS)
+            if batch.number > 0:
+                features = _continue_features(recent_features.receive(batch, features), features)
+            features = stage(features)
+        columns = ["symbol", "feature_no", "model_id", "event_time", "close", "next_close"]
+        batch.append(forecast_next_closes(features, serving).select(*columns), output)
+        recent_features.hand_on(batch, last_rows(features, "symbol", ["feature_no"], STEPS - 1))
 
     return runner.start_batches(feature_inputs(decode_quotes(messages)), forecast)
 
 
 @contextmanager
 def _due_quotes(
-    batch: Batch, arrivals: DataFrame, order: Sequence[str], runner: StreamRunner, reorder: timedelta | None
-) -> Iterator[DataFrame]:
-    """Yield the quotes whose turn has come, with their indicators and their `place` in the symbol's order.
-
-    The carried history advances only after the block has written its results. A batch that is replayed
-    therefore either starts from the same history again or finds all its writes done.
-    """
-    recent = batch.table(f"{runner.checkpoint}/recent_quotes")
+    batch: Batch, arrivals: DataFrame, history: CarriedRows, order: Sequence[str], reorder: timedelta | None
+) -> Iterator[Series]:
+    """Yield the quotes whose turn has come, with their indicators, and hand the history on."""
     arrivals = arrivals.withColumn("is_written", F.lit(False))
     is_written = F.col("is_written")
-    with cached(arrivals.unionByName(recent.read_or_empty(arrivals))) as quotes:
-        must_wait = F.lit(False)
-        if reorder:
-            newest = arrivals.agg(F.max(F.unix_micros("event_time"))).first()[0]
-            is_ripe = F.unix_micros("event_time") + micros(reorder) <= F.lit(newest)
-            must_wait = ~is_written & ~F.coalesce(is_ripe, F.lit(False))
+    with cached(arrivals):
+        quotes = arrivals.unionByName(history.receive(batch, arrivals))
+        is_due = is_written | _has_waited(arrivals, reorder)
+        recent = last_rows(quotes.where(is_due), "symbol", order, WARM_UP).withColumn("is_written", F.lit(True))
+        history.hand_on(batch, recent.unionByName(quotes.where(~is_due)))
 
-        series = Series.of(quotes.where(~must_wait), ["symbol"], order).with_position("place")
-        ends = {"last_place": F.max("place"), "last_written": F.max(F.when(is_written, F.col("place")).otherwise(-1))}
-        rows = stage(with_indicators(series.with_totals(ends)).rows)
-        is_on_time = F.col("place") > F.col("last_written")
-        yield rows.where(~is_written).withColumns({name: F.when(is_on_time, F.col(name)) for name in INDICATORS})
+        # A resent quote goes after its written twin, so that it is not mistaken for a late one.
+        series = Series.of(quotes.where(is_due), "symbol", [*order, F.desc("is_written")])
+        enriched = with_indicators(series)
+        if batch.number > 0:
+            enriched = _without_late_indicators(enriched)
+        yield enriched.where(~is_written)
 
-        history = rows.where(F.col("place") > F.col("last_place") - WARM_UP).withColumn("is_written", F.lit(True))
-        recent.replace(history.select(*quotes.columns).unionByName(quotes.where(must_wait)), batch.tag)
+
+def _has_waited(arrivals: DataFrame, reorder: timedelta | None) -> Column:
+    """Whether a quote lies at least `reorder` before the newest arrival."""
+    if not reorder:
+        return F.lit(True)
+    (newest,) = arrivals.agg(F.max(F.unix_micros("event_time"))).first()
+    return F.lit(False) if newest is None else F.unix_micros("event_time") <= newest - micros(reorder)
+
+
+def _without_late_indicators(series: Series) -> Series:
+    """Blank the indicators of the quotes that sort before a written one."""
+    last_written = F.max(F.when(F.col("is_written"), F.col("place")).otherwise(-1))
+    placed = series.with_position("place").with_totals({"last_written": last_written})
+    is_on_time = F.col("place") > F.col("last_written")
+    return placed.with_columns({name: F.when(is_on_time, F.col(name)) for name in INDICATORS})
 
 
 def _continue_features(carried: DataFrame, new: DataFrame) -> DataFrame:
-    """Carried and new feature rows together, with `feature_no` running on and the count of `rows_after`."""
-    rows = new.select(*FEATURE_COLUMNS, "place").unionByName(carried, allowMissingColumns=True)
-    series = Series.of(rows, ["symbol"], ["feature_no", "place"]).with_position("index")
-    counted = series.with_totals({"first_no": F.min("feature_no"), "last_index": F.max("index")}).rows
-    numbers = {
-        "feature_no": F.coalesce("first_no", F.lit(0)) + F.col("index"),
-        "rows_after": F.col("last_index") - F.col("index"),
-    }
-    return stage(counted.withColumns(numbers).select(*FEATURE_COLUMNS, "rows_after"))
+    """Carried and new feature rows together, with the new ones' `feature_no` running on."""
+    counts = lookup_table(carried.groupBy("symbol").agg((F.max("feature_no") + 1).alias("earlier_count")))
+    feature_no = F.col("feature_no") + F.coalesce("earlier_count", F.lit(0))
+    numbered = new.join(counts, "symbol", "left").withColumn("feature_no", feature_no)
+    return numbered.select(*carried.columns).union(carried)

@@ -1,18 +1,36 @@
-"""The live jobs that combine several consumers of one topic."""
+"""The live jobs as a whole: the publisher that fills the topic, and its consumers side by side."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.jobs.publishing import publish_responses
+from quoteloom.operators.averages import LATENESS, WINDOW
 from quoteloom.sources.topics import Topic
 from quoteloom.streaming.averages import start_live_average
 from quoteloom.streaming.ingest import start_archive, start_store
 from quoteloom.streaming.runner import StreamRunner, await_queries
 
 
+def start_publishing(responses: DataFrame, topic: Topic, runner: StreamRunner) -> StreamingQuery:
+    """Publish a stream of vendor responses as they land. A restart skips those already published.
+
+    Only a crash between publishing a batch and recording it sends that batch twice.
+    """
+    return runner.start_batches(responses, lambda batch: publish_responses(batch.rows, topic))
+
+
 def process_quotes(
-    messages: DataFrame, store: str, feed: str | None, runner: StreamRunner, archive: str | None = None
+    messages: DataFrame,
+    store: str,
+    feed: str | None,
+    runner: StreamRunner,
+    archive: str | None = None,
+    size: timedelta = WINDOW,
+    lateness: timedelta = LATENESS,
 ) -> None:
     """Store every quote and keep the live averages, and optionally the archive, until one of them fails.
 
@@ -21,7 +39,7 @@ def process_quotes(
     queries = []
     try:
         queries.append(start_store(messages, store, runner.branch("store")))
-        queries.append(start_live_average(messages, feed, runner.branch("averages")))
+        queries.append(start_live_average(messages, feed, runner.branch("averages"), size, lateness))
         if archive:
             queries.append(start_archive(messages, archive, runner.branch("archive")))
         await_queries(*queries)
@@ -31,8 +49,12 @@ def process_quotes(
 
 
 def process_responses(
-    responses: DataFrame, topic: Topic, archive: str, store: str, feed: str | None, runner: StreamRunner
+    responses: DataFrame, topic: Topic, archive: str, store: str, feed: str | None, checkpoint: str
 ) -> None:
-    """Publish landed vendor responses, then feed the archive, the store and the averages from the topic."""
-    publish_responses(responses, topic)
+    """Publish the backlog of a stream of responses, then feed the archive, the store and the averages.
+
+    Each of the four keeps its own position under `checkpoint`, so a rerun handles only what is new.
+    """
+    runner = StreamRunner(checkpoint)
+    await_queries(start_publishing(responses, topic, runner.branch("publisher")))
     process_quotes(topic.subscribe(responses.sparkSession), store, feed, runner, archive)

@@ -10,9 +10,12 @@ from quoteloom.functions.times import utc_date
 from quoteloom.operators.archive import to_archive_lines
 from quoteloom.operators.messages import decode_quotes, judge_messages
 from quoteloom.operators.quotes import timed_quotes
-from quoteloom.schemas import QUOTE_COLUMNS
+from quoteloom.operators.spans import DailySpans
+from quoteloom.schemas import QUOTE_COLUMNS, QUOTES
+from quoteloom.sources import files
 from quoteloom.sources.scratch import cached
-from quoteloom.streaming.runner import Batch, StreamRunner
+from quoteloom.streaming.batches import Batch
+from quoteloom.streaming.runner import StreamRunner
 
 
 def start_archive(messages: DataFrame, archive: str, runner: StreamRunner) -> StreamingQuery:
@@ -24,7 +27,9 @@ def start_archive(messages: DataFrame, archive: str, runner: StreamRunner) -> St
     return runner.start(lines.where(~is_skipped).writeStream.format("text").option("path", archive))
 
 
-def start_store(messages: DataFrame, store: str, runner: StreamRunner, legacy_zone: str | None = None) -> StreamingQuery:
+def start_store(
+    messages: DataFrame, store: str, runner: StreamRunner, legacy_zone: str | None = None
+) -> StreamingQuery:
     """Append one decoded row per message to a Parquet folder. Spark readers see only committed files."""
     quotes = decode_quotes(messages, legacy_zone=legacy_zone)
     return runner.start(quotes.writeStream.format("parquet").option("path", store))
@@ -35,27 +40,32 @@ def start_validation(messages: DataFrame, accepted: str, quarantine: str, runner
 
     def route(batch: Batch) -> None:
         is_ok = F.col("verdict") == "ok"
-        with cached(batch.rows) as judged:
-            batch.table(accepted).append(judged.where(is_ok).select("message_id", *QUOTE_COLUMNS), batch.tag)
-            batch.table(quarantine).append(judged.where(~is_ok).select(*messages.columns, "verdict"), batch.tag)
+        with cached(batch.rows.withColumn("value", F.when(~is_ok, F.col("value")))) as judged:
+            batch.append(judged.where(is_ok).select("message_id", *QUOTE_COLUMNS), accepted)
+            batch.append(judged.where(~is_ok).select(*messages.columns, "verdict"), quarantine)
 
     return runner.start_batches(judge_messages(messages), route)
 
 
 def start_distinct_store(messages: DataFrame, store: str, runner: StreamRunner) -> StreamingQuery:
-    """Append each distinct timed quote to a table once, however often and however late it is resent.
+    """Append each distinct timed quote to a Parquet folder, partitioned by UTC date, once.
 
-    The table itself is the memory: a batch is compared with the days that it touches. State kept under a
-    watermark would instead drop a quote that is late but new.
+    The folder itself is the memory: a batch is compared with the stretch of time that it covers. So a quote
+    is recognised however late it is resent, and the replay of a batch adds only what is still missing.
+    State kept under a watermark would instead drop a quote that is late but new.
     """
 
+    def write(quotes: DataFrame) -> None:
+        quotes.withColumn("utc_date", utc_date("event_time")).write.parquet(store, "append", partitionBy="utc_date")
+
     def append_unseen(batch: Batch) -> None:
-        table = batch.table(store, "utc_date")
+        stored_dates = {name.partition("=")[2]: name for name in files.list_names(batch.spark, store)}
+        if not stored_dates:
+            write(batch.rows.distinct())
+            return
         with cached(batch.rows.distinct()) as quotes:
-            known = table.read_or_empty(quotes, table.dates_of(quotes))
-            is_same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in QUOTE_COLUMNS]
-            unseen = quotes.alias("new").join(known.alias("known"), is_same, "left_anti")
-            table.append(table.into_files(unseen), batch.tag)
+            spans = DailySpans.of(quotes)
+            folders = [f"{store}/{stored_dates[date]}" for date in spans.dates if date in stored_dates]
+            write(quotes.subtract(spans.narrow(batch.spark.read.schema(QUOTES).parquet(*folders))))
 
-    quotes = timed_quotes(decode_quotes(messages)).withColumn("utc_date", utc_date("event_time"))
-    return runner.start_batches(quotes, append_unseen)
+    return runner.start_batches(timed_quotes(decode_quotes(messages)), append_unseen)

@@ -12,26 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quoteloom.functions.times import interval_text
 from quoteloom.sources import scratch
-from quoteloom.sources.versioned import VersionedTable
+from quoteloom.streaming.batches import Batch
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch. `tag` identifies it to `VersionedTable`, and is the same if it is replayed."""
-
-    rows: DataFrame
-    number: int
-    tag: str
-
-    def table(self, path: str, date_column: str | None = None) -> VersionedTable:
-        """The table at `path`, opened in the session that runs this batch."""
-        return VersionedTable(self.rows.sparkSession, path, date_column)
-
-
 @dataclass(frozen=True)
 class StreamRunner:
     """Where a query saves its progress and how long it runs.
@@ -51,13 +38,15 @@ class StreamRunner:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval_text(self.every)}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def start_batches(self, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append") -> StreamingQuery:
+    def start_batches(
+        self, stream: DataFrame, handle: Callable[[Batch], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Start a query that passes each micro-batch to `handle`."""
 
         def run_batch(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch.scope(rows.sparkSession):
-                handle(Batch(rows, number, tag=f"{query_id}/{number}"))
+                handle(Batch(rows, number, query_id))
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(run_batch))
 

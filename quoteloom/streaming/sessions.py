@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom.functions.times import MINUTE, period_start, shifted, utc_date
 from quoteloom.operators.messages import decode_quotes
 from quoteloom.operators.quotes import timed_quotes
-from quoteloom.streaming.runner import Batch, StreamRunner
+from quoteloom.streaming.batches import Batch
+from quoteloom.streaming.runner import StreamRunner
 
 MAX_PAUSE = 5 * MINUTE
 
@@ -31,15 +32,17 @@ def start_polling_spells(
         return _join_spells(known.unionByName(new), ["symbol", "utc_date"], max_pause)
 
     def merge_batch(batch: Batch) -> None:
-        batch.table(spells, "utc_date").merge(_short_spells(batch.rows, max_pause), join_within_days, batch.tag)
+        batch.table(spells, "utc_date").merge(_short_spells(batch.rows, max_pause), join_within_days)
 
-    return runner.start_batches(timed_quotes(decode_quotes(messages)).select("symbol", "event_time", "close"), merge_batch)
+    closes = timed_quotes(decode_quotes(messages)).select("symbol", "event_time", "close")
+    return runner.start_batches(closes, merge_batch)
 
 
 def polling_sessions(spells: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
     """The sessions in a table of spells, joined across midnight, with their mean close."""
     mean_close = F.try_divide("close_sum", "close_count").alias("mean_close")
-    return _join_spells(spells, ["symbol"], max_pause).select("symbol", "first_time", "last_time", "quote_count", mean_close)
+    sessions = _join_spells(spells, ["symbol"], max_pause)
+    return sessions.select("symbol", "first_time", "last_time", "quote_count", mean_close)
 
 
 def _short_spells(quotes: DataFrame, max_pause: timedelta) -> DataFrame:

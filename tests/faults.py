@@ -29,13 +29,13 @@ def stop_after_commit(number: int) -> Iterator[None]:
 
 
 def _stop_at_commit(number: int, publish: bool):
-    commits, create_text = count(1), files.create_text
+    commits, publish_draft = count(1), files.publish
 
-    def create_or_stop(*arguments) -> None:
+    def publish_or_stop(*arguments) -> None:
         is_fatal = next(commits) == number
         if publish or not is_fatal:
-            create_text(*arguments)
+            publish_draft(*arguments)
         if is_fatal:
             raise Stopped
 
-    return patch.object(files, "create_text", create_or_stop)
+    return patch.object(files, "publish", publish_or_stop)

@@ -3,9 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from quoteloom.operators.quotes import without_instants_of
+from quoteloom.operators.runs import scaler_drift
 from quoteloom.plans import features, ingest, market, models
-from quoteloom.sources.tables import read_quotes, table_path
+from quoteloom.sources.tables import read_quotes, read_table, table_path
+from tests.builders import session_settings
+
+# Makes a small join behave like one that is too large to broadcast.
+LARGE_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+}
 
 
 @pytest.fixture
@@ -61,3 +72,26 @@ def test_movers_are_ranked_before_the_shuffle(spark, small_data_dir, plan_of):
 def test_python_runs_once_and_on_arrow_batches(spark, small_data_dir, plan_of, query):
     plan = plan_of(query(spark, small_data_dir))
     assert (count_nodes(plan, "ArrowEvalPython"), count_nodes(plan, "BatchEvalPython")) == (1, 0)
+
+
+@pytest.mark.usefixtures("split_series")
+def test_the_scan_for_short_series_skips_the_long_ones(spark, odd_data_dir, plan_of):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "Not(In(symbol, [COPY,HOT]))" in plan_of(features.quote_indicators(spark, odd_data_dir))
+
+
+@pytest.mark.parametrize("job", ["drift", "unseen"])
+def test_a_hot_key_is_split_in_a_join_with_a_summary(spark, odd_data_dir, plan_of, job):
+    stored = read_table(spark, odd_data_dir, "stored_quotes")
+    flood = spark.range(0, 20_000, numPartitions=8).select(
+        F.when(F.col("id") > 0, "HOT").otherwise("hot").alias("symbol"),
+        F.timestamp_seconds(F.least("id", F.lit(1)) * 2_000_000_000).alias("event_time"),
+        (F.col("id") + 1.0).alias("close"),
+    )
+    with session_settings(spark, LARGE_JOINS):
+        if job == "drift":
+            result = scaler_drift(read_table(spark, odd_data_dir, "training_runs"), flood)
+        else:
+            result = without_instants_of(flood, stored)
+        result.collect()
+        assert "skew=true" in plan_of(result)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quoteloom.functions.json_values import read_json, variant_string
+from quoteloom.functions.json_values import variant_string, with_json
 from tests.brute_force import json_kind, parse_json
 from tests.builders import lines, rows_of
 
@@ -73,7 +73,7 @@ def damaged_objects(draw):
 
 def assert_read_like_python(spark, texts):
     fields = {"n": "double", "i": "bigint", "s": "variant"}
-    parsed = lines(spark, texts).select("line_id", read_json(F.col("line_text"), fields).alias("found"))
+    parsed = with_json(lines(spark, texts), "found", F.col("line_text"), fields)
     found = parsed.select("line_id", "found.*").withColumn("s", variant_string(F.col("s")))
     for text, row in zip(texts, rows_of(found, "line_id"), strict=True):
         value = parse_json(text)

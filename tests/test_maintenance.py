@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from quoteloom.jobs import maintenance
 from quoteloom.jobs.refresh import refresh_averages, refresh_indicators
 from quoteloom.operators.archive import schema_drift
+from quoteloom.operators.averages import WINDOW
 from quoteloom.operators.indicators import quote_indicators
-from quoteloom.sources.tables import read_path, read_table
+from quoteloom.operators.quotes import timed_quotes
+from quoteloom.operators.spans import DailySpans
+from quoteloom.sources import tables
+from quoteloom.sources.tables import read_path, read_quotes, read_table
 from tests.builders import at, lines, message, quote, rows_of, series, store, values_of, wave
 from tests.comparison import assert_same_rows
 from tests.faults import Stopped, stop_before_commit
@@ -63,6 +67,12 @@ class TestCompaction:
             order = [(row["symbol"], row["event_time"]) for row in pq.read_table(path).to_pylist()]
             assert order == sorted(order)
 
+    def test_a_compacted_store_reads_like_the_original(self, spark, odd_data_dir, work, monkeypatch):
+        monkeypatch.setattr(tables, "COPIES_PER_LOT", 7)
+        stored = read_table(spark, odd_data_dir, "stored_quotes")
+        maintenance.compact_store(stored, f"{work}/store", f"{work}/quarantine")
+        assert_same_rows(read_quotes(spark, f"{work}/store"), timed_quotes(stored))
+
     def test_an_unbalanced_table_does_not_replace_the_old_one(self, spark, work, monkeypatch):
         stored = store(spark, series("X", [1.0, 2.0]))
         maintenance.compact_store(stored, f"{work}/store", f"{work}/quarantine")
@@ -74,7 +84,7 @@ class TestCompaction:
 
 class TestRefreshingAverages:
     STORED = [quote("X", at(0), 10.0), quote("X", at(1), None), quote("X", at(-DAY), 1.0)]
-    DELIVERY = [quote("X", at(0), 99.0), quote("X", at(1), 99.0), *[quote("X", at(2), 40.0)] * 2, quote("Y", at(0), 5.0)]
+    DELIVERY = [*series("X", [99.0, 99.0, 40.0]), quote("X", at(2), 40.0), quote("Y", at(0), 5.0)]
     REFRESHED = [(1, 1.0, "kept"), (3, 30.0, "updated"), (1, 5.0, "inserted")]
 
     def refresh(self, spark, work, delivery):
@@ -111,3 +121,16 @@ def test_refreshed_indicators_equal_fresh_ones_and_spare_other_days(spark, work)
             assert_same_rows(table.drop("is_new"), quote_indicators(store(spark, quotes)))
     assert table.where(F.col("is_new")).count() == sum(map(len, deliveries))
     assert files_of_the_day_before(table) == untouched != []
+
+
+class TestDailySpans:
+    def test_each_date_is_narrowed_to_the_windows_between_its_first_and_last_quote(self, spark):
+        delivered = store(spark, [quote("X", at(minute), 1.0) for minute in (6, 12, -20_000 * DAY)])
+        minutes = [-20_000 * DAY, -DAY, 4.99, 5, 14.99, 15]
+        stored = store(spark, [quote("Y", at(minute), float(minute)) for minute in minutes] + [quote("Y", None, 0.0)])
+        assert values_of(DailySpans.of(delivered, WINDOW).narrow(stored), "close") == [-20_000 * DAY, 5, 14.99]
+
+    @pytest.mark.parametrize("days", [0, 100])
+    def test_any_number_of_dates_is_covered(self, spark, days):
+        quotes = [quote("X", at(day * DAY), 1.0) for day in range(days + 1)]
+        assert DailySpans.of(store(spark, quotes[1:])).narrow(store(spark, quotes)).count() == days

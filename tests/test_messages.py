@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from quoteloom.jobs.publishing import publish_responses
 from quoteloom.operators.messages import decode_quotes, judge_messages
+from quoteloom.operators.responses import interpret_responses
 from quoteloom.plans import ingest
 from quoteloom.schemas import MESSAGE_FIELDS, NUMBER_FIELDS, QUOTE_COLUMNS
 from quoteloom.sources.tables import read_table
@@ -48,6 +49,13 @@ def test_publishing_tells_absent_keys_from_nulls_and_reports_failures(spark, wor
     ]
 
 
+def test_a_key_is_found_however_it_is_spelled_but_only_at_the_top(spark):
+    body = '{"\\u0063": null, "x": {"o": 1}, "note": "h", "l" : "2"}'
+    landed = table(spark, "vendor_responses", [{"symbol": "X", "fetched_at": START, "status": 200, "body": body}])
+    (row,) = rows_of(interpret_responses(landed))
+    assert [row[name] for name in ("close", "open", "high", "low")] == [None, 0, 0, None]
+
+
 def test_republished_messages_give_back_every_finite_value(spark, odd_data_dir):
     def as_sent(value):
         return None if isinstance(value, float) and not math.isfinite(value) else value

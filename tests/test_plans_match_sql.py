@@ -58,6 +58,7 @@ STATEMENTS = {
     ingest.validate_messages: ingest_sql.MESSAGE_VERDICTS,
     ingest.stream_dedup_quotes: ingest_sql.DISTINCT_QUOTES,
     ingest.late_message_audit: ingest_sql.LATE_MESSAGES,
+    ingest.replay_average_updates: ingest_sql.REPLAYED_UPDATES,
     live.live_window_average: live_sql.LIVE_AVERAGES,
     live.stream_sliding_average: live_sql.SLIDING_AVERAGES,
     live.stream_closed_windows: live_sql.CLOSED_WINDOWS,

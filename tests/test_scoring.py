@@ -2,6 +2,7 @@
 
 from zoneinfo import ZoneInfo
 
+import numpy as np
 import pytest
 
 from quoteloom.forecasting import scoring
@@ -63,3 +64,18 @@ def test_multi_step_forecasts_feed_on_themselves(spark, folder):
                 price = expected[model["symbol"], day, step, times[origin]] = predict_price(model, path[-20:])
                 path.append(newest_features([vector[0] for vector in path] + [float(price)]))
     assert_prices(models.multi_step_forecast(spark, folder), expected)
+
+
+def test_best_and_final_models_are_measured_on_the_holdout(spark, folder):
+    features = feature_rows(rows_of(read_table(spark, folder, "stored_quotes")))
+    measured = {row["model_id"]: row for row in rows_of(models.evaluate_saved_models(spark, folder))}
+    assert {row["kind"] for row in measured.values()} == {"best", "final"}
+    for model in rows_of(read_table(spark, folder, "saved_models")):
+        vectors = [row["vector"] for row in features.get(model["symbol"], [])]
+        targets = range(20 + max(len(vectors) - 20, 0) * 4 // 5, len(vectors))
+        if targets:
+            errors = np.array([predict_price(model, vectors[n - 20 : n]) - vectors[n][0] for n in targets])
+            row = measured.pop(model["model_id"])
+            expected = (len(errors), np.abs(errors).mean(), np.mean(errors**2))
+            assert (row["test_count"], row["mae"], row["mse"]) == pytest.approx(expected)
+    assert not measured

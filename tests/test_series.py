@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.chunks import pack_chunks
 from quoteloom.operators.numbering import number_rows
-from quoteloom.operators.series import Series
+from quoteloom.operators.series import Series, last_rows
 from tests.brute_force import grouped
 from tests.builders import rows_of, session_settings, values_of
 
@@ -30,7 +30,7 @@ def points():
 def series(request, spark, points):
     if request.param == "split":
         request.getfixturevalue("split_series")
-    made = Series.of(spark.createDataFrame(points, "key string, time long, value long"), ["key"], ["time"])
+    made = Series.of(spark.createDataFrame(points, "key string, time long, value long"), "key", ["time"])
     assert (made.long is not None) == (request.param == "split")
     return made
 
@@ -63,6 +63,18 @@ def test_neighbours_reach_across_several_blocks_and_over_dropped_rows(series, po
         assert [row["ahead"] for row in rows] == (values + [None] * 7)[7:]
 
 
+def test_a_dropped_column_still_gives_the_order(series):
+    numbered = series.with_columns({"copy": F.col("time")}).drop("time").with_position("place")
+    assert numbered.rows.columns == ["key", "value", "copy", "place"]
+    for rows in grouped(rows_of(numbered.rows, "copy"), "key").values():
+        assert [row["place"] for row in rows] == list(range(len(rows)))
+
+
+def test_the_last_rows_of_a_series_include_those_without_a_time(spark):
+    rows = spark.createDataFrame([("a", 3), ("a", None), ("a", 1), ("b", 2)], "key string, time long")
+    assert values_of(last_rows(rows, "key", ["time"], 2), "time") == [None, 2, 3]
+
+
 def test_reordering(series):
     for rows in in_order(series.reorder([F.desc("value"), "time"]).with_position("rank")):
         rows.sort(key=lambda row: (-row["value"], row["time"]))
@@ -73,7 +85,7 @@ def test_reordering(series):
 def test_a_flood_of_copies_is_spread_over_tasks(spark):
     copies = spark.range(0, 4000, numPartitions=8).select(F.lit("hot").alias("key"), (F.col("id") * 0).alias("time"))
     with session_settings(spark, NO_COALESCING):
-        lagged = Series.of(copies, ["key"], ["time"]).with_position("place").with_neighbours(
+        lagged = Series.of(copies, "key", ["time"]).with_position("place").with_neighbours(
             lambda window: {"previous": F.lag("place").over(window)}, before=1
         )
         rows = rows_of(lagged.rows.withColumn("task", F.spark_partition_id()), "place")

@@ -47,10 +47,9 @@ class TestVersionedTable:
         assert values_of(table.read(), "id") == [0, 1, 2]
 
     def test_a_repeated_tag_changes_nothing(self, spark, work):
-        table = VersionedTable(spark, work)
         for tag in ("first", "first", "second"):
-            table.append(spark.range(1), tag)
-        assert table.read().count() == 2
+            VersionedTable(spark, work, tag=tag).append(spark.range(1))
+        assert read_path(spark, work).count() == 2
 
     def test_a_reader_keeps_its_version(self, spark, work):
         table = VersionedTable(spark, work)

@@ -1,17 +1,21 @@
 """Streaming jobs across batches, restarts, crashes and late messages. The broken messages are made up."""
 
 import json
+import os
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quoteloom.operators.archive import describe_lines
 from quoteloom.operators.averages import average_coverage
+from quoteloom.plans.ingest import normalize_quotes
 from quoteloom.sources.archives import read_lines
-from quoteloom.sources.tables import read_path, read_quotes, read_table
+from quoteloom.sources.tables import read_path, read_quotes, stream_table
 from quoteloom.sources.topics import FolderTopic
 from quoteloom.streaming import averages, boards, enrichment, flows, ingest, sessions
 from quoteloom.streaming.runner import StreamRunner, await_queries
@@ -124,11 +128,13 @@ class TestAverages:
 
 
 class TestFlows:
-    def test_all_consumers_see_every_published_response(self, spark, odd_data_dir, work):
-        topic, runner = FolderTopic(f"{work}/topic"), StreamRunner(f"{work}/checkpoint")
-        responses = read_table(spark, odd_data_dir, "vendor_responses")
-        flows.process_responses(responses, topic, f"{work}/archive", f"{work}/store", f"{work}/feed", runner)
+    def test_all_consumers_see_every_response_once_however_often_the_flow_runs(self, spark, odd_data_dir, work):
+        topic = FolderTopic(f"{work}/topic")
+        locations = [f"{work}/{name}" for name in ("archive", "store", "feed", "checkpoint")]
+        for _ in range(2):
+            flows.process_responses(stream_table(spark, odd_data_dir, "vendor_responses"), topic, *locations)
         published = topic.read(spark).count()
+        assert published == normalize_quotes(spark, odd_data_dir).count()
         assert read_lines(spark, f"{work}/archive").count() == published > 0
         assert read_quotes(spark, f"{work}/store").count() == published
         assert sum(values_of(averages.latest_averages(read_path(spark, f"{work}/feed")), "quote_count")) == published
@@ -197,7 +203,8 @@ class TestEnrichment:
         if request.param == "indicators":
             return lambda name, **options: Job(spark, f"{work}/{name}", enrichment.start_indicators, **options)
         models = table(spark, "saved_models", [random_model(1, "A"), random_model(2, "B", "final")])
-        return lambda name, **options: Job(spark, f"{work}/{name}", enrichment.start_forecasts, models=models, **options)
+        start = partial(enrichment.start_forecasts, models=models)
+        return lambda name, **options: Job(spark, f"{work}/{name}", start, **options)
 
     def test_history_is_carried_over_restarts_and_crashes(self, new_job):
         job = new_job("interrupted")
@@ -207,14 +214,14 @@ class TestEnrichment:
         job.crash(*self.QUOTES[45:53], after_commit=2)
         result = job.result(*self.QUOTES[53:])
         assert result.count() > 40
-        assert_same_rows(result, new_job("at_once").result(*self.QUOTES))
+        assert_same_rows(result.drop("batch_no"), new_job("at_once").result(*self.QUOTES).drop("batch_no"))
 
     def test_slightly_delayed_quotes_still_find_their_place(self, new_job):
         first, second = self.QUOTES[:60] + self.QUOTES[61:62], self.QUOTES[60:61] + self.QUOTES[62:]
         job = new_job("reordering", reorder=timedelta(minutes=2))
         job.run(*first)
         result = job.result(*second, quote("A", at(500), 1.0))
-        assert_same_rows(result, new_job("at_once").result(*first, *second))
+        assert_same_rows(result.drop("batch_no"), new_job("at_once").result(*first, *second).drop("batch_no"))
 
     def test_a_late_quote_is_kept_without_indicators_but_counts_for_later_ones(self, spark, work):
         job = Job(spark, work, enrichment.start_indicators)
@@ -222,3 +229,36 @@ class TestEnrichment:
         late, newest = rows_of(job.result(quote("X", at(10.5), 60.0), quote("X", at(12), 10.0)), "message_id")[-2:]
         assert (late["close"], late["price_diff"], late["moving_avg_5"]) == (60, None, None)
         assert (newest["price_diff"], newest["moving_avg_5"]) == (0, 20)
+
+    def test_a_resent_quote_is_forecast_again(self, spark, work):
+        job = Job(spark, work, enrichment.start_forecasts, models=table(spark, "saved_models", [random_model(1, "A")]))
+        quotes = wave("A", 29)
+        job.run(*quotes)
+        assert values_of(job.result(quotes[-1]), "feature_no") == [19, 20]
+
+    def test_a_running_job_releases_the_history_that_it_no_longer_needs(self, spark, work):
+        mailbox = Mailbox(spark, f"{work}/topic", files_per_batch=1)
+        for minute in range(4):
+            mailbox.deliver(quote("X", at(minute), 2.0**minute))
+        await_queries(enrichment.start_indicators(mailbox.stream(), f"{work}/out", StreamRunner(f"{work}/checkpoint")))
+        assert values_of(read_path(spark, f"{work}/out"), "price_diff") == [None, 1, 2, 4]
+        kept = {name for name in os.listdir(f"{work}/checkpoint/recent_quotes") if name.startswith("batch_no")}
+        assert kept == {"batch_no=2", "batch_no=3"}
+
+
+class TestBatchFolders:
+    def test_any_parquet_reader_sees_only_whole_batches(self, spark, work):
+        job = Job(spark, work, averages.start_live_average)
+        job.run(quote("X", at(0), 10.0))
+        with stop_before_commit(1), pytest.raises(StreamingQueryException):
+            job.run(quote("X", at(1), 20.0))
+        assert pq.read_table(job.output)["moving_avg"].to_pylist() == [10]
+        job.run()
+        assert pq.read_table(job.output)["moving_avg"].to_pylist() == [10, 15]
+
+    def test_a_new_checkpoint_is_refused_rather_than_mistaken_for_a_replay(self, spark, work):
+        job = Job(spark, work, averages.start_live_average)
+        job.run(quote("X", at(0), 10.0))
+        job.runner = StreamRunner(f"{work}/other")
+        with pytest.raises(StreamingQueryException, match="another checkpoint"):
+            job.run()

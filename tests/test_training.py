@@ -42,9 +42,8 @@ def holdout_errors(model):
 
 
 def holdout_loss(model):
-    penalty = sum(
-        spec["l2"] * np.sum(np.square(layer["kernel"])) for spec, layer in zip(TINY_LAYERS, model["layers"]) if spec["l2"]
-    )
+    layers = zip(TINY_LAYERS, model["layers"], strict=True)
+    penalty = sum(spec["l2"] * np.sum(np.square(layer["kernel"])) for spec, layer in layers if spec["l2"])
     return np.mean((holdout_errors(model) / (model["data_max"][0] - model["data_min"][0])) ** 2) + penalty
 
 
@@ -146,6 +145,12 @@ def test_the_preset_that_learns_is_chosen(spark, work):
     assert len(written(run, "preset_metrics")) == 6
 
 
+def test_chosen_presets_override_the_assigned_ones(spark, work):
+    choices = spark.createDataFrame([("FLAT", "tiny"), ("WAVE", "frozen")], "symbol string, preset string")
+    run = replace(training_run(spark, work, ["FLAT", "UNLISTED", "WAVE"], max_epochs=1), choices=choices)
+    assert values_of(run.train(), "preset", "symbol") == ["tiny", "tiny", "frozen"]
+
+
 def test_retraining_replaces_only_the_models_that_improve(spark, finished, work):
     frozen = grouped(written(finished, "models"), "symbol", "kind")["FLAT", "best"]
     saved = [random_model(1, "WAVE"), random_model(2, "WAVE", "final"), random_model(3, "UNLISTED"), *frozen]
