@@ -29,12 +29,14 @@ OPTIONS = {
     "data_dir": {"help": "folder holding the input tables as NAME.parquet"},
     "every": {"type": seconds, "help": "take a batch every so many seconds instead of ending after the backlog"},
     "feed": {"help": "folder for the updated averages; without it they are printed"},
+    "keep_versions": {"type": int, "help": "how many of the newest versions stay readable"},
     "lateness": {"type": seconds, "help": "seconds for which a window stays open after its end"},
     "legacy_zone": {"help": "time zone in which legacy messages state their time"},
     "model_dir": {"help": "folder for models, scalers and metrics"},
     "models": {"help": "table of saved models"},
     "name": {"choices": commands.QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "table to write"},
+    "path": {"help": "a versioned table"},
     "predictions": {"help": "table of the runs' scaled predictions"},
     "presets": {"help": "table of network presets; without it the built-in ones are used"},
     "quarantine": {"help": "table for the rows that are set aside"},

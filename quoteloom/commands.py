@@ -16,7 +16,7 @@ from quoteloom.functions.times import MARKET_ZONE
 from quoteloom.jobs import maintenance, preparation, publishing, refresh, reporting, simple_models
 from quoteloom.jobs.training import TrainingRun
 from quoteloom.operators.averages import LATENESS, WINDOW
-from quoteloom.operators.messages import decode_quotes
+from quoteloom.operators.messages import decode_closes
 from quoteloom.operators.quotes import distinct_symbols, retrain_symbols
 from quoteloom.operators.reports import TOP_SYMBOLS
 from quoteloom.plans.catalog import QUERIES
@@ -24,7 +24,7 @@ from quoteloom.sources.archives import read_numbered_lines
 from quoteloom.sources.files import stream_parquet
 from quoteloom.sources.tables import read_path, read_quotes
 from quoteloom.sources.topics import Topic
-from quoteloom.sources.versioned import save
+from quoteloom.sources.versioned import VersionedTable, save
 from quoteloom.streaming import averages, boards, enrichment, flows, sessions
 from quoteloom.streaming.ingest import start_archive, start_distinct_store, start_store, start_validation
 from quoteloom.streaming.runner import StreamRunner, await_queries
@@ -193,12 +193,12 @@ def compact(spark: SparkSession, store: str, output: str, quarantine: str) -> No
 
 def refresh_averages(spark: SparkSession, store: str, topic: Topic, output: str) -> None:
     """Bring a table of five-minute averages up to date with a topic's quotes."""
-    refresh.refresh_averages(read_quotes(spark, store), decode_quotes(topic.read(spark)), output)
+    refresh.refresh_averages(read_quotes(spark, store), decode_closes(topic.read(spark)), output)
 
 
 def refresh_indicators(spark: SparkSession, store: str, topic: Topic, output: str) -> None:
     """Bring a table of indicators up to date with a topic's quotes."""
-    refresh.refresh_indicators(read_quotes(spark, store), decode_quotes(topic.read(spark)), output)
+    refresh.refresh_indicators(read_quotes(spark, store), decode_closes(topic.read(spark)), output)
 
 
 def report(spark: SparkSession, store: str, output: str, count: int = TOP_SYMBOLS, zone: str = MARKET_ZONE) -> None:
@@ -261,6 +261,13 @@ def promote(spark: SparkSession, predictions: str, runs: str, output: str) -> No
     reporting.promote_runs(logged, read_path(spark, runs, schemas.TRAINING_RUNS), output)
 
 
+def obsolete(spark: SparkSession, path: str, keep_versions: int = 3) -> None:
+    """Print the folders and files of a versioned table that a retention job may remove."""
+    table = VersionedTable(spark, path)
+    for unused in [*table.obsolete_folders(keep_versions), *table.obsolete_versions(keep_versions)]:
+        print(unused)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a named query on a data folder, and write its result or print the first rows."""
     result = QUERIES[name](spark, data_dir)
@@ -294,6 +301,7 @@ ALL = (
     score,
     fit,
     promote,
+    obsolete,
     query,
 )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.market import with_returns
 from quoteloom.operators.quotes import close_series, priced_quotes
+from quoteloom.session import run_together
+from quoteloom.sources.scratch import cached
 
 TRAITS = ("typical_move", "stale_share")
 
@@ -49,7 +53,9 @@ def cluster_profiles(profiles: DataFrame, scaling: DataFrame, groups: int = 3, a
         for name, centre, spread in zip(TRAITS, centres, spreads, strict=True)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
-    models = [KMeans(k=groups, maxIter=100, tol=1e-4, seed=seed).fit(points) for seed in range(attempts)]
+    fits = [partial(KMeans(k=groups, maxIter=100, tol=1e-4, seed=seed).fit, points) for seed in range(attempts)]
+    with cached(points):
+        models = run_together(points.sparkSession, fits)
     labelled = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     moves = labelled.groupBy("prediction").agg(F.avg("typical_move"), F.avg("stale_share")).collect()
     labels = [label for label, *_ in sorted(moves, key=lambda group: group[1:])]

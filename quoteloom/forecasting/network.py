@@ -10,7 +10,8 @@ a function that maps the output's gradient to the input's, storing that of the w
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,32 +22,33 @@ from quoteloom.schemas import FEATURES
 _NORM_MOMENTUM, _NORM_EPSILON = 0.99, 1e-3
 _ADAM_BETA_1, _ADAM_BETA_2, _ADAM_EPSILON = 0.9, 0.999, 1e-7
 
-_PREDICTION_BATCH = 128
+_PREDICTION_BATCH = 48
 
+# As arrays, because a Python number would be converted again at every one of many small steps.
+_ZERO, _HALF = np.array(0, np.float32), np.array(0.5, np.float32)
 
-def _sigmoid(z, out=None):
-    """By way of tanh, which cannot overflow."""
-    half = z.dtype.type(0.5)
-    out = np.multiply(z, half, out)
-    np.tanh(out, out)
-    out *= half
-    out += half
-    return out
 
+def _sigmoid_of_double(z: np.ndarray) -> np.ndarray:
+    """Turn `z` into the sigmoid of twice its values, by way of tanh, which cannot overflow."""
+    return np.add(np.multiply(np.tanh(z, z), _HALF, z), _HALF, z)
 
-# Each activation, and its slope as a function of its output.
+
+# Each activation, which writes to its second argument, and its slope as a function of its output.
 _ACTIVATIONS = {
     "tanh": (np.tanh, lambda a: 1 - a * a),
-    "sigmoid": (_sigmoid, lambda a: a * (1 - a)),
-    "relu": (lambda z: np.maximum(z, 0), lambda a: a > 0),
-    "linear": (np.copy, np.ones_like),
+    "sigmoid": (lambda z, out: _sigmoid_of_double(np.multiply(z, _HALF, out)), lambda a: a * (1 - a)),
+    "relu": (lambda z, out: np.maximum(z, _ZERO, out=out), np.sign),
+    "linear": (np.positive, np.ones_like),
 }
 
 
 class _Layer(NamedTuple):
+    """A layer's weights are one matrix. `parts` says which of its rows each saved field holds."""
+
     spec: Mapping
-    weights: dict[str, np.ndarray]
-    gradients: dict[str, np.ndarray]
+    parts: dict[str, slice]
+    weights: np.ndarray
+    gradient: np.ndarray
 
 
 class _TrainingStep(NamedTuple):
@@ -71,7 +73,7 @@ class Network:
         self.state[0] = values
         self.steps_taken = 0
         self._gradient = np.zeros(len(values), dtype)
-        self._layers = list(map(_Layer, layers, _views(self.state[0], initial), _views(self._gradient, initial)))
+        self._layers = list(_lay_out(layers, initial, self.state[0], self._gradient))
         self._last_lstm = [layer for layer in self._layers if layer.spec["kind"] == "lstm"][-1]
 
     def export(self) -> list[dict]:
@@ -81,9 +83,9 @@ class Network:
                 "kind": spec["kind"],
                 "units": spec["units"] and int(spec["units"]),
                 "activation": spec["activation"],
-                **{name: array.astype(np.float64).ravel() for name, array in weights.items()},
+                **{name: weights[rows].astype(np.float64).ravel() for name, rows in parts.items()},
             }
-            for spec, weights, _ in self._layers
+            for spec, parts, weights, _ in self._layers
         ]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -116,7 +118,7 @@ class Network:
         weights -= learning_rate * correction * mean / (np.sqrt(mean_square) + _ADAM_EPSILON)
 
     def _forward(self, x: np.ndarray, training: _TrainingStep | None):
-        values, backward_steps = np.ascontiguousarray(x.transpose(1, 2, 0), self.state.dtype), []
+        values, backward_steps = x.transpose(1, 2, 0).astype(self.state.dtype), []
         for layer in self._layers:
             values, backward = _LAYER_FUNCTIONS[layer.spec["kind"]](layer, values, training)
             backward_steps.append(backward)
@@ -125,7 +127,9 @@ class Network:
         return values[0, 0], backward_steps
 
     def _penalised_kernels(self):
-        return [(spec["l2"], w["kernel"], g["kernel"]) for spec, w, g in self._layers if spec.get("l2")]
+        for spec, parts, weights, gradient in self._layers:
+            if spec.get("l2"):
+                yield spec["l2"], weights[parts["kernel"]], gradient[parts["kernel"]]
 
 
 def _initial_weights(spec: Mapping, width: int, rng: np.random.Generator | None) -> dict[str, np.ndarray]:
@@ -134,7 +138,7 @@ def _initial_weights(spec: Mapping, width: int, rng: np.random.Generator | None)
         return {}
     if spec["kind"] == "batch_norm":
         fresh = {"gamma": 1.0, "beta": 0.0, "moving_mean": 0.0, "moving_var": 1.0}
-        return {name: np.full(width, value if spec.get(name) is None else spec[name]) for name, value in fresh.items()}
+        return {name: np.full((1, width), fresh[name] if spec.get(name) is None else spec[name]) for name in fresh}
     units, is_lstm = int(spec["units"]), spec["kind"] == "lstm"
     outputs = 4 * units if is_lstm else units
     if spec.get("kernel") is not None:
@@ -149,98 +153,125 @@ def _initial_weights(spec: Mapping, width: int, rng: np.random.Generator | None)
     return weights
 
 
-def _views(vector: np.ndarray, layout: Sequence[Mapping[str, np.ndarray]]) -> list[dict[str, np.ndarray]]:
-    """Cut `vector` into views with the names and shapes of `layout`."""
-    pieces = iter(np.split(vector, np.cumsum([array.size for arrays in layout for array in arrays.values()])))
-    return [{name: next(pieces).reshape(array.shape) for name, array in arrays.items()} for arrays in layout]
+def _lay_out(
+    specs: Sequence[Mapping], initial: Sequence[Mapping[str, np.ndarray]], values: np.ndarray, gradient: np.ndarray
+) -> Iterator[_Layer]:
+    """Give each layer its stretch of the two vectors, shaped like its initial arrays stacked."""
+    start = 0
+    for spec, arrays in zip(specs, initial, strict=True):
+        edges = list(accumulate(map(len, arrays.values()), initial=0))
+        parts = {name: slice(*rows) for name, rows in zip(arrays, pairwise(edges), strict=True)}
+        own = slice(start, start + sum(array.size for array in arrays.values()))
+        shape = (max(edges[-1], 1), -1)
+        yield _Layer(spec, parts, values[own].reshape(shape), gradient[own].reshape(shape))
+        start = own.stop
 
 
-def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.tensordot(left, right, axes=([0, 2], [0, 2]))
+def _outer_sum(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> None:
+    """Sum the outer products over all steps and samples."""
+    left, right = (values.transpose(1, 0, 2).reshape(values.shape[1], -1) for values in (left, right))
+    np.dot(left, right.T, out)
 
 
 def _dense(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
+    kernel, bias = layer.weights[:-1], layer.weights[-1:]
+
     def backward(flow):
-        layer.gradients["kernel"][:] = _outer_sum(x, flow)
-        layer.gradients["bias"][:] = flow.sum(0).sum(1)
-        return layer.weights["kernel"] @ flow
+        _outer_sum(x, flow, layer.gradient[:-1])
+        layer.gradient[-1] = flow.sum((0, 2))
+        return kernel @ flow
 
-    output = np.ascontiguousarray(layer.weights["kernel"].T) @ x
-    output += layer.weights["bias"].T.repeat(x.shape[2], axis=1)
-    return output, backward
+    return kernel.T @ x + bias.T, backward
 
 
 def _lstm(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
     activate, slope = _ACTIVATIONS[layer.spec["activation"]]
-    recurrent = layer.weights["recurrent"]
-    steps, units, samples = len(x), len(recurrent), x.shape[2]
-    inflow, backward_inflow = _dense(layer, x, training)
-    gates = inflow.reshape(steps, 4, units, samples)
-    cell, hidden = np.zeros((2, steps + 1, units, samples), x.dtype)
-    admit, forget, candidate, emit = gates.transpose(1, 0, 2, 3)
-    feedback = np.ascontiguousarray(recurrent.T)
-    for t, z in enumerate(inflow):
-        z += np.dot(feedback, hidden[t])
-        proposal = activate(candidate[t])
-        _sigmoid(z, out=z)
-        candidate[t] = proposal
+    (steps, width, samples), units = x.shape, int(layer.spec["units"])
+    # A step sees its input, a 1 for the bias and the previous output, so its gates take a single product.
+    seen = np.empty((steps + 1, len(layer.weights), samples), x.dtype)
+    hidden = seen[:, width + 1 :]
+    gates = np.empty((steps, 4 * units, samples), x.dtype)
+    admit, forget, proposed, emit = _gate_blocks(gates)
+    cell = np.empty((steps + 1, units, samples), x.dtype)
+    candidate, shown = np.empty((2, steps, units, samples), x.dtype)
+    seen[:-1, :width], seen[:, width], hidden[0], cell[0] = x, 1, 0, 0
+    # The three sigmoid gates are computed at half scale.
+    matrix = np.ascontiguousarray((layer.weights * np.repeat(np.float32([0.5, 0.5, 1, 0.5]), units)).T)
+    for t, z in enumerate(gates):
+        matrix.dot(seen[t], z)
+        proposal = activate(proposed[t], candidate[t])
+        _sigmoid_of_double(z)
         memory = np.add(forget[t] * cell[t], admit[t] * proposal, cell[t + 1])
-        np.multiply(emit[t], activate(memory), hidden[t + 1])
+        np.multiply(emit[t], activate(memory, shown[t]), hidden[t + 1])
 
     def backward(flow):
-        shown = activate(cell[1:])
         hidden_by_cell = emit * slope(shown)
         # How the cell moves with the first three gates' inputs, and the output with the fourth's.
-        gate_flow = gates * (1 - gates)
-        gate_flow[:, 0] *= candidate
-        gate_flow[:, 1] *= cell[:-1]
-        gate_flow[:, 2] = admit * slope(candidate)
-        gate_flow[:, 3] *= shown
-        hidden_flow, cell_flow = np.zeros_like(hidden), np.zeros_like(cell[0])
-        hidden_flow[-len(flow) :] = flow
-        for t in reversed(range(steps)):
-            cell_flow += hidden_flow[t + 1] * hidden_by_cell[t]
-            gate_flow[t, :3] *= cell_flow
-            gate_flow[t, 3] *= hidden_flow[t + 1]
-            hidden_flow[t] += recurrent @ gate_flow[t].reshape(-1, samples)
+        gate_flow = 1 - gates
+        gate_flow *= gates
+        by_admit, by_forget, by_proposed, by_emit = _gate_blocks(gate_flow)
+        by_admit *= candidate
+        by_forget *= cell[:-1]
+        np.multiply(admit, slope(candidate), by_proposed)
+        by_emit *= shown
+
+        into_cell = gate_flow.reshape(steps, 4, units, samples)[:, :3]
+        recurrent = layer.weights[width + 1 :]
+        hidden_flow, cell_flow = np.zeros((2, units, samples), x.dtype)
+        for t in range(-1, -steps - 1, -1):
+            if -t <= len(flow):
+                hidden_flow += flow[t]
+            cell_flow += hidden_flow * hidden_by_cell[t]
+            cell_gates, output_gate = into_cell[t], by_emit[t]
+            cell_gates *= cell_flow
+            output_gate *= hidden_flow
+            recurrent.dot(gate_flow[t], hidden_flow)
             cell_flow *= forget[t]
-        gate_flow = gate_flow.reshape(inflow.shape)
-        layer.gradients["recurrent"][:] = _outer_sum(hidden[:-1], gate_flow)
-        return backward_inflow(gate_flow)
+        _outer_sum(seen[:-1], gate_flow, layer.gradient)
+        return layer.weights[:width] @ gate_flow
 
     return hidden[1:], backward
 
 
+def _gate_blocks(gates: np.ndarray) -> np.ndarray:
+    steps, _, samples = gates.shape
+    return gates.reshape(steps, 4, -1, samples).swapaxes(0, 1)
+
+
 def _batch_norm(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
-    def average(values):
-        return values.mean(0).mean(1, keepdims=True)
+    steps, _, samples = x.shape
+    count = steps * samples
+
+    def total(values):
+        return values.sum(0).sum(1)
+
+    def per_sample(values):
+        return values[:, None].repeat(samples, axis=1)
 
-    gamma, beta, moving_mean, moving_var = (array[:, None] for array in layer.weights.values())
-    mean, variance = moving_mean, moving_var
+    gamma, beta, moving_mean, moving_var = layer.weights
+    mean = total(x) / count if training else moving_mean
+    centred = x - per_sample(mean)
+    variance = total(centred * centred) / count if training else moving_var
     if training:
-        mean = average(x)
-        variance = average((x - mean) ** 2)
         # A plain mean over the first steps, because a short fit would never outgrow the starting values.
         pace = max(1 - _NORM_MOMENTUM, 1 / training.number)
         moving_mean += pace * (mean - moving_mean)
         moving_var += pace * (variance - moving_var)
     spread = np.sqrt(variance + _NORM_EPSILON)
-    standard = (x - mean) / spread
+    gain = per_sample(gamma / spread)
 
     def backward(flow):
-        shift, stretch = average(flow), average(flow * standard)
-        layer.gradients["beta"][:] = shift[:, 0] * flow[:, 0].size
-        layer.gradients["gamma"][:] = stretch[:, 0] * flow[:, 0].size
-        return gamma / spread * (flow - shift - standard * stretch)
+        by_gamma, by_beta = layer.gradient[:2] = total(flow * centred) / spread, total(flow)
+        return gain * (flow - per_sample(by_beta / count) - centred * per_sample(by_gamma / spread / count))
 
-    return gamma * standard + beta, backward
+    return centred * gain + per_sample(beta), backward
 
 
 def _dropout(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
     if not training:
         return x, None
     rate = layer.spec["rate"]
-    mask = (training.rng.random(x.shape, np.float32) >= rate) / x.dtype.type(1 - rate)
+    mask = (training.rng.random(x.shape, np.float32) >= rate) * x.dtype.type(1 / (1 - rate))
     return x * mask, lambda flow: flow * mask
 
 

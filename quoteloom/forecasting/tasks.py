@@ -5,7 +5,7 @@ Feature rows arrive unscaled and flattened, because each model brings its own sc
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -96,9 +96,10 @@ class _Shard:
         return _loss_and_mae(network, errors)
 
     def validate(self, network: Network) -> list[float]:
-        """Measured on the weights as they would be saved, so that a reloaded model gives the same loss."""
-        exact = Network([{**spec, **saved} for spec, saved in zip(self.fit["layers"], network.export())])
-        return _loss_and_mae(exact, exact.predict(self.x[self.validation]) - self.y[self.validation])
+        """A network that will be saved is measured in double precision, so that reloading gives the same loss."""
+        if self.fit["is_saved"]:
+            network = Network(_with_weights(self.fit["layers"], network.export()))
+        return _loss_and_mae(network, network.predict(self.x[self.validation]) - self.y[self.validation])
 
 
 def _loss_and_mae(network: Network, errors: np.ndarray) -> list[float]:
@@ -111,12 +112,14 @@ def _random_source(fit: Mapping, *context: int) -> np.random.Generator:
 
 
 def _starting_network(fit: Mapping, rng: np.random.Generator) -> Network:
-    layers = fit["layers"]
-    if fit["start_layers"] is not None:
-        layers = [{**spec, **saved} for spec, saved in zip(layers, fit["start_layers"], strict=True)]
+    layers = fit["layers"] if fit["start_layers"] is None else _with_weights(fit["layers"], fit["start_layers"])
     return Network(layers, rng, np.float32)
 
 
+def _with_weights(specs: Sequence[Mapping], saved_layers: Sequence[Mapping]) -> list[dict]:
+    return [{**spec, **saved} for spec, saved in zip(specs, saved_layers, strict=True)]
+
+
 def _resume(fit: Mapping, state: np.ndarray | None) -> Network:
     network = _starting_network(fit, _random_source(fit))
     if state is not None:

@@ -21,7 +21,7 @@ from quoteloom.forecasting.scoring import predict_closes
 from quoteloom.functions.arrow import numpy_call
 from quoteloom.operators.chunks import pack_chunks
 from quoteloom.operators.metrics import FINAL_PATIENCE, FOLD_PATIENCE, early_stopping, patience_of_fold
-from quoteloom.operators.samples import STEPS, fold_layout, sample_count
+from quoteloom.operators.samples import HOLDOUT_FOLD, STEPS, fold_layout, sample_count
 from quoteloom.schemas import FEATURES, SAVED_LAYERS
 from quoteloom.session import parallelism
 from quoteloom.sources.scratch import stage
@@ -135,6 +135,7 @@ def _instructions(settings: TrainingSettings) -> Column:
         F.lit(settings.max_epochs).alias("max_epochs"),
         F.lit(settings.batch_size).alias("batch_size"),
         patience_of_fold(settings.final_patience, settings.fold_patience).alias("patience"),
+        (F.col("fold") == HOLDOUT_FOLD).alias("is_saved"),
         F.xxhash64(F.lit(settings.seed), *FIT_KEYS).alias("seed"),
     )
 

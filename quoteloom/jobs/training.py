@@ -7,6 +7,7 @@ trained and leaves those of other symbols alone.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from quoteloom.operators.features import complete_features, fit_scalers, scalers
 from quoteloom.operators.metrics import METRICS, error_metrics, mean_over_folds, report_line
 from quoteloom.operators.quotes import only_symbols
 from quoteloom.operators.samples import CV_FOLDS, HOLDOUT_FOLD, is_trainable, is_training_row
+from quoteloom.session import run_together
 from quoteloom.sources.scratch import lookup_table, stage
 from quoteloom.sources.versioned import VersionedTable
 
@@ -56,25 +58,27 @@ class TrainingRun:
         outcomes = run_fits(fits, features, self.settings)
         predictions = stage(predict_test_samples(outcomes, features))
         is_final = F.col("fold") == HOLDOUT_FOLD
-        self._save_fold_metrics(_fit_metrics(predictions.where(~is_final)))
-        self._save_models(outcomes.where(is_final), scalers)
-        self._save("test_metrics", _fit_metrics(predictions.where(is_final)).select("*", report_line()))
         forecasts = predictions.where(is_final).select("symbol", "sample_no", "event_time", "actual", "predicted")
-        self._save("forecasts", forecasts)
+        self._save(
+            **_fold_tables(_fit_metrics(predictions.where(~is_final))),
+            **_model_tables(outcomes.where(is_final), scalers),
+            test_metrics=_fit_metrics(predictions.where(is_final)).select("*", report_line()),
+            forecasts=forecasts,
+        )
         return forecasts
 
     def train(self) -> DataFrame:
         """Train each symbol's network. Writes `models`, `scalers` and the `learning_curves` it returns."""
         features, scalers = self._prepare(self.symbols)
         outcomes = run_fits(plan_fits(self._assign(scalers), [HOLDOUT_FOLD]), features, self.settings)
-        self._save_models(outcomes, scalers)
+        self._save(**_model_tables(outcomes, scalers))
         return learning_curves(outcomes)
 
     def cross_validate(self) -> DataFrame:
         """Score a fresh network on each fold. Writes `mean_metrics` and the `fold_metrics` it returns."""
         features, scalers = self._prepare(self.symbols)
         metrics = self._score_folds(self._assign(scalers), features)
-        self._save_fold_metrics(metrics)
+        self._save(**_fold_tables(metrics))
         return metrics
 
     def select_presets(self) -> DataFrame:
@@ -96,8 +100,8 @@ class TrainingRun:
             "mean_rmse",
             (rank == 1).alias("is_chosen"),
         )
-        self._save("preset_metrics", metrics)
-        self._save("chosen_presets", verdicts.where("is_chosen").select("symbol", "preset", "mean_rmse"))
+        chosen = verdicts.where("is_chosen").select("symbol", "preset", "mean_rmse")
+        self._save(preset_metrics=metrics, chosen_presets=chosen)
         return verdicts
 
     def retrain(self, models: DataFrame) -> DataFrame:
@@ -152,17 +156,21 @@ class TrainingRun:
         outcomes = run_fits(plan_fits(networks, CV_FOLDS), features, self.settings)
         return stage(_fit_metrics(predict_test_samples(outcomes, features)))
 
-    def _save_fold_metrics(self, metrics: DataFrame) -> None:
-        self._save("fold_metrics", metrics)
-        self._save("mean_metrics", mean_over_folds(metrics, ["symbol", "preset"]))
+    def _save(self, **tables: DataFrame) -> None:
+        saves = [partial(save_per_symbol, rows, f"{self.model_dir}/{name}") for name, rows in tables.items()]
+        run_together(self.quotes.sparkSession, saves)
+
+
+def _fold_tables(metrics: DataFrame) -> dict[str, DataFrame]:
+    return {"fold_metrics": metrics, "mean_metrics": mean_over_folds(metrics, ["symbol", "preset"])}
 
-    def _save_models(self, outcomes: DataFrame, scalers: DataFrame) -> None:
-        self._save("models", saved_models(outcomes))
-        self._save("scalers", scalers_by_feature(scalers))
-        self._save("learning_curves", learning_curves(outcomes))
 
-    def _save(self, table: str, rows: DataFrame) -> None:
-        save_per_symbol(rows, f"{self.model_dir}/{table}")
+def _model_tables(outcomes: DataFrame, scalers: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "models": saved_models(outcomes),
+        "scalers": scalers_by_feature(scalers),
+        "learning_curves": learning_curves(outcomes),
+    }
 
 
 def _fit_metrics(predictions: DataFrame) -> DataFrame:

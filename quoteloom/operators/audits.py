@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteloom.functions.columns import all_present
+from quoteloom.functions.columns import all_present, computed_once
 from quoteloom.functions.numbers import finite, relative_change
 from quoteloom.functions.times import DAY, HOUR, MINUTE, local_date, period_start, seconds_between, shifted
 from quoteloom.operators.quotes import close_series, distinct_symbols, finite_quotes, timed_quotes
@@ -84,7 +84,7 @@ def stale_price_runs(quotes: DataFrame, min_quotes: int = 5, min_length: timedel
             "quote_count": F.col("place") - F.lag("place").over(window) + 1,
         }
 
-    series = close_series(finite_quotes(quotes)).distinct().with_position("place")
+    series = close_series(finite_quotes(quotes), distinct=True).with_position("place")
     # Without inner quotes and runs of one, the two ends of a run are neighbours, however long it is.
     run_edges = series.with_neighbours(edges, before=1, after=1).where(F.col("opens_run") != F.col("ends_run"))
     runs = run_edges.with_neighbours(since_opening, before=1).rows.where("ends_run")
@@ -98,14 +98,17 @@ def price_spikes(quotes: DataFrame, reach: int = 4, tolerance: float = 0.1) -> D
 
     A median follows a lasting step at once, so only short excursions are flagged.
     """
+    around = {f"close_{index}": ahead for index, ahead in enumerate(range(-reach, reach + 1))}
 
     def surroundings(window: WindowSpec) -> dict[str, Column]:
-        return {"around": F.array(*(F.lead("close", ahead).over(window) for ahead in range(-reach, reach + 1)))}
-
-    series = close_series(finite_quotes(quotes)).distinct().with_neighbours(surroundings, reach, reach)
-    around = F.col("around")
-    judged = series.rows.where(around[0].isNotNull() & around[2 * reach].isNotNull())
-    measured = judged.select("symbol", "event_time", "close", F.sort_array(around)[reach].alias("local_median"))
+        return {name: F.lead("close", ahead).over(window) for name, ahead in around.items()}
+
+    series = close_series(finite_quotes(quotes), distinct=True).with_neighbours(surroundings, reach, reach)
+    # Nearly all closes lie within the tolerance of all their neighbours, and need no median.
+    is_calm = (F.least(*around) > 0) & (relative_change(F.greatest(*around), F.least(*around)) < tolerance)
+    suspects = series.rows.where(all_present(*around) & ~is_calm)
+    median = computed_once(F.sort_array(F.array(*around))[reach]).alias("local_median")
+    measured = suspects.select("symbol", "event_time", "close", median)
     deviations = measured.withColumn("deviation", relative_change("close", "local_median"))
     return deviations.where((F.abs("deviation") > tolerance) & (F.col("local_median") > 0))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.quantiles import approx_percentiles
 from quoteloom.functions.times import HOUR, MINUTE, period_start, seconds_between, shifted
 from quoteloom.operators.averages import LATENESS, WINDOW
-from quoteloom.operators.messages import decode_quotes
+from quoteloom.operators.messages import decode_closes
 from quoteloom.sources.scratch import stage
 
 
@@ -96,4 +96,4 @@ def _is_late(allowance: timedelta) -> Column:
 
 
 def _arrivals(messages: DataFrame) -> DataFrame:
-    return decode_quotes(messages, keep=["broker_time"]).where(F.col("event_time").isNotNull())
+    return decode_closes(messages, keep=["broker_time"]).where(F.col("event_time").isNotNull())

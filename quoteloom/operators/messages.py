@@ -24,19 +24,31 @@ def message_text() -> Column:
     return F.col("value").cast("string")
 
 
-def decode_quotes(messages: DataFrame, keep: Sequence[str] = (), legacy_zone: str | None = None) -> DataFrame:
+def decode_quotes(
+    messages: DataFrame,
+    keep: Sequence[str] = (),
+    numbers: Sequence[str] = NUMBER_FIELDS,
+    legacy_zone: str | None = None,
+) -> DataFrame:
     """One quote per message, after the message columns to `keep`. Works on streams too.
 
     Nothing is filtered: a field that is absent or of the wrong type is null, and a message that is no
     JSON object gives a row of nulls. The text time of a legacy message is read only with `legacy_zone`.
+    Spark cannot prune this parse, so a caller that needs only some `numbers` should name them.
     """
-    fields = {**MESSAGE_FIELDS, "timestamp": "variant"} if legacy_zone else MESSAGE_FIELDS
-    quotes = with_json(messages, "quote", message_text(), fields).select(*keep, "quote.*")
+    time_type = "variant" if legacy_zone else "bigint"
+    fields = {"symbol": "string", "timestamp": time_type, **dict.fromkeys(numbers, "double")}
+    quotes = with_json(messages, "quote", message_text(), fields).select(*keep, "quote.*").drop("json_kind")
     if legacy_zone:
         stamp = F.col("timestamp")
         legacy_millis = F.unix_millis(from_wall_clock(variant_string(stamp), legacy_zone))
         quotes = quotes.withColumn("timestamp", F.coalesce(variant_integer(stamp), legacy_millis))
-    return quotes.withColumn("event_time", from_epoch_millis("timestamp")).select(*keep, *QUOTE_COLUMNS)
+    return quotes.withColumn("event_time", from_epoch_millis("timestamp"))
+
+
+def decode_closes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """As `decode_quotes`, but only each quote's `symbol`, `event_time` and `close`."""
+    return decode_quotes(messages, keep, ["close"]).select(*keep, "symbol", "event_time", "close")
 
 
 def inspect_quotes(rows: DataFrame, text: Column) -> DataFrame:

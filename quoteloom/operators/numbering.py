@@ -26,8 +26,9 @@ def number_rows(
     """Add the column `name`, which counts all rows from `start` in `order`.
 
     Rows are sorted in ranges, and each range is offset by the sizes of those before it. Ties are broken
-    by the partition that a row came from, so even a flood of identical rows spreads over many ranges.
-    Unless their number is given, adaptive execution sizes them.
+    by the partition that a row came from, so a flood of identical rows stays as widely spread as it was
+    read. Its place within that partition would spread it further, but may differ when a task is rerun.
+    Unless the number of ranges is given, adaptive execution sizes them.
     """
     keys = [*sort_keys(order), F.col("_origin")]
     traced = rows.withColumn("_origin", F.spark_partition_id())

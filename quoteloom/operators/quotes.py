@@ -32,9 +32,9 @@ def priced_quotes(quotes: DataFrame) -> DataFrame:
     return timed_quotes(quotes).where(is_price("close"))
 
 
-def close_series(quotes: DataFrame) -> Series:
+def close_series(quotes: DataFrame, distinct: bool = False) -> Series:
     """Each symbol's closes in time order, with the greatest last among those of one instant."""
-    return Series.of(quotes.select("symbol", "event_time", "close"), "symbol", ["event_time", "close"])
+    return Series.of(quotes.select("symbol", "event_time", "close"), "symbol", ["event_time", "close"], distinct)
 
 
 def distinct_symbols(rows: DataFrame) -> DataFrame:

@@ -42,18 +42,22 @@ class Series:
     hidden: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str]) -> Series:
+    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str], distinct: bool = False) -> Series:
         """Group `rows` by `key`. A name in `order` means ascending with nulls last.
 
+        With `distinct`, repeated rows count once; `order` must then name all other columns.
+
         `rows` are read more than once, so stage or cache them first if they are costly to compute.
         """
         long_keys, limit = _find_long_series(rows, key)
-        if not long_keys:
-            return cls(rows, None, key, tuple(order))
-        # Both filters reach the scan, so over a store sorted by symbol each branch reads only its own files.
-        is_long = is_any_of(key, long_keys)
-        long = LongSeries.of(rows.where(is_long), key, order, math.ceil(limit / _BLOCKS_PER_TASK))
-        return cls(rows.where(~is_long), long, key, tuple(order))
+        series = cls(rows, None, key, tuple(order))
+        if long_keys:
+            # Both filters reach the scan, so over a store sorted by symbol each branch reads only its own files.
+            is_long = is_any_of(key, long_keys)
+            long_rows = rows.where(is_long).distinct() if distinct else rows.where(is_long)
+            long = LongSeries.of(long_rows, key, order, math.ceil(limit / _BLOCKS_PER_TASK))
+            series = replace(series, short=rows.where(~is_long), long=long)
+        return series._without_short_repeats() if distinct else series
 
     @property
     def rows(self) -> DataFrame:
@@ -76,12 +80,6 @@ class Series:
         """Keep some rows. Later operations see the remaining ones as consecutive."""
         return self._advance(self.short.where(condition), lambda long: long.where(condition))
 
-    def distinct(self) -> Series:
-        """Keep one of each stretch of rows that tie in the order, which must be given by names."""
-        place = F.struct(*self.order)
-        marked = self.with_neighbours(lambda window: {"_previous": F.lag(place).over(window)}, before=1)
-        return marked.where(~place.eqNullSafe(F.col("_previous"))).drop("_previous")
-
     def reorder(self, order: Sequence[Column | str]) -> Series:
         """Put the rows of each series in another order."""
         return replace(self._advance(self.short, lambda long: long.reorder(order)), order=tuple(order))
@@ -114,6 +112,12 @@ class Series:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(*sort_keys(self.order))
 
+    def _without_short_repeats(self) -> Series:
+        """Repeats are neighbours in the window, so finding them there saves the shuffle of a `distinct`."""
+        place = F.struct(*self.order)
+        marked = self.short.withColumn("_is_repeat", place.eqNullSafe(F.lag(place).over(self._window)))
+        return replace(self, short=marked.where(~F.col("_is_repeat")).drop("_is_repeat"))
+
     def _transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
         return self._advance(change(self.short), lambda long: long.transform(change))
 

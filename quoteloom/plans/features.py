@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.jobs import preparation, refresh
 from quoteloom.operators import features, indicators, quotes, samples
-from quoteloom.operators.messages import decode_quotes
+from quoteloom.operators.messages import decode_closes
 from quoteloom.operators.series import Series
 from quoteloom.sources.scratch import new_folder
 from quoteloom.sources.tables import read_table
@@ -28,7 +28,7 @@ def quote_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store's indicators, merge the topic's new quotes into them, and return the table."""
     stored = read_table(spark, data_dir, "stored_quotes")
-    delivery = decode_quotes(read_table(spark, data_dir, "quote_messages"))
+    delivery = decode_closes(read_table(spark, data_dir, "quote_messages"))
     return refresh.refresh_indicators(stored, delivery, new_folder(spark, "indicators"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.jobs.refresh import refresh_averages
 from quoteloom.jobs.reporting import write_price_report
 from quoteloom.operators import averages, market, reports, smoothing
-from quoteloom.operators.messages import decode_quotes
+from quoteloom.operators.messages import decode_closes
 from quoteloom.sources.scratch import new_folder
 from quoteloom.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def window_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store's averages, upsert the topic's new quotes into them, and return the table."""
-    delivery = decode_quotes(read_table(spark, data_dir, "quote_messages"))
+    delivery = decode_closes(read_table(spark, data_dir, "quote_messages"))
     return refresh_averages(read_table(spark, data_dir, "stored_quotes"), delivery, new_folder(spark, "averages"))
 
 

@@ -1,11 +1,16 @@
-"""Spark session settings that the jobs count on."""
+"""The Spark session: the settings that the jobs count on, and how much it can run at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 LIBRARY_SETTINGS = {
     # One symbol or run can dominate a join, so split its partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -44,3 +49,10 @@ def parallelism(spark: SparkSession) -> int:
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = partitions or spark.conf.get("spark.sql.shuffle.partitions")
     return max(int(partitions), spark.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, since each alone would leave most of the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

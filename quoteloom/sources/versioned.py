@@ -111,6 +111,11 @@ class VersionedTable:
         written = files.list_names(self.spark, self._data_folder)
         return [f"{self._data_folder}/{folder}" for folder in written if folder not in used]
 
+    def obsolete_versions(self, keep_versions: int = 3) -> list[str]:
+        """The files of all older versions. Removing them keeps the search for the latest one quick."""
+        older = files.list_names(self.spark, self._version_folder)[:-keep_versions]
+        return [f"{self._version_folder}/{name}" for name in older]
+
     @property
     def _version_folder(self) -> str:
         return f"{self.path}/_versions"

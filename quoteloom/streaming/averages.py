@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.functions.times import MINUTE
 from quoteloom.operators.averages import LATENESS, WINDOW, running_window_average
-from quoteloom.operators.messages import decode_quotes
+from quoteloom.operators.messages import decode_closes
 from quoteloom.operators.quotes import finite_quotes
 from quoteloom.streaming.runner import StreamRunner
 
@@ -23,7 +23,7 @@ def start_live_average(
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """Append the averages that each batch touches to the folder `feed`, or print them if there is none."""
-    return _start_feed(running_window_average(decode_quotes(messages), size, lateness=lateness), feed, runner)
+    return _start_feed(running_window_average(decode_closes(messages), size, lateness=lateness), feed, runner)
 
 
 def start_sliding_average(
@@ -35,7 +35,7 @@ def start_sliding_average(
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """As `start_live_average`, over finite closes and windows that start every `slide` and overlap."""
-    quotes = finite_quotes(decode_quotes(messages))
+    quotes = finite_quotes(decode_closes(messages))
     return _start_feed(running_window_average(quotes, size, slide, lateness), feed, runner)
 
 
@@ -43,7 +43,7 @@ def start_closed_windows(
     messages: DataFrame, table: str, runner: StreamRunner, size: timedelta = WINDOW, lateness: timedelta = LATENESS
 ) -> StreamingQuery:
     """Append each average to a Parquet folder once, when its window can no longer change."""
-    averages = running_window_average(decode_quotes(messages), size, lateness=lateness)
+    averages = running_window_average(decode_closes(messages), size, lateness=lateness)
     return runner.start(averages.writeStream.outputMode("append").format("parquet").option("path", table))
 
 

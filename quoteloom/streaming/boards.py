@@ -18,6 +18,7 @@ from quoteloom.streaming.runner import StreamRunner
 COUNTERS = 2000
 
 _ALERT_KEYS = ("symbol", "trade_date", "direction")
+_CLOSES = ("close", "previous_close")
 
 
 def update_board(board: VersionedTable, quotes: DataFrame) -> None:
@@ -32,7 +33,8 @@ def start_board(
     table = VersionedTable(messages.sparkSession, board)
     if stored is not None and not table.exists():
         update_board(table, stored)
-    return runner.start_batches(decode_quotes(messages), lambda batch: update_board(batch.table(board), batch.rows))
+    quotes = decode_quotes(messages, numbers=_CLOSES)
+    return runner.start_batches(quotes, lambda batch: update_board(batch.table(board), batch.rows))
 
 
 def with_change(board: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def start_move_alerts(
         first = F.min_by(breach, F.struct("event_time", "message_id")).alias("first")
         return raised.unionByName(new).groupBy(*_ALERT_KEYS).agg(first).select(*_ALERT_KEYS, "first.*")
 
-    moves = price_moves(decode_quotes(messages, keep=["message_id"])).where(F.abs("price_move") > threshold)
+    moves = price_moves(decode_quotes(messages, ["message_id"], _CLOSES)).where(F.abs("price_move") > threshold)
     breaches = moves.select("symbol", "trade_date", direction(), "message_id", "event_time", "close", "price_move")
     return runner.start_batches(breaches, lambda batch: batch.table(alerts, "trade_date").merge(batch.rows, earliest))
 
@@ -79,7 +81,7 @@ def start_symbol_counters(
                 total += old.agg(F.max("total_count")).first()[0] or 0
             table.replace(_largest_counters(counts, counters).withColumn("total_count", F.lit(total).cast("long")))
 
-    symbols = decode_quotes(messages).select("symbol").where(F.col("symbol").isNotNull())
+    symbols = decode_quotes(messages, numbers=()).select("symbol").where(F.col("symbol").isNotNull())
     return runner.start_batches(symbols, count_batch)
 
 

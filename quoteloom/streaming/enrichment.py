@@ -23,7 +23,7 @@ from quoteloom.forecasting.scoring import best_models, forecast_next_closes
 from quoteloom.functions.times import micros
 from quoteloom.operators.features import FEATURE_COLUMNS, feature_inputs, is_complete
 from quoteloom.operators.indicators import WARM_UP, with_indicators
-from quoteloom.operators.messages import decode_quotes
+from quoteloom.operators.messages import decode_closes, decode_quotes
 from quoteloom.operators.quotes import QUOTE_ORDER, finite_quotes, only_symbols
 from quoteloom.operators.samples import STEPS
 from quoteloom.operators.series import Series, last_rows
@@ -43,8 +43,7 @@ def start_indicators(
         with _due_quotes(batch, batch.rows, history, ["event_time", "message_id"], reorder) as due:
             batch.append(due.rows.select("message_id", "symbol", "event_time", *FEATURES), output)
 
-    quotes = finite_quotes(decode_quotes(messages, keep=["message_id"]))
-    return runner.start_batches(quotes.select("message_id", "symbol", "event_time", "close"), enrich)
+    return runner.start_batches(finite_quotes(decode_closes(messages, keep=["message_id"])), enrich)
 
 
 def start_forecasts(

@@ -68,8 +68,12 @@ def await_queries(*queries: StreamingQuery) -> None:
 
 def _log_observations(query: StreamingQuery, last_batch: int) -> int:
     """Log the observed metrics of the batches after `last_batch`, and return the last one logged."""
-    for progress in query.recentProgress:
-        if progress.batchId > last_batch and progress.observedMetrics:
+    latest = query.lastProgress
+    if latest is None or latest.batchId <= last_batch:
+        return last_batch
+    # Fetching a report is slow, so the whole list is asked for only if batches were missed.
+    for progress in [latest] if latest.batchId == last_batch + 1 else query.recentProgress:
+        if progress.batchId > last_batch and "addBatch" in progress.durationMs:
             last_batch = progress.batchId
             for name, counts in progress.observedMetrics.items():
                 log.info("%s, batch %d: %s", name, last_batch, counts.asDict())

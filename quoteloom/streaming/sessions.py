@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.functions.times import MINUTE, period_start, shifted, utc_date
-from quoteloom.operators.messages import decode_quotes
+from quoteloom.operators.messages import decode_closes
 from quoteloom.operators.quotes import timed_quotes
 from quoteloom.streaming.batches import Batch
 from quoteloom.streaming.runner import StreamRunner
@@ -34,8 +34,7 @@ def start_polling_spells(
     def merge_batch(batch: Batch) -> None:
         batch.table(spells, "utc_date").merge(_short_spells(batch.rows, max_pause), join_within_days)
 
-    closes = timed_quotes(decode_quotes(messages)).select("symbol", "event_time", "close")
-    return runner.start_batches(closes, merge_batch)
+    return runner.start_batches(timed_quotes(decode_closes(messages)), merge_batch)
 
 
 def polling_sessions(spells: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from quoteloom.sources import files
 
 
@@ -28,6 +30,14 @@ def stop_after_commit(number: int) -> Iterator[None]:
         yield
 
 
+def lose_executor(spark: SparkSession) -> None:
+    """Forget every shuffle output and cached block, as Spark does when the executor that held them dies."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def _stop_at_commit(number: int, publish: bool):
     commits, publish_draft = count(1), files.publish
 

@@ -5,6 +5,8 @@ import math
 from collections import Counter
 from datetime import timedelta
 
+import pytest
+
 from quoteloom.jobs.publishing import publish_responses
 from quoteloom.operators.messages import decode_quotes, judge_messages
 from quoteloom.operators.responses import interpret_responses
@@ -12,7 +14,7 @@ from quoteloom.plans import ingest
 from quoteloom.schemas import MESSAGE_FIELDS, NUMBER_FIELDS, QUOTE_COLUMNS
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.topics import FolderTopic
-from tests.brute_force import parse_json
+from tests.brute_force import json_kind, parse_json
 from tests.builders import START, at, message, messages, millis, quote, rows_of, table, values_of
 
 
@@ -71,6 +73,25 @@ def test_republished_messages_give_back_every_finite_value(spark, odd_data_dir):
     assert all(parse_json(row.pop("message")).items() >= row.items() for row in published)
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "odd_data_dir"])
+def test_the_archive_gives_back_exactly_the_valid_messages(spark, request, folder):
+    def canonical(texts):
+        values = [value for value in map(parse_json, texts) if json_kind(value)]
+        return Counter(json.dumps(value, sort_keys=True) for value in values)
+
+    folder = request.getfixturevalue(folder)
+    sent = values_of(read_table(spark, folder, "quote_messages"), "value")
+    texts = [value.decode() for value in sent if value and value.decode(errors="ignore").encode() == value]
+    archived = rows_of(ingest.archive_messages(spark, folder))
+    assert canonical(row["line_text"] for row in archived) == canonical(texts)
+    for row in archived:
+        value = parse_json(row["line_text"])
+        fields = value if isinstance(value, dict) else {}
+        symbol = fields["symbol"] if isinstance(fields.get("symbol"), str) else None
+        assert row["json_kind"] == json_kind(value) is not None
+        assert (row["field_count"], row["symbol"]) == (len(value) if value is fields else None, symbol)
+
+
 def test_an_unreadable_message_gives_a_row_of_nulls(spark):
     rows = decode(spark, None, b"", b"{oops", b"[1]", b"7", b'[{"symbol": "X"}]', b"\xff\xfe")
     assert len(rows) == 7

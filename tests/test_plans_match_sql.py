@@ -1,8 +1,11 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
+from quoteloom.operators.series import SPLIT_ROWS
 from quoteloom.plans import (
     evaluation,
     evaluation_sql,
@@ -22,7 +25,7 @@ from quoteloom.plans import (
 from quoteloom.plans.catalog import QUERIES
 from quoteloom.schemas import TABLES
 from quoteloom.sources.tables import table_path
-from tests.builders import arrow_table
+from tests.builders import arrow_table, session_settings
 from tests.comparison import assert_same_rows, run_sql
 
 ON_ORDERED_SERIES = {
@@ -98,27 +101,48 @@ def empty_data_dir(tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_realistic_tables(spark, data_dir, query):
-    expected = run_sql(data_dir, STATEMENTS[query])
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The pending result of each query that a test class checks. Several run at once, as each is mostly planning."""
+    folder = request.getfixturevalue(request.cls.FOLDER)
+    queries = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    with session_settings(spark, getattr(request.cls, "SETTINGS", {})), ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
+
+
+class TestOnRealisticTables:
+    FOLDER = "data_dir"
+
+    @pytest.mark.parametrize("query", STATEMENTS)
+    def test_matches_sql(self, results, data_dir, query):
+        expected = run_sql(data_dir, STATEMENTS[query])
+        assert expected.num_rows > 0
+        assert_same_rows(results[query].result(), expected)
+
+
+class TestOnOddTables:
+    FOLDER = "odd_data_dir"
+
+    @pytest.mark.parametrize("query", STATEMENTS)
+    def test_matches_sql(self, results, odd_data_dir, query):
+        expected = run_sql(odd_data_dir, STATEMENTS[query])
+        assert expected.num_rows > 0
+        assert_same_rows(results[query].result(), expected)
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_odd_tables(spark, odd_data_dir, query):
-    expected = run_sql(odd_data_dir, STATEMENTS[query])
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_data_dir), expected)
+class TestWithHotSeriesSplit:
+    FOLDER = "odd_data_dir"
+    SETTINGS = {SPLIT_ROWS: "1"}
 
+    @pytest.mark.parametrize("query", ON_ORDERED_SERIES)
+    def test_matches_sql(self, results, odd_data_dir, query):
+        assert_same_rows(results[query].result(), run_sql(odd_data_dir, STATEMENTS[query]))
 
-@pytest.mark.usefixtures("split_series")
-@pytest.mark.parametrize("query", ON_ORDERED_SERIES)
-def test_with_hot_series_split(spark, odd_data_dir, query):
-    assert_same_rows(query(spark, odd_data_dir), run_sql(odd_data_dir, STATEMENTS[query]))
 
+class TestOnEmptyTables:
+    FOLDER = "empty_data_dir"
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data_dir, name):
-    fixed_rows = {"late_message_audit": 5}
-    assert len(QUERIES[name](spark, empty_data_dir).collect()) == fixed_rows.get(name, 0)
+    @pytest.mark.parametrize("query", QUERIES.values())
+    def test_gives_only_fixed_rows(self, results, query):
+        fixed_rows = {ingest.late_message_audit: 5}
+        assert results[query].result().num_rows == fixed_rows.get(query, 0)

@@ -65,6 +65,7 @@ class TestVersionedTable:
         assert table.obsolete_folders(keep_versions=3) == []
         (obsolete,) = table.obsolete_folders(keep_versions=1)
         assert obsolete in replaced
+        assert [len(table.obsolete_versions(keep)) for keep in (1, 3)] == [2, 0]
 
     def test_a_missing_table_cannot_be_read(self, spark, work):
         with pytest.raises(FileNotFoundError):

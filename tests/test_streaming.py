@@ -14,13 +14,16 @@ from pyspark.errors import StreamingQueryException
 from quoteloom.operators.archive import describe_lines
 from quoteloom.operators.averages import average_coverage
 from quoteloom.plans.ingest import normalize_quotes
+from quoteloom.plans.ingest_sql import DECODED_QUOTES
+from quoteloom.plans.live import stream_frequent_symbols
+from quoteloom.schemas import QUOTE_COLUMNS
 from quoteloom.sources.archives import read_lines
 from quoteloom.sources.tables import read_path, read_quotes, stream_table
 from quoteloom.sources.topics import FolderTopic
 from quoteloom.streaming import averages, boards, enrichment, flows, ingest, sessions
 from quoteloom.streaming.runner import StreamRunner, await_queries
 from tests.builders import Mailbox, at, message, quote, random_model, rows_of, store, table, values_of, wave
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stop_after_commit, stop_before_commit
 
 
@@ -66,6 +69,7 @@ class TestKeepingMessages:
         job = Job(spark, work, ingest.start_store)
         assert job.result(quote("X", at(0), 1.0), b"{oops").count() == 2
         assert job.result().count() == 2
+        assert tuple(read_path(spark, job.output).columns) == QUOTE_COLUMNS
         store(spark, [quote("STRAY", at(0), 1.0)]).toPandas().to_parquet(f"{job.output}/stray.parquet")
         job.run(quote("X", at(0), 1.0))
         assert values_of(read_quotes(spark, job.output), "symbol") == [None, "X", "X"]
@@ -181,6 +185,15 @@ class TestBoards:
             assert 0 <= true_counts[row["symbol"]] - row["count_estimate"] <= len(symbols) / counters
         assert values_of(boards.frequent_symbols(summary, share=0.125, counters=counters), "symbol") == ["HOT", "WARM"]
 
+    def test_the_frequent_symbols_of_a_realistic_topic_are_found(self, spark, data_dir):
+        decoded = run_sql(data_dir, DECODED_QUOTES)["symbol"].drop_null().to_pylist()
+        shares = {symbol: count / len(decoded) for symbol, count in Counter(decoded).items()}
+        found = {row["symbol"]: row for row in rows_of(stream_frequent_symbols(spark, data_dir))}
+        assert found.keys() >= {symbol for symbol, share in shares.items() if share >= 0.005}
+        for symbol, row in found.items():
+            assert row["total_count"] == len(decoded) and shares[symbol] >= 0.0045
+            assert row["count_estimate"] / len(decoded) == pytest.approx(shares[symbol], abs=0.0005)
+
 
 def test_a_delayed_quote_joins_two_sessions_even_across_midnight(spark, work):
     def spans(spells):

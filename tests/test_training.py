@@ -182,6 +182,12 @@ class TestOnRealisticTables:
         errors = [(row["predicted"] - row["actual"]) * row["scale"] for row in rows]
         assert np.mean(np.square(errors)) < 0.5 * np.mean([row["y"] ** 2 for row in rows])
 
+    def test_training_lowers_the_loss_and_stops_by_the_rule(self, spark, small_data_dir):
+        curves = grouped(rows_of(models.train_models(spark, small_data_dir), "epoch_no"), "symbol").values()
+        assert np.mean([curve[-1]["loss"] < curve[0]["loss"] for curve in curves]) > 0.5
+        for curve in curves:
+            assert_stops_by_the_rule(curve, patience=10, max_epochs=30)
+
     def test_cross_validation_uses_the_laid_out_folds(self, spark, small_data_dir):
         layout = ["symbol", "fold", "train_count", "test_count"]
         metrics = models.cross_validate_models(spark, small_data_dir)
