@@ -83,13 +83,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["settings"] = TrainingSettings(**settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quoteloom").setLevel(logging.INFO)
-    command(build_session(f"quoteloom {command.__name__}"), **options)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = build_session(f"quoteloom {command.__name__}")
+    command(**options)
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
     parser.set_defaults(command=command)
-    _, *parameters = inspect.signature(command).parameters.values()
-    for parameter in parameters:
+    for parameter in inspect.signature(command).parameters.values():
+        if parameter.name == "spark":
+            continue
         if parameter.name == "settings":
             for name, option in TRAINING_OPTIONS.items():
                 parser.add_argument(_flag(name), default=getattr(TrainingSettings, name), **option)

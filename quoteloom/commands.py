@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
@@ -268,6 +269,11 @@ def obsolete(spark: SparkSession, path: str, keep_versions: int = 3) -> None:
         print(unused)
 
 
+def describe(name: str) -> None:
+    """Say what a named query returns and what it is for."""
+    print(inspect.getdoc(QUERIES[name]))
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a named query on a data folder, and write its result or print the first rows."""
     result = QUERIES[name](spark, data_dir)
@@ -302,6 +308,7 @@ ALL = (
     fit,
     promote,
     obsolete,
+    describe,
     query,
 )
 

@@ -6,15 +6,16 @@ to one row of a few dozen numbers per model.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteloom.functions.arrow import numpy_call
+from quoteloom.functions.arrow import arrow_function
 from quoteloom.functions.scaling import scaled
 from quoteloom.operators.samples import STEPS, train_count
 from quoteloom.operators.series import Series
@@ -45,7 +46,7 @@ class LinearForm:
         pairs = combinations_with_replacement(map(F.col, terms), 2)
         sums = F.array(*(F.zeroifnull(F.sum(left * right)) for left, right in pairs))
         moments = samples.where("is_train").withColumns(terms).groupBy(*by).agg(sums.alias("sums"))
-        solution = numpy_call(_solve, _SOLUTION, "sums", F.lit(len(terms)), F.lit(penalty))
+        solution = arrow_function(_ridge_solver(len(terms), penalty), _SOLUTION)("sums")
         return moments.select(*by, solution.alias("solution")).select(*by, "solution.*")
 
     def output(self, intercept: Column, weights: Column) -> Column:
@@ -93,11 +94,20 @@ def jump_reversal_form() -> LinearForm:
     return LinearForm(base=newest, inputs=[newest, jump, jump * jump * jump])
 
 
-def _solve(sums: np.ndarray, size: int, penalty: float) -> dict:
-    moments = np.zeros((size, size))
-    moments[np.triu_indices(size)] = moments.T[np.triu_indices(size)] = sums
-    # Centring takes the intercept out of the system, and with it out of the penalty.
-    means = moments[0, 1:] / max(moments[0, 0], 1)
-    centred = moments[1:, 1:] - np.outer(means, moments[0, 1:])
-    weights = np.linalg.solve(centred[:-1, :-1] + penalty * np.eye(size - 2), centred[:-1, -1])
-    return {"intercept": means[-1] - weights @ means[:-1], "weights": weights}
+def _ridge_solver(size: int, penalty: float) -> Callable[[pa.Array], pa.Array]:
+    """A function from the summed products of `size` terms to the solutions, for many models at once."""
+
+    def solve(sums: pa.Array) -> pa.Array:
+        rows, columns = np.triu_indices(size)
+        moments = np.empty((len(sums), size, size))
+        moments[:, rows, columns] = moments[:, columns, rows] = sums.flatten().to_numpy().reshape(-1, len(rows))
+        # Centring takes the intercept out of the system, and with it out of the penalty.
+        totals = moments[:, 0, 1:]
+        means = totals / np.maximum(moments[:, 0, :1], 1)
+        centred = moments[:, 1:, 1:] - means[:, :, None] * totals[:, None, :]
+        weights = np.linalg.solve(centred[:, :-1, :-1] + penalty * np.eye(size - 2), centred[:, :-1, -1:])[:, :, 0]
+        intercepts = means[:, -1] - np.vecdot(weights, means[:, :-1])
+        lists = pa.array(list(weights), pa.list_(pa.float64()))
+        return pa.StructArray.from_arrays([intercepts, lists], ["intercept", "weights"])
+
+    return solve

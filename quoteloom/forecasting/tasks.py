@@ -51,7 +51,7 @@ def fit_whole(fit: Mapping, feature_nos: np.ndarray, values: np.ndarray) -> dict
         "history": history,
         "best_epoch": best_epoch or len(history),
         "best_layers": best_layers or final_layers,
-        "final_layers": final_layers,
+        "final_layers": final_layers if fit["is_saved"] else None,
     }
 
 

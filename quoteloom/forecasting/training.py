@@ -80,7 +80,7 @@ def plan_fits(networks: DataFrame, folds: Sequence[int]) -> DataFrame:
 
 
 def run_fits(fits: DataFrame, features: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """Train every fit. Adds its `history`, its `best_epoch`, and its `best_layers` and `final_layers`.
+    """Train every fit. Adds its `history`, `best_epoch` and `best_layers`, and a final fit's `final_layers`.
 
     The result is staged, so that using it never trains again.
     """

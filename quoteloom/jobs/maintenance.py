@@ -9,7 +9,7 @@ from quoteloom.functions.times import MARKET_ZONE, utc_date
 from quoteloom.operators.archive import missing_from_store, type_lines, unusable_lines, usable_quotes
 from quoteloom.operators.quotes import timed_quotes
 from quoteloom.schemas import QUOTE_COLUMNS
-from quoteloom.sources.scratch import cached
+from quoteloom.sources.scratch import cached, scope
 from quoteloom.sources.versioned import VersionedTable, save
 
 
@@ -25,6 +25,7 @@ def migrate_archive(lines: DataFrame, table: str, quarantine: str, legacy_zone:
         return save(usable_quotes(typed), table)
 
 
+@scope()
 def backfill_store(lines: DataFrame, stored: DataFrame, merged: str, legacy_zone: str = MARKET_ZONE) -> DataFrame:
     """Add the archived quotes that the store missed to the table `merged`, and return them as written.
 

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from quoteloom.operators.features import complete_rows, feature_series, fit_scalers, scalers_by_feature
 from quoteloom.operators.quotes import distinct_symbols
 from quoteloom.operators.samples import fold_periods
+from quoteloom.sources.scratch import scope
 from quoteloom.sources.versioned import VersionedTable, save
 
 log = logging.getLogger(__name__)
 
 
+@scope()
 def save_per_symbol(rows: DataFrame, path: str) -> DataFrame:
     """Replace the rows of these symbols in the table at `path`, keep all others, and return the table."""
     table = VersionedTable(rows.sparkSession, path)
@@ -29,11 +31,13 @@ def report_skipped(wanted: DataFrame, kept: DataFrame, model_dir: str) -> None:
         log.warning("skipped %d symbols with too few samples; they are listed in %s", count, path)
 
 
+@scope()
 def refit_scalers(quotes: DataFrame, model_dir: str) -> DataFrame:
     """Fit the scalers of all symbols in `quotes` and save them to `scalers`, one row per feature."""
     return save_per_symbol(scalers_by_feature(fit_scalers(complete_rows(quotes).rows)), f"{model_dir}/scalers")
 
 
+@scope()
 def lay_out_folds(quotes: DataFrame, model_dir: str) -> DataFrame:
     """Save the holdout and the cross-validation folds of every symbol that is long enough to `folds`."""
     folds = save(fold_periods(feature_series(quotes)), f"{model_dir}/folds")

@@ -15,12 +15,13 @@ from quoteloom.operators.averages import WINDOW, averages_by_origin
 from quoteloom.operators.quotes import finite_quotes, timed_quotes, without_instants_of
 from quoteloom.operators.spans import DailySpans
 from quoteloom.schemas import FEATURES
-from quoteloom.sources.scratch import lookup_table, stage
+from quoteloom.sources.scratch import lookup_table, scope, stage
 from quoteloom.sources.versioned import VersionedTable
 
 _WINDOW_KEYS = ["window_start", "symbol"]
 
 
+@scope()
 def refresh_indicators(stored: DataFrame, delivery: DataFrame, path: str) -> DataFrame:
     """Merge the quotes of `delivery` into the indicator table at `path`, and return the table.
 
@@ -46,6 +47,7 @@ def refresh_indicators(stored: DataFrame, delivery: DataFrame, path: str) -> Dat
     return table.read().select("symbol", "seq", "event_time", "is_new", *FEATURES)
 
 
+@scope()
 def refresh_averages(stored: DataFrame, delivery: DataFrame, path: str) -> DataFrame:
     """Upsert the windows that `delivery` touches into the table of averages at `path`, and return it.
 

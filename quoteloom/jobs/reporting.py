@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from quoteloom.functions.times import MARKET_ZONE
 from quoteloom.operators.reports import TOP_SYMBOLS, price_series
 from quoteloom.operators.runs import best_runs, holdout_scores, priced_predictions
+from quoteloom.sources.scratch import scope
 from quoteloom.sources.versioned import VersionedTable, save
 
 
+@scope()
 def write_price_report(quotes: DataFrame, path: str, count: int = TOP_SYMBOLS, zone: str = MARKET_ZONE) -> DataFrame:
     """Write the chart series of the most-quoted symbols to `path` and return it as read back."""
     return save(price_series(quotes, count, zone), path)

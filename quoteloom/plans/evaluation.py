@@ -12,48 +12,79 @@ from quoteloom.sources.tables import read_table
 
 
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual and predicted prices over the holdout of every run, as a chart would draw them."""
+    """Actual and predicted prices over the holdout of every run, as a chart would draw them.
+
+    Logged outputs are scaled, so each is turned into a price with its run's scaler. Crashed runs have none and
+    are left out.
+    """
     return runs.forecast_series(_prices(spark, data_dir))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAE, MSE, RMSE and MAPE of every run and fold, with the printed report line."""
+    """MAE, MSE, RMSE and MAPE of every run and fold, with the printed report line.
+
+    Errors are in prices. Rows without a finite output are counted as skipped, and MAPE is null if an actual
+    price is zero.
+    """
     return runs.forecast_metrics(_prices(spark, data_dir))
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's metrics averaged over its cross-validation folds."""
+    """Each run's metrics averaged over its cross-validation folds.
+
+    Folds weigh the same whatever their size, and their RMSEs are averaged rather than pooled.
+    """
     return runs.cv_summary(_prices(spark, data_dir))
 
 
 def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The band in which forecast errors fall, per preset and fold."""
+    """The band in which forecast errors fall, per preset and fold.
+
+    Errors are signed percentages of the actual price, so a median far from zero shows a biased preset.
+    """
     return runs.error_bands(_prices(spark, data_dir))
 
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run's holdout forecasts beat the last quote known at the time."""
+    """Whether each run's holdout forecasts beat the last quote known at the time.
+
+    A small error means little if the price hardly moves. `hit_count` says how often a move's direction was
+    called right.
+    """
     return runs.forecast_skill(*_logged_runs(spark, data_dir), read_table(spark, data_dir, "stored_quotes"))
 
 
 def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where early stopping would have ended each logged fit, and which epoch it would have kept."""
+    """Where early stopping would have ended each logged fit, and which epoch it would have kept.
+
+    `epochs_saved` is the training that the rule would have spared. Patience is ten epochs for the final fit and
+    five for a fold.
+    """
     curves = read_table(spark, data_dir, "epoch_losses")
     return metrics.early_stopping(curves, ["run_id", "fold"], metrics.patience_of_fold())
 
 
 def last_close_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout errors of repeating the last close: what a model has to beat."""
+    """The holdout errors of repeating the last close: what a model has to beat.
+
+    It uses the same test samples as the networks, so the figures compare directly.
+    """
     return metrics.last_close_baseline(feature_series(read_table(spark, data_dir, "stored_quotes")))
 
 
 def promote_best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a registry of each symbol's best run, and return it."""
+    """Write a registry of each symbol's best run, and return it.
+
+    The least holdout RMSE wins. An entry gives way only to a better run, so runs can be merged in any order.
+    """
     return promote_runs(*_logged_runs(spark, data_dir), new_folder(spark, "registry"))
 
 
 def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each symbol's prices have left the range that its latest run was scaled for."""
+    """How far each symbol's prices have left the range that its latest run was scaled for.
+
+    A network never saw inputs outside that range, so a high `outside_share` calls for retraining.
+    """
     return runs.scaler_drift(read_table(spark, data_dir, "training_runs"), read_table(spark, data_dir, "stored_quotes"))
 
 

@@ -13,7 +13,10 @@ from quoteloom.sources.tables import read_table
 
 
 def load_training_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes of the symbols listed for training, numbered by symbol and time. Prints a preview."""
+    """The quotes of the symbols listed for training, numbered by symbol and time. Prints a preview.
+
+    This is the raw input of a training run, with nothing cleaned. An empty list means all quotes.
+    """
     listed = quotes.retrain_symbols(read_table(spark, data_dir, "watchlist"))
     loaded = quotes.sorted_quotes(read_table(spark, data_dir, "stored_quotes"), listed)
     quotes.preview(loaded).show(truncate=False)
@@ -21,50 +24,84 @@ def load_training_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every timed quote with its five indicators, warm-up rows included."""
+    """Every timed quote with its five indicators, warm-up rows included.
+
+    They are the return, its volatility over five rows, the means of five and ten closes, and the price
+    difference.
+    """
     return indicators.quote_indicators(read_table(spark, data_dir, "stored_quotes"))
 
 
 def refresh_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the store's indicators, merge the topic's new quotes into them, and return the table."""
+    """Write the store's indicators, merge the topic's new quotes into them, and return the table.
+
+    The result equals indicators computed afresh, but only rows from a symbol's first new quote on are
+    recomputed.
+    """
     stored = read_table(spark, data_dir, "stored_quotes")
     delivery = decode_closes(read_table(spark, data_dir, "quote_messages"))
     return refresh.refresh_indicators(stored, delivery, new_folder(spark, "indicators"))
 
 
 def complete_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes that have all five indicators and no missing value."""
+    """The quotes that have all five indicators and no missing value.
+
+    These feature rows are what every model reads. A flawless series loses only its first nine quotes.
+    """
     return features.complete_features(read_table(spark, data_dir, "stored_quotes"))
 
 
 def fit_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a min-max scaler for each symbol and feature, and return the saved table."""
+    """Fit and save a min-max scaler for each symbol and feature, and return the saved table.
+
+    Minimum and maximum are saved along with the scale, since without them no output could be turned back into a
+    price.
+    """
     return preparation.refit_scalers(read_table(spark, data_dir, "stored_quotes"), new_folder(spark, "scalers"))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature row as six numbers between 0 and 1."""
+    """Each feature row as six numbers between 0 and 1.
+
+    Each symbol has its own scaler, so that networks see the same range whatever the price level. A constant
+    feature becomes 0.
+    """
     return features.scaled_features(_feature_series(spark, data_dir))
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples of 20 scaled feature rows and the next close, split 80/20 in time order."""
+    """Samples of 20 scaled feature rows and the next close, split 80/20 in time order.
+
+    This is the data that networks learn from, spelled out for other tools. A sample spans pauses but never two
+    symbols.
+    """
     return samples.build_samples(_feature_series(spark, data_dir))
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's holdout and its three expanding cross-validation folds."""
+    """Each symbol's holdout and its three expanding cross-validation folds.
+
+    Fold 0 is the holdout. Every fold tests on samples later than those it trains on; symbols with under five
+    samples are skipped.
+    """
     return preparation.lay_out_folds(read_table(spark, data_dir, "stored_quotes"), new_folder(spark, "folds"))
 
 
 def forecast_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many quotes each symbol loses on the way to samples, and whether enough remain to train."""
+    """How many quotes each symbol loses on the way to samples, and whether enough remain to train.
+
+    It explains why a requested symbol was skipped. A flawless series is ready from 34 quotes on.
+    """
     listed = quotes.retrain_symbols(read_table(spark, data_dir, "watchlist"))
     return samples.readiness(read_table(spark, data_dir, "stored_quotes"), listed)
 
 
 def scaler_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each scaler's range comes from the test period."""
+    """How much of each scaler's range comes from the test period.
+
+    Scalers see all rows by default. A low `range_share` marks a symbol whose test errors are optimistic for
+    that reason.
+    """
     return samples.scaler_leakage(_feature_series(spark, data_dir))
 
 

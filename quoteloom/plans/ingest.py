@@ -18,19 +18,31 @@ from quoteloom.streaming.runner import StreamRunner, await_queries
 
 
 def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote of every vendor response that did not fail, without publishing it."""
+    """The quote of every vendor response that did not fail, without publishing it.
+
+    This shows what publishing would send. A key that the vendor left out counts as 0; an explicit null stays
+    null.
+    """
     return responses.accepted_quotes(responses.interpret_responses(read_table(spark, data_dir, "vendor_responses")))
 
 
 def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the usable vendor responses as JSON messages, and return those as parsed from the topic."""
+    """Publish the usable vendor responses as JSON messages, and return those as parsed from the topic.
+
+    This is how quotes enter the system. Timeouts, HTTP errors and bodies that are no JSON object are counted in
+    the log and skipped.
+    """
     topic = FolderTopic(f"{new_folder(spark, 'publish')}/topic")
     publishing.publish_responses(read_table(spark, data_dir, "vendor_responses"), topic)
     return messages.decode_quotes(topic.read(spark)).select(*MESSAGE_FIELDS)
 
 
 def republish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored history again, and return each message with what it says."""
+    """Publish the stored history again, and return each message with what it says.
+
+    A consumer that lost its state can be rebuilt from these messages. Quotes without symbol or timestamp are
+    not sent.
+    """
     topic = FolderTopic(f"{new_folder(spark, 'republish')}/topic")
     publishing.republish_quotes(read_table(spark, data_dir, "stored_quotes"), topic)
     published = topic.read(spark).withColumn("message", messages.message_text())
@@ -38,18 +50,29 @@ def republish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, how many vendor calls gave a usable quote and why the others did not."""
+    """Per hour, how many vendor calls gave a usable quote and why the others did not.
+
+    Bursts of `rate_limited` mean that polling is too dense, and `no_price` marks answers that became useless
+    quotes.
+    """
     return responses.poll_health(read_table(spark, data_dir, "vendor_responses"))
 
 
 def decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message at rest as a quote, with legacy text times recovered as New York time."""
+    """Every message at rest as a quote, with legacy text times recovered as New York time.
+
+    The store leaves such times null, so this is the way to look at a topic that still carries both formats.
+    """
     stored = read_table(spark, data_dir, "quote_messages")
     return messages.decode_quotes(stored, keep=["message_id"], legacy_zone=MARKET_ZONE)
 
 
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic into a JSON-lines archive, and describe each line written."""
+    """Replay the topic into a JSON-lines archive, and describe each line written.
+
+    The archive keeps fields that the store's fixed schema drops. Any single JSON value is valid; broken
+    messages are skipped.
+    """
     work = new_folder(spark, "archive")
     runner = StreamRunner(f"{work}/checkpoint")
     await_queries(ingest.start_archive(_message_stream(spark, data_dir), f"{work}/archive", runner))
@@ -57,7 +80,11 @@ def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a quote store, one row per message, and return the store."""
+    """Stream the topic into a quote store, one row per message, and return the store.
+
+    Nothing is filtered, so the store accounts for every message: an unreadable field is null, and so is every
+    field of an unreadable message.
+    """
     work = new_folder(spark, "ingest")
     runner = StreamRunner(f"{work}/checkpoint")
     await_queries(ingest.start_store(_message_stream(spark, data_dir), f"{work}/store", runner))
@@ -65,7 +92,11 @@ def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the streamed messages into sound quotes and a quarantine, and return each one's verdict."""
+    """Sort the streamed messages into sound quotes and a quarantine, and return each one's verdict.
+
+    The verdict is `ok` or the first fault found. Quarantined messages keep their bytes, so that they can be
+    repaired and sent again.
+    """
     work = new_folder(spark, "validate")
     accepted, quarantine = f"{work}/accepted", f"{work}/quarantine"
     runner = StreamRunner(f"{work}/checkpoint")
@@ -75,7 +106,11 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a table that holds each distinct quote once, and return the table."""
+    """Stream the topic into a table that holds each distinct quote once, and return the table.
+
+    Publishing is at least once, so the same quote can arrive under several ids. Quotes are the same if all
+    decoded fields are.
+    """
     work = new_folder(spark, "dedup")
     runner = StreamRunner(f"{work}/checkpoint")
     await_queries(ingest.start_distinct_store(_message_stream(spark, data_dir), f"{work}/store", runner))
@@ -83,17 +118,29 @@ def stream_dedup_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages would miss the live average under each of five lateness allowances."""
+    """How many messages would miss the live average under each of five lateness allowances.
+
+    A longer allowance loses fewer quotes but keeps windows open for longer; this table is the basis for
+    choosing one.
+    """
     return delivery.late_messages(read_table(spark, data_dir, "quote_messages"))
 
 
 def replay_average_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every interim five-minute average that a display refreshed each minute would have shown."""
+    """Every interim five-minute average that a display refreshed each minute would have shown.
+
+    It answers what viewers saw at a given moment without running the stream again. Quotes that came too late
+    are left out, as they were then.
+    """
     return delivery.replayed_updates(read_table(spark, data_dir, "quote_messages"))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, how long quotes take from the poller to the topic."""
+    """Per hour, how long quotes take from the poller to the topic.
+
+    Percentiles are estimates in seconds; the count and the maximum are exact. A negative lag points to a poller
+    whose clock runs ahead.
+    """
     return delivery.delivery_lag(read_table(spark, data_dir, "quote_messages"))
 
 

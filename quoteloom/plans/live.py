@@ -16,22 +16,37 @@ from quoteloom.streaming.runner import StreamRunner, await_queries
 
 
 def live_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last emitted mean close of each symbol and five-minute window."""
+    """The last emitted mean close of each symbol and five-minute window.
+
+    This is the live job's main result. Each batch emits the windows that it touched, and a window closes a
+    minute after its end.
+    """
     return averages.latest_averages(_work_off(spark, data_dir, averages.start_live_average)).drop("quote_count")
 
 
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last emitted mean close of each symbol in five-minute windows that start every minute."""
+    """The last emitted mean close of each symbol in five-minute windows that start every minute.
+
+    Unlike the plain average, it does not jump every five minutes. Each quote with a finite close lies in five
+    windows.
+    """
     return averages.latest_averages(_work_off(spark, data_dir, averages.start_sliding_average))
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute averages that can no longer change."""
+    """The five-minute averages that can no longer change.
+
+    They suit readers that cannot handle revisions, as each is appended exactly once. Windows that are still
+    open are withheld.
+    """
     return _work_off(spark, data_dir, averages.start_closed_windows, schemas.WINDOW_AVERAGES)
 
 
 def responses_to_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run vendor responses through topic, archive, store and live average, and return the averages."""
+    """Run vendor responses through topic, archive, store and live average, and return the averages.
+
+    This is the live flow from end to end. Every published message is archived, stored and counted exactly once.
+    """
     work = new_folder(spark, "flow")
     flows.process_responses(
         stream_table(spark, data_dir, "vendor_responses"),
@@ -45,33 +60,56 @@ def responses_to_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's latest priced quote, from the store and the stream together."""
+    """Every symbol's latest priced quote, from the store and the stream together.
+
+    This is the board that a ticker display shows. An older quote never replaces a newer one, whatever the order
+    of arrival.
+    """
     stored = read_table(spark, data_dir, "stored_quotes")
     return boards.with_change(_work_off(spark, data_dir, boards.start_board, stored=stored))
 
 
 def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first move beyond 2% of each symbol, day and direction."""
+    """The first move beyond 2% of each symbol, day and direction.
+
+    Moves are measured against the vendor's previous close and days are New York's. Later breaches and resent
+    messages raise nothing.
+    """
     return _work_off(spark, data_dir, boards.start_move_alerts)
 
 
 def stream_frequent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols with about half a percent of all messages or more, counted in bounded memory."""
+    """The symbols with about half a percent of all messages or more, counted in bounded memory.
+
+    They are the hot keys that downstream jobs must expect. An estimate is never too high, and too low by at
+    most 0.05% of all messages.
+    """
     return boards.frequent_symbols(_work_off(spark, data_dir, boards.start_symbol_counters))
 
 
 def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's spells of polling without a pause of more than five minutes."""
+    """Each symbol's spells of polling without a pause of more than five minutes.
+
+    They show when a symbol was actually watched. Open spells are included, and a delayed quote can join two
+    spells.
+    """
     return sessions.polling_sessions(_work_off(spark, data_dir, sessions.start_polling_spells))
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every streamed quote with its five indicators."""
+    """Every streamed quote with its five indicators.
+
+    They are the inputs of the forecasting models, made available live. History starts empty, so a symbol's
+    first rows have nulls.
+    """
     return _work_off(spark, data_dir, enrichment.start_indicators).drop("batch_no")
 
 
 def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next close that the saved networks expect after each streamed feature row of their symbols."""
+    """The next close that the saved networks expect after each streamed feature row of their symbols.
+
+    Features are built exactly as for training. A forecast needs 20 feature rows and never uses a later quote.
+    """
     models = read_table(spark, data_dir, "saved_models")
     return _work_off(spark, data_dir, enrichment.start_forecasts, models=models).drop("batch_no")
 

@@ -13,66 +13,112 @@ from quoteloom.sources.tables import read_table
 
 
 def window_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's mean close per five-minute window over the whole store."""
+    """Each symbol's mean close per five-minute window over the whole store.
+
+    Unlike the live average, it includes late quotes. Repeats count, and quotes without a symbol form a group of
+    their own.
+    """
     return averages.window_average(read_table(spark, data_dir, "stored_quotes"))
 
 
 def refresh_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the store's averages, upsert the topic's new quotes into them, and return the table."""
+    """Write the store's averages, upsert the topic's new quotes into them, and return the table.
+
+    Only touched windows are recomputed, and no stored quote counts twice. `outcome` says whether a window was
+    kept, updated or inserted.
+    """
     delivery = decode_closes(read_table(spark, data_dir, "quote_messages"))
     return refresh_averages(read_table(spark, data_dir, "stored_quotes"), delivery, new_folder(spark, "averages"))
 
 
 def top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five symbols with the most clean quotes."""
+    """The five symbols with the most clean quotes.
+
+    They are the ones that the price chart shows. Ties go to the smaller symbol.
+    """
     return reports.top_symbols(read_table(spark, data_dir, "stored_quotes").where(reports.is_clean()))
 
 
 def symbol_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All symbols, ranked by their number of clean quotes."""
+    """All symbols, ranked by their number of clean quotes.
+
+    A quote is clean if it has a time, a close, a high and a low. Traded volume plays no part.
+    """
     return reports.symbol_ranking(read_table(spark, data_dir, "stored_quotes"))
 
 
 def price_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write close, high and low of the five most-quoted symbols in New York time, and return the table."""
+    """Write close, high and low of the five most-quoted symbols in New York time, and return the table.
+
+    This is the table behind the price chart. Order by `seq`, because local time repeats an hour every autumn.
+    """
     return write_price_report(read_table(spark, data_dir, "stored_quotes"), new_folder(spark, "report"))
 
 
 def chart_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most-quoted symbols' series in at most 500 points each, peaks included."""
+    """The five most-quoted symbols' series in at most 500 points each, peaks included.
+
+    A chart cannot draw millions of quotes, and plain thinning would lose the extremes. Every clean quote counts
+    in exactly one point.
+    """
     return reports.chart_envelope(read_table(spark, data_dir, "stored_quotes"))
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute and hourly bars of every symbol."""
+    """Five-minute and hourly bars of every symbol.
+
+    Bars are built from closes above zero. `weighted_close` weighs each by how long it stood, so that bursts of
+    polling do not dominate.
+    """
     return market.price_bars(read_table(spark, data_dir, "stored_quotes"))
 
 
 def minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's closes on a common one-minute grid."""
+    """Every symbol's closes on a common one-minute grid.
+
+    The grid makes irregularly polled symbols comparable. A close is carried forward for less than five minutes
+    and never interpolated.
+    """
     return market.minute_grid(read_table(spark, data_dir, "stored_quotes"))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last price, return, realised volatility and deepest fall of each symbol's New York days."""
+    """Last price, return, realised volatility and deepest fall of each symbol's New York days.
+
+    The return compares with the symbol's previous quoted day; volatility and fall look only within the day.
+    """
     return market.daily_summary(read_table(spark, data_dir, "stored_quotes"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's five biggest gainers and losers."""
+    """Each day's five biggest gainers and losers.
+
+    A symbol's move is its last close of the New York day against the vendor's previous close.
+    """
     return market.top_movers(read_table(spark, data_dir, "stored_quotes"))
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every symbol moves with each of the five most-quoted ones."""
+    """How every symbol moves with each of the five most-quoted ones.
+
+    Correlation and beta are taken over the five-minute returns that both symbols have, of which there must be
+    ten.
+    """
     return market.return_correlations(read_table(spark, data_dir, "stored_quotes"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tails and the middle of each symbol's quote-to-quote returns."""
+    """The tails and the middle of each symbol's quote-to-quote returns.
+
+    They show what counts as an unusual move for a symbol. The count and the extremes are exact.
+    """
     return market.return_quantiles(read_table(spark, data_dir, "stored_quotes"))
 
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages of every priced quote, and their trend signal."""
+    """Exponential averages of every priced quote, and their trend signal.
+
+    `macd` is the 12-row average minus the 26-row one, and `macd_signal` is its own 9-row average. Pauses reset
+    nothing.
+    """
     return smoothing.smoothed_indicators(read_table(spark, data_dir, "stored_quotes"))

@@ -13,65 +13,103 @@ from quoteloom.sources.tables import read_table
 
 
 def assign_presets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network preset of every quoted symbol, and the size of that network."""
+    """The network preset of every quoted symbol, and the size of that network.
+
+    A symbol gets the preset that was tuned for it, or else the default one.
+    """
     symbols = distinct_symbols(read_table(spark, data_dir, "stored_quotes"))
     assigned = presets.assign_presets(symbols, read_table(spark, data_dir, "model_presets"))
     return assigned.select("symbol", "preset", "used_default", "learning_rate", *presets.network_size())
 
 
 def forecast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate, train, score and save a network per listed symbol; return its holdout forecasts."""
+    """Cross-validate, train, score and save a network per listed symbol; return its holdout forecasts.
+
+    This is the forecasting job from end to end. Each forecast looks one step ahead from observed rows.
+    """
     return _training_run(spark, data_dir).forecast()
 
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a network per listed symbol, and return the learning curves."""
+    """Train and save a network per listed symbol, and return the learning curves.
+
+    A fit stops after 30 epochs, or after ten without a lower validation loss. Losses are in scaled units.
+    """
     curves = _training_run(spark, data_dir).train()
     return curves.select("symbol", "epoch_no", "preset", "loss", "val_loss", "mae", "val_mae", "is_best")
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors, in prices, of a fresh network on each fold of each listed symbol."""
+    """The errors, in prices, of a fresh network on each fold of each listed symbol.
+
+    The three folds show how steady a symbol's errors are over time, without touching its holdout.
+    """
     return _training_run(spark, data_dir).cross_validate()
 
 
 def select_presets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every preset does on every listed symbol in cross-validation, and which does best."""
+    """How every preset does on every listed symbol in cross-validation, and which does best.
+
+    The written choices can be passed to a later run in place of the assignment by hand.
+    """
     return _training_run(spark, data_dir).select_presets()
 
 
 def retrain_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on from the saved networks that are due, and report which were replaced."""
+    """Train on from the saved networks that are due, and report which were replaced.
+
+    Each keeps its own scaler and preset, and gives way only if the holdout error falls.
+    """
     return _training_run(spark, data_dir).retrain(read_table(spark, data_dir, "saved_models"))
 
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved networks' one-step predictions over their symbols' stored history."""
+    """The saved networks' one-step predictions over their symbols' stored history.
+
+    Each symbol's best model reads the 20 feature rows before a close, scaled with its own saved ranges.
+    """
     return scoring.score_history(*_quotes_and_models(spark, data_dir))
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout errors of every saved network, best and final, with the printed report line."""
+    """The holdout errors of every saved network, best and final, with the printed report line.
+
+    The holdout is the newest fifth of the symbol's samples as stored now, so rising errors show that a model is
+    due for retraining.
+    """
     return scoring.evaluate_models(*_quotes_and_models(spark, data_dir))
 
 
 def multi_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved networks' forecasts for the ten quotes after each day's last."""
+    """The saved networks' forecasts for the ten quotes after each day's last.
+
+    Each prediction is fed back as the next quote, so errors compound with `step`.
+    """
     return scoring.forecast_ahead(*_quotes_and_models(spark, data_dir))
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a linear next-close model per symbol, and return it with its test error."""
+    """Fit and save a linear next-close model per symbol, and return it with its test error.
+
+    It is a yardstick for the networks, and a fallback that is cheap enough for every symbol.
+    """
     return simple_models.fit_linear_models(read_table(spark, data_dir, "stored_quotes"), new_folder(spark, "linear"))
 
 
 def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save one next-close model for all symbols, and return its forecasts for all test samples."""
+    """Fit and save one next-close model for all symbols, and return its forecasts for all test samples.
+
+    Sharing the model gives forecasts to symbols that are too short to train their own.
+    """
     return simple_models.fit_pooled_model(read_table(spark, data_dir, "stored_quotes"), new_folder(spark, "pooled"))
 
 
 def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three groups of symbols whose prices move alike."""
+    """Three groups of symbols whose prices move alike.
+
+    Symbols are compared by their typical move and their share of unchanged prices, so that each group can share
+    a preset.
+    """
     return simple_models.cluster_symbols(read_table(spark, data_dir, "stored_quotes"), new_folder(spark, "clusters"))
 
 

@@ -11,62 +11,102 @@ from quoteloom.sources.tables import read_table
 
 
 def migrate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the archive's quotes of both formats as one typed table, and return it."""
+    """Write the archive's quotes of both formats as one typed table, and return it.
+
+    Legacy lines carry New York wall-clock text instead of epoch milliseconds. Every other line goes to a
+    quarantine with a reason.
+    """
     work = new_folder(spark, "migrate")
     lines = read_table(spark, data_dir, "archive_lines")
     return maintenance.migrate_archive(lines, f"{work}/quotes", f"{work}/quarantine")
 
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and JSON types occur in the archive, how often and where."""
+    """Which fields and JSON types occur in the archive, how often and where.
+
+    The first and last line of each pair show when a format came and went. Only top-level keys of object lines
+    count.
+    """
     return archive.schema_drift(read_table(spark, data_dir, "archive_lines"))
 
 
 def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archived quotes that the store missed into a copy of it, and return the inserted ones."""
+    """Merge the archived quotes that the store missed into a copy of it, and return the inserted ones.
+
+    A quote is missing if the store has none for its symbol and instant. Stored rows never change, and a second
+    run inserts nothing.
+    """
     lines, stored = read_table(spark, data_dir, "archive_lines"), read_table(spark, data_dir, "stored_quotes")
     return maintenance.backfill_store(lines, stored, new_folder(spark, "backfill"))
 
 
 def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol and day, how many instants archive and store agree on, differ on or hold alone."""
+    """Per symbol and day, how many instants archive and store agree on, differ on or hold alone.
+
+    Both are fed from one topic, so any difference means that a consumer lost or mangled a message.
+    """
     archived = archive.usable_quotes(archive.type_lines(read_table(spark, data_dir, "archive_lines")))
     return archive.reconcile(archived, read_table(spark, data_dir, "stored_quotes"))
 
 
 def compact_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the store into sorted daily folders with repeats folded, and return the new table."""
+    """Rewrite the store into sorted daily folders with repeats folded, and return the new table.
+
+    The stream leaves many small files in order of arrival; these are few and let scans skip by symbol and time.
+    Quotes without either are set aside.
+    """
     work = new_folder(spark, "compact")
     stored = read_table(spark, data_dir, "stored_quotes")
     return maintenance.compact_store(stored, f"{work}/store", f"{work}/quarantine")
 
 
 def quote_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's repeats, conflicts, missing values and impossible prices."""
+    """Each symbol's repeats, conflicts, missing values and impossible prices.
+
+    Ingestion filters nothing, so this is where dirt becomes visible. A row can count in several columns.
+    """
     return audits.quote_quality(read_table(spark, data_dir, "stored_quotes"))
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which watched symbols are active, silent or never quoted, and which quoted ones nobody watches."""
+    """Which watched symbols are active, silent or never quoted, and which quoted ones nobody watches.
+
+    The watchlist is kept by hand and drifts from what is polled. A symbol is silent if its last quote is over a
+    day behind the newest of all.
+    """
     stored, watchlist = read_table(spark, data_dir, "stored_quotes"), read_table(spark, data_dir, "watchlist")
     return audits.watchlist_coverage(stored, watchlist)
 
 
 def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pauses of more than five minutes within each symbol's days."""
+    """The pauses of more than five minutes within each symbol's days.
+
+    Indicators count rows rather than minutes, so they span these pauses unnoticed. Days are New York's.
+    """
     return audits.polling_gaps(read_table(spark, data_dir, "stored_quotes"))
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which the vendor kept returning the same price."""
+    """The stretches in which the vendor kept returning the same price.
+
+    A stretch needs five distinct quotes over at least five minutes. Such quotes flatten the volatility and
+    flatter every forecast.
+    """
     return audits.stale_price_runs(read_table(spark, data_dir, "stored_quotes"))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closes that lie more than 10% from the median of their neighbours."""
+    """The closes that lie more than 10% from the median of their neighbours.
+
+    A single bad tick distorts its window's average and stretches its symbol's scaler. A lasting step is not
+    flagged.
+    """
     return audits.price_spikes(read_table(spark, data_dir, "stored_quotes"))
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct symbols were quoted per hour, per day and overall."""
+    """About how many distinct symbols were quoted per hour, per day and overall.
+
+    A sudden fall means that a poller is down. Quote counts are exact, and estimates are typically within 1%.
+    """
     return audits.active_symbols(read_table(spark, data_dir, "stored_quotes"))

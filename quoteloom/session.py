@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ LIBRARY_SETTINGS = {
 _STARTUP_SETTINGS = {
     # Recording the Python call site of every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch can generate more classes than the default 100, which would all be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -41,7 +44,16 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return prepare(builder.getOrCreate())
+    spark = prepare(builder.getOrCreate())
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # A stateful stream would otherwise keep 200 state stores on a handful of cores.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -54,5 +66,5 @@ def parallelism(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, since each alone would leave most of the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteloom.session import is_single_machine
 from quoteloom.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="quoteloom-"))
     return context.getCheckpointDir()
@@ -38,26 +39,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared_folder(spark)}/quoteloom-{label}-{uuid4().hex}"
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
-    made = _made_in_scope.get()
-    if made is None:
+    releases = _releases.get()
+    if releases is None:
         system.deleteOnExit(location)
     else:
-        made.append(folder)
+        releases.callback(system.delete, location, True)
     return folder
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
-    """Release the folders made inside the block when it ends, so that a long-running job leaves none."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
-        yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            system, location = files.locate(spark, folder)
-            system.delete(location, True)
+def scope() -> Iterator[None]:
+    """Release the folders made inside a block when it ends, so that a long-running application leaves none.
+
+    It can also decorate a job, provided that the job returns only what it has written elsewhere.
+    """
+    with ExitStack() as releases:
+        token = _releases.set(releases)
+        try:
+            yield
+        finally:
+            _releases.reset(token)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class StreamRunner:
 
         def run_batch(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch.scope(rows.sparkSession):
+            with scratch.scope():
                 handle(Batch(rows, number, query_id))
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(run_batch))

@@ -1,6 +1,8 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -105,7 +107,7 @@ def empty_data_dir(tmp_path_factory):
 def results(request, spark):
     """The pending result of each query that a test class checks. Several run at once, as each is mostly planning."""
     folder = request.getfixturevalue(request.cls.FOLDER)
-    queries = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.cls is request.cls)
     with session_settings(spark, getattr(request.cls, "SETTINGS", {})), ThreadPoolExecutor(6) as pool:
         yield {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
 
@@ -146,3 +148,9 @@ class TestOnEmptyTables:
     def test_gives_only_fixed_rows(self, results, query):
         fixed_rows = {ingest.late_message_audit: 5}
         assert results[query].result().num_rows == fixed_rows.get(query, 0)
+
+    @pytest.mark.parametrize("query", QUERIES.values())
+    def test_is_documented_with_its_columns(self, results, query):
+        guide = " ".join((Path(__file__).parents[1] / "docs" / "queries.md").read_text().split())
+        columns = ", ".join(f"`{name}`" for name in results[query].result().column_names)
+        assert " ".join(f"### {query.__name__} {inspect.getdoc(query)} Columns: {columns}.".split()) in guide

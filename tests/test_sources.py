@@ -83,7 +83,7 @@ class TestScratch:
     def test_a_scope_removes_only_what_it_made(self, spark, work):
         os.mkdir(f"{work}/foreign")
         with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-            with session_settings(spark, {scratch.CHECKPOINT_DIR: work}), scratch.scope(spark):
+            with session_settings(spark, {scratch.CHECKPOINT_DIR: work}), scratch.scope():
                 staged = scratch.stage(spark.range(3))
                 assert all(path.startswith(f"file://{work}/") for path in staged.inputFiles())
         assert os.listdir(work) == ["foreign"]
