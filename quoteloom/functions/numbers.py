@@ -12,7 +12,7 @@ from quoteloom.functions.columns import as_column
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark orders above infinity, and for infinities; null for null."""
-    return (as_column(value) > -math.inf) & (as_column(value) < math.inf)
+    return F.abs(value) < math.inf
 
 
 def is_price(value: Column | str) -> Column:

@@ -16,7 +16,7 @@ from quoteloom.functions.quantiles import approx_percentiles
 from quoteloom.functions.times import HOUR, MINUTE, period_start, seconds_between, shifted
 from quoteloom.operators.averages import LATENESS, WINDOW
 from quoteloom.operators.messages import decode_closes
-from quoteloom.sources.scratch import stage
+from quoteloom.sources.scratch import lookup_table, stage
 
 
 def delivery_lag(messages: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def _batch_groups(messages: DataFrame) -> DataFrame:
     # This window is not partitioned, but it sees only one row per clock minute.
     earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     minutes = groups.groupBy("minute").agg(F.max("newest").alias("newest"))
-    return groups.join(minutes.select("minute", F.max("newest").over(earlier_minutes).alias("mark")), "minute")
+    marks = minutes.select("minute", F.max("newest").over(earlier_minutes).alias("mark"))
+    return groups.join(lookup_table(marks), "minute")
 
 
 def _is_late(allowance: timedelta) -> Column:

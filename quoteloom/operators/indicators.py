@@ -5,9 +5,7 @@ Look-backs count rows and ignore gaps in time. An indicator is null unless all i
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -37,18 +35,20 @@ def with_indicators(series: Series) -> Series:
 
     # Arithmetic on lagged closes needs one window pass, and a missing input makes the result null.
     returns = {f"_return_{back}": relative_change(closes[back], closes[back + 1]) for back in range(VOLATILITY_RETURNS)}
-    deviations = [F.col(name) - F.col("_mean_return") for name in returns]
-    indicators = F.struct(
-        F.col("_return_0").alias("returns"),
-        F.sqrt(reduce(operator.add, (value * value for value in deviations)) / (len(returns) - 1)).alias("volatility"),
-        _mean(closes[:SHORT_AVERAGE]).alias("moving_avg_5"),
-        _mean(closes[:LONG_AVERAGE]).alias("moving_avg_10"),
-        (F.col(closes[0]) - F.col(closes[1])).alias("price_diff"),
+    squared_deviations = " + ".join(f"({name} - _mean_return) * ({name} - _mean_return)" for name in returns)
+    indicators = F.expr(
+        f"""struct(
+            _return_0 AS returns,
+            sqrt(({squared_deviations}) / {len(returns) - 1}) AS volatility,
+            {_mean(closes[:SHORT_AVERAGE])} AS moving_avg_5,
+            {_mean(closes[:LONG_AVERAGE])} AS moving_avg_10,
+            close - _close_1 AS price_diff
+        )"""
     )
     return (
         series.with_neighbours(earlier_closes, before=WARM_UP)
         .with_columns(returns)
-        .with_columns({"_mean_return": _mean(list(returns))})
+        .with_columns({"_mean_return": F.expr(_mean(list(returns)))})
         .with_columns({"_indicators": computed_once(indicators)})
         .with_columns({name: F.col("_indicators")[name] for name in INDICATORS})
         .drop(*closes[1:], *returns, "_mean_return", "_indicators")
@@ -98,5 +98,6 @@ def _skipped_count() -> Column:
     return F.greatest(F.col("settled_count") - WARM_UP, F.lit(0))
 
 
-def _mean(names: Sequence[str]) -> Column:
-    return reduce(operator.add, map(F.col, reversed(names))) / len(names)
+def _mean(names: Sequence[str]) -> str:
+    """SQL for the mean of columns that are listed newest first, summed in time order."""
+    return f"({' + '.join(reversed(names))}) / {len(names)}"

@@ -18,6 +18,7 @@ from quoteloom.operators.averages import WINDOW
 from quoteloom.operators.quotes import close_series, priced_quotes
 from quoteloom.operators.reports import TOP_SYMBOLS, top_symbols
 from quoteloom.operators.series import Series
+from quoteloom.sources.scratch import lookup_table
 
 
 def with_returns(series: Series) -> Series:
@@ -143,10 +144,13 @@ def window_returns(quotes: DataFrame, size: timedelta = WINDOW) -> DataFrame:
 
 
 def return_correlations(quotes: DataFrame, leader_count: int = TOP_SYMBOLS, min_windows: int = 10) -> DataFrame:
-    """Correlation and beta of every symbol's window returns against those of the most-quoted symbols."""
+    """Correlation and beta of every symbol's window returns against those of the most-quoted symbols.
+
+    Each return is paired with at most `leader_count` others, so the work grows only with the data.
+    """
     leaders = [leader.symbol for leader in top_symbols(priced_quotes(quotes), leader_count).collect()]
     leading = window_returns(quotes.where(F.col("symbol").isin(leaders)))
-    leading = leading.withColumnsRenamed({"symbol": "leader", "returns": "leader_returns"})
+    leading = lookup_table(leading.withColumnsRenamed({"symbol": "leader", "returns": "leader_returns"}))
     pairs = window_returns(quotes).join(leading, "window_start").where(F.col("symbol") != F.col("leader"))
 
     def varies(name: str) -> Column:

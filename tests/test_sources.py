@@ -3,9 +3,12 @@
 import os
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quoteloom.sources import files, scratch
 from quoteloom.sources.archives import read_numbered_lines
@@ -14,6 +17,8 @@ from quoteloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from quoteloom.sources.versioned import VersionedTable
 from tests.builders import START, messages, series, session_settings, store, values_of
 
+KAFKA_RECORDS = "key binary, value binary, partition int, offset long, timestamp timestamp"
+
 
 def entries(spark, *rows):
     return spark.createDataFrame([(key, date(2024, 1, day), n) for key, day, n in rows], "key string, day date, n int")
@@ -112,6 +117,17 @@ class TestTopics:
         assert topic.source_options["startingOffsets"] == "earliest"
         assert topic.sink_options == {"kafka.bootstrap.servers": "one:9092", "topic": "quotes"}
 
+    def test_kafka_is_read_and_written_through_sparks_connector(self, spark):
+        topic = KafkaTopic("one:9092", "quotes")
+        records = spark.createDataFrame([(b"key", b"{}", 1, 2, START)], KAFKA_RECORDS)
+        for reader, read in ((DataFrameReader, topic.read), (DataStreamReader, topic.subscribe)):
+            with patch.object(reader, "load", return_value=records) as load:
+                assert values_of(read(spark), "value") == [b"{}"]
+            load.assert_called_once_with(format="kafka", **topic.source_options)
+        with patch.object(DataFrameWriter, "save") as save:
+            topic.publish(records)
+        save.assert_called_once_with(format="kafka", **topic.sink_options)
+
     def test_kafka_records_get_unique_ids(self, spark):
         records = [(partition, offset, START, b"{}") for partition in range(3) for offset in range(3)]
         read = from_kafka_records(
