@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import MINUTE, interval_text, period_start, shifted
@@ -20,11 +20,7 @@ def window_average(quotes: DataFrame, size: timedelta = WINDOW) -> DataFrame:
     Quotes without a time are left out, a null symbol is a group of its own, and repeats count.
     """
     placed = quotes.where(F.col("event_time").isNotNull())
-    averages = placed.groupBy(period_start("event_time", size).alias("window_start"), "symbol").agg(
-        F.count("*").alias("quote_count"), F.avg("close").alias("moving_avg")
-    )
-    window_end = shifted("window_start", size).alias("window_end")
-    return averages.select("window_start", window_end, "symbol", "quote_count", "moving_avg")
+    return _average(placed.groupBy(period_start("event_time", size).alias("window_start"), "symbol"), size)
 
 
 def running_window_average(
@@ -35,26 +31,18 @@ def running_window_average(
     A window closes once the latest event time of all symbols is `lateness` past its end, and quotes that
     reach it after that are ignored. Quotes are summed before the shuffle, so hot symbols cost no more.
     """
-    slide = slide or size
-    # A watermark starts at 1970 and would drop earlier quotes even from the first batch. They are moved
-    # up to 1970 by whole slides for the aggregation, and their windows are moved back afterwards.
-    setback = F.least(F.unix_micros(period_start("event_time", slide)), F.lit(0))
-    placed = quotes.where(F.col("event_time").isNotNull()).select(
+    watermarked = quotes.where(F.col("event_time").isNotNull()).withWatermark("event_time", interval_text(lateness))
+    window = F.window("event_time", interval_text(size), interval_text(slide or size))
+    # A watermark starts at 1970, so it would drop earlier windows even from the first batch. It is therefore
+    # applied to a copy of each window's end that lies no earlier than just after that.
+    closes_at = F.greatest("window.end", F.timestamp_millis(F.lit(1)))
+    placed = watermarked.select(window, "symbol", "close").select(
+        closes_at.alias("closes_at", metadata=watermarked.schema["event_time"].metadata),
+        F.col("window.start").alias("window_start"),
         "symbol",
         "close",
-        setback.alias("setback"),
-        F.timestamp_micros(F.unix_micros("event_time") - setback).alias("event_time"),
-    )
-    averages = (
-        placed.withWatermark("event_time", interval_text(lateness))
-        .groupBy(F.window("event_time", interval_text(size), interval_text(slide)), "setback", "symbol")
-        .agg(F.count("*").alias("quote_count"), F.avg("close").alias("moving_avg"))
     )
-    bounds = [
-        F.timestamp_micros(F.unix_micros(f"window.{edge}") + F.col("setback")).alias(f"window_{edge}")
-        for edge in ("start", "end")
-    ]
-    return averages.select(*bounds, "symbol", "quote_count", "moving_avg")
+    return _average(placed.groupBy("closes_at", "window_start", "symbol"), size)
 
 
 def averages_by_origin(quotes: DataFrame) -> DataFrame:
@@ -86,3 +74,9 @@ def average_coverage(stored: DataFrame, averages: DataFrame) -> DataFrame:
             F.max("moving_avg").alias("moving_avg"),
         )
     )
+
+
+def _average(windows: GroupedData, size: timedelta) -> DataFrame:
+    averages = windows.agg(F.count("*").alias("quote_count"), F.avg("close").alias("moving_avg"))
+    window_end = shifted("window_start", size).alias("window_end")
+    return averages.select("window_start", window_end, "symbol", "quote_count", "moving_avg")

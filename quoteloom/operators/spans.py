@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import SECOND, micros, period_start, utc_date
@@ -40,10 +40,16 @@ class DailySpans:
         return set(self.bounds)
 
     def narrow(self, quotes: DataFrame) -> DataFrame:
-        """All the quotes that lie within a span, and none from other dates."""
-        if len(self.bounds) > _MAX_RANGES:
+        """All the quotes that lie within a span, and as few others as a simple filter allows."""
+        recent = [(start, end) for start, end in self.bounds.values() if start >= 0]
+        if len(recent) > _MAX_RANGES:
             return quotes.where(utc_date("event_time").cast("string").isin(*self.bounds))
-        time = F.col("event_time")
-        instants = ([F.timestamp_micros(F.lit(edge)) for edge in edges] for edges in self.bounds.values())
-        ranges = ((time >= start) & (time < end) for start, end in instants)
+        ranges = [~_is_before(start) & _is_before(end) for start, end in recent]
+        if len(recent) < len(self.bounds):
+            # Times before 1970 share one range: Parquet filters misplace the days that the calendar of 1582 skipped.
+            ranges.append(_is_before(0))
         return quotes.where(reduce(operator.or_, ranges, F.lit(False)))
+
+
+def _is_before(epoch_micros: int) -> Column:
+    return F.col("event_time") < F.timestamp_micros(F.lit(epoch_micros))

@@ -11,7 +11,7 @@ _VENDOR_NUMBERS = ", ".join(
 _RESPONSES = f"(SELECT *, {sql.json_document('body')} AS doc FROM vendor_responses)"
 
 VENDOR_QUOTES = f"""
-SELECT symbol, epoch_us(fetched_at) // 1000 AS "timestamp", {_VENDOR_NUMBERS}
+SELECT symbol, epoch_ms(time_bucket(INTERVAL 1 MILLISECOND, fetched_at)) AS "timestamp", {_VENDOR_NUMBERS}
 FROM {_RESPONSES} WHERE status < 400 AND json_type(doc) = 'OBJECT'
 """
 

@@ -29,6 +29,10 @@ ODD_OBJECTS = [
     '{"symbol": "HOT", "timestamp": 999999999999999999, "close": 2}',
     '{"symbol": "OLD", "timestamp": -86400001, "close": 3, "high": 3, "low": 3, "previous_close": 2}',
     '{"symbol": "OLD", "timestamp": -1, "close": 4}',
+    '{"symbol": "OLD", "timestamp": -60001, "close": 5}',
+    '{"symbol": "OLD", "timestamp": 0, "close": 6}',
+    '{"symbol": "OLD", "timestamp": -12219724800000, "close": 7}',
+    '{"symbol": "OLD", "timestamp": -62135596800000, "close": 8}',
     '{"symbol": 12, "timestamp": 1730602800000, "close": "3", "Close": 4, "high": [5], "low": true}',
     '{"venue": {"symbol": "X", "close": 1}, "symbol": "  ", "timestamp": 1730602800000, "close": 1e2}',
 ]
