@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -192,14 +192,16 @@ def compact(spark: SparkSession, store: str, output: str, quarantine: str) -> No
     maintenance.compact_store(read_quotes(spark, store), output, quarantine)
 
 
-def refresh_averages(spark: SparkSession, store: str, topic: Topic, output: str) -> None:
-    """Bring a table of five-minute averages up to date with a topic's quotes."""
-    refresh.refresh_averages(read_quotes(spark, store), decode_closes(topic.read(spark)), output)
+def refresh_averages(spark: SparkSession, store: str, topic: Topic, output: str, checkpoint: str | None = None) -> None:
+    """Bring a table of five-minute averages up to date with a topic; with a checkpoint, only its new part."""
+    _refresh(spark, refresh.refresh_averages, store, topic, output, checkpoint)
 
 
-def refresh_indicators(spark: SparkSession, store: str, topic: Topic, output: str) -> None:
-    """Bring a table of indicators up to date with a topic's quotes."""
-    refresh.refresh_indicators(read_quotes(spark, store), decode_closes(topic.read(spark)), output)
+def refresh_indicators(
+    spark: SparkSession, store: str, topic: Topic, output: str, checkpoint: str | None = None
+) -> None:
+    """Bring a table of indicators up to date with a topic; with a checkpoint, only its new part."""
+    _refresh(spark, refresh.refresh_indicators, store, topic, output, checkpoint)
 
 
 def report(spark: SparkSession, store: str, output: str, count: int = TOP_SYMBOLS, zone: str = MARKET_ZONE) -> None:
@@ -313,6 +315,23 @@ ALL = (
 )
 
 
+def _refresh(
+    spark: SparkSession,
+    job: Callable[[DataFrame, DataFrame, str], DataFrame],
+    store: str,
+    topic: Topic,
+    output: str,
+    checkpoint: str | None,
+) -> None:
+    def apply(messages: DataFrame) -> None:
+        job(read_quotes(messages.sparkSession, store), decode_closes(messages), output)
+
+    if checkpoint:
+        await_queries(StreamRunner(checkpoint).start_batches(topic.subscribe(spark), lambda batch: apply(batch.rows)))
+    else:
+        apply(topic.read(spark))
+
+
 def _training_run(
     spark: SparkSession,
     store: str,

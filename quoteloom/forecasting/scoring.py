@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from quoteloom.forecasting import tasks
 from quoteloom.functions.arrow import numpy_call
 from quoteloom.functions.times import local_date
-from quoteloom.operators.chunks import pack_chunks
+from quoteloom.operators.chunks import deal_out, pack_chunks
 from quoteloom.operators.features import complete_features, feature_series
 from quoteloom.operators.metrics import error_metrics, report_line
 from quoteloom.operators.quotes import only_symbols
 from quoteloom.operators.samples import STEPS, train_count
 from quoteloom.schemas import FEATURES
-from quoteloom.session import parallelism
 
 CHUNK_ROWS = 2048
 
@@ -75,12 +74,12 @@ def forecast_ahead(quotes: DataFrame, models: DataFrame, horizon: int = 10) -> D
     rows = dated.with_neighbours(surroundings, before=STEPS - 1, after=1).rows
     origins = rows.where((F.col("feature_no") >= STEPS - 1) & ~F.col("next_date").eqNullSafe(F.col("trade_date")))
     # The origins of one symbol and year, 366 at most, share a copy of the model.
-    batches = origins.groupBy("symbol", F.year("trade_date")).agg(
+    batches = origins.groupBy("symbol", F.year("trade_date").alias("year")).agg(
         F.collect_list(F.struct("trade_date", "event_time", F.flatten("recent").alias("recent"))).alias("origins")
     )
     values = F.flatten("origins.recent")
     prices = numpy_call(tasks.closes_ahead, "array<array<double>>", _model(), values, F.lit(horizon))
-    paths = _pair_with_models(batches, serving, ["symbol"]).withColumn("prices", prices)
+    paths = deal_out(batches.join(serving, "symbol"), "year", ["symbol"]).withColumn("prices", prices)
     steps = paths.select("symbol", F.inline(F.arrays_zip("origins", "prices"))).select("*", F.posexplode("prices"))
     return steps.select(
         "symbol",
@@ -97,7 +96,7 @@ def _score_chunks(features: DataFrame, models: DataFrame, keys: Sequence[str], r
     chunks = pack_chunks(features, keys, "feature_no", columns, size=CHUNK_ROWS, overlap=rows_before)
     chunks = chunks.withColumn("scored_count", F.size("items") - rows_before).where(F.col("scored_count") > 0)
     prices = numpy_call(tasks.next_closes, "array<double>", _model(), F.flatten("items.vector"))
-    scored = _pair_with_models(chunks, models, keys).withColumns(
+    scored = deal_out(chunks.join(models, list(keys)), "chunk_no", keys).withColumns(
         {
             "row": F.slice("items", rows_before + 1, F.col("scored_count")),
             "price": F.slice(prices, 1, F.col("scored_count")),
@@ -110,8 +109,3 @@ def _score_chunks(features: DataFrame, models: DataFrame, keys: Sequence[str], r
 
 def _model() -> Column:
     return F.struct("layers", "data_min", "data_max")
-
-
-def _pair_with_models(work: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread by count: these rows are few and small for the work in them, so sizes would mislead."""
-    return work.join(models, list(keys)).repartition(parallelism(work.sparkSession))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quoteloom.forecasting import tasks
 from quoteloom.forecasting.scoring import predict_closes
 from quoteloom.functions.arrow import numpy_call
-from quoteloom.operators.chunks import pack_chunks
+from quoteloom.operators.chunks import deal_out, pack_chunks
 from quoteloom.operators.metrics import FINAL_PATIENCE, FOLD_PATIENCE, early_stopping, patience_of_fold
 from quoteloom.operators.samples import HOLDOUT_FOLD, STEPS, fold_layout, sample_count
 from quoteloom.schemas import FEATURES, SAVED_LAYERS
@@ -140,7 +140,7 @@ def _instructions(settings: TrainingSettings) -> Column:
     )
 
 
-def _deal_shards(fits: DataFrame, features: DataFrame) -> DataFrame:
+def _pack_shards(fits: DataFrame, features: DataFrame) -> DataFrame:
     """The feature rows of the fits' symbols, as one row of `feature_nos` and flat `values` per shard."""
     rows = features.join(fits.select("symbol", "shard_count").distinct(), "symbol")
     vector = F.array(*FEATURES).alias("vector")
@@ -148,13 +148,13 @@ def _deal_shards(fits: DataFrame, features: DataFrame) -> DataFrame:
         rows, ["symbol"], "feature_no", [vector], size=_RUN_SAMPLES, overlap=STEPS, hands=F.col("shard_count")
     )
     feature_nos = F.col("items.feature_no").alias("feature_nos")
-    return shards.select("symbol", feature_nos, F.flatten("items.vector").alias("values"))
+    return shards.select("symbol", "chunk_no", feature_nos, F.flatten("items.vector").alias("values"))
 
 
 def _fit_in_one_task(fits: DataFrame, features: DataFrame, fit_count: int) -> DataFrame:
     """The longest fits start first, so that none of them is left running alone at the end."""
     task_count = max(min(fit_count, _MAX_TASK_WAVES * parallelism(fits.sparkSession)), 1)
-    work = fits.join(_deal_shards(fits, features), "symbol")
+    work = fits.join(_pack_shards(fits, features), "symbol")
     outcome = numpy_call(tasks.fit_whole, _OUTCOME, "fit", "feature_nos", "values")
     trained = work.repartitionByRange(task_count, F.desc("train_count"), *FIT_KEYS).withColumn("outcome", outcome)
     return trained.select(*_FIT_DETAILS, "outcome.*")
@@ -162,7 +162,7 @@ def _fit_in_one_task(fits: DataFrame, features: DataFrame, fit_count: int) -> Da
 
 def _fit_across_shards(fits: DataFrame, features: DataFrame, max_epochs: int) -> DataFrame:
     """Every epoch's state is staged, so a lost executor costs at most part of one epoch."""
-    shards = stage(_deal_shards(fits, features))
+    shards = stage(_pack_shards(fits, features))
     running = fits.withColumn("state", F.lit(None).cast("array<double>"))
     epochs = None
     for epoch_no in range(1, max_epochs + 1):
@@ -204,7 +204,7 @@ def _mean_over_shards(fits: DataFrame, shards: DataFrame, task: Callable[..., di
 
     The vectors are summed element by element before the shuffle, so no task sees all of a fit's copies.
     """
-    work = shards.join(fits, "symbol").repartition(parallelism(fits.sparkSession))
+    work = deal_out(shards.join(fits, "symbol"), "chunk_no", FIT_KEYS)
     result = numpy_call(task, _SHARD_RESULT, "fit", "state", "feature_nos", "values")
     results = work.select(*FIT_KEYS, result.alias("result"))
     elements = results.select(*FIT_KEYS, "result.sample_count", F.posexplode_outer("result.vector"))

@@ -1,4 +1,4 @@
-"""Bounded pieces of a series as arrays, for the calculations that need NumPy."""
+"""Bounded pieces of a series: packing them into arrays for NumPy, and sharing them out among tasks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import quotient
+from quoteloom.session import parallelism
 
 
 def pack_chunks(
@@ -36,3 +37,13 @@ def pack_chunks(
     placed = rows.withColumn("chunk_no", F.explode(F.array_distinct(F.array(*holders))))
     items = F.sort_array(F.collect_list(F.struct(position, *columns)))
     return placed.groupBy(*keys, "chunk_no").agg(items.alias("items"))
+
+
+def deal_out(pieces: DataFrame, number: str, keys: Sequence[str]) -> DataFrame:
+    """Hand consecutively numbered pieces to the tasks in turn, starting elsewhere for each value of `keys`.
+
+    Such pieces are small for the work in them. Left to their sizes, Spark would merge them into few tasks.
+    """
+    tasks = parallelism(pieces.sparkSession)
+    turn = F.col(number).cast("long") + F.hash(*keys)
+    return pieces.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))

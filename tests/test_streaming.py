@@ -22,7 +22,19 @@ from quoteloom.sources.tables import read_path, read_quotes, stream_table
 from quoteloom.sources.topics import FolderTopic
 from quoteloom.streaming import averages, boards, enrichment, flows, ingest, sessions
 from quoteloom.streaming.runner import StreamRunner, await_queries
-from tests.builders import Mailbox, at, message, quote, random_model, rows_of, store, table, values_of, wave
+from tests.builders import (
+    Mailbox,
+    at,
+    message,
+    quote,
+    random_model,
+    rows_of,
+    session_settings,
+    store,
+    table,
+    values_of,
+    wave,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stop_after_commit, stop_before_commit
 
@@ -105,11 +117,21 @@ class TestAverages:
         counts = [(row["stored_count"], row["averaged_count"]) for row in rows_of(coverage, "window_start")]
         assert counts == [(5, 4), (4, 4)]
 
-    def test_open_windows_survive_a_crash(self, spark, work):
+    @pytest.mark.parametrize("state_store", ["HDFSBacked", "RocksDB"])
+    def test_open_windows_survive_a_crash(self, spark, work, state_store):
+        provider = f"org.apache.spark.sql.execution.streaming.state.{state_store}StateStoreProvider"
         job = Job(spark, work, averages.start_live_average)
-        job.crash(quote("X", at(0), 10.0))
+        with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+            job.crash(quote("X", at(0), 10.0))
         assert values_of(job.result(quote("X", at(1), 20.0)), "moving_avg", "batch_no") == [10, 15]
 
+    def test_closed_windows_leave_the_state(self, spark, work):
+        mailbox = Mailbox(spark, f"{work}/topic")
+        mailbox.deliver(*(quote("X", at(minute), 1.0) for minute in (-30_000_000, 0, 5, 12)))
+        query = averages.start_live_average(mailbox.stream(), f"{work}/feed", StreamRunner(f"{work}/checkpoint"))
+        await_queries(query)
+        assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [4, 1]
+
     def test_a_closed_window_is_written_once_and_never_revised(self, spark, work):
         job = Job(spark, work, averages.start_closed_windows)
         job.run(quote("X", at(0), 10.0), quote("X", at(5.9), 1.0))
