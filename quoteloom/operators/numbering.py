@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +40,12 @@ def number_rows(
 def number_slices(rows: DataFrame, slice_no: Column, index: Column, name: str) -> DataFrame:
     """Add the column `name`: a row's `index` in its slice plus the sizes of all lower-numbered slices.
 
-    The sizes are collected and broadcast, so the number of slices must follow from the number of tasks
-    rather than from the data. Staging makes sure that they describe the very rows that are numbered,
-    even if an executor is lost in between.
+    The sizes are collected, so the number of slices must follow from the number of tasks rather than from
+    the data. Staging makes sure that they describe the very rows that are numbered, even if an executor is
+    lost in between.
     """
     sliced = stage(rows.withColumns({"_slice": slice_no, name: index}))
-    sizes = sliced.groupBy("_slice").count().toArrow().sort_by("_slice")
-    before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
-    offsets = rows.sparkSession.createDataFrame(pa.table({"_slice": sizes["_slice"], "_offset": before}))
-    numbered = sliced.join(F.broadcast(offsets), "_slice").withColumn(name, F.col("_offset") + F.col(name))
-    return numbered.drop("_slice", "_offset")
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    offsets = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=0)
+    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})")[F.col("_slice")]
+    return sliced.withColumn(name, offset + F.col(name)).drop("_slice")

@@ -81,5 +81,6 @@ def chart_envelope(quotes: DataFrame, count: int = TOP_SYMBOLS, points: int = 50
 def _leading_series(quotes: DataFrame, count: int) -> tuple[list[str], Series]:
     """The `count` leading symbols, and their clean quotes selected by a filter that reaches the scan."""
     clean = quotes.where(is_clean()).select("symbol", *_CHART_ORDER)
-    leaders = [leader.symbol for leader in top_symbols(clean, count).collect()]
-    return leaders, Series.of(clean.where(F.col("symbol").isin(leaders)), "symbol", _CHART_ORDER)
+    sizes = dict(top_symbols(clean, count).collect())
+    leaders = list(sizes)
+    return leaders, Series.of(clean.where(F.col("symbol").isin(leaders)), "symbol", _CHART_ORDER, sizes=sizes)

@@ -8,7 +8,7 @@ series the plain window, and hands long ones to `LongSeries`. The results are th
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
@@ -32,7 +32,7 @@ class Series:
     """Rows that form one ordered series per value of the column `key`.
 
     Operations return a new `Series`, and `rows` is the result. For short series, any chain of them costs
-    one shuffle.
+    one shuffle. `hidden` names the dropped columns that `short` still holds in order to sort by them.
     """
 
     short: DataFrame
@@ -42,14 +42,22 @@ class Series:
     hidden: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str], distinct: bool = False) -> Series:
+    def of(
+        cls,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[Column | str],
+        distinct: bool = False,
+        sizes: Mapping[Hashable, int] | None = None,
+    ) -> Series:
         """Group `rows` by `key`. A name in `order` means ascending with nulls last.
 
-        With `distinct`, repeated rows count once; `order` must then name all other columns.
+        With `distinct`, repeated rows count once; `order` must then name all other columns. A caller that
+        has counted the rows per key already can pass those `sizes` and save a scan.
 
         `rows` are read more than once, so stage or cache them first if they are costly to compute.
         """
-        long_keys, limit = _find_long_series(rows, key)
+        long_keys, limit = _find_long_series(rows, key, sizes)
         series = cls(rows, None, key, tuple(order))
         if long_keys:
             # Both filters reach the scan, so over a store sorted by symbol each branch reads only its own files.
@@ -131,18 +139,20 @@ def last_rows(rows: DataFrame, key: str, order: Sequence[str], count: int) -> Da
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= count).drop("_rank")
 
 
-def _find_long_series(rows: DataFrame, key: str) -> tuple[list, int]:
-    """The keys of the series that exceed a task's fair share of the rows, and that limit.
+def _find_long_series(rows: DataFrame, key: str, sizes: Mapping[Hashable, int] | None) -> tuple[list, int]:
+    """The keys of the series that exceed a task's fair share of the rows, and that limit."""
+    split_rows = int(rows.sparkSession.conf.get(SPLIT_ROWS, str(DEFAULT_SPLIT_ROWS)))
+    sizes, total = _count_largest(rows, key, split_rows) if sizes is None else (sizes, sum(sizes.values()))
+    limit = max(split_rows, total // parallelism(rows.sparkSession))
+    return [value for value, size in sizes.items() if size > limit], limit
+
+
+def _count_largest(rows: DataFrame, key: str, above: int) -> tuple[dict[Hashable, int], int]:
+    """The sizes of the largest series with more than `above` rows and, if there are any, the total of all.
 
-    Fewer series than there are tasks can exceed a fair share, so the largest few include them all.
+    Fewer series than there are tasks can exceed a fair share, so no more than that are collected.
     """
-    spark = rows.sparkSession
-    tasks = parallelism(spark)
-    limit = int(spark.conf.get(SPLIT_ROWS, str(DEFAULT_SPLIT_ROWS)))
-    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
     total = Observation()
-    candidates = sizes.observe(total, F.sum("size").alias("rows")).where(F.col("size") > limit)
-    largest = candidates.orderBy(F.desc("size")).limit(tasks).collect()
-    if largest:
-        limit = max(limit, total.get["rows"] // tasks)
-    return [value for value, size in largest if size > limit], limit
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size")).observe(total, F.sum("size").alias("rows"))
+    largest = sizes.where(F.col("size") > above).orderBy(F.desc("size")).take(parallelism(rows.sparkSession))
+    return dict(largest), total.get["rows"] if largest else 0
