@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.forecasting import tasks
@@ -19,6 +19,7 @@ from quoteloom.operators.features import complete_features, feature_series
 from quoteloom.operators.metrics import error_metrics, report_line
 from quoteloom.operators.quotes import only_symbols
 from quoteloom.operators.samples import STEPS, train_count
+from quoteloom.operators.series import Series
 from quoteloom.schemas import FEATURES
 
 CHUNK_ROWS = 2048
@@ -61,21 +62,11 @@ def evaluate_models(quotes: DataFrame, models: DataFrame) -> DataFrame:
 
 def forecast_ahead(quotes: DataFrame, models: DataFrame, horizon: int = 10) -> DataFrame:
     """From the last feature row of each New York day, predict `horizon` closes, feeding each one back."""
-
-    def surroundings(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "recent": F.array(*(F.lag("vector", back).over(window) for back in reversed(range(STEPS)))),
-            "next_date": F.lead("trade_date").over(window),
-        }
-
     serving = best_models(models)
-    series = feature_series(only_symbols(quotes, serving))
-    dated = series.with_columns({"vector": F.array(*FEATURES), "trade_date": local_date("event_time")})
-    rows = dated.with_neighbours(surroundings, before=STEPS - 1, after=1).rows
-    origins = rows.where((F.col("feature_no") >= STEPS - 1) & ~F.col("next_date").eqNullSafe(F.col("trade_date")))
+    origins = _day_ends(feature_series(only_symbols(quotes, serving)))
     # The origins of one symbol and year, 366 at most, share a copy of the model.
     batches = origins.groupBy("symbol", F.year("trade_date").alias("year")).agg(
-        F.collect_list(F.struct("trade_date", "event_time", F.flatten("recent").alias("recent"))).alias("origins")
+        F.collect_list(F.struct("trade_date", "event_time", "recent")).alias("origins")
     )
     values = F.flatten("origins.recent")
     prices = numpy_call(tasks.closes_ahead, "array<array<double>>", _model(), values, F.lit(horizon))
@@ -90,6 +81,22 @@ def forecast_ahead(quotes: DataFrame, models: DataFrame, horizon: int = 10) -> D
     )
 
 
+def _day_ends(features: Series) -> DataFrame:
+    """Each New York day's last feature row, with the values of the `STEPS` rows up to it as `recent`."""
+    dated = features.with_columns({"trade_date": local_date("event_time")})
+    ahead = dated.with_neighbours(lambda window: {"later_date": F.lead("trade_date", STEPS).over(window)}, after=STEPS)
+    # At most `STEPS` rows per day are left, so even the hottest symbol fits a plain window.
+    near_end = ahead.rows.where(~F.col("later_date").eqNullSafe(F.col("trade_date")))
+    in_order = Window.partitionBy("symbol").orderBy("feature_no")
+    vectors = [F.lag("vector", back).over(in_order) for back in reversed(range(STEPS))]
+    ends_day = ~F.lead("trade_date").over(in_order).eqNullSafe(F.col("trade_date"))
+    return (
+        near_end.withColumn("vector", F.array(*FEATURES))
+        .withColumns({"recent": F.concat(*vectors), "ends_day": ends_day})
+        .where(F.col("ends_day") & (F.col("feature_no") >= STEPS - 1))
+    )
+
+
 def _score_chunks(features: DataFrame, models: DataFrame, keys: Sequence[str], rows_before: int) -> DataFrame:
     """Give each row with `rows_before` predecessors the `price` for the window starting at their first."""
     columns = ["event_time", "close", F.array(*FEATURES).alias("vector")]

@@ -11,22 +11,23 @@ from quoteloom.functions.columns import all_present
 from quoteloom.functions.numbers import finite
 from quoteloom.functions.scaling import feature_range, scaled_vector, span
 from quoteloom.operators.indicators import with_indicators
-from quoteloom.operators.quotes import QUOTE_ORDER, timed_quotes
+from quoteloom.operators.quotes import CLOSE_ORDER, TIE_BREAKERS, timed_quotes
 from quoteloom.operators.series import Series
-from quoteloom.schemas import FEATURES, INDICATORS, NUMBER_FIELDS, QUOTE_COLUMNS
+from quoteloom.schemas import FEATURES, INDICATORS, NUMBER_FIELDS
 
 FEATURE_COLUMNS = ("symbol", "feature_no", "event_time", *FEATURES)
 
 
 def feature_inputs(quotes: DataFrame) -> DataFrame:
-    """Timed quotes, with every non-finite number turned into null."""
+    """Timed quotes with every non-finite number turned into null. `is_filled` marks those without any null."""
     numbers = [finite(name).alias(name) for name in NUMBER_FIELDS]
-    return timed_quotes(quotes).select("symbol", "timestamp", *numbers, "event_time")
+    cleaned = timed_quotes(quotes).select("symbol", "timestamp", *numbers, "event_time")
+    return cleaned.withColumn("is_filled", all_present("timestamp", *NUMBER_FIELDS))
 
 
 def is_complete() -> Column:
-    """Whether a quote with indicators has no missing value, not even in a column that no model reads."""
-    return all_present("timestamp", *NUMBER_FIELDS, *INDICATORS)
+    """Whether an input with indicators has no missing value, not even in a column that no model reads."""
+    return F.col("is_filled") & all_present(*INDICATORS)
 
 
 def complete_rows(quotes: DataFrame) -> Series:
@@ -34,8 +35,8 @@ def complete_rows(quotes: DataFrame) -> Series:
 
     Incomplete rows are dropped only after the indicators are computed, so their closes still count.
     """
-    series = with_indicators(Series.of(feature_inputs(quotes), "symbol", QUOTE_ORDER))
-    return series.where(is_complete()).drop(*(name for name in QUOTE_COLUMNS if name not in FEATURE_COLUMNS))
+    series = Series.of(feature_inputs(quotes), "symbol", CLOSE_ORDER, tie_breakers=TIE_BREAKERS)
+    return with_indicators(series).where(is_complete()).drop("is_filled")
 
 
 def feature_series(quotes: DataFrame) -> Series:

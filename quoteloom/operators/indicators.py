@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import computed_once
 from quoteloom.functions.numbers import finite, relative_change
-from quoteloom.operators.quotes import close_series, timed_quotes
+from quoteloom.operators.quotes import CLOSE_ORDER, close_series, timed_quotes
 from quoteloom.operators.series import Series
 from quoteloom.schemas import FEATURES, INDICATORS
 from quoteloom.sources.scratch import lookup_table
@@ -89,7 +89,7 @@ def revision_inputs(indicators: DataFrame, unseen: DataFrame, starts: DataFrame)
 
 def revised_indicators(inputs: DataFrame) -> DataFrame:
     """The indicator rows for `revision_inputs`, numbered on from the settled ones."""
-    series = Series.of(inputs, "symbol", ["event_time", "close"]).with_position("place", start=1)
+    series = Series.of(inputs, "symbol", CLOSE_ORDER).with_position("place", start=1)
     revised = with_indicators(series).rows.where(~is_settled())
     return revised.select("symbol", (_skipped_count() + F.col("place")).alias("seq"), "event_time", "is_new", *FEATURES)
 

@@ -32,8 +32,10 @@ class LongSeries:
     has_gaps: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str], block_rows: int) -> LongSeries:
-        numbered = number_rows(rows, [key, *order], "_row_no", ranges=parallelism(rows.sparkSession))
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[Column | str], block_rows: int, drop: Sequence[str] = ()
+    ) -> LongSeries:
+        numbered = number_rows(rows, [key, *order], "_row_no", ranges=parallelism(rows.sparkSession), drop=drop)
         return cls(numbered, key, block_rows)._cut_into_blocks()
 
     @property

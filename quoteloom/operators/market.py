@@ -15,7 +15,7 @@ from quoteloom.functions.numbers import finite, is_price, relative_change
 from quoteloom.functions.quantiles import approx_percentiles
 from quoteloom.functions.times import MINUTE, local_date, micros, period_start, shifted
 from quoteloom.operators.averages import WINDOW
-from quoteloom.operators.quotes import close_series, priced_quotes
+from quoteloom.operators.quotes import CLOSE_ORDER, close_series, priced_quotes
 from quoteloom.operators.reports import TOP_SYMBOLS, top_symbols
 from quoteloom.operators.series import Series
 from quoteloom.sources.scratch import lookup_table
@@ -70,7 +70,7 @@ def daily_summary(quotes: DataFrame) -> DataFrame:
     """Per symbol and New York day: last close, return on the day before, volatility and deepest fall."""
     dated = priced_quotes(quotes).select("symbol", local_date("event_time").alias("trade_date"), "event_time", "close")
     keyed = dated.withColumn("symbol_day", F.concat_ws("/", "symbol", F.unix_date("trade_date")))
-    series = Series.of(keyed, "symbol_day", ["event_time", "close"]).with_position("place")
+    series = Series.of(keyed, "symbol_day", CLOSE_ORDER).with_position("place")
     rows = with_returns(series.with_running_max("peak", F.col("close"))).rows
     days = rows.groupBy("symbol", "trade_date").agg(
         F.count("*").alias("quote_count"),

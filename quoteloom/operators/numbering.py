@@ -20,9 +20,14 @@ def sort_keys(order: Sequence[Column | str]) -> list[Column]:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, ranges: int | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 0,
+    ranges: int | None = None,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the column `name`, which counts all rows from `start` in `order`.
+    """Add the column `name`, which counts all rows from `start` in `order`, and remove the columns to `drop`.
 
     Rows are sorted in ranges, and each range is offset by the sizes of those before it. Ties are broken
     by the partition that a row came from, so a flood of identical rows stays as widely spread as it was
@@ -32,7 +37,7 @@ def number_rows(
     keys = [*sort_keys(order), F.col("_origin")]
     traced = rows.withColumn("_origin", F.spark_partition_id())
     spread = traced.repartitionByRange(ranges, *keys) if ranges else traced.repartitionByRange(*keys)
-    in_order = spread.sortWithinPartitions(*keys).drop("_origin")
+    in_order = spread.sortWithinPartitions(*keys).drop("_origin", *drop)
     index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
     return number_slices(in_order, F.spark_partition_id(), index + start, name)
 

@@ -11,7 +11,9 @@ from quoteloom.operators.series import Series
 from quoteloom.sources.scratch import lookup_table
 
 # Time order, with ties broken by every other column so that no result depends on the order of storage.
-QUOTE_ORDER = ("event_time", "close", "open", "high", "low", "volume", "previous_close", "timestamp")
+CLOSE_ORDER = ("event_time", "close")
+TIE_BREAKERS = ("open", "high", "low", "volume", "previous_close", "timestamp")
+QUOTE_ORDER = (*CLOSE_ORDER, *TIE_BREAKERS)
 
 # A symbol list up to this long becomes a filter that reaches the scan; a longer one is joined.
 _PUSHED_SYMBOLS = 500
@@ -34,7 +36,7 @@ def priced_quotes(quotes: DataFrame) -> DataFrame:
 
 def close_series(quotes: DataFrame, distinct: bool = False) -> Series:
     """Each symbol's closes in time order, with the greatest last among those of one instant."""
-    return Series.of(quotes.select("symbol", "event_time", "close"), "symbol", ["event_time", "close"], distinct)
+    return Series.of(quotes.select("symbol", *CLOSE_ORDER), "symbol", CLOSE_ORDER, distinct=distinct)
 
 
 def distinct_symbols(rows: DataFrame) -> DataFrame:

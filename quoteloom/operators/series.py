@@ -32,14 +32,14 @@ class Series:
     """Rows that form one ordered series per value of the column `key`.
 
     Operations return a new `Series`, and `rows` is the result. For short series, any chain of them costs
-    one shuffle. `hidden` names the dropped columns that `short` still holds in order to sort by them.
+    one shuffle.
     """
 
     short: DataFrame
     long: LongSeries | None
     key: str
     order: tuple[Column | str, ...]
-    hidden: tuple[str, ...] = ()
+    tie_breakers: tuple[str, ...]
 
     @classmethod
     def of(
@@ -47,30 +47,34 @@ class Series:
         rows: DataFrame,
         key: str,
         order: Sequence[Column | str],
+        *,
+        tie_breakers: Sequence[str] = (),
         distinct: bool = False,
         sizes: Mapping[Hashable, int] | None = None,
     ) -> Series:
-        """Group `rows` by `key`. A name in `order` means ascending with nulls last.
+        """Group `rows` by `key`. They are read more than once, so stage or cache them if they are costly.
 
-        With `distinct`, repeated rows count once; `order` must then name all other columns. A caller that
-        has counted the rows per key already can pass those `sizes` and save a scan.
-
-        `rows` are read more than once, so stage or cache them first if they are costly to compute.
+        Args:
+            order: The sort keys. A name means ascending with nulls last.
+            tie_breakers: Columns that settle the remaining ties and are then dropped.
+            distinct: Whether repeated rows count once. `order` must then name all other columns.
+            sizes: The number of rows per key, if the caller has counted them already.
         """
+        order = (*order, *tie_breakers)
         long_keys, limit = _find_long_series(rows, key, sizes)
-        series = cls(rows, None, key, tuple(order))
+        series = cls(rows, None, key, order, tuple(tie_breakers))
         if long_keys:
             # Both filters reach the scan, so over a store sorted by symbol each branch reads only its own files.
             is_long = is_any_of(key, long_keys)
             long_rows = rows.where(is_long).distinct() if distinct else rows.where(is_long)
-            long = LongSeries.of(long_rows, key, order, math.ceil(limit / _BLOCKS_PER_TASK))
+            long = LongSeries.of(long_rows, key, order, math.ceil(limit / _BLOCKS_PER_TASK), drop=tie_breakers)
             series = replace(series, short=rows.where(~is_long), long=long)
         return series._without_short_repeats() if distinct else series
 
     @property
     def rows(self) -> DataFrame:
         """The rows of all series, in no particular order."""
-        short = self.short.drop(*self.hidden)
+        short = self.short.drop(*self.tie_breakers)
         return short.unionByName(self.long.rows) if self.long else short
 
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
@@ -78,11 +82,8 @@ class Series:
         return self._transform(lambda rows: rows.withColumns(dict(columns)))
 
     def drop(self, *names: str) -> Series:
-        """Remove columns other than the key. Short series still sort by those that the order names."""
-        ordering = [name for name in self.order if isinstance(name, str) and name in names]
-        short = self.short.drop(*(name for name in names if name not in ordering))
-        dropped = self._advance(short, lambda long: long.transform(lambda rows: rows.drop(*names)))
-        return replace(dropped, hidden=(*self.hidden, *ordering))
+        """Remove columns that are neither the key nor part of the order."""
+        return self._transform(lambda rows: rows.drop(*names))
 
     def where(self, condition: Column) -> Series:
         """Keep some rows. Later operations see the remaining ones as consecutive."""

@@ -63,9 +63,10 @@ def test_neighbours_reach_across_several_blocks_and_over_dropped_rows(series, po
         assert [row["ahead"] for row in rows] == (values + [None] * 7)[7:]
 
 
-def test_a_dropped_column_still_gives_the_order(series):
-    numbered = series.with_columns({"copy": F.col("time")}).drop("time").with_position("place")
-    assert numbered.rows.columns == ["key", "value", "copy", "place"]
+def test_tie_breakers_give_the_order_and_are_dropped(series):
+    rows = series.rows.withColumns({"tied": F.col("time") > 500, "copy": F.col("time")})
+    numbered = Series.of(rows, "key", ["tied"], tie_breakers=["time"]).with_position("place")
+    assert numbered.rows.columns == ["key", "value", "tied", "copy", "place"]
     for rows in grouped(rows_of(numbered.rows, "copy"), "key").values():
         assert [row["place"] for row in rows] == list(range(len(rows)))
 
