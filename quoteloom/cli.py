@@ -32,6 +32,7 @@ OPTIONS = {
     "keep_versions": {"type": int, "help": "how many of the newest versions stay readable"},
     "lateness": {"type": seconds, "help": "seconds for which a window stays open after its end"},
     "legacy_zone": {"help": "time zone in which legacy messages state their time"},
+    "max_lead": {"type": seconds, "help": "ignore quotes dated more than so many seconds after their arrival"},
     "model_dir": {"help": "folder for models, scalers and metrics"},
     "models": {"help": "table of saved models"},
     "name": {"choices": commands.QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},

@@ -17,7 +17,7 @@ from quoteloom.functions.times import MARKET_ZONE
 from quoteloom.jobs import maintenance, preparation, publishing, refresh, reporting, simple_models
 from quoteloom.jobs.training import TrainingRun
 from quoteloom.operators.averages import LATENESS, WINDOW
-from quoteloom.operators.messages import decode_closes
+from quoteloom.operators.messages import decode_closes, without_future_quotes
 from quoteloom.operators.quotes import distinct_symbols, retrain_symbols
 from quoteloom.operators.reports import TOP_SYMBOLS
 from quoteloom.plans.catalog import QUERIES
@@ -103,10 +103,11 @@ def process(
     every: timedelta | None = None,
     window: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
+    max_lead: timedelta | None = None,
 ) -> None:
     """Store a topic's quotes and keep the live window averages."""
     runner = StreamRunner(checkpoint, every)
-    flows.process_quotes(topic.subscribe(spark), store, feed, runner, archive, window, lateness)
+    flows.process_quotes(topic.subscribe(spark), store, feed, runner, archive, window, lateness, max_lead)
 
 
 def process_responses(
@@ -131,10 +132,17 @@ def validate(
 
 
 def follow(
-    spark: SparkSession, table: str, topic: Topic, output: str, checkpoint: str, every: timedelta | None = None
+    spark: SparkSession,
+    table: str,
+    topic: Topic,
+    output: str,
+    checkpoint: str,
+    every: timedelta | None = None,
+    max_lead: timedelta | None = None,
 ) -> None:
     """Keep a table that is derived from a topic alone up to date."""
-    await_queries(FOLLOWED_TABLES[table](topic.subscribe(spark), output, StreamRunner(checkpoint, every)))
+    messages = without_future_quotes(topic.subscribe(spark), max_lead)
+    await_queries(FOLLOWED_TABLES[table](messages, output, StreamRunner(checkpoint, every)))
 
 
 def board(
@@ -144,10 +152,12 @@ def board(
     checkpoint: str,
     store: str | None = None,
     every: timedelta | None = None,
+    max_lead: timedelta | None = None,
 ) -> None:
     """Keep a board of each symbol's latest quote, optionally starting from the store."""
+    messages = without_future_quotes(topic.subscribe(spark), max_lead)
     stored = read_quotes(spark, store) if store else None
-    await_queries(boards.start_board(topic.subscribe(spark), output, StreamRunner(checkpoint, every), stored))
+    await_queries(boards.start_board(messages, output, StreamRunner(checkpoint, every), stored))
 
 
 def enrich(
@@ -157,10 +167,11 @@ def enrich(
     checkpoint: str,
     every: timedelta | None = None,
     reorder: timedelta | None = None,
+    max_lead: timedelta | None = None,
 ) -> None:
-    """Append a topic's quotes with their indicators to a table."""
-    runner = StreamRunner(checkpoint, every)
-    await_queries(enrichment.start_indicators(topic.subscribe(spark), output, runner, reorder))
+    """Append a topic's quotes with their indicators to a folder."""
+    messages = without_future_quotes(topic.subscribe(spark), max_lead)
+    await_queries(enrichment.start_indicators(messages, output, StreamRunner(checkpoint, every), reorder))
 
 
 def serve(
@@ -171,10 +182,12 @@ def serve(
     checkpoint: str,
     every: timedelta | None = None,
     reorder: timedelta | None = None,
+    max_lead: timedelta | None = None,
 ) -> None:
     """Forecast the next close after each quote of a topic with the saved networks."""
-    runner, saved = StreamRunner(checkpoint, every), read_path(spark, models, schemas.SAVED_MODELS)
-    await_queries(enrichment.start_forecasts(topic.subscribe(spark), output, runner, saved, reorder))
+    messages = without_future_quotes(topic.subscribe(spark), max_lead)
+    saved = read_path(spark, models, schemas.SAVED_MODELS)
+    await_queries(enrichment.start_forecasts(messages, output, StreamRunner(checkpoint, every), saved, reorder))
 
 
 def migrate(spark: SparkSession, archive: str, output: str, quarantine: str, legacy_zone: str = MARKET_ZONE) -> None:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.json_values import variant_integer, variant_string, with_json
 from quoteloom.functions.numbers import finite
-from quoteloom.functions.times import from_epoch_millis, from_wall_clock
+from quoteloom.functions.times import from_epoch_millis, from_wall_clock, shifted
 from quoteloom.schemas import MESSAGE_FIELDS, NUMBER_FIELDS, QUOTE_COLUMNS
 
 
@@ -51,6 +52,18 @@ def decode_closes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decode_quotes(messages, keep, ["close"]).select(*keep, "symbol", "event_time", "close")
 
 
+def without_future_quotes(messages: DataFrame, max_lead: timedelta | None) -> DataFrame:
+    """Leave out the messages dated more than `max_lead` after their arrival; none without a `max_lead`.
+
+    A stream measures lateness against the newest time it has seen, so one such quote makes all others late.
+    """
+    if max_lead is None:
+        return messages
+    is_ahead = F.col("event_time") > shifted("broker_time", max_lead)
+    timed = decode_quotes(messages, keep=messages.columns, numbers=())
+    return timed.where(F.col("event_time").isNull() | ~is_ahead).select(*messages.columns)
+
+
 def inspect_quotes(rows: DataFrame, text: Column) -> DataFrame:
     """Add `json_kind`, the quote columns and `text_time` as found in `text`.
 

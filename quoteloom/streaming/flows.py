@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.jobs.publishing import publish_responses
 from quoteloom.operators.averages import LATENESS, WINDOW
+from quoteloom.operators.messages import without_future_quotes
 from quoteloom.sources.topics import Topic
 from quoteloom.streaming.averages import start_live_average
 from quoteloom.streaming.ingest import start_archive, start_store
@@ -31,15 +32,18 @@ def process_quotes(
     archive: str | None = None,
     size: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
+    max_lead: timedelta | None = None,
 ) -> None:
     """Store every quote and keep the live averages, and optionally the archive, until one of them fails.
 
-    Only the averages have a watermark, so a quote that is too late for them is still stored.
+    Only the averages have a watermark, so a quote that is too late for them is still stored. So is one
+    that they ignore for being dated more than `max_lead` after its arrival.
     """
+    plausible = without_future_quotes(messages, max_lead)
     queries = []
     try:
         queries.append(start_store(messages, store, runner.branch("store")))
-        queries.append(start_live_average(messages, feed, runner.branch("averages"), size, lateness))
+        queries.append(start_live_average(plausible, feed, runner.branch("averages"), size, lateness))
         if archive:
             queries.append(start_archive(messages, archive, runner.branch("archive")))
         await_queries(*queries)

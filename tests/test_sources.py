@@ -10,12 +10,14 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from quoteloom.session import run_together
 from quoteloom.sources import files, scratch
 from quoteloom.sources.archives import read_numbered_lines
 from quoteloom.sources.tables import read_path, read_quotes
 from quoteloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from quoteloom.sources.versioned import VersionedTable
 from tests.builders import START, messages, series, session_settings, store, values_of
+from tests.faults import Stopped
 
 KAFKA_RECORDS = "key binary, value binary, partition int, offset long, timestamp timestamp"
 
@@ -93,6 +95,17 @@ class TestScratch:
                 assert all(path.startswith(f"file://{work}/") for path in staged.inputFiles())
         assert os.listdir(work) == ["foreign"]
 
+    def test_a_scope_covers_actions_run_side_by_side_even_if_one_fails(self, spark):
+        made = []
+
+        def make_and_fail():
+            made.append(scratch.new_folder(spark, "test"))
+            raise Stopped
+
+        with pytest.raises(Stopped), scratch.scope():
+            run_together(spark, [make_and_fail] * 2)
+        assert [files.exists(spark, folder) for folder in made] == [False, False]
+
     @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
     def test_a_cluster_must_name_a_shared_folder(self, master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

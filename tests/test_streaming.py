@@ -165,6 +165,15 @@ class TestFlows:
         assert read_quotes(spark, f"{work}/store").count() == published
         assert sum(values_of(averages.latest_averages(read_path(spark, f"{work}/feed")), "quote_count")) == published
 
+    @pytest.mark.parametrize(("max_lead", "expected"), [(None, [10, 99]), (timedelta(minutes=5), [15])])
+    def test_a_quote_from_the_future_can_be_kept_from_closing_all_windows(self, spark, work, max_lead, expected):
+        mailbox, runner = Mailbox(spark, f"{work}/topic"), StreamRunner(f"{work}/checkpoint")
+        for delivery in ([quote("X", at(0), 10.0), quote("Y", at(1e6), 99.0)], [quote("X", at(1), 20.0), None]):
+            mailbox.deliver(*delivery)
+            flows.process_quotes(mailbox.stream(), f"{work}/store", f"{work}/feed", runner, max_lead=max_lead)
+        assert values_of(averages.latest_averages(read_path(spark, f"{work}/feed")), "moving_avg") == expected
+        assert read_quotes(spark, f"{work}/store").count() == 4
+
     def test_a_failing_output_ends_the_whole_live_job(self, spark, work):
         mailbox = Mailbox(spark, f"{work}/topic")
         mailbox.deliver(quote("X", at(0), 10.0))
