@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.arrow import arrow_function
-from quoteloom.llm import mixing, quality, simhash, token_files
+from quoteloom.llm import embedding_dedup, html_extraction, line_dedup, mixing, neighbours, quality, simhash, token_files
 from quoteloom.llm.byte_bpe import ByteBpe, read_ranks
 from quoteloom.llm.byte_network import Network
 from quoteloom.llm.tables import read_corpus_table, tokenizer_file
 from quoteloom.llm.tasks import list_bounds
 from quoteloom.sources.scratch import new_folder, stage
 
+MIN_COSINE = 0.93
+NEIGHBOURS = 10
+QUERY_EVERY = 100
 MIN_QUALITY = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SETTINGS = {"total_share": 1.5, "max_repeats": 2.0}
@@ -26,6 +29,28 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's `text` without the blocks of lines that earlier documents have, and what was removed."""
+    return line_dedup.dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main `text` of each web page, and its length `n_chars`."""
+    pages = html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates under the same label, their smallest id, and whether it is `kept`."""
+    return embedding_dedup.embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), MIN_COSINE, "label")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all vectors for every hundredth of them, by Euclidean distance."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
 def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and read back each one's `start`, `n_tokens` and `ids_crc32`."""
     folder = new_folder(spark, "tokens")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ def deal_to_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
     return copies.withColumns(place).drop("slices", "facing")
 
 
-def gather_tiles(dealt: DataFrame, *fields: str) -> DataFrame:
-    """One row per tile, whose `members` are structs of `fields`.
+def gather_tiles(dealt: DataFrame, *fields: str, apart: Sequence[str] = ()) -> DataFrame:
+    """One row per tile and value of the columns `apart`, whose `members` are structs of `fields`.
 
     Tiles are small to move and costly to compare, so they are spread over all tasks whatever their bytes.
     """
-    spread = dealt.select(*_TILE, *fields).repartition(parallelism(dealt.sparkSession), *_TILE)
-    return spread.groupBy(*_TILE).agg(F.collect_list(F.struct(*fields)).alias("members"))
+    spread = dealt.select(*_TILE, *apart, *fields).repartition(parallelism(dealt.sparkSession), *_TILE)
+    return spread.groupBy(*_TILE, *apart).agg(F.collect_list(F.struct(*fields)).alias("members"))
