@@ -32,14 +32,14 @@ def spanning_forest(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndar
 def component_ids(nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Add to `nodes` (`node` long, unique; `first_id`) the `component_id`: the smallest `first_id` in reach.
 
-    `links` has the longs `node` and `other`, in any direction and any number of times.
+    `links` has the longs `node` and `other`, in any direction and any number of times. The added `root`, the
+    smallest node in reach, tells components apart even if their ids are null or repeated.
     """
     roots = _roots(links, links_per_task).withColumnRenamed("other", "root")
     rooted = stage(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
     shared = lookup_table(firsts.where(F.col("members") > 1).drop("members"))
-    named = rooted.join(shared, "root", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
-    return named.drop("root")
+    return rooted.join(shared, "root", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
 def _roots(links: DataFrame, links_per_task: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 FEATURES = (
     "words",
@@ -29,10 +29,20 @@ _BLOCKS = _CONTAINERS.union(
     "summary table tbody tfoot th thead tr ul".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 
-# The open blocks that a start tag ends, although their own end tag is missing.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+# The end tags of the elements in which nothing is markup.
+_RAW_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+
+# The open blocks that a start tag ends, although their own end tag is missing. Every block ends a paragraph.
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Tags, and words in a class, id or role, with which pages usually mark what surrounds an article, or the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -44,6 +54,11 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# A comment, a declaration or a tag. Each may be cut off by the end of the page, so no text is searched twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*"|=\s*+'[^']*'|[^>])*+)>?""", re.DOTALL
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Eight are already beyond all code points.
@@ -54,32 +69,31 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The texts of a page's blocks in page order, and for each its `FEATURES`.
 
     `content_mark` is 1 inside what the page marks as its article, -1 outside, and 0 if it marks none.
-    `container_share` is the share of the page's unlinked words that lie in the same layout element as the block.
+    `container_share` is the share of the page's unlinked words, furniture aside, that lie in the same layout element
+    as the block. It is 1 throughout a marked article.
     """
-    reader = _BlockReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
-    blocks = reader.blocks
+    blocks = _BlockReader().read(html)
     plain = [block for block in blocks if not block.element.in_furniture]
     total = sum(block.unlinked_words for block in plain) or 1
     by_container, by_rank = Counter(), Counter()
     for block in plain:
         by_container[block.element.container] += block.unlinked_words
         by_rank[block.element.content_rank] += block.unlinked_words
-    # Teasers are marked as articles too, so a mark counts only if it covers a fair part of the text.
-    marked_rank = next((rank for rank in (2, 1) if by_rank[rank] >= total / 10), 0)
-    own = [(0.0, 0.0), *((block.words, block.link_density) for block in blocks), (0.0, 0.0)]
+    # Teasers are marked as articles too. A mark is taken for one if it holds little text, a link and no headline.
+    headlined = {block.element.content_rank for block in plain if block.element.block_tag == "h1"}
+    linking = {block.element.content_rank for block in plain if block.link_density}
+    teasers = {rank for rank in linking - headlined if by_rank[rank] < total / 4}
+    marked_rank = max(by_rank.keys() - teasers, default=0)
+
+    def context(element: _Element) -> tuple[float, ...]:
+        mark = marked_rank and (1 if element.content_rank >= marked_rank else -1)
+        around = 0 if element.in_furniture else total if mark > 0 else by_container[element.container]
+        return element.block_tag in _HEADINGS, element.in_furniture, mark, around / total
+
+    shapes = [(0.0, 0.0), *((block.words, block.link_density) for block in blocks), (0.0, 0.0)]
     features = [
-        (
-            *own[place + 1],
-            *own[place],
-            *own[place + 2],
-            block.element.block_tag in _HEADINGS,
-            block.element.in_furniture,
-            marked_rank and (1 if block.element.content_rank >= marked_rank else -1),
-            by_container[block.element.container] / total,
-        )
-        for place, block in enumerate(blocks)
+        (*own, *previous, *following, *context(block.element))
+        for block, previous, own, following in zip(blocks, shapes, shapes[1:], shapes[2:])
     ]
     return [block.text for block in blocks], features
 
@@ -112,32 +126,49 @@ class _Block:
         return self.words * (1 - self.link_density)
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Reads one page. It follows which elements are open, and builds no tree."""
+
     def __init__(self) -> None:
-        super().__init__()
-        self.blocks: list[_Block] = []
+        self._blocks: list[_Block] = []
         self._current = _Element("")
         self._elements: list[_Element] = []
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked_chars = 0
-        self._has_article = False
+        self._has_landmark = False
+
+    def read(self, html: str) -> list[_Block]:
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            (slash, tag, attributes), place = markup.groups(""), markup.end()
+            tag = tag.lower()
+            if slash:
+                self._close(tag)
+            elif tag in _RAW_ENDS and not attributes.endswith("/"):
+                place = _RAW_ENDS[tag].search(html, place).start()
+            elif tag:
+                self._start(tag, attributes)
+        self._add_text(html[place:])
+        self._end_block()
+        self._settle_furniture()
+        return self._blocks
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "br":
             self._end_block()
         while tag in _BLOCKS and (self._current.block_tag == "p" or self._current.block_tag in _ENDED_BY.get(tag, ())):
-            if self._current.is_unseen and self._current.tag != self._current.block_tag:
-                break
-            self.handle_endtag(self._current.block_tag)
+            self._close(self._current.block_tag)
         if tag == "a":
-            self.handle_endtag(tag)
-        if tag not in _VOID:
-            self._current = self._element(tag, dict(attrs))
+            self._close(tag)
+        if tag not in _VOID and not (attributes.endswith("/") and tag in _UNSEEN):
+            values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            self._current = self._element(tag, values)
             self._elements.append(self._current)
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         still_open = self._open[tag]
@@ -145,17 +176,15 @@ class _BlockReader(HTMLParser):
             self._open[self._current.tag] -= 1
             self._current = self._current.parent
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.is_unseen:
-            self._parts.append(data)
+    def _add_text(self, raw: str) -> None:
+        if raw and not self._current.is_unseen:
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             if self._current.in_link:
-                self._linked_chars += len(" ".join(data.split()))
+                self._linked_chars += len(" ".join(self._parts[-1].split()))
 
-    def close(self) -> None:
-        """Settle what is furniture. An element that holds most of the text and a landmark merely wraps the page."""
-        super().close()
-        self._end_block()
-        total = sum(block.unlinked_words for block in self.blocks)
+    def _settle_furniture(self) -> None:
+        """An element that holds a landmark and most of the text merely wraps the page, whatever its name."""
+        total = sum(block.unlinked_words for block in self._blocks)
         for element in reversed(self._elements):
             element.parent.words += element.words
             element.parent.holds_landmark |= element.holds_landmark
@@ -163,24 +192,24 @@ class _BlockReader(HTMLParser):
             wraps_page = element.holds_landmark and element.words > total / 2
             element.in_furniture = element.parent.in_furniture or (element.in_furniture and not wraps_page)
 
-    def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        outer, is_block = self._current, tag in _BLOCKS
-        names = ()
-        if attrs and is_block and tag not in ("html", "body"):
-            named = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
+        outer, names = self._current, ()
+        if attributes and tag in _BLOCKS and tag not in ("html", "body"):
+            named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
             names = {word.lower() for word in _NAME_WORD.findall(named)}
         is_site_header = (tag == "header" or "header" in names) and not outer.content_rank
         rank = 2 if tag == "article" else int(tag == "main" or not _CONTENT_WORDS.isdisjoint(names))
-        is_landmark = tag in ("h1", "main") or (tag == "article" and not self._has_article)
-        self._has_article |= tag in ("article", "h1", "main")
-        is_hidden = "hidden" in attrs or ("style" in attrs and bool(_STYLED_AWAY.search(attrs["style"] or "")))
+        # Later articles are often comments or teasers.
+        is_landmark = tag in ("h1", "main") or (tag == "article" and not self._has_landmark)
+        self._has_landmark |= is_landmark
+        is_unseen = tag in _UNSEEN or "hidden" in attributes or bool(_STYLED_AWAY.search(attributes.get("style", "")))
         return _Element(
             tag,
             outer,
-            block_tag=tag if is_block else outer.block_tag,
+            block_tag=tag if tag in _BLOCKS or is_unseen else outer.block_tag,
             container=len(self._elements) + 1 if tag in _CONTAINERS else outer.container,
-            is_unseen=outer.is_unseen or tag in _UNSEEN or is_hidden,
-            in_link=outer.in_link or (tag == "a" and "href" in attrs),
+            is_unseen=outer.is_unseen or is_unseen,
+            in_link=outer.in_link or (tag == "a" and "href" in attributes),
             content_rank=max(outer.content_rank, rank),
             in_furniture=tag in _FURNITURE_TAGS or is_site_header or not _FURNITURE_WORDS.isdisjoint(names),
             holds_landmark=is_landmark,
@@ -191,6 +220,6 @@ class _BlockReader(HTMLParser):
             text = " ".join(words)
             # Scripts without spaces would otherwise have one word per block.
             count = max(len(words), len(text) / 12)
-            self.blocks.append(_Block(text, count, min(self._linked_chars / len(text), 1.0), self._current))
-            self._current.words += self.blocks[-1].unlinked_words
+            self._blocks.append(_Block(text, count, min(self._linked_chars / len(text), 1.0), self._current))
+            self._current.words += self._blocks[-1].unlinked_words
         self._parts, self._linked_chars = [], 0

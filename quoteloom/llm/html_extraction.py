@@ -27,7 +27,7 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None, html_column: s
     Equal pages give equal texts, a column `text` is replaced, and no rows give no rows.
     """
     prepare_tasks(pages.sparkSession)
-    tree = _grow(example_pages()) if tree is None else tree
+    tree = built_in_tree() if tree is None else tree
 
     def on_batch(batch: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py().decode(), tree) for html in batch), pa.string())
@@ -35,6 +35,11 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None, html_column: s
     return pages.withColumn("text", arrow_function(on_batch, "string")(text_bytes(html_column)))
 
 
+def built_in_tree() -> Tree:
+    """A tree trained on the built-in examples."""
+    return _grow(example_pages())
+
+
 def fit_block_tree(
     labelled: DataFrame, max_pages: int = 500, html_column: str = "html", text_column: str = "text"
 ) -> Tree:

@@ -54,19 +54,35 @@ def simhash_groups(
     prints = _fingerprinted(docs, id_column, text_column, shingle_words)
     digits = F.lower(F.lpad(F.hex("node"), 16, "0"))
     grouped = prints.join(_groups(prints, max_distance, key_blocks), "node")
-    return grouped.select(F.col("id").alias(id_column), digits.alias("fingerprint"), "component_id")
+    return grouped.select(F.col("key.id").alias(id_column), digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: int
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = 3,
+    max_distance: int = 3,
+    key_blocks: int = 3,
 ) -> DataFrame:
-    """Keep of each group of `simhash_groups` the document with the smallest id, with all its columns.
+    """Keep exactly one row of each group of `simhash_groups`, with all its columns: the one with the smallest id.
 
-    Documents are told apart by id alone: all rows with a kept id stay, and so do rows with a null id.
+    A null id comes last. Among rows of a group that share that id, the choice goes by a hash of the text.
     """
-    groups = simhash_groups(docs, id_column, text_column, **settings).toDF("id", "fingerprint", "component_id")
-    losers = groups.groupBy("id").agg(F.max("component_id").alias("leader")).where(F.col("leader") < F.col("id"))
-    return unpacked(packed(docs, id=id_column).join(lookup_table(losers.select("id")), "id", "left_anti"))
+    prints = _fingerprinted(docs, id_column, text_column, shingle_words)
+    members = prints.join(_groups(prints, max_distance, key_blocks), "node")
+    rows = members.groupBy("root", "key").agg(F.count("*").alias("repeats"))
+    first = F.min(F.struct(F.col("key.id").isNull(), "key", "repeats"))
+    leaders = lookup_table(rows.groupBy("root").agg(first.alias("leader")).select("root", "leader"))
+    # Only the exceptions are joined to the texts: rows that go, and leaders that occur more than once.
+    leads = F.col("key") == F.col("leader.key")
+    exceptions = members.join(leaders, "root").where(~leads | (F.col("leader.repeats") > 1))
+    exceptions = lookup_table(exceptions.select("key", leads.alias("leads")).distinct())
+
+    keyed = packed(docs, key=_row_key(id_column, text_column))
+    repeated = keyed.join(exceptions.where("leads"), "key", "left_semi").dropDuplicates(["key"])
+    kept = keyed.join(exceptions, "key", "left_anti")
+    return unpacked(kept if exceptions.where("leads").isEmpty() else kept.unionByName(repeated))
 
 
 def close_fingerprints(
@@ -92,14 +108,20 @@ def _fingerprinted(docs: DataFrame, id_column: str, text_column: str, shingle_wo
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     prepare_tasks(docs.sparkSession)
-    return stage(docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle_words).alias("node")))
+    node = fingerprint(text_column, shingle_words).alias("node")
+    return stage(docs.select(_row_key(id_column, text_column).alias("key"), node))
+
+
+def _row_key(id_column: str, text_column: str) -> Column:
+    """Tells rows apart even if their ids are null or repeated."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("digest"))
 
 
 def _groups(prints: DataFrame, max_distance: int, key_blocks: int) -> DataFrame:
     """The `component_id` of each distinct fingerprint. Copies are folded first, so their number costs nothing."""
-    distinct = stage(prints.groupBy("node").agg(F.min("id").alias("first_id")))
+    distinct = stage(prints.groupBy("node").agg(F.min("key.id").alias("first_id")))
     links = close_fingerprints(distinct, max_distance, key_blocks)
-    return lookup_table(component_ids(distinct, links).select("node", "component_id"))
+    return lookup_table(component_ids(distinct, links).select("node", "root", "component_id"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
