@@ -17,11 +17,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from quoteloom.functions.arrow import arrow_function
 from quoteloom.llm.frames import text_bytes
 from quoteloom.llm.perfect_hash import find_displacements, slots_of
 from quoteloom.llm.piece_memo import PieceMemo
-from quoteloom.llm.tasks import bounds_of, cut_bytes, flat_bytes, list_bounds, per_worker
+from quoteloom.llm.tasks import bounds_of, cut_bytes, flat_bytes, list_bounds, per_worker, text_function
 from quoteloom.sources import files
 
 # Contractions, then runs of letters, digits or signs with one space before them, then white space.
@@ -67,7 +66,7 @@ class ByteBpe:
         def on_batch(batch: pa.Array) -> pa.Array:
             return method(codec(), batch)
 
-        return arrow_function(on_batch, result_type)(values)
+        return text_function(on_batch, result_type)(values)
 
 
 class Codec:

@@ -9,12 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.arrow import arrow_function
 from quoteloom.llm.decision_tree import Tree, decide, grow_tree
 from quoteloom.llm.frames import text_bytes
 from quoteloom.llm.html_blocks import FEATURES, page_blocks
 from quoteloom.llm.html_examples import example_pages
-from quoteloom.llm.tasks import prepare_tasks
+from quoteloom.llm.tasks import prepare_tasks, text_function
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None, html_column: str = "html") -> DataFrame:
@@ -32,7 +31,7 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None, html_column: s
     def on_batch(batch: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py().decode(), tree) for html in batch), pa.string())
 
-    return pages.withColumn("text", arrow_function(on_batch, "string")(text_bytes(html_column)))
+    return pages.withColumn("text", text_function(on_batch, "string")(text_bytes(html_column)))
 
 
 def built_in_tree() -> Tree:

@@ -9,11 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.arrow import arrow_function
 from quoteloom.functions.columns import as_column
 from quoteloom.llm.frames import packed, text_bytes, unpacked
 from quoteloom.llm.prefix_sums import with_prefix_sum
-from quoteloom.llm.tasks import flat_bytes, prepare_tasks
+from quoteloom.llm.tasks import flat_bytes, prepare_tasks, text_function
 from quoteloom.operators.numbering import number_rows
 from quoteloom.sources.scratch import stage
 
@@ -23,7 +22,7 @@ _ONE_COPY = 1 << 24
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return arrow_function(_count_words, "long")(text_bytes(text))
+    return text_function(_count_words, "long")(text_bytes(text))
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:

@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.arrow import arrow_function
 from quoteloom.llm import byte_network
 from quoteloom.llm.byte_network import CHUNK_BYTES, Network
 from quoteloom.llm.frames import text_bytes
-from quoteloom.llm.tasks import bounds_of, cut_bytes, flat_bytes, prepare_tasks, ranges
+from quoteloom.llm.tasks import bounds_of, cut_bytes, flat_bytes, prepare_tasks, ranges, text_function
 
 
 def fit_quality_model(
@@ -71,7 +70,7 @@ def _score(model: Network, text_column: str) -> Column:
         # The last digits depend on where a text lies in its batch.
         return pa.array(byte_network.probabilities(model, *flat_bytes(texts)).round(12))
 
-    return arrow_function(on_batch, "double")(text_bytes(text_column))
+    return text_function(on_batch, "double")(text_bytes(text_column))
 
 
 def _excerpt(text: Column, most: int) -> Column:
@@ -86,4 +85,4 @@ def _excerpt(text: Column, most: int) -> Column:
         chunks = byte_network.read_chunks(data, starts[picked], stops[picked])
         return cut_bytes(chunks.T.ravel(), bounds_of(kept) * CHUNK_BYTES).cast(pa.binary())
 
-    return arrow_function(on_batch, "binary")(text)
+    return text_function(on_batch, "binary")(text)

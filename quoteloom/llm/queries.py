@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.arrow import arrow_function
 from quoteloom.llm import embedding_dedup, html_extraction, line_dedup, mixing, neighbours, quality, simhash, token_files
 from quoteloom.llm.byte_bpe import ByteBpe, read_ranks
 from quoteloom.llm.byte_network import Network
 from quoteloom.llm.tables import read_corpus_table, tokenizer_file
-from quoteloom.llm.tasks import list_bounds
 from quoteloom.sources.scratch import new_folder, stage
 
 MIN_COSINE = 0.93
@@ -56,11 +50,8 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     folder = new_folder(spark, "tokens")
     docs, tokenizer = read_corpus_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     token_files.write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT, by_words=True)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        arrow_function(_checksums, "long")("ids").alias("ids_crc32"),
+    return token_files.read_token_files(spark, folder, as_bytes=True).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
@@ -111,9 +102,3 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
-def _checksums(lists: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    ids = lists.flatten().to_numpy().astype("<u4")
-    return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(list_bounds(lists))], pa.int64())

@@ -11,10 +11,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.arrow import arrow_function
 from quoteloom.llm.components import LINKS_PER_TASK, component_ids, spanning_forest
 from quoteloom.llm.frames import packed, text_bytes, unpacked
-from quoteloom.llm.tasks import list_bounds, map_batches, prepare_tasks
+from quoteloom.llm.tasks import list_bounds, map_batches, prepare_tasks, text_function
 from quoteloom.llm.tiles import deal_to_tiles, gather_tiles
 from quoteloom.sources.scratch import lookup_table, stage
 
@@ -33,7 +32,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.array([_simhash(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
-    return arrow_function(on_batch, "long")(text_bytes(text))
+    return text_function(on_batch, "long")(text_bytes(text))
 
 
 def simhash_groups(

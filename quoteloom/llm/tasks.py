@@ -8,15 +8,16 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 import quoteloom
+from quoteloom.functions.arrow import arrow_function
 from quoteloom.session import prepare
 
 T = TypeVar("T")
 
 # Spark counts a batch in rows, which says little about the memory that long texts need.
-_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def prepare_tasks(spark: SparkSession) -> SparkSession:
@@ -28,6 +29,22 @@ def prepare_tasks(spark: SparkSession) -> SparkSession:
     return prepare(spark)
 
 
+def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """Wrap a function on batches of texts, which needs many times a batch's size while it works."""
+
+    def on_batch(values: pa.Array) -> pa.Array:
+        result = function(values)
+        release_memory()
+        return result
+
+    return arrow_function(on_batch, result_type)
+
+
+def release_memory() -> None:
+    """Return what Arrow has freed to the system. A worker would otherwise keep its peak even while idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Turn each Arrow batch of `rows` into a batch of `schema`, which may have any number of rows."""
     prepare_tasks(rows.sparkSession)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +23,15 @@ class TextEncoder:
     """Hands whole texts to the tokenizer that the JSON `definition` describes. It adds, pads and cuts nothing."""
 
     def __init__(self, definition: str):
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each UTF-8 text."""
-        return pa.array(self._ids(texts.to_pylist()), ID_LISTS)
-
-    def _ids(self, texts: list[bytes]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode() for text in texts[start : start + _TEXTS_PER_CALL]]
-            yield from (found.ids for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        return pa.array(_encode_each(self.tokenizer, texts.to_pylist()), ID_LISTS)
 
 
 class WordEncoder(TextEncoder):
@@ -44,7 +43,7 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = PieceMemo(self._ids)
+        self._words = PieceMemo(partial(_encode_each, self.tokenizer))
         self._reserved = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         trial = pa.array([_TRIAL_TEXT])
         if not self._by_words(trial).equals(super().encode(trial)):
@@ -65,6 +64,12 @@ class WordEncoder(TextEncoder):
         return pa.ListArray.from_arrays(list_bounds(ids)[first_words], ids.flatten())
 
 
+def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[list[int]]:
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        some = [text.decode() for text in texts[start : start + _TEXTS_PER_CALL]]
+        yield from (found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the offsets among them at which each text starts and the last ends.
 
@@ -77,7 +82,8 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data = data + capital * np.uint8(32)
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     starts = np.concatenate([[True], blank])
-    starts[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    letter, stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
+    starts[1:-1] |= letter[:-1] & stop[1:]
     starts[bounds] = True
     cuts = np.flatnonzero(starts)
     words = pc.ascii_rtrim_whitespace(cut_bytes(data, cuts).view(pa.large_string()))

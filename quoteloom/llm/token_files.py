@@ -29,14 +29,13 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.frames import text_bytes
 from quoteloom.llm.prefix_sums import with_prefix_sum
-from quoteloom.llm.tasks import list_bounds, per_worker, prepare_tasks
+from quoteloom.llm.tasks import cut_bytes, list_bounds, per_worker, prepare_tasks, release_memory
 from quoteloom.llm.text_encoders import TextEncoder, WordEncoder
 from quoteloom.session import parallelism
 from quoteloom.sources import files
 from quoteloom.sources.scratch import stage
 
 _SHARDS = "shard long, name string, token_bytes long, n_docs long, n_tokens long"
-_DOCUMENTS = "doc_id long, start long, ids array<int>"
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -83,11 +82,15 @@ def write_token_files(
     with_prefix_sum(shards, ["shard"], "n_tokens", "base").write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per written document: `doc_id`, its `start` among all ids of the corpus, and its `ids`."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """One row per written document: `doc_id`, its `start` among all ids of the corpus, and its `ids`.
+
+    The ids are an array of ints or, `as_bytes`, little-endian unsigned 32-bit integers end to end.
+    """
     shards = prepare_tasks(spark).read.parquet(f"{folder}/manifest")
     spread = shards.repartitionById(parallelism(spark), F.col("shard").cast("int"))
-    return spread.mapInArrow(partial(_read_shards, location=_shard_location(spark, folder)), _DOCUMENTS)
+    read_shards = partial(_read_shards, location=_shard_location(spark, folder), as_bytes=as_bytes)
+    return spread.mapInArrow(read_shards, f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def _shard_location(spark: SparkSession, folder: str) -> str:
@@ -120,12 +123,13 @@ def _write_shard(
             offsets.write((n_tokens + ends + np.arange(1, len(ends) + 1)).astype("<u8"))
             doc_ids.write(batch["id"].drop_null().to_numpy().astype("<i8"))
             n_docs, n_tokens = n_docs + len(ends), n_tokens + len(flat)
+            release_memory()
     yield pa.RecordBatch.from_pylist(
         [{"shard": shard, "name": name, "token_bytes": token_bytes, "n_docs": n_docs, "n_tokens": n_tokens}]
     )
 
 
-def _read_shards(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+def _read_shards(batches: Iterator[pa.RecordBatch], location: str, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     system, folder = fs.FileSystem.from_uri(location)
     # An object store cannot be mapped, but answers the same reads by range.
     open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
@@ -141,7 +145,10 @@ def _read_shards(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[p
                 stop = min(np.searchsorted(offsets, offsets[first] + _TOKENS_PER_BATCH), len(doc_ids))
                 bounds = offsets[first : stop + 1] - offsets[first]
                 flat = np.frombuffer(token_file.read_buffer(bounds[-1] * width), f"<u{width}", bounds[-1])
-                ids = pa.ListArray.from_arrays(bounds, flat.astype(np.int32))
+                if as_bytes:
+                    ids = cut_bytes(flat.astype("<u4"), 4 * bounds).cast(pa.binary())
+                else:
+                    ids = pa.ListArray.from_arrays(bounds, flat.astype(np.int32))
                 starts = shard["base"] + offsets[first:stop]
                 yield pa.record_batch({"doc_id": doc_ids[first:stop], "start": starts, "ids": ids})
                 first = stop
