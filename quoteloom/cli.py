@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from quoteloom import commands
 from quoteloom.forecasting.training import TrainingSettings
@@ -23,15 +23,19 @@ def seconds(text: str) -> timedelta:
 OPTIONS = {
     "accepted": {"help": "folder for the sound quotes"},
     "archive": {"help": "folder of the JSON-lines archive"},
+    "by_date": {"action": "store_true", "help": "keep the store in a folder per UTC date"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "choices": {"help": "table of the presets that the task select-presets chose"},
     "count": {"type": int, "help": "number of symbols"},
     "data_dir": {"help": "folder holding the input tables as NAME.parquet"},
     "every": {"type": seconds, "help": "take a batch every so many seconds instead of ending after the backlog"},
     "feed": {"help": "folder for the updated averages; without it they are printed"},
+    "first_date": {"type": date.fromisoformat, "help": "first UTC date to handle"},
     "keep_versions": {"type": int, "help": "how many of the newest versions stay readable"},
+    "last_date": {"type": date.fromisoformat, "help": "last UTC date to handle"},
     "lateness": {"type": seconds, "help": "seconds for which a window stays open after its end"},
     "legacy_zone": {"help": "time zone in which legacy messages state their time"},
+    "lengths": {"type": int, "nargs": "+", "help": "sequence lengths to compare"},
     "max_lead": {"type": seconds, "help": "ignore quotes dated more than so many seconds after their arrival"},
     "model_dir": {"help": "folder for models, scalers and metrics"},
     "models": {"help": "table of saved models"},
@@ -41,8 +45,8 @@ OPTIONS = {
     "predictions": {"help": "table of the runs' scaled predictions"},
     "presets": {"help": "table of network presets; without it the built-in ones are used"},
     "quarantine": {"help": "table for the rows that are set aside"},
-    "reorder": {"type": seconds, "help": "seconds of event time for which a quote waits for earlier ones"},
     "responses": {"help": "table of landed vendor responses"},
+    "revise": {"action": "store_true", "help": "append corrected rows for the quotes after a late one"},
     "runs": {"help": "table of finished training runs"},
     "store": {"help": "the quote store"},
     "symbols": {"nargs": "+", "help": "symbols to use"},
@@ -57,6 +61,8 @@ OPTIONS = {
 
 # The options that together make up a command's `settings`, by their name in `TrainingSettings`.
 TRAINING_OPTIONS = {
+    "sequence_length": {"type": int, "help": "past quotes that a network sees"},
+    "fold_count": {"type": int, "help": "folds of the cross-validation"},
     "max_epochs": {"type": int, "help": "most epochs that a fit may run"},
     "batch_size": {"type": int, "help": "samples per gradient step"},
     "validation_share": {"type": float, "help": "share of the training samples that decides when to stop"},

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from quoteloom import schemas
 from quoteloom.forecasting.presets import built_in_presets
 from quoteloom.forecasting.scoring import evaluate_models, score_history
 from quoteloom.forecasting.training import TrainingSettings
-from quoteloom.functions.times import MARKET_ZONE
+from quoteloom.functions.times import MARKET_ZONE, DateRange
 from quoteloom.jobs import maintenance, preparation, publishing, refresh, reporting, simple_models
 from quoteloom.jobs.training import TrainingRun
 from quoteloom.operators.averages import LATENESS, WINDOW
@@ -88,9 +88,10 @@ def ingest(
     checkpoint: str,
     every: timedelta | None = None,
     legacy_zone: str | None = None,
+    by_date: bool = False,
 ) -> None:
     """Append a topic's decoded messages to the quote store."""
-    await_queries(start_store(topic.subscribe(spark), store, StreamRunner(checkpoint, every), legacy_zone))
+    await_queries(start_store(topic.subscribe(spark), store, StreamRunner(checkpoint, every), legacy_zone, by_date))
 
 
 def process(
@@ -104,10 +105,11 @@ def process(
     window: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
     max_lead: timedelta | None = None,
+    by_date: bool = False,
 ) -> None:
     """Store a topic's quotes and keep the live window averages."""
     runner = StreamRunner(checkpoint, every)
-    flows.process_quotes(topic.subscribe(spark), store, feed, runner, archive, window, lateness, max_lead)
+    flows.process_quotes(topic.subscribe(spark), store, feed, runner, archive, window, lateness, max_lead, by_date)
 
 
 def process_responses(
@@ -166,12 +168,12 @@ def enrich(
     output: str,
     checkpoint: str,
     every: timedelta | None = None,
-    reorder: timedelta | None = None,
+    revise: bool = False,
     max_lead: timedelta | None = None,
 ) -> None:
     """Append a topic's quotes with their indicators to a folder."""
     messages = without_future_quotes(topic.subscribe(spark), max_lead)
-    await_queries(enrichment.start_indicators(messages, output, StreamRunner(checkpoint, every), reorder))
+    await_queries(enrichment.start_indicators(messages, output, StreamRunner(checkpoint, every), revise))
 
 
 def serve(
@@ -181,13 +183,11 @@ def serve(
     output: str,
     checkpoint: str,
     every: timedelta | None = None,
-    reorder: timedelta | None = None,
     max_lead: timedelta | None = None,
 ) -> None:
     """Forecast the next close after each quote of a topic with the saved networks."""
     messages = without_future_quotes(topic.subscribe(spark), max_lead)
-    saved = read_path(spark, models, schemas.SAVED_MODELS)
-    await_queries(enrichment.start_forecasts(messages, output, StreamRunner(checkpoint, every), saved, reorder))
+    await_queries(enrichment.start_forecasts(messages, output, StreamRunner(checkpoint, every), models))
 
 
 def migrate(spark: SparkSession, archive: str, output: str, quarantine: str, legacy_zone: str = MARKET_ZONE) -> None:
@@ -200,9 +200,22 @@ def backfill(spark: SparkSession, archive: str, store: str, output: str, legacy_
     maintenance.backfill_store(read_numbered_lines(spark, archive), read_quotes(spark, store), output, legacy_zone)
 
 
-def compact(spark: SparkSession, store: str, output: str, quarantine: str) -> None:
-    """Rewrite the store into sorted daily folders."""
-    maintenance.compact_store(read_quotes(spark, store), output, quarantine)
+def compact(
+    spark: SparkSession,
+    store: str,
+    output: str,
+    quarantine: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> None:
+    """Rewrite the store, or some of its dates, into sorted daily folders."""
+    dates = DateRange(first_date, last_date)
+    maintenance.compact_store(read_quotes(spark, store, dates=dates), output, quarantine, dates)
+
+
+def coerce(spark: SparkSession, store: str, output: str) -> None:
+    """Rewrite a store whose event times are text with typed ones."""
+    maintenance.coerce_store(read_path(spark, store), output)
 
 
 def refresh_averages(spark: SparkSession, store: str, topic: Topic, output: str, checkpoint: str | None = None) -> None:
@@ -237,7 +250,22 @@ def forecast(
     run = _training_run(spark, store, model_dir, symbols, watchlist, presets, settings)
     if choices:
         run = replace(run, choices=read_path(spark, choices))
-    TRAINING_TASKS[task](run).show(truncate=False)
+    _preview(TRAINING_TASKS[task](run), model_dir)
+
+
+def tune(
+    spark: SparkSession,
+    store: str,
+    model_dir: str,
+    lengths: Sequence[int],
+    settings: TrainingSettings,
+    symbols: Sequence[str] | None = None,
+    watchlist: str | None = None,
+    presets: str | None = None,
+) -> None:
+    """Find by cross-validation how many past quotes each symbol's network should see."""
+    run = _training_run(spark, store, model_dir, symbols, watchlist, presets, settings)
+    _preview(run.tune_sequence_length(lengths), model_dir)
 
 
 def retrain(
@@ -252,13 +280,13 @@ def retrain(
 ) -> None:
     """Train on from saved networks, and replace those that improve in the model folder's registry."""
     run = _training_run(spark, store, model_dir, symbols, watchlist, presets, settings)
-    run.retrain(read_path(spark, models, schemas.SAVED_MODELS)).show(truncate=False)
+    _preview(run.retrain(read_path(spark, models, schemas.SAVED_MODELS)), model_dir)
 
 
 def evaluate(spark: SparkSession, store: str, models: str, output: str) -> None:
     """Measure the holdout errors of the saved networks."""
     errors = evaluate_models(read_quotes(spark, store), read_path(spark, models, schemas.SAVED_MODELS))
-    save(errors, output).select("symbol", "kind", "report").show(truncate=False)
+    _preview(save(errors, output).select("symbol", "kind", "report"), output)
 
 
 def score(spark: SparkSession, store: str, models: str, output: str) -> None:
@@ -268,7 +296,7 @@ def score(spark: SparkSession, store: str, models: str, output: str) -> None:
 
 def fit(spark: SparkSession, what: str, store: str, model_dir: str, symbols: Sequence[str] | None = None) -> None:
     """Fit and save scalers, folds or one of the simple models."""
-    QUICK_FITS[what](read_quotes(spark, store, symbols), model_dir).show(truncate=False)
+    _preview(QUICK_FITS[what](read_quotes(spark, store, symbols), model_dir), model_dir)
 
 
 def promote(spark: SparkSession, predictions: str, runs: str, output: str) -> None:
@@ -313,10 +341,12 @@ ALL = (
     migrate,
     backfill,
     compact,
+    coerce,
     refresh_averages,
     refresh_indicators,
     report,
     forecast,
+    tune,
     retrain,
     evaluate,
     score,
@@ -328,6 +358,11 @@ ALL = (
 )
 
 
+def _preview(written: DataFrame, location: str) -> None:
+    written.show(truncate=False)
+    print(f"All rows are written to {location}.")
+
+
 def _refresh(
     spark: SparkSession,
     job: Callable[[DataFrame, DataFrame, str], DataFrame],
@@ -337,7 +372,7 @@ def _refresh(
     checkpoint: str | None,
 ) -> None:
     def apply(messages: DataFrame) -> None:
-        job(read_quotes(messages.sparkSession, store), decode_closes(messages), output)
+        job(read_quotes(messages.sparkSession, store), decode_closes(messages, keep=["message_id"]), output)
 
     if checkpoint:
         await_queries(StreamRunner(checkpoint).start_batches(topic.subscribe(spark), lambda batch: apply(batch.rows)))

@@ -25,7 +25,7 @@ def movement_profiles(quotes: DataFrame, min_returns: int = 30) -> DataFrame:
     """
     returns = with_returns(close_series(priced_quotes(quotes))).where(F.col("returns").isNotNull())
     by_size = returns.with_columns({"move": F.abs("returns")}).reorder(["move"]).with_position("place")
-    rows = by_size.with_totals({"return_count": F.count("*")}).rows.where(F.col("return_count") >= min_returns)
+    rows = by_size.with_count("return_count").rows.where(F.col("return_count") >= min_returns)
     is_middle = F.abs(2 * F.col("place") + 1 - F.col("return_count")) <= 1
     return rows.groupBy("symbol").agg(
         F.avg(F.when(is_middle, F.col("move"))).alias("typical_move"),

@@ -59,8 +59,8 @@ class _TrainingStep(NamedTuple):
 class Network:
     """A network built from layer descriptions, with random weights where they bring none.
 
-    `state` has three rows: all weights, and Adam's two moments for them. Copies of a network can thus be
-    combined by averaging one array.
+    `state` has three rows: all weights, and Adam's two moments for them. With `steps_taken`, it is all
+    that one task must hand to the next to go on training.
     """
 
     def __init__(self, layers: Sequence[Mapping], rng: np.random.Generator | None = None, dtype=np.float64):
@@ -95,7 +95,7 @@ class Network:
 
     def penalty(self) -> float:
         """What the layers' `l2` terms add to the loss."""
-        return sum(float(l2 * np.vdot(kernel, kernel)) for l2, kernel, _ in self._penalised_kernels())
+        return sum(l2 * np.square(kernel, dtype=np.float64).sum() for l2, kernel, _ in self._penalised_kernels())
 
     def gradient(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """A batch's errors in training mode, and the gradient of their mean square plus the penalty."""

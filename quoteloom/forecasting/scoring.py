@@ -1,7 +1,7 @@
 """Predictions from saved networks.
 
-Feature rows are cut into chunks, and each chunk is joined with its model and scored on its own. A hot
-symbol's history thus spreads over the whole cluster, and models never pass through the client.
+Feature rows are cut into chunks, which are dealt out to the tasks and only then joined with their models. A
+hot symbol's history thus spreads over the whole cluster, and no shuffle carries a copy of the weights per chunk.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from quoteloom.functions.arrow import numpy_call
 from quoteloom.functions.times import local_date
 from quoteloom.operators.chunks import deal_out, pack_chunks
 from quoteloom.operators.features import complete_features, feature_series
+from quoteloom.operators.indicators import WARM_UP
 from quoteloom.operators.metrics import error_metrics, report_line
 from quoteloom.operators.quotes import only_symbols
 from quoteloom.operators.samples import STEPS, train_count
 from quoteloom.operators.series import Series
 from quoteloom.schemas import FEATURES
+from quoteloom.sources.scratch import lookup_table
 
 CHUNK_ROWS = 2048
 
@@ -30,19 +32,31 @@ def best_models(models: DataFrame) -> DataFrame:
     return models.where(F.col("kind") == "best")
 
 
+def with_sequence_length(models: DataFrame) -> DataFrame:
+    """Fill in the usual `sequence_length` for the models that state none."""
+    stated = [F.col("sequence_length")] if "sequence_length" in models.columns else []
+    return models.withColumn("sequence_length", F.coalesce(*stated, F.lit(STEPS)))
+
+
+def longest_sequence(models: DataFrame) -> int:
+    """The most feature rows that any of the models reads."""
+    return with_sequence_length(models).agg(F.max("sequence_length")).first()[0] or STEPS
+
+
 def predict_closes(features: DataFrame, models: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """The `actual` and `predicted` close of every feature row that has `STEPS` rows before it.
+    """The `actual` and `predicted` close of every feature row that has a whole sequence before it.
 
     Rows are scored by each model that shares their `keys`. Its other columns, except weights and scaler,
     are passed on.
     """
-    scored = _score_chunks(features, models, keys, rows_before=STEPS)
+    scored = _score_chunks(features, models, keys, targets_last_row=False)
     return scored.withColumnsRenamed({"close": "actual", "price": "predicted"})
 
 
-def forecast_next_closes(features: DataFrame, models: DataFrame) -> DataFrame:
-    """The `next_close` expected after every feature row that completes `STEPS` rows, the newest included."""
-    return _score_chunks(features, models, ["symbol"], rows_before=STEPS - 1).withColumnRenamed("price", "next_close")
+def forecast_next_closes(features: DataFrame, models: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `next_close` expected after every feature row that completes a sequence, with its columns to `keep`."""
+    scored = _score_chunks(features, models, ["symbol"], targets_last_row=True, keep=keep)
+    return scored.withColumnRenamed("price", "next_close")
 
 
 def score_history(quotes: DataFrame, models: DataFrame) -> DataFrame:
@@ -54,23 +68,27 @@ def score_history(quotes: DataFrame, models: DataFrame) -> DataFrame:
 
 def evaluate_models(quotes: DataFrame, models: DataFrame) -> DataFrame:
     """The errors, in prices, of every saved model on its symbol's holdout as the store now has it."""
-    counted = feature_series(only_symbols(quotes, models)).with_totals({"feature_count": F.count("*")}).rows
-    predictions = predict_closes(counted.where(F.col("feature_no") >= train_count()), models)
+    counted = feature_series(only_symbols(quotes, models)).with_count("feature_count").rows
+    models = with_sequence_length(models)
+    lengths = lookup_table(models.select("symbol", "sequence_length").distinct())
+    holdout = counted.join(lengths, "symbol").where(F.col("feature_no") >= train_count(F.col("sequence_length")))
+    predictions = predict_closes(holdout, models, lengths.columns)
     per_model = predictions.groupBy("model_id", "symbol", "kind", "preset")
     return per_model.agg(F.count("*").alias("test_count"), *error_metrics()).select("*", report_line())
 
 
 def forecast_ahead(quotes: DataFrame, models: DataFrame, horizon: int = 10) -> DataFrame:
     """From the last feature row of each New York day, predict `horizon` closes, feeding each one back."""
-    serving = best_models(models)
-    origins = _day_ends(feature_series(only_symbols(quotes, serving)))
+    serving = with_sequence_length(best_models(models))
+    origins = _day_ends(feature_series(only_symbols(quotes, serving)), max(longest_sequence(serving), WARM_UP))
+    wanted = F.greatest("sequence_length", F.lit(WARM_UP)) * len(FEATURES)
+    origins = origins.join(serving.select("symbol", "sequence_length"), "symbol").where(F.size("recent") >= wanted)
     # The origins of one symbol and year, 366 at most, share a copy of the model.
-    batches = origins.groupBy("symbol", F.year("trade_date").alias("year")).agg(
-        F.collect_list(F.struct("trade_date", "event_time", "recent")).alias("origins")
-    )
+    origin = F.struct("trade_date", "event_time", F.slice("recent", -wanted, wanted).alias("recent"))
+    batches = origins.groupBy("symbol", F.year("trade_date").alias("year")).agg(F.collect_list(origin).alias("origins"))
     values = F.flatten("origins.recent")
     prices = numpy_call(tasks.closes_ahead, "array<array<double>>", _model(), values, F.lit(horizon))
-    paths = deal_out(batches.join(serving, "symbol"), "year", ["symbol"]).withColumn("prices", prices)
+    paths = deal_out(batches, "year", ["symbol"]).join(serving, "symbol").withColumn("prices", prices)
     steps = paths.select("symbol", F.inline(F.arrays_zip("origins", "prices"))).select("*", F.posexplode("prices"))
     return steps.select(
         "symbol",
@@ -81,38 +99,37 @@ def forecast_ahead(quotes: DataFrame, models: DataFrame, horizon: int = 10) -> D
     )
 
 
-def _day_ends(features: Series) -> DataFrame:
-    """Each New York day's last feature row, with the values of the `STEPS` rows up to it as `recent`."""
+def _day_ends(features: Series, steps: int) -> DataFrame:
+    """Each New York day's last feature row, with the values of up to `steps` rows that end with it as `recent`."""
     dated = features.with_columns({"trade_date": local_date("event_time")})
-    ahead = dated.with_neighbours(lambda window: {"later_date": F.lead("trade_date", STEPS).over(window)}, after=STEPS)
-    # At most `STEPS` rows per day are left, so even the hottest symbol fits a plain window.
+    ahead = dated.with_neighbours(lambda window: {"later_date": F.lead("trade_date", steps).over(window)}, after=steps)
+    # At most `steps` rows per day are left, so even the hottest symbol fits a plain window.
     near_end = ahead.rows.where(~F.col("later_date").eqNullSafe(F.col("trade_date")))
     in_order = Window.partitionBy("symbol").orderBy("feature_no")
-    vectors = [F.lag("vector", back).over(in_order) for back in reversed(range(STEPS))]
+    recent = F.flatten(F.collect_list(F.array(*FEATURES)).over(in_order.rowsBetween(1 - steps, 0)))
     ends_day = ~F.lead("trade_date").over(in_order).eqNullSafe(F.col("trade_date"))
-    return (
-        near_end.withColumn("vector", F.array(*FEATURES))
-        .withColumns({"recent": F.concat(*vectors), "ends_day": ends_day})
-        .where(F.col("ends_day") & (F.col("feature_no") >= STEPS - 1))
-    )
-
-
-def _score_chunks(features: DataFrame, models: DataFrame, keys: Sequence[str], rows_before: int) -> DataFrame:
-    """Give each row with `rows_before` predecessors the `price` for the window starting at their first."""
-    columns = ["event_time", "close", F.array(*FEATURES).alias("vector")]
-    chunks = pack_chunks(features, keys, "feature_no", columns, size=CHUNK_ROWS, overlap=rows_before)
-    chunks = chunks.withColumn("scored_count", F.size("items") - rows_before).where(F.col("scored_count") > 0)
+    return near_end.withColumns({"recent": recent, "ends_day": ends_day}).where("ends_day")
+
+
+def _score_chunks(
+    features: DataFrame, models: DataFrame, keys: Sequence[str], targets_last_row: bool, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Give the `price` for each sequence to the sequence's last row, or else to the row after it."""
+    models, longest = with_sequence_length(models), longest_sequence(models)
+    size, rows_before = max(CHUNK_ROWS, longest + 1), F.col("sequence_length") - int(targets_last_row)
+    carried = ["event_time", "close", *keep]
+    columns = [*carried, F.array(*FEATURES).alias("vector")]
+    chunks = pack_chunks(features, keys, "feature_no", columns, size=size, overlap=longest - int(targets_last_row))
+    # A sequence that starts in the overlap belongs to the next chunk.
+    own_starts = ((F.col("chunk_no") + 1) * size - F.col("items")[0]["feature_no"]).cast("int")
+    count = F.greatest(F.least(F.size("items") - rows_before, own_starts), F.lit(0))
     prices = numpy_call(tasks.next_closes, "array<double>", _model(), F.flatten("items.vector"))
-    scored = deal_out(chunks.join(models, list(keys)), "chunk_no", keys).withColumns(
-        {
-            "row": F.slice("items", rows_before + 1, F.col("scored_count")),
-            "price": F.slice(prices, 1, F.col("scored_count")),
-        }
-    )
+    paired = deal_out(chunks, "chunk_no", keys).join(models, list(keys))
+    scored = paired.withColumns({"row": F.slice("items", rows_before + 1, count), "price": F.slice(prices, 1, count)})
     details = models.drop("layers", "data_min", "data_max").columns
     rows = scored.select(*details, F.inline(F.arrays_zip("row", "price")))
-    return rows.select(*details, "row.feature_no", "row.event_time", "row.close", "price")
+    return rows.select(*details, *(f"row.{name}" for name in ("feature_no", *carried)), "price")
 
 
 def _model() -> Column:
-    return F.struct("layers", "data_min", "data_max")
+    return F.struct("layers", "data_min", "data_max", "sequence_length")

@@ -12,130 +12,191 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from quoteloom.forecasting.network import Network
 from quoteloom.functions.scaling import MIN_SPAN
-from quoteloom.operators.indicators import LONG_AVERAGE, SHORT_AVERAGE, VOLATILITY_RETURNS
-from quoteloom.operators.samples import STEPS
+from quoteloom.operators.indicators import LONG_AVERAGE, SHORT_AVERAGE, VOLATILITY_RETURNS, WARM_UP
 from quoteloom.schemas import FEATURES
 
+_SHUFFLE_ROUNDS = 6
+_SCRAMBLE = 0x9E3779B97F4A7C15
+
 
 def next_closes(model: Mapping, values: np.ndarray) -> np.ndarray:
-    """The price that `model` predicts after each run of `STEPS` consecutive feature rows."""
-    return _predict_prices(Network(model["layers"]), model, _windows(_scale(model, _as_rows(values))))
+    """The price that `model` predicts after each run of as many consecutive feature rows as it reads."""
+    windows = _windows(_scale(model, _as_rows(values)), model["sequence_length"])
+    return _predict_prices(Network(model["layers"]), model, windows)
 
 
 def closes_ahead(model: Mapping, values: np.ndarray, horizon: int) -> list[np.ndarray]:
-    """For each separate block of `STEPS` feature rows, `horizon` prices, each fed back as a new row."""
-    network = Network(model["layers"])
-    series = _as_rows(values).reshape(-1, STEPS, len(FEATURES))
+    """For each separate block of feature rows, `horizon` prices, each fed back as a new row.
+
+    A block has the rows that `model` reads, and at least those on which a new row's indicators depend.
+    """
+    network, steps = Network(model["layers"]), model["sequence_length"]
+    series = _as_rows(values).reshape(-1, max(steps, WARM_UP), len(FEATURES))
     for _ in range(horizon):
-        predicted = _predict_prices(network, model, _scale(model, series[:, -STEPS:]))
+        predicted = _predict_prices(network, model, _scale(model, series[:, -steps:]))
         closes = np.column_stack([series[:, :, 0], predicted])
         series = np.concatenate([series, _newest_features(closes)[:, None]], axis=1)
-    return list(series[:, STEPS:, 0])
-
-
-def fit_whole(fit: Mapping, feature_nos: np.ndarray, values: np.ndarray) -> dict:
-    """Run all epochs of a fit whose samples lie in one shard, stopping early if it stalls."""
-    shard, rng = _Shard(fit, feature_nos, values), _random_source(fit)
-    network = _starting_network(fit, rng)
-    history, best_epoch, best_loss, best_layers = [], 0, np.inf, None
-    for epoch_no in range(1, fit["max_epochs"] + 1):
-        loss, mae = shard.train(network, rng)
-        val_loss, val_mae = shard.validate(network)
-        history.append({"epoch_no": epoch_no, "loss": loss, "val_loss": val_loss, "mae": mae, "val_mae": val_mae})
-        if val_loss < best_loss:
-            best_epoch, best_loss, best_layers = epoch_no, val_loss, network.export()
-        elif epoch_no - best_epoch >= fit["patience"]:
-            break
-    final_layers = network.export()
-    return {
-        "history": history,
-        "best_epoch": best_epoch or len(history),
-        "best_layers": best_layers or final_layers,
-        "final_layers": final_layers if fit["is_saved"] else None,
-    }
+    return list(series[:, steps:, 0])
+
+
+def fit_whole(fit: Mapping, values: np.ndarray) -> dict:
+    """Run all epochs of a fit whose feature rows are all here, and return its outcome."""
+    sample_nos, samples = _samples(fit, {"start": 0, "size": None, "values": values})
+    run = _Fit(fit)
+    while not run.is_finished:
+        turns = _turns(fit, len(run.history) + 1, sample_nos)
+        run.train(samples, np.argsort(turns)[np.sum(turns < 0) :])
+        run.end_epoch(run.measure(sample_nos, samples))
+    return run.outcome()
+
+
+def turns_in_chunk(fit: Mapping, epoch_no: int, chunk: Mapping) -> np.ndarray:
+    """The place in that epoch's order of each sample that starts in `chunk`; -1 if it does not train."""
+    return _turns(fit, epoch_no, _samples(fit, chunk)[0])
+
+
+def train_piece(fit: Mapping, progress: Mapping | None, values: np.ndarray | None) -> dict:
+    """Go on with an epoch. `values` holds its next samples in order, each as its rows and its target row."""
+    run = _Fit(fit, progress)
+    if values is not None:
+        samples = _scale(fit, _as_rows(values)).reshape(-1, fit["sequence_length"] + 1, len(FEATURES))
+        run.train(samples, np.arange(len(samples)))
+    return run.progress()
 
 
-def train_shard(fit: Mapping, state: np.ndarray | None, feature_nos: np.ndarray, values: np.ndarray) -> dict:
-    """One epoch on one shard: its sample count, and a vector of its loss, its MAE and the new state."""
-    shard, network = _Shard(fit, feature_nos, values), _resume(fit, state)
-    errors = shard.train(network, _random_source(fit, network.steps_taken, feature_nos[0]))
-    vector = np.concatenate([errors, [network.steps_taken], network.state.ravel()])
-    return {"sample_count": len(shard.training), "vector": vector}
+def measure_chunk(fit: Mapping, progress: Mapping, chunk: Mapping) -> np.ndarray:
+    """The sums of the squared and the absolute errors on the validation samples that start in `chunk`."""
+    return _Fit(fit, progress).measure(*_samples(fit, chunk))
 
 
-def validate_shard(fit: Mapping, state: np.ndarray, feature_nos: np.ndarray, values: np.ndarray) -> dict:
-    """A shard's validation sample count, and a vector of its validation loss and MAE."""
-    shard = _Shard(fit, feature_nos, values)
-    return {"sample_count": len(shard.validation), "vector": shard.validate(_resume(fit, state))}
+def end_epoch(fit: Mapping, progress: Mapping, chunk_sums: np.ndarray) -> dict:
+    """Record an epoch, given the results of `measure_chunk` end to end."""
+    run = _Fit(fit, progress)
+    run.end_epoch(chunk_sums.reshape(-1, 2).sum(axis=0))
+    return run.progress()
 
 
-def layers_of_state(fit: Mapping, state: np.ndarray) -> list[dict]:
-    """The saved form of a state vector from `train_shard`."""
-    return _resume(fit, state).export()
+def outcome_of(fit: Mapping, progress: Mapping) -> dict:
+    """What `fit_whole` returns, for a fit that was run in pieces."""
+    return _Fit(fit, progress).outcome()
 
 
-class _Shard:
-    """The samples of one fit that can be cut from some of a symbol's feature rows."""
+class _Fit:
+    """A fit under way. `progress` is all that another task needs to go on with exactly the same steps."""
 
-    def __init__(self, fit: Mapping, feature_nos: np.ndarray, values: np.ndarray):
-        rows = _scale(fit, _as_rows(values))
-        self.fit, self.x, self.y = fit, _windows(rows), rows[STEPS:, 0]
-        sample_nos = feature_nos[:-STEPS]
-        is_unbroken = feature_nos[STEPS:] - sample_nos == STEPS
-        self.training = np.flatnonzero(is_unbroken & (sample_nos < fit["training_end"]))
-        in_validation = (sample_nos >= fit["validation_start"]) & (sample_nos < fit["validation_end"])
-        self.validation = np.flatnonzero(is_unbroken & in_validation)
+    def __init__(self, fit: Mapping, progress: Mapping | None = None):
+        layers = fit["layers"] if fit["start_layers"] is None else _with_weights(fit["layers"], fit["start_layers"])
+        self.fit, self.network = fit, Network(layers, _random_source(fit), np.float32)
+        # Per epoch: loss, MAE, validation loss and validation MAE.
+        self.history, self.training_sums, self.best_weights = np.empty((0, 4)), np.zeros(2), None
+        if progress is not None:
+            self.network.state[:] = progress["state"].reshape(self.network.state.shape)
+            self.network.steps_taken = int(progress["steps_taken"])
+            self.history, self.training_sums = progress["history"].reshape(-1, 4), progress["training_sums"]
+            self.best_weights = progress["best_weights"]
 
-    def train(self, network: Network, rng: np.random.Generator) -> list[float]:
-        order, size = rng.permutation(self.training), self.fit["batch_size"]
-        errors = np.empty(len(order))
+    @property
+    def best_epoch(self) -> int:
+        """The first epoch of least validation loss; 0 while none has a finite one."""
+        return int(np.nanargmin([np.inf, *self.history[:, 2]]))
+
+    @property
+    def is_finished(self) -> bool:
+        return len(self.history) >= min(self.fit["max_epochs"], self.best_epoch + self.fit["patience"])
+
+    def train(self, samples: np.ndarray, order: np.ndarray) -> None:
+        network, size = self.network, self.fit["batch_size"]
         for start in range(0, len(order), size):
-            batch = order[start : start + size]
-            errors[start : start + size], gradient = network.gradient(self.x[batch], self.y[batch], rng)
+            batch, dropout = samples[order[start : start + size]], _random_source(self.fit, 1, network.steps_taken)
+            errors, gradient = network.gradient(batch[:, :-1], batch[:, -1, 0], dropout)
             network.descend(gradient, self.fit["learning_rate"])
-        return _loss_and_mae(network, errors)
+            self.training_sums = self.training_sums + _error_sums(errors)
 
-    def validate(self, network: Network) -> list[float]:
+    def measure(self, sample_nos: np.ndarray, samples: np.ndarray) -> np.ndarray:
         """A network that will be saved is measured in double precision, so that reloading gives the same loss."""
-        if self.fit["is_saved"]:
-            network = Network(_with_weights(self.fit["layers"], network.export()))
-        return _loss_and_mae(network, network.predict(self.x[self.validation]) - self.y[self.validation])
-
-
-def _loss_and_mae(network: Network, errors: np.ndarray) -> list[float]:
-    count = max(len(errors), 1)
-    return [errors @ errors / count + network.penalty(), np.abs(errors).sum() / count]
+        fit = self.fit
+        network = Network(_with_weights(fit["layers"], self.network.export())) if fit["is_saved"] else self.network
+        chosen = samples[slice(*np.searchsorted(sample_nos, [fit["validation_start"], fit["validation_end"]]))]
+        return _error_sums(network.predict(chosen[:, :-1]) - chosen[:, -1, 0])
+
+    def end_epoch(self, validation_sums: np.ndarray) -> None:
+        penalty = np.array([self.network.penalty(), 0])
+        training = self.training_sums / self.fit["training_end"] + penalty
+        validation = validation_sums / max(self.fit["validation_end"] - self.fit["validation_start"], 1) + penalty
+        self.history, self.training_sums = np.vstack([self.history, [*training, *validation]]), np.zeros(2)
+        if self.best_epoch == len(self.history):
+            self.best_weights = self.network.state[0].copy()
+
+    def progress(self) -> dict:
+        return {
+            "state": self.network.state.ravel(),
+            "steps_taken": self.network.steps_taken,
+            "training_sums": self.training_sums,
+            "history": self.history.ravel(),
+            "best_weights": self.best_weights,
+            "is_finished": self.is_finished,
+        }
+
+    def outcome(self) -> dict:
+        final_layers = self.network.export() if self.fit["is_saved"] else None
+        if self.best_weights is not None:
+            self.network.state[0] = self.best_weights
+        fields = ("epoch_no", "loss", "mae", "val_loss", "val_mae")
+        return {
+            "history": [dict(zip(fields, (number, *epoch))) for number, epoch in enumerate(self.history, 1)],
+            "best_epoch": self.best_epoch or len(self.history),
+            "best_layers": self.network.export(),
+            "final_layers": final_layers,
+        }
+
+
+def _samples(fit: Mapping, chunk: Mapping) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the first `size` samples from feature row `start` on, and their scaled rows with the target's."""
+    samples = _windows(_scale(fit, _as_rows(chunk["values"])), fit["sequence_length"] + 1)[: chunk["size"]]
+    return np.arange(len(samples)) + chunk["start"] - fit["first_sample"], samples
+
+
+def _turns(fit: Mapping, epoch_no: int, sample_nos: np.ndarray) -> np.ndarray:
+    """A shuffle of the training samples that any task can apply to its own, from seed, fit and epoch alone.
+
+    A Feistel network permutes the numbers below a power of four. Applying it again to those that land beyond the
+    last sample permutes the samples (Black and Rogaway 2002).
+    """
+    count = int(fit["training_end"])
+    half = (count.bit_length() + 1) // 2
+    keys = _random_source(fit, 2, epoch_no).integers(1 << 64, size=_SHUFFLE_ROUNDS, dtype=np.uint64)
+    pending = (sample_nos >= 0) & (sample_nos < count)
+    turns = np.where(pending, sample_nos, -1)
+    while pending.any():
+        left, right = np.divmod(turns[pending].astype(np.uint64), 1 << half)
+        for key in keys:
+            mixed = (right ^ key) * _SCRAMBLE
+            left, right = right, left ^ ((mixed ^ (mixed >> 32)) * _SCRAMBLE >> (64 - half))
+        turns[pending] = (left << half) | right
+        pending = turns >= count
+    return turns
+
+
+def _error_sums(errors: np.ndarray) -> np.ndarray:
+    return np.array([errors @ errors, np.abs(errors).sum()])
 
 
 def _random_source(fit: Mapping, *context: int) -> np.random.Generator:
     return np.random.default_rng([abs(fit["seed"]), *context])
 
 
-def _starting_network(fit: Mapping, rng: np.random.Generator) -> Network:
-    layers = fit["layers"] if fit["start_layers"] is None else _with_weights(fit["layers"], fit["start_layers"])
-    return Network(layers, rng, np.float32)
-
-
 def _with_weights(specs: Sequence[Mapping], saved_layers: Sequence[Mapping]) -> list[dict]:
     return [{**spec, **saved} for spec, saved in zip(specs, saved_layers, strict=True)]
 
 
-def _resume(fit: Mapping, state: np.ndarray | None) -> Network:
-    network = _starting_network(fit, _random_source(fit))
-    if state is not None:
-        network.steps_taken = round(state[0])
-        network.state[:] = state[1:].reshape(network.state.shape)
-    return network
-
-
 def _as_rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, len(FEATURES))
 
 
-def _windows(rows: np.ndarray) -> np.ndarray:
-    if len(rows) < STEPS:
-        return np.empty((0, STEPS, len(FEATURES)))
-    return sliding_window_view(rows, STEPS, axis=0).transpose(0, 2, 1)
+def _windows(rows: np.ndarray, length: int) -> np.ndarray:
+    if len(rows) < length:
+        return np.empty((0, length, len(FEATURES)))
+    return sliding_window_view(rows, length, axis=0).transpose(0, 2, 1)
 
 
 def _spans(scaler: Mapping) -> np.ndarray:

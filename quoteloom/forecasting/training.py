@@ -1,41 +1,42 @@
 """Training many networks at once.
 
-A fit is one network for one symbol, preset and fold. All fits are rows of a table and run side by side.
-No task holds more than one shard of a symbol's rows at a time:
+A fit is one network for one symbol, preset, sequence length and fold. All fits are rows of a table and run
+side by side. Each takes its Adam steps one after the other, on all its samples, in an order that depends only
+on the seed, the fit and the epoch. A symbol's length decides only how those steps are cut into tasks:
 
-* A symbol that fits into one shard has each of its fits run from start to end in one task.
-* A longer symbol is trained on all its shards at once. Each epoch is a Spark job in which every shard
-  advances a copy of the network, after which the copies are averaged (McDonald, Hall and Mann 2010).
+* If its samples make one piece, a fit runs from start to end in one task.
+* Otherwise Spark shuffles each epoch's samples into pieces. One task trains on a piece and hands the weights
+  and Adam's state to the next, and validation runs on all chunks of the symbol at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.forecasting import tasks
-from quoteloom.forecasting.scoring import predict_closes
+from quoteloom.forecasting.scoring import CHUNK_ROWS, predict_closes
 from quoteloom.functions.arrow import numpy_call
+from quoteloom.functions.numbers import quotient
 from quoteloom.operators.chunks import deal_out, pack_chunks
-from quoteloom.operators.metrics import FINAL_PATIENCE, FOLD_PATIENCE, early_stopping, patience_of_fold
-from quoteloom.operators.samples import HOLDOUT_FOLD, STEPS, fold_layout, sample_count
+from quoteloom.operators.metrics import FINAL_PATIENCE, FOLD_PATIENCE, patience_of_fold
+from quoteloom.operators.numbering import number_rows
+from quoteloom.operators.samples import FOLD_COUNT, HOLDOUT_FOLD, STEPS, sample_count
 from quoteloom.schemas import FEATURES, SAVED_LAYERS
 from quoteloom.session import parallelism
-from quoteloom.sources.scratch import stage
+from quoteloom.sources.scratch import new_folder, scope, stage
 
-FIT_KEYS = ["symbol", "preset", "fold"]
+FIT_KEYS = ["symbol", "preset", "sequence_length", "fold"]
 
-_FIT_DETAILS = [*FIT_KEYS, "train_count", "test_count", "data_min", "data_max"]
+_FIT_DETAILS = [*FIT_KEYS, "first_sample", "train_count", "test_count", "data_min", "data_max"]
 _EPOCH_FIELDS = ("epoch_no", "loss", "val_loss", "mae", "val_mae")
 _HISTORY = "array<struct<epoch_no int, loss double, val_loss double, mae double, val_mae double>>"
 _OUTCOME = f"struct<history {_HISTORY}, best_epoch int, best_layers {SAVED_LAYERS}, final_layers {SAVED_LAYERS}>"
-_SHARD_RESULT = "struct<sample_count bigint, vector array<double>>"
-
-# Shards are dealt runs of this many samples in turn, so that each sees all of a symbol's price levels.
-_RUN_SAMPLES = 128
+_PROGRESS = """struct<state array<float>, steps_taken bigint, training_sums array<double>, history array<double>,
+    best_weights array<float>, is_finished boolean>"""
 
 # Fits get a task each until there are this many times more of them than the session has shuffle tasks.
 _MAX_TASK_WAVES = 64
@@ -48,35 +49,42 @@ class TrainingSettings:
     By default a fit's test samples also decide when it stops, and scalers see all rows. Both make test
     errors somewhat optimistic. `validation_share` sets the newest part of the training samples aside for
     stopping instead, and `scale_on_training_rows` keeps the test period out of the scalers.
+
+    `piece_samples` bounds what a task holds of one fit. It changes no step of the training.
     """
 
+    sequence_length: int = STEPS
+    fold_count: int = FOLD_COUNT
     max_epochs: int = 30
     batch_size: int = 16
     final_patience: int = FINAL_PATIENCE
     fold_patience: int = FOLD_PATIENCE
     validation_share: float = 0.0
     scale_on_training_rows: bool = False
-    shard_samples: int = 32_768
+    piece_samples: int = 32_768
     seed: int = 0
 
     def __post_init__(self) -> None:
+        if min(self.sequence_length, self.fold_count) < 1:
+            raise ValueError("sequence length and fold count must be at least 1")
         if min(self.max_epochs, self.batch_size, self.final_patience, self.fold_patience) < 1:
             raise ValueError("epochs, batch size and patience must be at least 1")
         if not 0 <= self.validation_share < 1:
             raise ValueError("validation_share must be at least 0 and below 1")
-        if self.shard_samples < _RUN_SAMPLES:
-            raise ValueError(f"shard_samples must be at least {_RUN_SAMPLES}")
+        if self.piece_samples < self.batch_size:
+            raise ValueError("a piece must hold at least one batch")
 
 
-def plan_fits(networks: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """One fit per row of `networks` and fold.
+def plan_fits(networks: DataFrame, folds: Sequence[Column]) -> DataFrame:
+    """One fit per row of `networks` and each of the `folds` that `operators.samples` lays out.
 
-    A row brings a symbol with its `feature_count` and scaler, a preset with its `learning_rate` and
-    `layers`, and optionally `start_layers`, saved weights from which to go on.
+    A row brings a symbol with its `feature_count` and scaler, a `sequence_length`, and a preset with its
+    `learning_rate` and `layers`. It may bring `start_layers`, saved weights from which to go on, and
+    `first_sample`, the number of samples to pass over.
     """
-    if "start_layers" not in networks.columns:
-        networks = networks.withColumn("start_layers", F.lit(None).cast(SAVED_LAYERS))
-    return networks.select("*", fold_layout()).where(F.col("fold").isin(*folds))
+    defaults = {"start_layers": F.lit(None).cast(SAVED_LAYERS), "first_sample": F.lit(0)}
+    absent = [value.alias(name) for name, value in defaults.items() if name not in networks.columns]
+    return networks.select("*", *absent, F.inline(F.array(*folds)))
 
 
 def run_fits(fits: DataFrame, features: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -84,13 +92,15 @@ def run_fits(fits: DataFrame, features: DataFrame, settings: TrainingSettings) -
 
     The result is staged, so that using it never trains again.
     """
-    shard_count = F.ceil(sample_count() / settings.shard_samples).alias("shard_count")
-    fits = stage(fits.select(*_FIT_DETAILS, shard_count, _instructions(settings).alias("fit")))
-    is_whole = F.col("shard_count") == 1
-    whole_count, sharded_count = fits.agg(F.count_if(is_whole), F.count_if(~is_whole)).first()
-    outcomes = _fit_in_one_task(fits.where(is_whole), features, whole_count)
-    if sharded_count:
-        outcomes = outcomes.unionByName(_fit_across_shards(fits.where(~is_whole), features, settings.max_epochs))
+    is_whole = sample_count(F.col("sequence_length")) <= settings.piece_samples
+    fits = stage(fits.select(*_FIT_DETAILS, is_whole.alias("is_whole"), _instructions(settings).alias("fit")))
+    # The longest fits come first, so that none of them is left running alone at the end.
+    fits = number_rows(fits, [F.desc("is_whole"), F.desc("train_count"), *FIT_KEYS], "fit_no")
+    count, whole_count, longest = fits.agg(F.count("*"), F.count_if("is_whole"), F.max("sequence_length")).first()
+    outcomes = _fit_in_one_task(fits.where("is_whole"), features, whole_count)
+    if whole_count < count:
+        in_pieces = _fit_in_pieces(fits.where("NOT is_whole"), features, count - whole_count, longest, settings)
+        outcomes = outcomes.unionByName(in_pieces)
     return stage(outcomes)
 
 
@@ -103,18 +113,18 @@ def learning_curves(outcomes: DataFrame) -> DataFrame:
 def saved_models(outcomes: DataFrame) -> DataFrame:
     """The best and the final model of one fit per symbol, in the layout `schemas.SAVED_MODELS`."""
     kinds = [F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_layers").alias("layers")) for kind in ("best", "final")]
-    models = outcomes.select("symbol", "preset", "data_min", "data_max", F.inline(F.array(*kinds)))
-    content = ["symbol", "kind", "preset", "data_min", "data_max", "layers"]
+    models = outcomes.select("symbol", "preset", "data_min", "data_max", "sequence_length", F.inline(F.array(*kinds)))
+    content = ["symbol", "kind", "preset", "data_min", "data_max", "layers", "sequence_length"]
     return models.select(F.xxhash64(*content).alias("model_id"), *content)
 
 
 def predict_test_samples(fits: DataFrame, features: DataFrame, layers: str = "best_layers") -> DataFrame:
     """`actual` and `predicted` prices for each fit's test samples, by the weights in the column `layers`."""
-    first_row = F.col("train_count")
-    is_needed = F.col("feature_no").between(first_row, first_row + F.col("test_count") + STEPS - 1)
-    rows = features.join(fits.select(*FIT_KEYS, "train_count", "test_count"), "symbol").where(is_needed)
+    first_row, steps = F.col("first_sample") + F.col("train_count"), F.col("sequence_length")
+    is_needed = F.col("feature_no").between(first_row, first_row + F.col("test_count") + steps - 1)
+    rows = features.join(fits.select(*FIT_KEYS, "first_sample", "train_count", "test_count"), "symbol").where(is_needed)
     predictions = predict_closes(rows, fits.select(*_FIT_DETAILS, F.col(layers).alias("layers")), FIT_KEYS)
-    return predictions.withColumn("sample_no", F.col("feature_no") - STEPS)
+    return predictions.withColumn("sample_no", F.col("feature_no") - steps)
 
 
 def _instructions(settings: TrainingSettings) -> Column:
@@ -129,6 +139,8 @@ def _instructions(settings: TrainingSettings) -> Column:
         "learning_rate",
         "data_min",
         "data_max",
+        "sequence_length",
+        "first_sample",
         F.greatest(validation_start, F.lit(1)).alias("training_end"),
         validation_start.alias("validation_start"),
         validation_end.alias("validation_end"),
@@ -136,80 +148,80 @@ def _instructions(settings: TrainingSettings) -> Column:
         F.lit(settings.batch_size).alias("batch_size"),
         patience_of_fold(settings.final_patience, settings.fold_patience).alias("patience"),
         (F.col("fold") == HOLDOUT_FOLD).alias("is_saved"),
-        F.xxhash64(F.lit(settings.seed), *FIT_KEYS).alias("seed"),
-    )
-
-
-def _pack_shards(fits: DataFrame, features: DataFrame) -> DataFrame:
-    """The feature rows of the fits' symbols, as one row of `feature_nos` and flat `values` per shard."""
-    rows = features.join(fits.select("symbol", "shard_count").distinct(), "symbol")
-    vector = F.array(*FEATURES).alias("vector")
-    shards = pack_chunks(
-        rows, ["symbol"], "feature_no", [vector], size=_RUN_SAMPLES, overlap=STEPS, hands=F.col("shard_count")
+        F.xxhash64(F.lit(settings.seed), "symbol", "preset", "fold").alias("seed"),
     )
-    feature_nos = F.col("items.feature_no").alias("feature_nos")
-    return shards.select("symbol", "chunk_no", feature_nos, F.flatten("items.vector").alias("values"))
 
 
 def _fit_in_one_task(fits: DataFrame, features: DataFrame, fit_count: int) -> DataFrame:
-    """The longest fits start first, so that none of them is left running alone at the end."""
-    task_count = max(min(fit_count, _MAX_TASK_WAVES * parallelism(fits.sparkSession)), 1)
-    work = fits.join(_pack_shards(fits, features), "symbol")
-    outcome = numpy_call(tasks.fit_whole, _OUTCOME, "fit", "feature_nos", "values")
-    trained = work.repartitionByRange(task_count, F.desc("train_count"), *FIT_KEYS).withColumn("outcome", outcome)
+    rows = features.join(fits, "symbol", "left_semi").groupBy("symbol")
+    work = fits.join(rows.agg(_end_to_end("feature_no", F.array(*FEATURES)).alias("values")), "symbol")
+    trained = _task_each(work, fit_count).withColumn("outcome", numpy_call(tasks.fit_whole, _OUTCOME, "fit", "values"))
     return trained.select(*_FIT_DETAILS, "outcome.*")
 
 
-def _fit_across_shards(fits: DataFrame, features: DataFrame, max_epochs: int) -> DataFrame:
-    """Every epoch's state is staged, so a lost executor costs at most part of one epoch."""
-    shards = stage(_pack_shards(fits, features))
-    running = fits.withColumn("state", F.lit(None).cast("array<double>"))
-    epochs = None
-    for epoch_no in range(1, max_epochs + 1):
-        epoch = _run_epoch(running, shards).withColumn("epoch_no", F.lit(epoch_no))
-        epochs = epoch if epochs is None else epochs.unionByName(epoch)
-        verdicts = early_stopping(epochs, FIT_KEYS, F.col("fit.patience"))
-        running = epoch.join(verdicts.where(~F.col("patience_ran_out")), FIT_KEYS, "left_semi")
-        running = stage(running.select(*fits.columns, "state"))
-        if running.isEmpty():
-            break
-
-    def layers_after(epoch_column: str, name: str) -> DataFrame:
-        chosen = ends.select(*FIT_KEYS, F.col(epoch_column).alias("epoch_no"))
-        layers = numpy_call(tasks.layers_of_state, SAVED_LAYERS, "fit", "state")
-        return epochs.join(chosen, [*FIT_KEYS, "epoch_no"]).select(*FIT_KEYS, layers.alias(name))
-
-    ends = stage(verdicts.select(*FIT_KEYS, "stop_epoch", F.coalesce("best_epoch", "stop_epoch").alias("best_epoch")))
-    histories = epochs.groupBy(*FIT_KEYS).agg(F.sort_array(F.collect_list(F.struct(*_EPOCH_FIELDS))).alias("history"))
-    return (
-        fits.select(*_FIT_DETAILS)
-        .join(histories, FIT_KEYS)
-        .join(ends.drop("stop_epoch"), FIT_KEYS)
-        .join(layers_after("best_epoch", "best_layers"), FIT_KEYS)
-        .join(layers_after("stop_epoch", "final_layers"), FIT_KEYS)
-    )
-
-
-def _run_epoch(running: DataFrame, shards: DataFrame) -> DataFrame:
-    """Advance the `state` of each running fit by one epoch, and add that epoch's losses and errors."""
-    mean = F.col("mean")
-    progress = {"loss": mean[0], "mae": mean[1], "state": F.slice(mean, 3, F.size(mean))}
-    trained = stage(_mean_over_shards(running, shards, tasks.train_shard).withColumns(progress).drop(mean))
-    validated = _mean_over_shards(trained, shards, tasks.validate_shard)
-    return stage(validated.withColumns({"val_loss": mean[0], "val_mae": mean[1]}).drop(mean))
-
-
-def _mean_over_shards(fits: DataFrame, shards: DataFrame, task: Callable[..., dict]) -> DataFrame:
-    """Add `mean`: the vectors that `task` gives for a fit's shards, weighted by their sample counts.
-
-    The vectors are summed element by element before the shuffle, so no task sees all of a fit's copies.
-    """
-    work = deal_out(shards.join(fits, "symbol"), "chunk_no", FIT_KEYS)
-    result = numpy_call(task, _SHARD_RESULT, "fit", "state", "feature_nos", "values")
-    results = work.select(*FIT_KEYS, result.alias("result"))
-    elements = results.select(*FIT_KEYS, "result.sample_count", F.posexplode_outer("result.vector"))
-    weighted_mean = F.sum(F.col("col") * F.col("sample_count")) / F.sum("sample_count")
-    # Networks train in single precision. Rounding to it hides the order in which the shards were summed.
-    means = elements.groupBy(*FIT_KEYS, "pos").agg(weighted_mean.cast("float").cast("double").alias("value"))
-    vector = F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]
-    return fits.join(means.groupBy(*FIT_KEYS).agg(vector.alias("mean")), FIT_KEYS)
+def _fit_in_pieces(
+    fits: DataFrame, features: DataFrame, fit_count: int, longest: int, settings: TrainingSettings
+) -> DataFrame:
+    """Every piece's result is staged, so a lost executor costs at most one piece of each fit."""
+    spark, size = fits.sparkSession, max(CHUNK_ROWS, longest + 1)
+    rows, vector = features.join(fits, "symbol", "left_semi"), F.array(*FEATURES).alias("vector")
+    packed = pack_chunks(rows, ["symbol"], "feature_no", [vector], size=size, overlap=longest)
+    parts = {"start": F.col("chunk_no") * size, "size": F.lit(size), "values": F.flatten("items.vector")}
+    chunk = F.struct(*(part.alias(name) for name, part in parts.items()))
+    chunks = deal_out(stage(packed.select("symbol", "chunk_no", chunk.alias("chunk"))), "chunk_no", ["symbol"])
+
+    running, epochs = fits.withColumn("progress", F.lit(None).cast(_PROGRESS)), []
+    piece_size = settings.piece_samples // settings.batch_size * settings.batch_size
+    while not running.isEmpty():
+        epochs.append(f"{new_folder(spark, 'epoch')}/fits")
+        with scope():
+            trained = _train_epoch(running, chunks, len(epochs), piece_size, fit_count)
+            _validate_epoch(trained, chunks).write.parquet(epochs[-1])
+        running = spark.read.parquet(epochs[-1]).where("NOT progress.is_finished")
+    finished = spark.read.parquet(*epochs).where("progress.is_finished")
+    outcome = numpy_call(tasks.outcome_of, _OUTCOME, "fit", "progress")
+    return finished.withColumn("outcome", outcome).select(*_FIT_DETAILS, "outcome.*")
+
+
+def _train_epoch(running: DataFrame, chunks: DataFrame, epoch_no: int, piece_size: int, fit_count: int) -> DataFrame:
+    """Advance each fit's `progress` over all its training samples, one piece after the other."""
+
+    def sample(turn: Column, place: Column) -> Column:
+        values = F.slice("chunk.values", place * len(FEATURES) + 1, (F.col("fit.sequence_length") + 1) * len(FEATURES))
+        return F.struct(turn.alias("turn"), values.alias("values"))
+
+    turns = numpy_call(tasks.turns_in_chunk, "array<bigint>", "fit", F.lit(epoch_no), "chunk")
+    placed = chunks.join(running.select("symbol", "fit_no", "fit"), "symbol").withColumn("turns", turns)
+    samples = placed.select("fit_no", F.inline(F.transform("turns", sample))).where(F.col("turn") >= 0)
+    samples = samples.withColumn("piece_no", quotient("turn", piece_size)).repartition("piece_no", "fit_no")
+    pieces = samples.groupBy("piece_no", "fit_no").agg(_end_to_end("turn", F.col("values")).alias("values"))
+    pieces = stage(pieces, partition_by="piece_no")
+
+    (last_piece,) = running.agg(quotient(F.max("fit.training_end") - 1, piece_size)).first()
+    progress = numpy_call(tasks.train_piece, _PROGRESS, "fit", "progress", "values")
+    for piece_no in range(last_piece + 1):
+        piece = pieces.where(F.col("piece_no") == piece_no).drop("piece_no").hint("merge")
+        work = _task_each(running.join(piece, "fit_no", "left"), fit_count)
+        running = stage(work.withColumn("progress", progress).drop("values"))
+    return running
+
+
+def _validate_epoch(trained: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Record the epoch in each fit's `progress`. Errors are added up in the order of the chunks, so reruns agree."""
+    first = F.col("chunk.start") - F.col("first_sample")
+    is_needed = (first < F.col("fit.validation_end")) & (first + F.col("chunk.size") > F.col("fit.validation_start"))
+    sums = numpy_call(tasks.measure_chunk, "array<double>", "fit", "progress", "chunk")
+    measured = chunks.join(trained, "symbol").where(is_needed).select("fit_no", "chunk_no", sums.alias("sums"))
+    per_fit = measured.groupBy("fit_no").agg(_end_to_end("chunk_no", F.col("sums")).alias("sums"))
+    progress = numpy_call(tasks.end_epoch, _PROGRESS, "fit", "progress", "sums")
+    return trained.join(per_fit, "fit_no").withColumn("progress", progress).drop("sums")
+
+
+def _end_to_end(order: str, numbers: Column) -> Column:
+    """An aggregate: the arrays `numbers` of a group, joined in `order`."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct(order, numbers.alias("numbers"))))["numbers"])
+
+
+def _task_each(work: DataFrame, fit_count: int) -> DataFrame:
+    task_count = max(min(fit_count, _MAX_TASK_WAVES * parallelism(work.sparkSession)), 1)
+    return work.repartitionById(task_count, F.col("fit_no").cast("int"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,39 @@ LAST_MILLIS = 253_402_300_799_999
 _WALL_CLOCK_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d\z"
 _WALL_CLOCK_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
 
+# The outermost date folders, which also take all dates beyond them.
+STRAY_DATES = (date(1969, 12, 31), date(2100, 1, 1))
+
+# A time of day that goes on with a zone.
+_ZONED = r"\d:\d\d(\.\d*)? ?[A-Za-z+-]"
+
+
+@dataclass(frozen=True)
+class DateRange:
+    """The UTC dates from `first` to `last`. Either end may be open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    def __post_init__(self) -> None:
+        if not all(STRAY_DATES[0] < end < STRAY_DATES[1] for end in (self.first, self.last) if end):
+            raise ValueError(f"dates must lie between {STRAY_DATES[0]} and {STRAY_DATES[1]}")
+
+    def __contains__(self, iso_date: str) -> bool:
+        return (self.first or date.min) <= date.fromisoformat(iso_date) <= (self.last or date.max)
+
+    def holds_date(self, day: Column | str) -> Column:
+        """Whether the date lies in the range. A null one lies only in the range without ends."""
+        return self._between(as_column(day), F.lit)
+
+    def holds_time(self, time: Column | str) -> Column:
+        """The same for an instant, in a form that reaches the scan."""
+        return self._between(as_column(time), lambda day: F.lit(f"{day}T00:00:00Z").cast("timestamp"))
+
+    def _between(self, value: Column, start_of: Callable[[date], Column]) -> Column:
+        from_first = value.isNotNull() & (value >= start_of(self.first)) if self.first else F.lit(True)
+        return from_first & value.isNotNull() & (value < start_of(self.last + DAY)) if self.last else from_first
+
 
 def micros(length: timedelta) -> int:
     """A duration in microseconds."""
@@ -50,6 +85,12 @@ def from_wall_clock(text: Column, zone: str) -> Column:
     return F.when(text.rlike(_WALL_CLOCK_FORM), F.try_make_timestamp(*parts, F.lit(zone)))
 
 
+def from_utc_text(text: Column) -> Column:
+    """The instant for an ISO date or time, which is in UTC unless it names a zone; null for other text."""
+    in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return F.when(text.rlike(_ZONED), text).otherwise(in_utc).try_cast("timestamp")
+
+
 def period_start(time: Column | str, length: timedelta) -> Column:
     """The start of the epoch-aligned period of `length` that holds the instant."""
     since_epoch = F.unix_micros(time)
@@ -71,6 +112,12 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(quotient(F.unix_micros(period_start(time, DAY)), micros(DAY)).cast("int"))
 
 
+def folder_date(day: Column | str) -> Column:
+    """The date under which a date's rows are filed. Broken clocks could otherwise ask for millions of folders."""
+    day, (first, last) = as_column(day), STRAY_DATES
+    return F.when(day < first, first).when(day > last, last).otherwise(day)
+
+
 def local_date(time: Column | str, zone: str = MARKET_ZONE) -> Column:
     """The date of the instant in `zone`."""
     return utc_date(F.from_utc_timestamp(time, zone))

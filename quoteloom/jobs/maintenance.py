@@ -1,15 +1,17 @@
-"""Upkeep of the quote store: migration of the archive, backfill and compaction."""
+"""Upkeep of the quote store: migration of the archive and of text times, backfill and compaction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import MARKET_ZONE, utc_date
-from quoteloom.operators.archive import missing_from_store, type_lines, unusable_lines, usable_quotes
-from quoteloom.operators.quotes import timed_quotes
+from quoteloom.functions.times import MARKET_ZONE, DateRange, utc_date
+from quoteloom.operators.archive import first_of_each_instant, type_lines, unusable_lines, usable_quotes
+from quoteloom.operators.quotes import timed_quotes, without_instants_of
+from quoteloom.operators.spans import DailySpans, filing_date
 from quoteloom.schemas import QUOTE_COLUMNS
-from quoteloom.sources.scratch import cached, scope
+from quoteloom.sources.scratch import cached, scope, stage
+from quoteloom.sources.tables import with_typed_times
 from quoteloom.sources.versioned import VersionedTable, save
 
 
@@ -25,36 +27,74 @@ def migrate_archive(lines: DataFrame, table: str, quarantine: str, legacy_zone:
         return save(usable_quotes(typed), table)
 
 
+def coerce_store(stored: DataFrame, typed: str) -> DataFrame:
+    """Write a store whose `event_time` is text, or typed already, to the table `typed`, and return it.
+
+    Every row stays. `time_text` keeps the text that was read, so that unreadable times can be looked into.
+    """
+    is_text = dict(stored.dtypes)["event_time"] == "string"
+    traced = stored.withColumn("time_text", F.col("event_time") if is_text else F.lit(None).cast("string"))
+    return save(with_typed_times(traced).select(*QUOTE_COLUMNS, "time_text"), typed)
+
+
 @scope()
 def backfill_store(lines: DataFrame, stored: DataFrame, merged: str, legacy_zone: str = MARKET_ZONE) -> DataFrame:
     """Add the archived quotes that the store missed to the table `merged`, and return them as written.
 
-    The first run fills `merged` with a copy of `stored`. Later runs compare against `merged` itself, so
-    they insert nothing twice and complete a run that was stopped.
+    `merged` lies in date folders. Every run first copies into it what `stored` has gained, and then compares
+    the archive with `merged` itself. So it inserts nothing twice, and completes a run that was stopped.
     """
-    table = VersionedTable(stored.sparkSession, merged)
-    if not table.exists():
-        table.replace(stored.select(*QUOTE_COLUMNS))
-    return table.append(missing_from_store(usable_quotes(type_lines(lines, legacy_zone)), table.read()))
+    table = VersionedTable(stored.sparkSession, merged, "utc_date", plain=True)
+    _copy_new_rows(_dated(stored), table)
+    candidates = stage(first_of_each_instant(usable_quotes(type_lines(lines, legacy_zone))))
+    spans = DailySpans.of(candidates)
+    missing = without_instants_of(candidates, spans.narrow(table.read(spans.dates)))
+    return table.append(_dated(missing)).drop("utc_date")
 
 
-def compact_store(stored: DataFrame, compacted: str, quarantine: str) -> DataFrame:
+def compact_store(stored: DataFrame, compacted: str, quarantine: str, dates: DateRange = DateRange()) -> DataFrame:
     """Rewrite the store into one folder per UTC date, sorted by symbol and time, with repeats as `copies`.
 
-    Quotes without symbol or time go to `quarantine`. The new table replaces the old one only if the two
-    account for every stored row.
+    Quotes without symbol or time go to `quarantine`. The new folders replace the old ones only if the two
+    account for every stored row. With `dates`, only those are read and replaced. Returns the whole table.
     """
-    set_aside = save(stored.where(F.col("symbol").isNull() | F.col("event_time").isNull()), quarantine)
-    expected = stored.count() - set_aside.count()
+    spark, is_due = stored.sparkSession, dates.holds_time("event_time")
+    due = stored.where(is_due)
+    set_aside = VersionedTable(spark, quarantine, plain=True)
+    untimed = due.where(F.col("symbol").isNull() | F.col("event_time").isNull())
+    set_aside.merge(untimed, lambda earlier, new: earlier.where(~is_due).unionByName(new))
+    expected = due.count() - set_aside.read().where(is_due).count()
 
     def check_balance(written: DataFrame) -> None:
         found = written.agg(F.sum("copies")).first()[0] or 0
         if found != expected:
             raise RowBalanceError(f"the compacted table holds {found} quotes instead of {expected}")
 
-    distinct = timed_quotes(stored).groupBy(*QUOTE_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct = timed_quotes(due).groupBy(*QUOTE_COLUMNS).agg(F.count("*").alias("copies"))
     dated = distinct.select(utc_date("event_time").alias("utc_date"), "*")
     # Ranges split a busy day or symbol over several files, and adaptive execution merges small ones.
     layout = ["utc_date", "symbol", "event_time"]
-    table = VersionedTable(stored.sparkSession, compacted, "utc_date")
-    return table.replace(dated.repartitionByRange(*layout).sortWithinPartitions(*layout), check=check_balance)
+    table = VersionedTable(spark, compacted, "utc_date", plain=True)
+    table.replace(dated.repartitionByRange(*layout).sortWithinPartitions(*layout), check_balance, dates)
+    return table.read()
+
+
+def _copy_new_rows(stored: DataFrame, table: VersionedTable) -> None:
+    """Add the stored rows that `table` lacks. Only dates whose count has changed since the last run are compared."""
+    copied = VersionedTable(table.spark, f"{table.path}/_copied")
+    instant = F.unix_micros("event_time")
+    days = stored.groupBy(filing_date().cast("string").alias("day"))
+    days = stage(days.agg(F.count("*").alias("rows"), F.min(instant).alias("start"), (F.max(instant) + 1).alias("end")))
+    if not table.exists():
+        table.replace(stored)
+    elif changed := (days.subtract(copied.read()) if copied.exists() else days).collect():
+        dates = {row.day for row in changed}
+        rows = DailySpans({row.day: (row.start, row.end) for row in changed if row.day}).narrow(stored)
+        if None in dates:
+            rows = rows.union(stored.where(F.col("event_time").isNull()))
+        table.append(rows.exceptAll(table.read(dates)))
+    copied.replace(days)
+
+
+def _dated(quotes: DataFrame) -> DataFrame:
+    return quotes.select(*QUOTE_COLUMNS, utc_date("event_time").alias("utc_date"))

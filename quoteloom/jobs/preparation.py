@@ -16,9 +16,9 @@ log = logging.getLogger(__name__)
 
 
 @scope()
-def save_per_symbol(rows: DataFrame, path: str) -> DataFrame:
+def save_per_symbol(rows: DataFrame, path: str, plain: bool = True) -> DataFrame:
     """Replace the rows of these symbols in the table at `path`, keep all others, and return the table."""
-    table = VersionedTable(rows.sparkSession, path)
+    table = VersionedTable(rows.sparkSession, path, plain=plain)
     table.upsert(rows, ["symbol"])
     return table.read()
 

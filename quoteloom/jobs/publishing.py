@@ -14,7 +14,7 @@ from quoteloom.sources.topics import Topic
 log = logging.getLogger(__name__)
 
 
-def publish_responses(responses: DataFrame, topic: Topic) -> dict[str, int]:
+def publish_responses(responses: DataFrame, topic: Topic, key: str | None = None) -> dict[str, int]:
     """Publish one message per usable vendor response. Returns the count `published` and one per failure."""
     outcome = F.col("outcome")
     counts = Observation()
@@ -23,7 +23,7 @@ def publish_responses(responses: DataFrame, topic: Topic) -> dict[str, int]:
         F.count_if(~outcome.isin(*FAILED_OUTCOMES)).alias("published"),
         *(F.count_if(outcome == failure).alias(failure) for failure in FAILED_OUTCOMES),
     )
-    topic.publish(encode_quotes(accepted_quotes(interpreted)))
+    topic.publish(encode_quotes(accepted_quotes(interpreted)), key)
     log.info("vendor responses: %s", counts.get)
     return counts.get
 

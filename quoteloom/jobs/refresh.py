@@ -1,7 +1,8 @@
 """Derived tables that are built once from the store and then brought up to date delivery by delivery.
 
-Both lie in one folder per UTC date, and a delivery rewrites only the dates that it changes. Applying the
-same delivery again changes nothing.
+Both lie in one folder per UTC date, and a delivery rewrites only the dates that it changes. A delivered
+quote counts unless the store has its symbol and instant, or its `message_id` has been delivered before. So it
+does not matter how the messages are cut into deliveries, or how often one is applied.
 """
 
 from __future__ import annotations
@@ -12,39 +13,50 @@ from pyspark.sql import functions as F
 from quoteloom.functions.times import period_start, utc_date
 from quoteloom.operators import indicators
 from quoteloom.operators.averages import WINDOW, averages_by_origin
-from quoteloom.operators.quotes import finite_quotes, timed_quotes, without_instants_of
-from quoteloom.operators.spans import DailySpans
+from quoteloom.operators.quotes import finite_quotes, only_symbols, timed_quotes, without_instants_of
+from quoteloom.operators.series import last_rows
+from quoteloom.operators.spans import DailySpans, filing_date
 from quoteloom.schemas import FEATURES
 from quoteloom.sources.scratch import lookup_table, scope, stage
 from quoteloom.sources.versioned import VersionedTable
 
 _WINDOW_KEYS = ["window_start", "symbol"]
+_TAIL_COLUMNS = ["symbol", "seq", "event_time", "close", "message_id"]
 
 
 @scope()
 def refresh_indicators(stored: DataFrame, delivery: DataFrame, path: str) -> DataFrame:
     """Merge the quotes of `delivery` into the indicator table at `path`, and return the table.
 
-    A missing table is first built from `stored`. A quote is new unless the table has its symbol and
-    instant; a late one renumbers and recomputes its symbol's rows from there on.
+    A missing table is first built from `stored`. A late quote renumbers and recomputes its symbol's rows from
+    there on. Without late quotes, no folder of an earlier date is read.
     """
     table = VersionedTable(stored.sparkSession, path, "utc_date")
     if not table.exists():
-        history = indicators.quote_indicators(stored).withColumn("is_new", F.lit(False))
+        history = indicators.quote_indicators(stored).withColumn("message_id", F.lit(None).cast("long"))
         table.replace(table.into_files(_dated(history, "event_time")))
+    tails, is_new = _tails(table, table.read()), F.col("message_id").isNotNull()
 
-    arrived = stage(indicators.indicator_inputs(delivery))
-    spans = DailySpans.of(arrived)
-    unseen = without_instants_of(arrived, spans.narrow(table.read(spans.dates)))
-    known = table.read()
+    newest = lookup_table(tails.groupBy("symbol").agg(F.max("event_time").alias("newest")))
+    arrived = stage(indicators.indicator_inputs(delivery, keep=["message_id"]).join(newest, "symbol", "left"))
+    is_late = F.col("event_time") <= F.col("newest")
+    overlap = DailySpans.of(arrived.where(is_late))
+    present = overlap.narrow(table.read(overlap.dates))
+    unseen = stage(_without_replays(without_instants_of(arrived, present.where(~is_new)), present))
+
+    known = _rows_to_build_on(table, tails, unseen.where(is_late))
     starts = indicators.revision_starts(known, unseen)
     inputs = stage(indicators.revision_inputs(known, unseen, starts))
 
+    def settled(rows: DataFrame) -> DataFrame:
+        return rows.join(starts, "symbol", "left").where(indicators.is_settled()).select(*rows.columns)
+
     dates = DailySpans.of(inputs.where(~indicators.is_settled())).dates
-    settled = table.read(dates).join(starts, "symbol", "left").where(indicators.is_settled())
     revised = _dated(indicators.revised_indicators(inputs), "event_time")
-    table.replace_dates(dates, revised.union(settled.select(*revised.columns)))
-    return table.read().select("symbol", "seq", "event_time", "is_new", *FEATURES)
+    table.replace_dates(dates, settled(table.read(dates)).unionByName(revised))
+    untouched_tails = settled(tails).where(~filing_date().cast("string").isin(*dates))
+    _tails(table, untouched_tails.union(table.read(dates).select(*_TAIL_COLUMNS)))
+    return table.read().select("symbol", "seq", "event_time", is_new.alias("is_new"), *FEATURES)
 
 
 @scope()
@@ -59,7 +71,7 @@ def refresh_averages(stored: DataFrame, delivery: DataFrame, path: str) -> DataF
     if not table.exists():
         table.replace(table.into_files(_dated(averages_by_origin(stored), "window_start")))
 
-    arrived = stage(finite_quotes(delivery).select("symbol", "event_time", "close"))
+    arrived = stage(finite_quotes(delivery).select("message_id", "symbol", "event_time", "close"))
     spans = DailySpans.of(arrived, WINDOW)
     logged = _log_delivery(arrived, spans, f"{path}/_deliveries")
 
@@ -73,11 +85,44 @@ def refresh_averages(stored: DataFrame, delivery: DataFrame, path: str) -> DataF
     return table.read().drop("utc_date")
 
 
+def _tails(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Each symbol's last few rows, from a small table beside `table`.
+
+    That table names the version that it describes. If this is another, it is first made anew from `rows`.
+    """
+    tails = VersionedTable(table.spark, f"{table.path}/_tails", tag=str(table.version()))
+    tails.replace(_warm_up_rows(rows))
+    return tails.read()
+
+
+def _rows_to_build_on(table: VersionedTable, tails: DataFrame, late: DataFrame) -> DataFrame:
+    """The `tails`; but for a symbol with `late` quotes, its rows from a warm-up before the first of them on."""
+    starts = lookup_table(late.groupBy("symbol").agg(F.min("event_time").alias("event_time")))
+    (since,) = starts.agg(F.min(filing_date()).cast("string")).first()
+    if since is None:
+        return tails
+    older_dates = {date for date in table.dates() if date < since}
+    recent = only_symbols(table.read(table.dates() - older_dates), starts).join(starts.toDF("symbol", "start"), "symbol")
+    before = stage(_warm_up_rows(recent.where("event_time < start")))
+    warm = before.groupBy("symbol").agg(((F.count("*") == indicators.WARM_UP) | (F.min("seq") == 1)).alias("is_warm"))
+    older = only_symbols(table.read(older_dates), starts.join(warm.where("is_warm"), "symbol", "left_anti"))
+    after = recent.where("event_time >= start").select(*_TAIL_COLUMNS)
+    return stage(tails.join(starts, "symbol", "left_anti").union(_warm_up_rows(older)).union(before).union(after))
+
+
+def _warm_up_rows(rows: DataFrame) -> DataFrame:
+    return last_rows(rows.select(*_TAIL_COLUMNS), "symbol", ["seq"], indicators.WARM_UP)
+
+
+def _without_replays(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    return arrived.join(earlier.where(F.col("message_id").isNotNull()), "message_id", "left_anti")
+
+
 def _log_delivery(arrived: DataFrame, spans: DailySpans, path: str) -> DataFrame:
-    """Add the instants that no earlier delivery had to the log, and return the log's quotes within `spans`."""
+    """Add the messages that no earlier delivery had to the log, and return the log's quotes within `spans`."""
     log = VersionedTable(arrived.sparkSession, path, "utc_date")
     if log.exists():
-        arrived = without_instants_of(arrived, spans.narrow(log.read(spans.dates)))
+        arrived = _without_replays(arrived, spans.narrow(log.read(spans.dates)))
     log.append(_dated(arrived, "event_time"))
     return spans.narrow(log.read(spans.dates))
 

@@ -16,7 +16,10 @@ from quoteloom.sources.versioned import save
 
 
 def fit_linear_models(quotes: DataFrame, model_dir: str) -> DataFrame:
-    """Fit one ridge model per trainable symbol, save it with its scaler, and return it with its test RMSE."""
+    """Fit one ridge model per trainable symbol, and return it with its test RMSE.
+
+    Writes `linear_models`, which includes their scalers, and `linear_errors`.
+    """
     form = linear.newest_features_form()
     rows = stage(linear.with_targets(feature_series(quotes)).select("symbol", "feature_no", *FEATURES, "target_close"))
     scalers = lookup_table(fit_scalers(rows).where(is_trainable()))
@@ -27,7 +30,7 @@ def fit_linear_models(quotes: DataFrame, model_dir: str) -> DataFrame:
     error = F.col("y") - form.output(F.col("intercept"), F.col("weights"))
     errors = tests.groupBy("symbol").agg(F.sqrt(F.avg(error * error)).alias("scaled_rmse"))
     fitted_now = models.join(scalers, "symbol", "left_semi")
-    return fitted_now.join(errors, "symbol").select(
+    results = fitted_now.join(errors, "symbol").select(
         "symbol",
         train_count().alias("train_count"),
         (sample_count() - train_count()).alias("test_count"),
@@ -35,32 +38,37 @@ def fit_linear_models(quotes: DataFrame, model_dir: str) -> DataFrame:
         "weights",
         (F.col("scaled_rmse") * span(*feature_range("close"))).alias("test_rmse"),
     )
+    results = stage(results)
+    save_per_symbol(results.drop("intercept", "weights"), f"{model_dir}/linear_errors")
+    return results
 
 
 def fit_pooled_model(quotes: DataFrame, model_dir: str) -> DataFrame:
     """Fit one ridge model on the training samples of all symbols, and forecast all test samples with it.
 
     Scaling puts all symbols on one footing, so even a symbol without training samples gets forecasts.
-    They come from the model and the close scalers as reloaded from `pooled_model` and `pooled_scalers`.
+    They come from the model and the close scalers as reloaded from `pooled_model` and `pooled_scalers`,
+    and are written to `pooled_forecasts`.
     """
     form = linear.jump_reversal_form()
     columns = ["symbol", "feature_no", "close", *linear.EARLIER_CLOSES, "target_time", "target_close"]
     rows = stage(linear.with_targets(feature_series(quotes)).select(*columns))
     samples = linear.flat_samples(rows, save(fit_scalers(rows, ["close"]), f"{model_dir}/pooled_scalers"))
     model = save(form.fit(samples, by=[]), f"{model_dir}/pooled_model").first()
-    return samples.where(~F.col("is_train")).select(
+    forecasts = samples.where(~F.col("is_train")).select(
         "symbol",
         "sample_no",
         F.col("target_time").alias("event_time"),
         F.col("target_close").alias("actual"),
         to_price(form.output(F.lit(model.intercept), F.lit(model.weights))).alias("predicted"),
     )
+    return save(forecasts, f"{model_dir}/pooled_forecasts")
 
 
 def cluster_symbols(quotes: DataFrame, model_dir: str) -> DataFrame:
-    """Group symbols by how their prices move. Saves `cluster_standardisation` and `cluster_means`."""
+    """Group symbols by how their prices move. Saves `cluster_standardisation`, `cluster_means` and `clusters`."""
     profiles = stage(clustering.movement_profiles(quotes))
     scaling = save(clustering.standardisation(profiles), f"{model_dir}/cluster_standardisation")
     clustered = clustering.cluster_profiles(profiles, scaling)
     save(clustering.cluster_means(clustered), f"{model_dir}/cluster_means")
-    return clustered
+    return save(clustered, f"{model_dir}/clusters")

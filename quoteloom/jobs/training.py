@@ -6,14 +6,15 @@ trained and leaves those of other symbols alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.forecasting.presets import assign_presets, with_every_preset
-from quoteloom.forecasting.scoring import best_models
+from quoteloom.forecasting.scoring import best_models, with_sequence_length
 from quoteloom.forecasting.training import (
     FIT_KEYS,
     TrainingSettings,
@@ -27,7 +28,14 @@ from quoteloom.jobs.preparation import report_skipped, save_per_symbol
 from quoteloom.operators.features import complete_features, fit_scalers, scalers_by_feature
 from quoteloom.operators.metrics import METRICS, error_metrics, mean_over_folds, report_line
 from quoteloom.operators.quotes import only_symbols
-from quoteloom.operators.samples import CV_FOLDS, HOLDOUT_FOLD, is_trainable, is_training_row
+from quoteloom.operators.samples import (
+    HOLDOUT_FOLD,
+    expanding_folds,
+    holdout_fold,
+    is_trainable,
+    is_training_row,
+    train_count,
+)
 from quoteloom.session import run_together
 from quoteloom.sources.scratch import lookup_table, stage
 from quoteloom.sources.versioned import VersionedTable
@@ -54,15 +62,15 @@ class TrainingRun:
         Writes what `cross_validate` and `train` do, and also `test_metrics` and `forecasts`.
         """
         features, scalers = self._prepare(self.symbols)
-        fits = plan_fits(self._assign(scalers), [HOLDOUT_FOLD, *CV_FOLDS])
+        fits = plan_fits(self._assign(scalers), [_holdout(), *self._folds()])
         outcomes = run_fits(fits, features, self.settings)
         predictions = stage(predict_test_samples(outcomes, features))
         is_final = F.col("fold") == HOLDOUT_FOLD
         forecasts = predictions.where(is_final).select("symbol", "sample_no", "event_time", "actual", "predicted")
         self._save(
-            **_fold_tables(_fit_metrics(predictions.where(~is_final))),
+            **_fold_tables(outcomes.where(~is_final), _fit_metrics(predictions.where(~is_final))),
             **_model_tables(outcomes.where(is_final), scalers),
-            test_metrics=_fit_metrics(predictions.where(is_final)).select("*", report_line()),
+            test_metrics=_fit_metrics(predictions.where(is_final)),
             forecasts=forecasts,
         )
         return forecasts
@@ -70,24 +78,50 @@ class TrainingRun:
     def train(self) -> DataFrame:
         """Train each symbol's network. Writes `models`, `scalers` and the `learning_curves` it returns."""
         features, scalers = self._prepare(self.symbols)
-        outcomes = run_fits(plan_fits(self._assign(scalers), [HOLDOUT_FOLD]), features, self.settings)
+        outcomes = run_fits(plan_fits(self._assign(scalers), [_holdout()]), features, self.settings)
         self._save(**_model_tables(outcomes, scalers))
         return learning_curves(outcomes)
 
     def cross_validate(self) -> DataFrame:
-        """Score a fresh network on each fold. Writes `mean_metrics` and the `fold_metrics` it returns."""
+        """Score a fresh network on each fold. Writes `fold_curves`, `mean_metrics` and the returned `fold_metrics`."""
         features, scalers = self._prepare(self.symbols)
-        metrics = self._score_folds(self._assign(scalers), features)
-        self._save(**_fold_tables(metrics))
-        return metrics
+        outcomes, metrics = self._score(plan_fits(self._assign(scalers), self._folds()), features)
+        self._save(**_fold_tables(outcomes, metrics))
+        return metrics.drop("sequence_length", "report")
+
+    def tune_sequence_length(self, lengths: Sequence[int]) -> DataFrame:
+        """Cross-validate each symbol's network with every length, and choose the one of least mean RMSE.
+
+        All lengths predict the same targets: those of the training samples that even the longest can reach.
+        Writes `chosen_lengths` and the `length_trials` it returns, one row per symbol, length and fold.
+        """
+        if not lengths or min(lengths) < 1:
+            raise ValueError("give at least one length, and none below 1")
+        usual, fold_count = self.settings.sequence_length, self.settings.fold_count
+        longest = max(usual, *lengths)
+        targets = train_count(usual) + usual - longest
+        features, scalers = self._prepare(self.symbols, targets > fold_count)
+        networks = self._assign(scalers).withColumn("sequence_length", F.explode(F.lit(sorted(set(lengths)))))
+        networks = networks.withColumn("first_sample", longest - F.col("sequence_length"))
+        outcomes, metrics = self._score(plan_fits(networks, expanding_folds(targets, fold_count)), features)
+
+        curves = {"losses": F.col("history.loss"), "val_losses": F.col("history.val_loss")}
+        mean_rmse = F.avg("rmse").over(Window.partitionBy("symbol", "sequence_length"))
+        rank = F.dense_rank().over(Window.partitionBy("symbol").orderBy("mean_rmse", "sequence_length"))
+        trials = metrics.join(outcomes.withColumns(curves).select(*FIT_KEYS, *curves), FIT_KEYS)
+        trials = trials.withColumn("mean_rmse", mean_rmse).withColumn("is_chosen", rank == 1)
+        chosen = trials.where("is_chosen AND fold = 1").select("symbol", "sequence_length", "mean_rmse")
+        trials = trials.drop("preset", "mean_rmse")
+        self._save(length_trials=trials, chosen_lengths=chosen)
+        return trials
 
     def select_presets(self) -> DataFrame:
         """Cross-validate every preset on every symbol and choose the one of least mean RMSE.
 
-        Writes `preset_metrics` and `chosen_presets`, and returns one row per symbol and preset.
+        Writes `preset_metrics`, `chosen_presets` and the `preset_trials` it returns, one row per symbol and preset.
         """
         features, scalers = self._prepare(self.symbols)
-        metrics = self._score_folds(with_every_preset(scalers, self.presets), features)
+        _, metrics = self._score(plan_fits(with_every_preset(scalers, self.presets), self._folds()), features)
         means = metrics.groupBy("symbol", F.col("preset").alias("candidate")).agg(
             F.sum("test_count").alias("tested_count"), F.avg("rmse").alias("mean_rmse")
         )
@@ -101,26 +135,26 @@ class TrainingRun:
             (rank == 1).alias("is_chosen"),
         )
         chosen = verdicts.where("is_chosen").select("symbol", "preset", "mean_rmse")
-        self._save(preset_metrics=metrics, chosen_presets=chosen)
+        self._save(preset_metrics=metrics, chosen_presets=chosen, preset_trials=verdicts)
         return verdicts
 
     def retrain(self, models: DataFrame) -> DataFrame:
         """Train on from the symbols' best models, and replace those whose holdout RMSE falls.
 
         The registry is the table `models`, which starts as a copy of the argument. Each model keeps its
-        own scaler and preset. Returns one row per model tried.
+        own scaler, preset and sequence length. Writes the `retraining_trials` it returns, one row per model.
         """
         registry = VersionedTable(self.quotes.sparkSession, f"{self.model_dir}/models")
         if not registry.exists():
-            registry.replace(models)
-        due = best_models(registry.read()).join(self.symbols, "symbol", "left_semi")
-        features, scalers = self._prepare(due)
+            registry.replace(with_sequence_length(models))
+        due = with_sequence_length(best_models(registry.read())).join(self.symbols, "symbol", "left_semi")
+        features, scalers = self._prepare(due.select("symbol", "sequence_length"))
         networks = (
             due.withColumnRenamed("layers", "start_layers")
             .join(scalers.select("symbol", "feature_count"), "symbol")
             .join(self.presets.select("preset", "learning_rate", "layers"), "preset")
         )
-        fits = stage(plan_fits(networks, [HOLDOUT_FOLD]))
+        fits = stage(plan_fits(networks, [_holdout()]))
         outcomes = run_fits(fits, features, self.settings)
 
         def holdout_rmse(scored: DataFrame, layers: str, name: str) -> DataFrame:
@@ -135,16 +169,27 @@ class TrainingRun:
             .withColumn("replaced", F.col("rmse_after") < F.col("rmse_before"))
         )
         improved = best_models(saved_models(outcomes)).drop("model_id").join(trials.where("replaced"), "symbol")
-        registry.upsert(improved.select(*models.columns), ["model_id"])
+        self._save(retraining_trials=trials)
+        registry.upsert(improved.select(*registry.read().columns), ["model_id"])
         return trials
 
-    def _prepare(self, symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The feature rows of `symbols`, and the scalers of those that are long enough to train."""
+    def _prepare(self, symbols: DataFrame, is_enough: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """The feature rows of `symbols`, and the scalers and `sequence_length` of those that have enough.
+
+        Symbols that bring no length of their own get that of the settings.
+        """
+        steps = F.col("sequence_length")
+        if is_enough is None:
+            is_enough = is_trainable(steps, self.settings.fold_count)
         features = stage(complete_features(only_symbols(self.quotes, symbols)))
-        scalers = lookup_table(fit_scalers(features).where(is_trainable()))
+        if "sequence_length" in symbols.columns:
+            scalers = fit_scalers(features).join(symbols, "symbol")
+        else:
+            scalers = fit_scalers(features).withColumn("sequence_length", F.lit(self.settings.sequence_length))
+        scalers = lookup_table(scalers.where(is_enough))
         if self.settings.scale_on_training_rows:
-            counts = scalers.select("symbol", "feature_count")
-            training_rows = features.join(counts, "symbol").where(is_training_row())
+            counts = scalers.drop("data_min", "data_max")
+            training_rows = features.join(counts, "symbol").where(is_training_row(steps))
             scalers = counts.join(fit_scalers(training_rows).drop("feature_count"), "symbol")
         report_skipped(symbols, scalers, self.model_dir)
         return features, scalers
@@ -152,17 +197,33 @@ class TrainingRun:
     def _assign(self, symbols: DataFrame) -> DataFrame:
         return assign_presets(symbols, self.presets, self.choices)
 
-    def _score_folds(self, networks: DataFrame, features: DataFrame) -> DataFrame:
-        outcomes = run_fits(plan_fits(networks, CV_FOLDS), features, self.settings)
-        return stage(_fit_metrics(predict_test_samples(outcomes, features)))
+    def _folds(self) -> list[Column]:
+        return expanding_folds(train_count(F.col("sequence_length")), self.settings.fold_count)
+
+    def _score(self, fits: DataFrame, features: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The outcomes of `fits`, and their errors on their test samples."""
+        outcomes = run_fits(fits, features, self.settings)
+        return outcomes, stage(_fit_metrics(predict_test_samples(outcomes, features)))
 
     def _save(self, **tables: DataFrame) -> None:
-        saves = [partial(save_per_symbol, rows, f"{self.model_dir}/{name}") for name, rows in tables.items()]
+        """Streams read `models` while it is replaced, so that table alone does not move its folders."""
+        saves = [
+            partial(save_per_symbol, rows, f"{self.model_dir}/{name}", plain=name != "models")
+            for name, rows in tables.items()
+        ]
         run_together(self.quotes.sparkSession, saves)
 
 
-def _fold_tables(metrics: DataFrame) -> dict[str, DataFrame]:
-    return {"fold_metrics": metrics, "mean_metrics": mean_over_folds(metrics, ["symbol", "preset"])}
+def _holdout() -> Column:
+    return holdout_fold(F.col("sequence_length"))
+
+
+def _fold_tables(outcomes: DataFrame, metrics: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "fold_curves": learning_curves(outcomes),
+        "fold_metrics": metrics,
+        "mean_metrics": mean_over_folds(metrics, ["symbol", "preset"]),
+    }
 
 
 def _model_tables(outcomes: DataFrame, scalers: DataFrame) -> dict[str, DataFrame]:
@@ -175,4 +236,5 @@ def _model_tables(outcomes: DataFrame, scalers: DataFrame) -> dict[str, DataFram
 
 def _fit_metrics(predictions: DataFrame) -> DataFrame:
     metrics = predictions.groupBy(*FIT_KEYS, "train_count", "test_count").agg(*error_metrics())
-    return metrics.select("symbol", "fold", "preset", "train_count", "test_count", *METRICS)
+    layout = ["symbol", "fold", "preset", "sequence_length", "train_count", "test_count"]
+    return metrics.select(*layout, *METRICS, report_line())

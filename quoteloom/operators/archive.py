@@ -14,8 +14,7 @@ from quoteloom.functions.json_values import variant_kind, variant_string, with_j
 from quoteloom.functions.numbers import finite
 from quoteloom.functions.times import MARKET_ZONE, from_wall_clock, utc_date
 from quoteloom.operators.messages import inspect_quotes, message_text
-from quoteloom.operators.quotes import timed_quotes, without_instants_of
-from quoteloom.operators.spans import DailySpans
+from quoteloom.operators.quotes import timed_quotes
 from quoteloom.schemas import NUMBER_FIELDS, QUOTE_COLUMNS
 from quoteloom.session import prepare
 from quoteloom.sources.scratch import stage
@@ -70,12 +69,11 @@ def unusable_lines(typed_lines: DataFrame) -> DataFrame:
     return typed_lines.where(F.col("reason").isNotNull()).select("line_id", "line_text", "reason")
 
 
-def missing_from_store(archived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first archived quote of each symbol and instant that the store lacks, in the store's layout."""
+def first_of_each_instant(archived: DataFrame) -> DataFrame:
+    """The first archived quote of each symbol and instant, in the store's layout."""
     numbers = [F.min_by(name, "line_id").alias(name) for name in NUMBER_FIELDS]
-    candidates = stage(archived.groupBy("symbol", "event_time").agg(*numbers))
-    missing = without_instants_of(candidates, DailySpans.of(candidates).narrow(stored))
-    return missing.withColumn("timestamp", F.unix_millis("event_time")).select(*QUOTE_COLUMNS)
+    firsts = archived.groupBy("symbol", "event_time").agg(*numbers)
+    return firsts.withColumn("timestamp", F.unix_millis("event_time")).select(*QUOTE_COLUMNS)
 
 
 def reconcile(archived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -19,21 +19,15 @@ def pack_chunks(
     *,
     size: int,
     overlap: int,
-    hands: Column | None = None,
 ) -> DataFrame:
     """Cut numbered series into overlapping chunks: one row of `keys`, `chunk_no` and `items` for each.
 
     Chunk k holds the `size + overlap` positions from `k * size` on, as an array of structs of `position`
     and `columns`, in order. A row with `overlap` predecessors thus finds them in exactly one chunk.
-
-    With `hands`, the chunks of a series are dealt out in turn into that many arrays, so that each array
-    is a cross-section of the whole series. `chunk_no` then numbers the arrays.
     """
     if overlap >= size:
         raise ValueError("chunks must be longer than their overlap")
     holders = [quotient(F.greatest(F.col(position) - reach, F.lit(0)), size) for reach in (0, overlap)]
-    if hands is not None:
-        holders = [chunk_no % hands for chunk_no in holders]
     placed = rows.withColumn("chunk_no", F.explode(F.array_distinct(F.array(*holders))))
     items = F.sort_array(F.collect_list(F.struct(position, *columns)))
     return placed.groupBy(*keys, "chunk_no").agg(items.alias("items"))

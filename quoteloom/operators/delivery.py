@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.quantiles import approx_percentiles
-from quoteloom.functions.times import HOUR, MINUTE, period_start, seconds_between, shifted
+from quoteloom.functions.times import HOUR, MINUTE, micros, period_start, seconds_between, shifted
 from quoteloom.operators.averages import LATENESS, WINDOW
 from quoteloom.operators.messages import decode_closes
 from quoteloom.sources.scratch import lookup_table, stage
@@ -56,10 +56,11 @@ def late_messages(messages: DataFrame, allowance_minutes: Sequence[int] = (0, 1,
 def replayed_updates(messages: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Every interim average that the live job would have shown, rebuilt from the messages at rest.
 
-    `update_no` counts from 1 per window and symbol, and `shown_at` is the end of the batch's minute.
+    `update_no` counts from 1 per window and symbol, and `shown_at` is the end of the batch's minute. Spark
+    drops rows by the watermark of the batch before, so here the mark lags by one more minute.
     """
     so_far = Window.partitionBy("window_end", "symbol").orderBy("minute")
-    on_time = _batch_groups(messages).where(~_is_late(lateness))
+    on_time = _batch_groups(messages, lag=2 * MINUTE).where(~_is_late(lateness))
     return on_time.select(
         shifted("window_end", -WINDOW).alias("window_start"),
         "window_end",
@@ -71,8 +72,8 @@ def replayed_updates(messages: DataFrame, lateness: timedelta = LATENESS) -> Dat
     )
 
 
-def _batch_groups(messages: DataFrame) -> DataFrame:
-    """The timed messages summed per `minute` of arrival, window and symbol, with that minute's `mark`."""
+def _batch_groups(messages: DataFrame, lag: timedelta = MINUTE) -> DataFrame:
+    """The timed messages summed per `minute` of arrival, window and symbol, with the `mark` of `lag` earlier."""
     minute = period_start("broker_time", MINUTE).alias("minute")
     window_end = shifted(period_start("event_time", WINDOW), WINDOW).alias("window_end")
     groups = stage(
@@ -86,7 +87,7 @@ def _batch_groups(messages: DataFrame) -> DataFrame:
         )
     )
     # This window is not partitioned, but it sees only one row per clock minute.
-    earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_minutes = Window.orderBy(F.unix_micros("minute")).rangeBetween(Window.unboundedPreceding, -micros(lag))
     minutes = groups.groupBy("minute").agg(F.max("newest").alias("newest"))
     marks = minutes.select("minute", F.max("newest").over(earlier_minutes).alias("mark"))
     return groups.join(lookup_table(marks), "minute")

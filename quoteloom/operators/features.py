@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import all_present
-from quoteloom.functions.numbers import finite
+from quoteloom.functions.numbers import finite, is_finite
 from quoteloom.functions.scaling import feature_range, scaled_vector, span
 from quoteloom.operators.indicators import with_indicators
 from quoteloom.operators.quotes import CLOSE_ORDER, TIE_BREAKERS, timed_quotes
@@ -18,16 +18,16 @@ from quoteloom.schemas import FEATURES, INDICATORS, NUMBER_FIELDS
 FEATURE_COLUMNS = ("symbol", "feature_no", "event_time", *FEATURES)
 
 
-def feature_inputs(quotes: DataFrame) -> DataFrame:
+def feature_inputs(quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Timed quotes with every non-finite number turned into null. `is_filled` marks those without any null."""
     numbers = [finite(name).alias(name) for name in NUMBER_FIELDS]
-    cleaned = timed_quotes(quotes).select("symbol", "timestamp", *numbers, "event_time")
+    cleaned = timed_quotes(quotes).select(*keep, "symbol", "timestamp", *numbers, "event_time")
     return cleaned.withColumn("is_filled", all_present("timestamp", *NUMBER_FIELDS))
 
 
 def is_complete() -> Column:
-    """Whether an input with indicators has no missing value, not even in a column that no model reads."""
-    return F.col("is_filled") & all_present(*INDICATORS)
+    """Whether an input with indicators has finite ones, and no missing value even where no model looks."""
+    return F.col("is_filled") & all_present(*INDICATORS) & F.least(*map(is_finite, INDICATORS))
 
 
 def complete_rows(quotes: DataFrame) -> Series:
@@ -53,7 +53,7 @@ def with_scaler(features: Series) -> Series:
     """Give each feature row its symbol's `feature_count` and the scaler fitted on all those rows."""
     minima = {f"_min_{name}": F.min(name) for name in FEATURES}
     maxima = {f"_max_{name}": F.max(name) for name in FEATURES}
-    totals = features.with_totals({"feature_count": F.count("*"), **minima, **maxima})
+    totals = features.with_totals({**minima, **maxima}).with_count("feature_count")
     scaler = {"data_min": F.array(*minima), "data_max": F.array(*maxima)}
     return totals.with_columns(scaler).drop(*minima, *maxima)
 

@@ -55,9 +55,9 @@ def with_indicators(series: Series) -> Series:
     )
 
 
-def indicator_inputs(quotes: DataFrame) -> DataFrame:
-    """The closes of timed quotes, null where they are not finite."""
-    return timed_quotes(quotes).select("symbol", "event_time", finite("close").alias("close"))
+def indicator_inputs(quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The closes of timed quotes, null where they are not finite, after the columns to `keep`."""
+    return timed_quotes(quotes).select(*keep, "symbol", "event_time", finite("close").alias("close"))
 
 
 def quote_indicators(quotes: DataFrame) -> DataFrame:
@@ -80,18 +80,18 @@ def is_settled() -> Column:
 
 
 def revision_inputs(indicators: DataFrame, unseen: DataFrame, starts: DataFrame) -> DataFrame:
-    """The closes from each symbol's first unseen one on, and those needed to warm up. `is_new` marks added ones."""
-    columns = [*starts.columns, "event_time", "close", "is_new"]
+    """The closes from each symbol's first unseen one on, and those needed to warm up."""
+    columns = [*starts.columns, "event_time", "close", "message_id"]
     known = indicators.join(starts, "symbol").where(F.col("seq") > _skipped_count())
-    added = unseen.withColumn("is_new", F.lit(True)).join(starts, "symbol")
-    return known.select(*columns).union(added.select(*columns))
+    return known.select(*columns).union(unseen.join(starts, "symbol").select(*columns))
 
 
 def revised_indicators(inputs: DataFrame) -> DataFrame:
     """The indicator rows for `revision_inputs`, numbered on from the settled ones."""
     series = Series.of(inputs, "symbol", CLOSE_ORDER).with_position("place", start=1)
     revised = with_indicators(series).rows.where(~is_settled())
-    return revised.select("symbol", (_skipped_count() + F.col("place")).alias("seq"), "event_time", "is_new", *FEATURES)
+    seq = (_skipped_count() + F.col("place")).alias("seq")
+    return revised.select("symbol", seq, "event_time", *FEATURES, "message_id")
 
 
 def _skipped_count() -> Column:

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import quotient
-from quoteloom.operators.numbering import number_rows, number_slices
+from quoteloom.operators.numbering import number_groups, number_slices
 from quoteloom.session import parallelism
 
 
@@ -22,11 +23,13 @@ from quoteloom.session import parallelism
 class LongSeries:
     """Numbered rows of long series.
 
-    `Series` admits at most one long series, and a few blocks, per task of the session. That bounds the
-    per-series and per-block tables that are broadcast here, however large the data is.
+    `Series` admits at most one long series, and a few blocks, per task of the session or per 20 million rows.
+    That bounds the per-series and per-block tables that are broadcast here. Numbering leaves the `extents` of
+    the series behind, so positions and counts need no further pass.
     """
 
     numbered: DataFrame
+    extents: pa.Table
     key: str
     block_rows: int
     has_gaps: bool = False
@@ -35,8 +38,8 @@ class LongSeries:
     def of(
         cls, rows: DataFrame, key: str, order: Sequence[Column | str], block_rows: int, drop: Sequence[str] = ()
     ) -> LongSeries:
-        numbered = number_rows(rows, [key, *order], "_row_no", ranges=parallelism(rows.sparkSession), drop=drop)
-        return cls(numbered, key, block_rows)._cut_into_blocks()
+        numbered = number_groups(rows, [key], order, "_row_no", ranges=parallelism(rows.sparkSession), drop=drop)
+        return cls(*numbered, key, block_rows)._cut_into_blocks()
 
     @property
     def rows(self) -> DataFrame:
@@ -52,10 +55,13 @@ class LongSeries:
         return LongSeries.of(self.rows, self.key, order, self.block_rows)
 
     def with_position(self, name: str, start: int) -> LongSeries:
-        series = self._close_gaps().with_totals({"_first_row_no": F.min("_row_no")})
+        series = self._close_gaps()._with_extent("_first_row_no", "first", "min")
         position = F.col("_row_no") - F.col("_first_row_no") + start
         return series.transform(lambda rows: rows.withColumn(name, position).drop("_first_row_no"))
 
+    def with_count(self, name: str) -> LongSeries:
+        return self._close_gaps()._with_extent(name, "count", "sum")
+
     def with_totals(self, aggregates: Mapping[str, Column]) -> LongSeries:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self._look_up(self.numbered.groupBy(self.key).agg(*named), [self.key])
@@ -84,6 +90,11 @@ class LongSeries:
     def _block_window(self) -> WindowSpec:
         return Window.partitionBy("_block", self.key).orderBy("_row_no")
 
+    def _with_extent(self, name: str, column: str, aggregate: str) -> LongSeries:
+        per_series = self.extents.group_by(self.key).aggregate([(column, aggregate)])
+        named = per_series.rename_columns({f"{column}_{aggregate}": name})
+        return self._look_up(self.numbered.sparkSession.createDataFrame(named), [self.key])
+
     def _look_up(self, summary: DataFrame, by: Sequence[str]) -> LongSeries:
         aliases = {name: f"_summary_{name}" for name in by}
         matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
@@ -101,8 +112,8 @@ class LongSeries:
         if not self.has_gaps:
             return self
         index = F.row_number().over(Window.partitionBy("_block").orderBy("_row_no")) - 1
-        numbered = number_slices(self.numbered, F.col("_block"), index, "_row_no")
-        return replace(self, numbered=numbered, has_gaps=False)._cut_into_blocks()
+        numbered, extents = number_slices(self.numbered, [self.key], F.col("_block"), index, "_row_no")
+        return replace(self, numbered=numbered, extents=extents, has_gaps=False)._cut_into_blocks()
 
 
 def _deal_blocks(rows: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def mean_over_folds(fold_metrics: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def last_close_baseline(features: Series) -> DataFrame:
     """Each symbol's holdout errors when every close is predicted by the one before it."""
-    naive = features.with_totals({"feature_count": F.count("*")}).with_neighbours(
+    naive = features.with_count("feature_count").with_neighbours(
         lambda window: {"predicted": F.lag("close").over(window)}, before=1
     )
     holdout = naive.rows.where(~is_training_row()).withColumnRenamed("close", "actual")

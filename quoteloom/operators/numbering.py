@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,38 +22,53 @@ def sort_keys(order: Sequence[Column | str]) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
 
 
-def number_rows(
+class Numbered(NamedTuple):
+    """Numbered rows, and the `first` number and the `count` of each group's rows in each slice."""
+
+    rows: DataFrame
+    extents: pa.Table
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
+    """Add the column `name`, which counts all rows from `start` in `order`."""
+    return number_groups(rows, [], order, name).rows.withColumn(name, F.col(name) + start)
+
+
+def number_groups(
     rows: DataFrame,
+    by: Sequence[str],
     order: Sequence[Column | str],
     name: str,
-    start: int = 0,
     ranges: int | None = None,
     drop: Sequence[str] = (),
-) -> DataFrame:
-    """Add the column `name`, which counts all rows from `start` in `order`, and remove the columns to `drop`.
+) -> Numbered:
+    """Count all rows from 0 in the column `name`, group after group in `order`, and remove the columns to `drop`.
 
     Rows are sorted in ranges, and each range is offset by the sizes of those before it. Ties are broken
     by the partition that a row came from, so a flood of identical rows stays as widely spread as it was
     read. Its place within that partition would spread it further, but may differ when a task is rerun.
     Unless the number of ranges is given, adaptive execution sizes them.
     """
-    keys = [*sort_keys(order), F.col("_origin")]
+    keys = [*sort_keys([*by, *order]), F.col("_origin")]
     traced = rows.withColumn("_origin", F.spark_partition_id())
     spread = traced.repartitionByRange(ranges, *keys) if ranges else traced.repartitionByRange(*keys)
     in_order = spread.sortWithinPartitions(*keys).drop("_origin", *drop)
     index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
-    return number_slices(in_order, F.spark_partition_id(), index + start, name)
+    return number_slices(in_order, by, F.spark_partition_id(), index, name)
 
 
-def number_slices(rows: DataFrame, slice_no: Column, index: Column, name: str) -> DataFrame:
+def number_slices(rows: DataFrame, by: Sequence[str], slice_no: Column, index: Column, name: str) -> Numbered:
     """Add the column `name`: a row's `index` in its slice plus the sizes of all lower-numbered slices.
 
-    The sizes are collected, so the number of slices must follow from the number of tasks rather than from
-    the data. Staging makes sure that they describe the very rows that are numbered, even if an executor is
-    lost in between.
+    The sizes are collected, so the numbers of slices and of groups must be small beside that of the rows.
+    Staging makes sure that they describe the very rows that are numbered, even if an executor is lost in
+    between.
     """
     sliced = stage(rows.withColumns({"_slice": slice_no, name: index}))
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    offsets = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=0)
+    parts = sliced.groupBy("_slice", *by).agg(F.count("*").alias("count"), F.min(name).alias("_index")).toArrow()
+    totals = parts.group_by("_slice").aggregate([("count", "sum")])
+    sizes = dict(zip(totals["_slice"].to_pylist(), totals["count_sum"].to_pylist()))
+    offsets = list(accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=0))
     offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})")[F.col("_slice")]
-    return sliced.withColumn(name, offset + F.col(name)).drop("_slice")
+    extents = parts.append_column("first", pc.add(pa.array(offsets).take(parts["_slice"]), parts["_index"]))
+    return Numbered(sliced.withColumn(name, offset + F.col(name)).drop("_slice"), extents)

@@ -64,7 +64,7 @@ def price_series(quotes: DataFrame, count: int = TOP_SYMBOLS, zone: str = MARKET
 def chart_envelope(quotes: DataFrame, count: int = TOP_SYMBOLS, points: int = 500) -> DataFrame:
     """The same series folded into at most `points` equal stretches each, keeping every extreme."""
     _, series = _leading_series(quotes, count)
-    rows = series.with_position("place").with_totals({"length": F.count("*")}).rows
+    rows = series.with_position("place").with_count("length").rows
     point_no = quotient(F.col("place") * points, F.col("length")).cast("int")
     return rows.groupBy("symbol", point_no.alias("point_no")).agg(
         F.count("*").alias("quote_count"),

@@ -1,6 +1,6 @@
 """Training samples and how they are split.
 
-A sample is a feature row, its target, together with the `STEPS` feature rows before it. Each symbol's
+A sample is a feature row, its target, together with the feature rows before it, usually `STEPS`. Each symbol's
 samples are split in time order: the first `TRAIN_SHARE` train and the rest are the holdout.
 Cross-validation uses expanding folds within the training samples.
 """
@@ -21,37 +21,36 @@ TRAIN_SHARE = 0.8
 
 # Fold 0 is the final fit with its holdout; the others are for cross-validation.
 HOLDOUT_FOLD = 0
-CV_FOLDS = (1, 2, 3)
+FOLD_COUNT = 3
 
 
-def sample_count() -> Column:
-    """How many samples a symbol with `feature_count` rows has."""
-    return F.greatest(F.col("feature_count") - STEPS, F.lit(0))
+def sample_count(steps: Column | int = STEPS) -> Column:
+    """How many samples of `steps` rows a symbol with `feature_count` rows has."""
+    return F.greatest(F.col("feature_count") - steps, F.lit(0))
 
 
-def train_count() -> Column:
+def train_count(steps: Column | int = STEPS) -> Column:
     """How many of them train."""
-    return F.floor(sample_count() * TRAIN_SHARE)
+    return F.floor(sample_count(steps) * TRAIN_SHARE)
 
 
-def is_trainable() -> Column:
+def is_trainable(steps: Column | int = STEPS, fold_count: int = FOLD_COUNT) -> Column:
     """Whether they are enough to give every fold a training and a test sample."""
-    return train_count() > len(CV_FOLDS)
+    return train_count(steps) > fold_count
 
 
-def fold_layout() -> Column:
-    """A generator of `fold`, `train_count` and `test_count` for a symbol with `feature_count` rows.
+def holdout_fold(steps: Column | int = STEPS) -> Column:
+    """A struct of `fold`, `train_count` and `test_count` for the final fit of a symbol with `feature_count` rows.
 
     A fold trains on the first `train_count` samples and tests the `test_count` that follow.
     """
+    return _fold(HOLDOUT_FOLD, train_count(steps), sample_count(steps) - train_count(steps))
 
-    def fold(number: int, trained: Column, tested: Column) -> Column:
-        return F.struct(F.lit(number).alias("fold"), trained.alias("train_count"), tested.alias("test_count"))
 
-    parts = len(CV_FOLDS) + 1
-    part_size = quotient(train_count(), parts)
-    expanding = [fold(number, train_count() - (parts - number) * part_size, part_size) for number in CV_FOLDS]
-    return F.inline(F.array(fold(HOLDOUT_FOLD, train_count(), sample_count() - train_count()), *expanding))
+def expanding_folds(samples: Column, fold_count: int = FOLD_COUNT) -> list[Column]:
+    """Such structs for cross-validation on that many `samples`. The folds test equal parts that end with the last."""
+    part_size = quotient(samples, fold_count + 1)
+    return [_fold(fold_count - later, samples - (later + 1) * part_size, part_size) for later in range(fold_count)]
 
 
 def build_samples(features: Series) -> DataFrame:
@@ -75,8 +74,9 @@ def build_samples(features: Series) -> DataFrame:
 
 def fold_periods(features: Series) -> DataFrame:
     """The folds of every trainable symbol, with the times at which training ends and testing runs."""
-    counted = features.with_totals({"feature_count": F.count("*")}).rows.where(is_trainable())
-    folds = counted.select("symbol", "event_time", (F.col("feature_no") - STEPS).alias("sample_no"), fold_layout())
+    counted = features.with_count("feature_count").rows.where(is_trainable())
+    layout = F.inline(F.array(holdout_fold(), *expanding_folds(train_count())))
+    folds = counted.select("symbol", "event_time", (F.col("feature_no") - STEPS).alias("sample_no"), layout)
     first_test = F.col("train_count")
     bounds = {
         "train_end": first_test - 1,
@@ -110,9 +110,9 @@ def readiness(quotes: DataFrame, requested: DataFrame) -> DataFrame:
     )
 
 
-def is_training_row() -> Column:
+def is_training_row(steps: Column | int = STEPS) -> Column:
     """Whether a feature row is input or target of a training sample."""
-    return F.col("feature_no") < train_count() + STEPS
+    return F.col("feature_no") < train_count(steps) + steps
 
 
 def scaler_leakage(features: Series) -> DataFrame:
@@ -121,7 +121,7 @@ def scaler_leakage(features: Series) -> DataFrame:
     A scaler fitted on all rows knows the test period's extremes. `range_share` is the part of its range
     that the training rows alone would have given.
     """
-    counted = features.with_totals({"feature_count": F.count("*")})
+    counted = features.with_count("feature_count")
     trained = {name: F.when(is_training_row(), F.col(name)) for name in FEATURES}
     minima = {f"train_min_{name}": F.min(value) for name, value in trained.items()}
     maxima = {f"train_max_{name}": F.max(value) for name, value in trained.items()}
@@ -141,3 +141,7 @@ def scaler_leakage(features: Series) -> DataFrame:
 
     per_symbol = rows.groupBy("symbol").agg(F.array(*map(leakage, FEATURES)).alias("features"))
     return per_symbol.select("symbol", F.inline("features"))
+
+
+def _fold(number: int, trained: Column, tested: Column) -> Column:
+    return F.struct(F.lit(number).alias("fold"), trained.alias("train_count"), tested.alias("test_count"))

@@ -23,6 +23,9 @@ from quoteloom.session import parallelism
 SPLIT_ROWS = "spark.quoteloom.series.splitRows"
 DEFAULT_SPLIT_ROWS = 250_000
 
+# Above that, a series with more rows than this is split even if it is less than a task's fair share.
+MAX_WHOLE_ROWS = 20_000_000
+
 # Blocks are smaller than a task's fair share so that even a barely long series spreads out.
 _BLOCKS_PER_TASK = 8
 
@@ -98,6 +101,11 @@ class Series:
         position = F.row_number().over(self._window).cast("long") + (start - 1)
         return self._advance(self.short.withColumn(name, position), lambda long: long.with_position(name, start))
 
+    def with_count(self, name: str) -> Series:
+        """Add the column `name`: the number of rows in a row's series."""
+        short = self.short.withColumn(name, F.count("*").over(Window.partitionBy(self.key)))
+        return self._advance(short, lambda long: long.with_count(name))
+
     def with_totals(self, aggregates: Mapping[str, Column]) -> Series:
         """Add aggregates over a row's whole series as new columns."""
         whole = Window.partitionBy(self.key)
@@ -141,19 +149,23 @@ def last_rows(rows: DataFrame, key: str, order: Sequence[str], count: int) -> Da
 
 
 def _find_long_series(rows: DataFrame, key: str, sizes: Mapping[Hashable, int] | None) -> tuple[list, int]:
-    """The keys of the series that exceed a task's fair share of the rows, and that limit."""
+    """The keys of the series that exceed a task's fair share of the rows or the ceiling, and that limit."""
     split_rows = int(rows.sparkSession.conf.get(SPLIT_ROWS, str(DEFAULT_SPLIT_ROWS)))
     sizes, total = _count_largest(rows, key, split_rows) if sizes is None else (sizes, sum(sizes.values()))
-    limit = max(split_rows, total // parallelism(rows.sparkSession))
+    limit = max(split_rows, min(total // parallelism(rows.sparkSession), MAX_WHOLE_ROWS))
     return [value for value, size in sizes.items() if size > limit], limit
 
 
 def _count_largest(rows: DataFrame, key: str, above: int) -> tuple[dict[Hashable, int], int]:
     """The sizes of the largest series with more than `above` rows and, if there are any, the total of all.
 
-    Fewer series than there are tasks can exceed a fair share, so no more than that are collected.
+    Fewer series than there are tasks can exceed a fair share, so no more than that are collected, unless
+    they all exceed the ceiling.
     """
     total = Observation()
     sizes = rows.groupBy(key).agg(F.count("*").alias("size")).observe(total, F.sum("size").alias("rows"))
-    largest = sizes.where(F.col("size") > above).orderBy(F.desc("size")).take(parallelism(rows.sparkSession))
+    tasks = parallelism(rows.sparkSession)
+    largest = sizes.where(F.col("size") > above).orderBy(F.desc("size")).take(tasks)
+    if len(largest) == tasks and largest[-1]["size"] > MAX_WHOLE_ROWS:
+        largest = rows.groupBy(key).count().where(F.col("count") > max(above, MAX_WHOLE_ROWS)).collect()
     return dict(largest), total.get["rows"] if largest else 0

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import SECOND, micros, period_start, utc_date
+from quoteloom.functions.times import SECOND, folder_date, micros, period_start, utc_date
 
 # Up to this many dates become time ranges, by which a scan can skip files. More would bloat the filter.
 _MAX_RANGES = 64
@@ -19,7 +19,7 @@ _MAX_RANGES = 64
 
 @dataclass(frozen=True)
 class DailySpans:
-    """For each ISO date in UTC, the start and end of a stretch within it, in epoch microseconds.
+    """For each ISO date under which quotes are filed, the start and end of a stretch within it, in epoch microseconds.
 
     One range per date, rather than one overall, keeps a stray quote from 1970 from covering all history.
     """
@@ -30,7 +30,7 @@ class DailySpans:
     def of(cls, quotes: DataFrame, grain: timedelta = SECOND) -> DailySpans:
         """From the first to the last of each date's timed quotes, widened to whole periods of `grain`."""
         period = F.unix_micros(period_start("event_time", grain))
-        days = quotes.groupBy(utc_date("event_time").alias("date")).agg(F.min(period), F.max(period))
+        days = quotes.groupBy(filing_date().alias("date")).agg(F.min(period), F.max(period))
         found = days.withColumn("date", F.col("date").cast("string")).collect()
         return cls({date: (first, last + micros(grain)) for date, first, last in found})
 
@@ -43,7 +43,7 @@ class DailySpans:
         """All the quotes that lie within a span, and as few others as a simple filter allows."""
         recent = [(start, end) for start, end in self.bounds.values() if start >= 0]
         if len(recent) > _MAX_RANGES:
-            return quotes.where(utc_date("event_time").cast("string").isin(*self.bounds))
+            return quotes.where(filing_date().cast("string").isin(*self.bounds))
         ranges = [~_is_before(start) & _is_before(end) for start, end in recent]
         if len(recent) < len(self.bounds):
             # Times before 1970 share one range: Parquet filters misplace the days that the calendar of 1582 skipped.
@@ -51,5 +51,10 @@ class DailySpans:
         return quotes.where(reduce(operator.or_, ranges, F.lit(False)))
 
 
+def filing_date() -> Column:
+    """The folder date of a quote's `event_time` in UTC. There are fewer than 50,000 of them."""
+    return folder_date(utc_date("event_time"))
+
+
 def _is_before(epoch_micros: int) -> Column:
     return F.col("event_time") < F.timestamp_micros(F.lit(epoch_micros))

@@ -108,7 +108,7 @@ FEATURE_ROWS = f"""timed AS (
            {FEATURE_LIST}, greatest(count(*) OVER (PARTITION BY symbol) - 20, 0) AS sample_count,
            sample_count * 4 // 5 AS train_count
     FROM ({with_indicators("timed", 'event_time, close, open, high, low, volume, previous_close, "timestamp"')})
-    WHERE {" AND ".join(f'"{name}" IS NOT NULL' for name in ("timestamp", *NUMBER_FIELDS, *INDICATORS))}
+    WHERE "timestamp" IS NOT NULL AND {" AND ".join(f'isfinite("{name}")' for name in (*NUMBER_FIELDS, *INDICATORS))}
 )"""
 
 STORED_AND_NEW = f"""stored_and_new AS (

@@ -39,7 +39,7 @@ def refresh_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     recomputed.
     """
     stored = read_table(spark, data_dir, "stored_quotes")
-    delivery = decode_closes(read_table(spark, data_dir, "quote_messages"))
+    delivery = decode_closes(read_table(spark, data_dir, "quote_messages"), keep=["message_id"])
     return refresh.refresh_indicators(stored, delivery, new_folder(spark, "indicators"))
 
 

@@ -64,7 +64,9 @@ _MARKED = f"""kept AS (
     FROM decoded WHERE event_time IS NOT NULL
 ), marked AS (
     SELECT *, max(event_time) OVER (ORDER BY arrival RANGE BETWEEN UNBOUNDED PRECEDING
-                                    AND INTERVAL 1 MINUTE PRECEDING) AS mark
+                                    AND INTERVAL 1 MINUTE PRECEDING) AS mark,
+           max(event_time) OVER (ORDER BY arrival RANGE BETWEEN UNBOUNDED PRECEDING
+                                 AND INTERVAL 2 MINUTE PRECEDING) AS older_mark
     FROM kept
 )"""
 
@@ -74,7 +76,7 @@ SELECT DISTINCT ON (window_end, symbol, arrival)
        window_end - INTERVAL 5 MINUTE AS window_start, window_end, symbol,
        CAST(dense_rank() OVER so_far AS INTEGER) AS update_no, arrival + INTERVAL 1 MINUTE AS shown_at,
        count(*) OVER so_far AS quote_count, avg(close) OVER so_far AS moving_avg
-FROM marked WHERE mark IS NULL OR window_end > mark - INTERVAL 1 MINUTE
+FROM marked WHERE older_mark IS NULL OR window_end > older_mark - INTERVAL 1 MINUTE
 WINDOW so_far AS (PARTITION BY window_end, symbol ORDER BY arrival)
 """
 

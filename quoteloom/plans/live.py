@@ -111,7 +111,7 @@ def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     Features are built exactly as for training. A forecast needs 20 feature rows and never uses a later quote.
     """
     models = read_table(spark, data_dir, "saved_models")
-    return _work_off(spark, data_dir, enrichment.start_forecasts, models=models).drop("batch_no")
+    return _work_off(spark, data_dir, enrichment.start_forecasts, models=models).drop("batch_no", "message_id")
 
 
 def _work_off(

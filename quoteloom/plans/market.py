@@ -27,7 +27,7 @@ def refresh_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     Only touched windows are recomputed, and no stored quote counts twice. `outcome` says whether a window was
     kept, updated or inserted.
     """
-    delivery = decode_closes(read_table(spark, data_dir, "quote_messages"))
+    delivery = decode_closes(read_table(spark, data_dir, "quote_messages"), keep=["message_id"])
     return refresh_averages(read_table(spark, data_dir, "stored_quotes"), delivery, new_folder(spark, "averages"))
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.forecasting import presets, scoring
+from quoteloom.forecasting.training import TrainingSettings
 from quoteloom.jobs import simple_models
 from quoteloom.jobs.training import TrainingRun
 from quoteloom.operators.quotes import distinct_symbols, retrain_symbols
@@ -55,6 +58,15 @@ def select_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training_run(spark, data_dir).select_presets()
 
 
+def tune_sequence_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each listed symbol's network does in five folds when it sees 10, 20 or 30 quotes, and which is best.
+
+    All lengths predict the same closes, so their errors compare. Each fold keeps its learning curve.
+    """
+    run = replace(_training_run(spark, data_dir), settings=TrainingSettings(fold_count=5))
+    return run.tune_sequence_length([10, 20, 30])
+
+
 def retrain_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on from the saved networks that are due, and report which were replaced.
 

@@ -48,7 +48,10 @@ SAVED_LAYERS = "array<struct<kind string, units int, activation string, {}>>".fo
     ", ".join(f"{name} array<double>" for name in WEIGHT_FIELDS)
 )
 
-SAVED_MODELS = f"model_id bigint, symbol string, kind string, preset string, {SCALER}, layers {SAVED_LAYERS}"
+# `sequence_length` is the number of feature rows that a model reads. It may be absent if that is the usual one.
+SAVED_MODELS = (
+    f"model_id bigint, symbol string, kind string, preset string, {SCALER}, layers {SAVED_LAYERS}, sequence_length int"
+)
 
 # The tables of a data folder, each stored as NAME.parquet.
 TABLES = {

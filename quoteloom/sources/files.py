@@ -57,17 +57,25 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name. Raises `FileExistsError` if that name is taken."""
-    system, source = locate(spark, draft)
-    _, target = locate(spark, path)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, old_path: str, new_path: str) -> None:
+    """Rename a file or folder, never over another."""
+    system, source = locate(spark, old_path)
+    _, target = locate(spark, new_path)
     if system.exists(target):
-        raise FileExistsError(path)
+        raise FileExistsError(new_path)
+    system.mkdirs(target.getParent())
     if not system.rename(source, target):
-        raise OSError(f"could not rename {draft} to {path}")
+        raise OSError(f"could not rename {old_path} to {new_path}")
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options: str
+) -> DataFrame:
     """A Parquet file or folder as a stream. Without `files_per_batch`, a backlog is read as one batch."""
-    reader = prepare(spark).readStream.schema(schema)
+    reader = prepare(spark).readStream.schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     system, location = locate(spark, path)

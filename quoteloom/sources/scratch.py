@@ -61,11 +61,14 @@ def scope() -> Iterator[None]:
             _releases.reset(token)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as read from shared storage, without their lineage."""
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once and return them as read from shared storage, without their lineage.
+
+    With `partition_by`, a filter on that column reads only the rows that it keeps.
+    """
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
+from quoteloom.functions.times import DateRange, from_utc_text
 from quoteloom.session import parallelism, prepare
 from quoteloom.sources.files import stream_parquet
 from quoteloom.sources.versioned import VersionedTable
@@ -31,7 +33,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of `schemas.TABLES` from a data folder."""
-    return read_path(spark, table_path(data_dir, name), schemas.TABLES[name])
+    path = table_path(data_dir, name)
+    return read_quotes(spark, path) if name == "stored_quotes" else read_path(spark, path, schemas.TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,19 +42,48 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def read_quotes(spark: SparkSession, store: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    """Read the quote store. `symbols` is pushed down to the scan; no list or an empty one means all.
+def read_quotes(
+    spark: SparkSession, store: str, symbols: Sequence[str] | None = None, dates: DateRange | None = None
+) -> DataFrame:
+    """Read the quote store. `symbols` and `dates` are pushed down to the scan; no list or an empty one means all.
 
-    A compacted store gives each quote as often as it was stored, so compaction changes no timed result.
+    A compacted store gives each quote as often as it was stored, so compaction changes no timed result. Times
+    that were stored as text or without a zone are converted.
     """
-    quotes = read_path(spark, store, schemas.QUOTES)
+    quotes = with_typed_times(_read_store(spark, store))
     if symbols:
         quotes = quotes.where(F.col("symbol").isin(*symbols))
+    if dates:
+        quotes = quotes.where(dates.holds_time("event_time"))
+        quotes = quotes.where(dates.holds_date("utc_date")) if "utc_date" in quotes.columns else quotes
     if "copies" in quotes.columns:
         quotes = _unfold_copies(quotes)
     return quotes.select(*schemas.QUOTE_COLUMNS)
 
 
+def with_typed_times(stored: DataFrame) -> DataFrame:
+    """Make `event_time` an instant, and fill in the quote columns that are absent.
+
+    Text and zoneless times count as UTC, and unreadable text is null. An absent `timestamp` follows from the
+    time, and other absent columns are null.
+    """
+    if dict(stored.dtypes)["event_time"] != "timestamp":
+        stored = stored.withColumn("event_time", from_utc_text(F.col("event_time").cast("string")))
+    fallbacks = {name: F.lit(None).cast(kind) for name, kind in schemas.MESSAGE_FIELDS.items()}
+    fallbacks["timestamp"] = F.unix_millis("event_time")
+    return stored.withColumns({name: value for name, value in fallbacks.items() if name not in stored.columns})
+
+
+def _read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The store with the columns that its files have. One without files has the usual ones."""
+    try:
+        return read_path(spark, store)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_path(spark, store, schemas.QUOTES)
+
+
 def _unfold_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row `copies` times. A row with very many is first cut into lots, which spread over tasks."""
     copies, lot = F.col("copies"), F.lit(COPIES_PER_LOT)

@@ -8,8 +8,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import schemas
@@ -19,6 +20,9 @@ from quoteloom.sources import files
 # A Kafka record's id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 16
 
+_PUBLICATION = "publication="
+_IN_SUBFOLDERS = {"recursiveFileLookup": "true"}
+
 
 class Topic(ABC):
     """An append-only sequence of unkeyed messages."""
@@ -32,35 +36,54 @@ class Topic(ABC):
         """The messages as a stream. Each query on it keeps its position in its own checkpoint."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame) -> None:
-        """Append one message for each row's binary `value`."""
+    def publish(self, messages: DataFrame, key: str | None = None) -> None:
+        """Append one message for each row's binary `value`. `key` names this publication."""
+
+    def has_published(self, spark: SparkSession, key: str) -> bool:
+        """Whether the topic can tell that it holds the publication `key`."""
+        return False
 
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """A topic kept as Parquet at `path`. Without `files_per_batch`, a backlog is read as one batch."""
+    """A topic kept as Parquet at `path`. Without `files_per_batch`, a backlog is read as one batch.
+
+    Each publication is a subfolder that appears all at once. Its name holds the next free message id and its
+    key, so that a publisher, of which there is one at a time, needs to read no earlier message.
+    """
 
     path: str
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return prepare(spark).read.schema(schemas.MESSAGES).parquet(self.path)
+        return prepare(spark).read.schema(schemas.MESSAGES).options(**_IN_SUBFOLDERS).parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return files.stream_parquet(spark, self.path, schemas.MESSAGES, self.files_per_batch)
+        return files.stream_parquet(spark, self.path, schemas.MESSAGES, self.files_per_batch, **_IN_SUBFOLDERS)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, key: str | None = None) -> None:
+        spark, draft, written = messages.sparkSession, uuid4().hex, Observation()
+        first_id = self._next_id(spark)
         records = messages.select(
-            (F.monotonically_increasing_id() + self._next_id(messages.sparkSession)).alias("message_id"),
+            (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.spark_partition_id().alias("topic_partition"),
             F.current_timestamp().alias("broker_time"),
             "value",
         )
-        records.write.mode("append").parquet(self.path)
+        next_id = F.coalesce(F.max("message_id") + 1, F.lit(first_id)).alias("next_id")
+        records.observe(written, next_id).write.parquet(f"{self.path}/_drafts/{draft}")
+        name = f"{_PUBLICATION}{written.get['next_id']:019d}_{key or draft}"
+        files.publish(spark, f"{self.path}/_drafts/{draft}", f"{self.path}/{name}")
+
+    def has_published(self, spark: SparkSession, key: str) -> bool:
+        return files.last_match(spark, f"{self.path}/{_PUBLICATION}*_{key}") is not None
 
     def _next_id(self, spark: SparkSession) -> int:
+        if latest := files.last_match(spark, f"{self.path}/{_PUBLICATION}*"):
+            return int(latest.removeprefix(_PUBLICATION).partition("_")[0])
         if not files.exists(spark, self.path):
             return 0
+        # Only the first publication into a folder that was filled by other means has to look at its messages.
         return self.read(spark).agg(F.coalesce(F.max("message_id") + 1, F.lit(0))).first()[0]
 
 
@@ -93,7 +116,7 @@ class KafkaTopic(Topic):
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(prepare(spark).readStream.load(format="kafka", **self.source_options))
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, key: str | None = None) -> None:
         messages.select("value").write.save(format="kafka", **self.sink_options)
 
 

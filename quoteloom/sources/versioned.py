@@ -4,22 +4,30 @@ Overwriting Parquet in place deletes the old rows before the new ones are safe.
 a new folder, and a small version file, created last, lists the folders that make up the table. A job that
 stops half-way therefore leaves the earlier version intact. Nothing is deleted, and a table has one writer
 at a time.
+
+The folders lie in `_data`, where plain Parquet readers do not look, so these never see a superseded row.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Container, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quoteloom.functions.times import STRAY_DATES, folder_date
 from quoteloom.sources import files
 from quoteloom.sources.scratch import cached, lookup_table, stage
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_STRAY_FOLDERS = {str(day) for day in STRAY_DATES}
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -33,8 +41,11 @@ class _Version:
 class VersionedTable:
     """The table at `path`.
 
-    With `date_column`, which must hold non-null dates, rows lie in one folder per date and updates
-    rewrite only the dates that they touch.
+    With `date_column`, rows lie in one folder per `folder_date`, and updates rewrite only the dates that
+    they touch.
+
+    A `plain` table moves its current folders into `data`, so that any Parquet reader finds them at `path`.
+    As with any plain folder, a read that overlaps an update can then fail, or come up short.
 
     With `tag`, a write marks its version, and changes nothing if the latest version bears that mark
     already. Streams use this to make the replay of their last batch harmless.
@@ -44,16 +55,23 @@ class VersionedTable:
     path: str
     date_column: str | None = None
     tag: str | None = None
+    plain: bool = False
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self._latest_name() is not None
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+    def version(self) -> int:
+        """The number of completed writes."""
+        return self._current().number
+
+    def dates(self) -> set[str | None]:
+        """The ISO dates that have a folder."""
+        return set(map(_date_of, self._current().folders))
+
+    def read(self, dates: Container[str | None] | None = None) -> DataFrame:
         """The rows of the latest version, optionally only those of some ISO dates."""
-        version = self._latest()
-        if version is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
+        version = self._current()
         folders = [folder for folder in version.folders if dates is None or _date_of(folder) in dates]
         return self._scan(folders, StructType.fromJson(version.schema))
 
@@ -61,16 +79,18 @@ class VersionedTable:
         """Gather each date's rows into few tasks, so that a write leaves few files of an even size."""
         return rows.hint("rebalance", self.date_column) if self.date_column else rows
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Make `rows` the whole table and return them as written.
+    def replace(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, dates: Container[str] | None = None
+    ) -> DataFrame:
+        """Make `rows` the whole table, or all that it holds for some ISO `dates`, and return them as written.
 
         `check` sees the written rows before any reader can, and refuses them by raising.
         """
-        return self._commit(rows, keep=lambda folder: False, check=check)
+        return self._commit(rows, keep=lambda folder: dates is not None and _date_of(folder) not in dates, check=check)
 
     def replace_dates(self, dates: Collection[str], rows: DataFrame) -> None:
         """Put `rows`, which must lie within these ISO dates, in place of all that the dates held."""
-        self._commit(self.into_files(rows), keep=lambda folder: _date_of(folder) not in dates)
+        self.replace(self.into_files(rows), dates=dates)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table and return them as written."""
@@ -84,7 +104,7 @@ class VersionedTable:
             self.replace(combine(self.read(), rows))
         else:
             with cached(rows):
-                found = rows.select(F.col(self.date_column).cast("string")).distinct().collect()
+                found = rows.select(folder_date(self.date_column).cast("string")).distinct().collect()
                 dates = {date for (date,) in found}
                 self.replace_dates(dates, combine(self.read(dates), rows))
 
@@ -92,7 +112,8 @@ class VersionedTable:
         """Insert `rows` in place of all rows that share their non-null `keys` and their date."""
 
         def prefer_new(old: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(old.join(lookup_table(new.select(*keys).distinct()), list(keys), "left_anti"))
+            others = old.join(lookup_table(new.select(*keys).distinct()), list(keys), "left_anti")
+            return new.unionByName(others, allowMissingColumns=True)
 
         if self.exists():
             self.merge(stage(rows), prefer_new)
@@ -122,6 +143,10 @@ class VersionedTable:
 
     @property
     def _data_folder(self) -> str:
+        return f"{self.path}/_data"
+
+    @property
+    def _plain_folder(self) -> str:
         return f"{self.path}/data"
 
     def _latest_name(self) -> str | None:
@@ -131,6 +156,12 @@ class VersionedTable:
         name = self._latest_name()
         return self._load(name) if name else None
 
+    def _current(self) -> _Version:
+        version = self._latest()
+        if version is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return version
+
     def _load(self, name: str) -> _Version:
         return _Version(**json.loads(files.read_text(self.spark, f"{self._version_folder}/{name}")))
 
@@ -142,34 +173,60 @@ class VersionedTable:
         if self.tag is not None and self.tag == previous.tag:
             return self._scan([], rows.schema)
         added = self._write(rows)
-        written = self._scan(added, rows.schema)
         if check:
-            check(written)
+            check(self._scan(added, rows.schema))
         folders = [*filter(keep, previous.folders), *added]
         version = _Version(previous.number + 1, rows.schema.jsonValue(), folders, self.tag)
         version_file = f"{self._version_folder}/{version.number:012d}.json"
         files.create_text(self.spark, version_file, json.dumps(asdict(version)))
-        return written
+        if self.plain:
+            self._show(folders)
+        return self._scan(added, rows.schema)
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write_id=w{uuid4().hex}"
         path = f"{self._data_folder}/{folder}"
-        rows.write.parquet(path, partitionBy=self.date_column)
         if self.date_column is None:
+            rows.write.parquet(path)
             return [folder]
+        day, filed = F.col(self.date_column), folder_date(self.date_column)
+        rows = rows.withColumns({"stray_date": F.when(day != filed, day), self.date_column: filed})
+        rows.write.parquet(path, partitionBy=self.date_column)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
+    def _show(self, folders: Collection[str]) -> None:
+        """Let plain readers see exactly `folders`. The old ones leave first, so no row is ever there twice."""
+        shown = files.list_names(self.spark, self._plain_folder)
+        if self.date_column:
+            inside = {write: files.list_names(self.spark, f"{self._plain_folder}/{write}") for write in shown}
+            shown = [f"{write}/{name}" for write, names in inside.items() for name in names]
+        for folder in set(shown).difference(folders):
+            files.move(self.spark, f"{self._plain_folder}/{folder}", f"{self._data_folder}/{folder}")
+        for folder in set(folders).difference(shown):
+            files.move(self.spark, f"{self._data_folder}/{folder}", f"{self._plain_folder}/{folder}")
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", self._data_folder)
-        return reader.parquet(*(f"{self._data_folder}/{folder}" for folder in folders)).select(*schema.names)
+        """Read `folders` wherever each lies now, and give stray rows their own date back."""
+        is_plain, groups = files.exists(self.spark, self._plain_folder), defaultdict(list)
+        for folder in folders:
+            is_shown = is_plain and files.exists(self.spark, f"{self._plain_folder}/{folder}")
+            stray_column = folder.partition("/")[2].partition("=")[0] if _date_of(folder) in _STRAY_FOLDERS else None
+            groups[self._plain_folder if is_shown else self._data_folder, stray_column].append(folder)
+        scans = []
+        for (base, stray_column), members in groups.items():
+            reader = self.spark.read.schema(StructType([*schema]).add("stray_date", "date")).option("basePath", base)
+            rows = reader.parquet(*(f"{base}/{folder}" for folder in members))
+            if stray_column:
+                rows = rows.withColumn(stray_column, F.coalesce("stray_date", stray_column))
+            scans.append(rows.select(*schema.names))
+        return reduce(DataFrame.union, scans) if scans else self.spark.read.schema(schema).parquet()
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the table at `path` and return them as read back."""
-    return VersionedTable(rows.sparkSession, path).replace(rows)
+    """Make `rows` the plain table at `path` and return them as read back."""
+    return VersionedTable(rows.sparkSession, path, plain=True).replace(rows)
 
 
-def _date_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _date_of(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_FOLDER else value

@@ -12,6 +12,7 @@ from quoteloom.functions.times import MINUTE
 from quoteloom.operators.averages import LATENESS, WINDOW, running_window_average
 from quoteloom.operators.messages import decode_closes
 from quoteloom.operators.quotes import finite_quotes
+from quoteloom.streaming.batches import Batch
 from quoteloom.streaming.runner import StreamRunner
 
 
@@ -64,5 +65,12 @@ def number_updates(feed: DataFrame) -> DataFrame:
 
 def _start_feed(averages: DataFrame, feed: str | None, runner: StreamRunner) -> StreamingQuery:
     if feed is None:
-        return runner.start(averages.writeStream.outputMode("update").format("console").option("truncate", False))
+        return runner.start_batches(averages, _print_batch, mode="update")
     return runner.start_batches(averages, lambda batch: batch.append(batch.rows, feed), mode="update")
+
+
+def _print_batch(batch: Batch) -> None:
+    """Print every row, fetching one partition at a time. Spark's console sink would gather all and show twenty."""
+    print(f"Batch {batch.number}", "\t".join(batch.rows.columns), sep="\n")
+    for row in batch.rows.select(*(F.col(name).cast("string") for name in batch.rows.columns)).toLocalIterator():
+        print(*("null" if value is None else value for value in row), sep="\t")

@@ -1,112 +1,132 @@
 """Indicators and forecasts for quotes as they arrive.
 
-Each symbol's last few rows are carried from batch to batch in a folder beside the checkpoint, and every
-batch runs through the same operators as stored history. Keyed state would instead send all of a hot
-symbol's backlog through one task.
+A batch is joined by the earlier quotes around it, which `QuoteHistory` keeps beside the checkpoint, and runs
+through the same operators as stored history. Keyed state would instead send all of a hot symbol's backlog
+through one task.
 
-With `reorder`, a quote waits until its batch reaches that much further in event time, so that quotes
-delayed by less still find their place. A quote that belongs before one already written is late. Its own
-look-back is gone, so it gets null indicators and no forecast, but later quotes still look back on it.
+No quote waits or is dropped. One that arrives after its successors gets its true look-back, and later
+arrivals look back on it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.forecasting.scoring import best_models, forecast_next_closes
-from quoteloom.functions.times import micros
-from quoteloom.operators.features import FEATURE_COLUMNS, feature_inputs, is_complete
+from quoteloom.forecasting.scoring import best_models, forecast_next_closes, longest_sequence
+from quoteloom.operators.features import feature_inputs, is_complete
 from quoteloom.operators.indicators import WARM_UP, with_indicators
 from quoteloom.operators.messages import decode_closes, decode_quotes
 from quoteloom.operators.quotes import QUOTE_ORDER, finite_quotes, only_symbols
-from quoteloom.operators.samples import STEPS
-from quoteloom.operators.series import Series, last_rows
-from quoteloom.schemas import FEATURES, INDICATORS
+from quoteloom.operators.series import Series
+from quoteloom.operators.spans import DailySpans
+from quoteloom.schemas import FEATURES, SAVED_MODELS
 from quoteloom.sources.scratch import cached, lookup_table, stage
+from quoteloom.sources.tables import read_path
 from quoteloom.streaming.batches import Batch, CarriedRows
+from quoteloom.streaming.history import QuoteHistory
 from quoteloom.streaming.runner import StreamRunner
 
+_FORECAST_COLUMNS = ["symbol", "feature_no", "model_id", "event_time", "close", "next_close", "message_id"]
+
 
-def start_indicators(
-    messages: DataFrame, output: str, runner: StreamRunner, reorder: timedelta | None = None
-) -> StreamingQuery:
-    """Append every quote with a finite close to the folder `output`, with its five indicators."""
-    history = CarriedRows(f"{runner.checkpoint}/recent_quotes")
+def start_indicators(messages: DataFrame, output: str, runner: StreamRunner, revise: bool = False) -> StreamingQuery:
+    """Append every quote with a finite close to the folder `output`, with its five indicators.
+
+    With `revise`, a written quote is appended again whenever a late one lands in its look-back, so that its last
+    row is always right. Each row then has a `reason`: 'in_order', 'late' or 'revised'.
+    """
+    history = QuoteHistory(runner.checkpoint, ["event_time", "message_id"])
 
     def enrich(batch: Batch) -> None:
-        with _due_quotes(batch, batch.rows, history, ["event_time", "message_id"], reorder) as due:
-            batch.append(due.rows.select("message_id", "symbol", "event_time", *FEATURES), output)
+        quotes = _enriched(batch, batch.rows, history, WARM_UP, weight=F.lit(1))
+        due = quotes.where(F.col("reason").isNotNull()).select("message_id", "symbol", "event_time", *FEATURES, "reason")
+        batch.append(due if revise else due.where(F.col("reason") != "revised").drop("reason"), output)
 
     return runner.start_batches(finite_quotes(decode_closes(messages, keep=["message_id"])), enrich)
 
 
-def start_forecasts(
-    messages: DataFrame, output: str, runner: StreamRunner, models: DataFrame, reorder: timedelta | None = None
-) -> StreamingQuery:
-    """Append to `output` the `next_close` that a symbol's best model expects after each feature row."""
-    serving = best_models(models)
-    history = CarriedRows(f"{runner.checkpoint}/recent_quotes")
-    recent_features = CarriedRows(f"{runner.checkpoint}/recent_features")
+def start_forecasts(messages: DataFrame, output: str, runner: StreamRunner, models: DataFrame | str) -> StreamingQuery:
+    """Append to `output` the `next_close` that a symbol's best model expects after each feature row, once.
+
+    `models` may be the path of a table, which each batch then opens anew. `feature_no` runs on in the order in
+    which forecasts are written, so a late quote gets the next free number.
+    """
+    history = QuoteHistory(runner.checkpoint, [*QUOTE_ORDER, "message_id"])
+    numbers = CarriedRows(f"{runner.checkpoint}/next_feature_nos")
 
     def forecast(batch: Batch) -> None:
-        with _due_quotes(batch, only_symbols(batch.rows, serving), history, QUOTE_ORDER, reorder) as due:
-            features = due.where(is_complete()).with_position("feature_no").rows.select(*FEATURE_COLUMNS)
-            if batch.number > 0:
-                features = _continue_features(recent_features.receive(batch, features), features)
-            features = stage(features)
-        columns = ["symbol", "feature_no", "model_id", "event_time", "close", "next_close"]
-        batch.append(forecast_next_closes(features, serving).select(*columns), output)
-        recent_features.hand_on(batch, last_rows(features, "symbol", ["feature_no"], STEPS - 1))
-
-    return runner.start_batches(feature_inputs(decode_quotes(messages)), forecast)
-
-
-@contextmanager
-def _due_quotes(
-    batch: Batch, arrivals: DataFrame, history: CarriedRows, order: Sequence[str], reorder: timedelta | None
-) -> Iterator[Series]:
-    """Yield the quotes whose turn has come, with their indicators, and hand the history on."""
-    arrivals = arrivals.withColumn("is_written", F.lit(False))
-    is_written = F.col("is_written")
-    with cached(arrivals):
-        quotes = arrivals.unionByName(history.receive(batch, arrivals))
-        is_due = is_written | _has_waited(arrivals, reorder)
-        recent = last_rows(quotes.where(is_due), "symbol", order, WARM_UP).withColumn("is_written", F.lit(True))
-        history.hand_on(batch, recent.unionByName(quotes.where(~is_due)))
-
-        # A resent quote goes after its written twin, so that it is not mistaken for a late one.
-        series = Series.of(quotes.where(is_due), "symbol", [*order, F.desc("is_written")])
-        enriched = with_indicators(series)
+        serving = best_models(read_path(batch.spark, models, SAVED_MODELS) if isinstance(models, str) else models)
+        reach = longest_sequence(serving) - 1
+        # A late quote may cost each of the quotes that look back on it their indicators.
+        weight = F.when(F.col("reason") == "late", -WARM_UP).otherwise(is_complete().cast("int"))
+        quotes = _enriched(batch, only_symbols(batch.rows, serving), history, reach + WARM_UP, weight)
+        features = _features_near_changes(quotes, history, reach)
+        forecasts = forecast_next_closes(features, serving, keep=["message_id", "is_new", "is_due"]).where("is_due")
+        forecasts = stage(forecasts.select(*_FORECAST_COLUMNS, "is_new"))
+        earlier = numbers.receive(batch, _next_numbers(forecasts))
         if batch.number > 0:
-            enriched = _without_late_indicators(enriched)
-        yield enriched.where(~is_written)
+            forecasts = stage(_numbered_on(_unwritten(batch, forecasts, output), earlier))
+        batch.append(forecasts.select(*_FORECAST_COLUMNS), output)
+        latest = _next_numbers(forecasts).union(earlier).groupBy("symbol").agg(F.max("next_no").alias("next_no"))
+        numbers.hand_on(batch, latest)
+
+    keep = ["message_id"]
+    return runner.start_batches(feature_inputs(decode_quotes(messages, keep), keep), forecast)
+
+
+def _enriched(batch: Batch, arrivals: DataFrame, history: QuoteHistory, depth: int, weight: Column) -> DataFrame:
+    """The arrivals and the quotes around them, with indicators and `is_new`. Records the arrivals by `weight`.
+
+    `reason` says why a quote's indicators are new, and is null if they are not.
+    """
+
+    def follows_new(window: WindowSpec) -> dict[str, Column]:
+        return {"follows_new": F.max("is_new").over(window.rowsBetween(-WARM_UP, -1))}
+
+    place = F.struct(*history.order)
+    reason = F.when(F.col("is_new"), F.when(place < F.col("last_place"), "late").otherwise("in_order"))
+    with cached(arrivals):
+        earlier = history.around(batch, arrivals, depth).select(*arrivals.columns, F.lit(False).alias("is_new"))
+        lasts = lookup_table(earlier.groupBy("symbol").agg(F.max(place).alias("last_place")))
+        quotes = arrivals.withColumn("is_new", F.lit(True)).union(earlier)
+        series = with_indicators(Series.of(quotes, "symbol", history.order).with_neighbours(follows_new, before=WARM_UP))
+        judged = series.rows.join(lasts, "symbol", "left").withColumn("reason", reason.when(F.col("follows_new"), "revised"))
+        enriched = stage(judged.drop("follows_new", "last_place"))
+    history.record(batch, enriched.where("is_new").select(*arrivals.columns, weight.alias("weight")), depth)
+    return enriched
+
+
+def _features_near_changes(quotes: DataFrame, history: QuoteHistory, reach: int) -> DataFrame:
+    """The feature rows within `reach` of a changed one, numbered without gaps. Those from it on are `is_due`."""
+
+    def nearness(window: WindowSpec) -> dict[str, Column]:
+        any_change = F.max(F.col("reason").isNotNull())
+        return {
+            "is_due": any_change.over(window.rowsBetween(-reach, 0)),
+            "is_near": any_change.over(window.rowsBetween(-reach, reach)),
+        }
+
+    features = Series.of(quotes.where(is_complete()), "symbol", history.order)
+    return features.with_neighbours(nearness, reach, reach).where(F.col("is_near")).with_position("feature_no").rows
 
 
-def _has_waited(arrivals: DataFrame, reorder: timedelta | None) -> Column:
-    """Whether a quote lies at least `reorder` before the newest arrival."""
-    if not reorder:
-        return F.lit(True)
-    (newest,) = arrivals.agg(F.max(F.unix_micros("event_time"))).first()
-    return F.lit(False) if newest is None else F.unix_micros("event_time") <= newest - micros(reorder)
+def _unwritten(batch: Batch, forecasts: DataFrame, output: str) -> DataFrame:
+    """Leave out the earlier quotes that have a forecast. Others may only now have gained a long enough look-back."""
+    earlier = forecasts.where(~F.col("is_new"))
+    spans = DailySpans.of(earlier)
+    if not spans.dates:
+        return forecasts
+    written = batch.spark.read.parquet(output).where(F.col("batch_no") < batch.number)
+    return forecasts.join(spans.narrow(only_symbols(written, earlier)), "message_id", "left_anti")
 
 
-def _without_late_indicators(series: Series) -> Series:
-    """Blank the indicators of the quotes that sort before a written one."""
-    last_written = F.max(F.when(F.col("is_written"), F.col("place")).otherwise(-1))
-    placed = series.with_position("place").with_totals({"last_written": last_written})
-    is_on_time = F.col("place") > F.col("last_written")
-    return placed.with_columns({name: F.when(is_on_time, F.col(name)) for name in INDICATORS})
+def _numbered_on(forecasts: DataFrame, next_numbers: DataFrame) -> DataFrame:
+    in_turn = Series.of(forecasts, "symbol", ["feature_no"]).with_position("turn").rows
+    feature_no = F.coalesce(F.col("next_no") + F.col("turn"), "feature_no")
+    return in_turn.join(next_numbers, "symbol", "left").withColumn("feature_no", feature_no)
 
 
-def _continue_features(carried: DataFrame, new: DataFrame) -> DataFrame:
-    """Carried and new feature rows together, with the new ones' `feature_no` running on."""
-    counts = lookup_table(carried.groupBy("symbol").agg((F.max("feature_no") + 1).alias("earlier_count")))
-    feature_no = F.col("feature_no") + F.coalesce("earlier_count", F.lit(0))
-    numbered = new.join(counts, "symbol", "left").withColumn("feature_no", feature_no)
-    return numbered.select(*carried.columns).union(carried)
+def _next_numbers(forecasts: DataFrame) -> DataFrame:
+    return forecasts.select("symbol", (F.col("feature_no") + 1).alias("next_no"))

@@ -12,6 +12,7 @@ from quoteloom.operators.averages import LATENESS, WINDOW
 from quoteloom.operators.messages import without_future_quotes
 from quoteloom.sources.topics import Topic
 from quoteloom.streaming.averages import start_live_average
+from quoteloom.streaming.batches import Batch
 from quoteloom.streaming.ingest import start_archive, start_store
 from quoteloom.streaming.runner import StreamRunner, await_queries
 
@@ -19,9 +20,15 @@ from quoteloom.streaming.runner import StreamRunner, await_queries
 def start_publishing(responses: DataFrame, topic: Topic, runner: StreamRunner) -> StreamingQuery:
     """Publish a stream of vendor responses as they land. A restart skips those already published.
 
-    Only a crash between publishing a batch and recording it sends that batch twice.
+    A folder gets each batch exactly once. Kafka gets it again after a crash between publishing and recording it.
     """
-    return runner.start_batches(responses, lambda batch: publish_responses(batch.rows, topic))
+
+    def publish_once(batch: Batch) -> None:
+        key = f"{batch.query_id}-{batch.number}"
+        if not topic.has_published(batch.spark, key):
+            publish_responses(batch.rows, topic, key)
+
+    return runner.start_batches(responses, publish_once)
 
 
 def process_quotes(
@@ -33,6 +40,7 @@ def process_quotes(
     size: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
     max_lead: timedelta | None = None,
+    by_date: bool = False,
 ) -> None:
     """Store every quote and keep the live averages, and optionally the archive, until one of them fails.
 
@@ -42,7 +50,7 @@ def process_quotes(
     plausible = without_future_quotes(messages, max_lead)
     queries = []
     try:
-        queries.append(start_store(messages, store, runner.branch("store")))
+        queries.append(start_store(messages, store, runner.branch("store"), by_date=by_date))
         queries.append(start_live_average(plausible, feed, runner.branch("averages"), size, lateness))
         if archive:
             queries.append(start_archive(messages, archive, runner.branch("archive")))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.functions.times import utc_date
 from quoteloom.operators.archive import to_archive_lines
 from quoteloom.operators.messages import decode_quotes, judge_messages
 from quoteloom.operators.quotes import timed_quotes
-from quoteloom.operators.spans import DailySpans
+from quoteloom.operators.spans import DailySpans, filing_date
 from quoteloom.schemas import QUOTE_COLUMNS, QUOTES
 from quoteloom.sources import files
 from quoteloom.sources.scratch import cached
@@ -28,11 +27,17 @@ def start_archive(messages: DataFrame, archive: str, runner: StreamRunner) -> St
 
 
 def start_store(
-    messages: DataFrame, store: str, runner: StreamRunner, legacy_zone: str | None = None
+    messages: DataFrame, store: str, runner: StreamRunner, legacy_zone: str | None = None, by_date: bool = False
 ) -> StreamingQuery:
-    """Append one decoded row per message to a Parquet folder. Spark readers see only committed files."""
+    """Append one decoded row per message to a Parquet folder. Spark readers see only committed files.
+
+    `by_date` files the rows in a folder per UTC date, so that a job on some dates opens no other files.
+    """
     quotes = decode_quotes(messages, legacy_zone=legacy_zone)
-    return runner.start(quotes.writeStream.format("parquet").option("path", store))
+    writer = quotes.writeStream
+    if by_date:
+        writer = quotes.withColumn("utc_date", filing_date()).writeStream.partitionBy("utc_date")
+    return runner.start(writer.format("parquet").option("path", store))
 
 
 def start_validation(messages: DataFrame, accepted: str, quarantine: str, runner: StreamRunner) -> StreamingQuery:
@@ -56,7 +61,7 @@ def start_distinct_store(messages: DataFrame, store: str, runner: StreamRunner)
     """
 
     def write(quotes: DataFrame) -> None:
-        quotes.withColumn("utc_date", utc_date("event_time")).write.parquet(store, "append", partitionBy="utc_date")
+        quotes.withColumn("utc_date", filing_date()).write.parquet(store, "append", partitionBy="utc_date")
 
     def append_unseen(batch: Batch) -> None:
         stored_dates = {name.partition("=")[2]: name for name in files.list_names(batch.spark, store)}

@@ -76,6 +76,7 @@ ARROW_TYPES = {
         "preset": pa.string(),
         **_SCALER,
         "layers": pa.list_(pa.struct({**_LAYER, **dict.fromkeys(schemas.WEIGHT_FIELDS, _DOUBLES)})),
+        "sequence_length": pa.int32(),
     },
 }
 

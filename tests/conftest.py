@@ -33,13 +33,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A data folder of realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     """A tenth of `data_dir`, for tests that train or use brute force."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,9 @@ def split_series(spark: SparkSession) -> Iterator[None]:
 def work(tmp_path) -> str:
     """An empty folder for a job's output."""
     return str(tmp_path)
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

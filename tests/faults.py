@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,20 @@ def stop_after_commit(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(folder: str, pattern: str) -> Iterator[None]:
+    """Fill the matching files with made-up rubbish while the block runs, so that it fails if it reads any."""
+    contents = {path: path.read_bytes() for path in Path(folder).rglob(pattern)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def lose_executor(spark: SparkSession) -> None:
     """Forget every shuffle output and cached block, as Spark does when the executor that held them dies."""
     environment = spark._jsc.sc().env()

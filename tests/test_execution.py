@@ -80,6 +80,20 @@ def test_the_scan_for_short_series_skips_the_long_ones(spark, odd_data_dir, plan
         assert "Not(In(symbol, [COPY,HOT]))" in plan_of(features.quote_indicators(spark, odd_data_dir))
 
 
+@pytest.mark.usefixtures("split_series")
+@pytest.mark.parametrize(
+    ("query", "scans"), [(features.complete_features, 2), (features.training_sequences, 3), (features.scaler_leakage, 3)]
+)
+def test_split_series_are_not_scanned_again_for_positions_and_counts(spark, odd_data_dir, plan_of, query, scans):
+    assert count_nodes(plan_of(query(spark, odd_data_dir)), "Scan parquet ?") == scans
+
+
+def test_weights_join_the_chunks_after_these_are_dealt_out(spark, small_data_dir, plan_of):
+    nodes = plan_of(models.score_saved_models(spark, small_data_dir)).split("\n\n")
+    shuffles = [node for node in nodes if re.match(r"\(\d+\) Exchange", node)]
+    assert shuffles and not any("layers" in node for node in shuffles)
+
+
 @pytest.mark.parametrize("job", ["drift", "unseen"])
 def test_a_hot_key_is_split_in_a_join_with_a_summary(spark, odd_data_dir, plan_of, job):
     stored = read_table(spark, odd_data_dir, "stored_quotes")

@@ -1,9 +1,13 @@
 """Jobs that rewrite or refresh tables lose nothing, survive a stop and can be rerun."""
 
+from datetime import UTC, date, datetime
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.functions.times import DateRange
 from quoteloom.jobs import maintenance
 from quoteloom.jobs.refresh import refresh_averages, refresh_indicators
 from quoteloom.operators.archive import schema_drift
@@ -11,15 +15,21 @@ from quoteloom.operators.averages import WINDOW
 from quoteloom.operators.indicators import quote_indicators
 from quoteloom.operators.quotes import timed_quotes
 from quoteloom.operators.spans import DailySpans
+from quoteloom.plans import market
 from quoteloom.sources import tables
-from quoteloom.sources.tables import read_path, read_quotes, read_table
-from tests.builders import at, lines, message, quote, rows_of, series, store, values_of, wave
+from quoteloom.sources.tables import read_path, read_quotes, read_table, table_path
+from tests.builders import arrow_table, at, lines, message, quote, rows_of, series, store, values_of, wave
 from tests.comparison import assert_same_rows
-from tests.faults import Stopped, stop_before_commit
+from tests.faults import Stopped, stop_after_commit, stop_before_commit, unreadable
 
 DAY = 24 * 60
 
 
+def delivered(spark, quotes, first_id=0):
+    ids = pa.arange(first_id, first_id + len(quotes))
+    return spark.createDataFrame(arrow_table("stored_quotes", quotes).append_column("message_id", ids))
+
+
 def test_every_archive_line_is_migrated_or_quarantined(spark, odd_data_dir, work):
     archive = read_table(spark, odd_data_dir, "archive_lines")
     migrated = maintenance.migrate_archive(archive, f"{work}/quotes", f"{work}/quarantine")
@@ -48,23 +58,79 @@ def test_a_stopped_backfill_is_completed_once(spark, work):
 
     with stop_before_commit(2), pytest.raises(Stopped):
         maintenance.backfill_store(archive, stored, work)
-    assert_same_rows(read_path(spark, work), stored)
+    assert_same_rows(read_quotes(spark, work), stored)
 
     assert rows_of(maintenance.backfill_store(archive, stored, work)) == [archived[1]]
     assert maintenance.backfill_store(archive, stored, work).isEmpty()
-    assert_same_rows(read_path(spark, work), stored.union(store(spark, [archived[1]])))
+    assert_same_rows(read_quotes(spark, work), stored.union(store(spark, [archived[1]])))
+
+
+def test_backfill_follows_a_growing_store(spark, work):
+    old = [quote("X", at(-DAY), 0.5), quote("X", at(0), 1.0), quote(None, None, None)]
+    grown = [*old, quote("X", at(1), 2.0), quote("X", at(DAY), 3.0), *old[1:]]
+    maintenance.backfill_store(lines(spark, []), store(spark, old), work)
+    with unreadable(work, "utc_date=2024-01-01/*.parquet"):
+        archive = lines(spark, [message(quote("X", at(1), 99.0)).decode()])
+        assert maintenance.backfill_store(archive, store(spark, grown), work).isEmpty()
+    assert_same_rows(read_quotes(spark, work), store(spark, grown))
+    assert spark.read.parquet(work).where("utc_date = '2024-01-02'").count() == 3
+
+
+def test_text_times_are_read_as_utc(spark, work):
+    texts = {
+        "2024-01-02 10:00:00": at(0),
+        "2024-01-02T10:00:00.000600": at(1e-5),
+        "2024-01-02 11:00:00+01:00": at(0),
+        "2024-01-02": at(-600),
+        "": None,
+        "soon": None,
+    }
+    rows = [("X", float(number), text) for number, text in enumerate(texts)]
+    spark.createDataFrame(rows, "symbol string, close double, event_time string").write.parquet(f"{work}/text")
+    assert values_of(read_quotes(spark, f"{work}/text"), "event_time", "close") == list(texts.values())
+    typed = maintenance.coerce_store(read_path(spark, f"{work}/text"), f"{work}/typed")
+    assert values_of(typed, "time_text", "close") == list(texts)
+    assert values_of(typed, "timestamp", "close")[:2] == [1_704_189_600_000] * 2
+    assert_same_rows(maintenance.coerce_store(typed, f"{work}/again").drop("time_text"), typed.drop("time_text"))
 
 
 class TestCompaction:
+    def test_plain_readers_and_named_queries_see_each_quote_once_after_a_rerun(self, spark, work):
+        stored = store(spark, [quote("X", at(0), 10.0)] * 3 + [quote("X", at(1), 50.0)])
+        compacted = table_path(work, "stored_quotes")
+        for _ in range(2):
+            maintenance.compact_store(stored, compacted, f"{work}/quarantine")
+        assert spark.read.parquet(compacted).count() == pq.read_table(compacted).num_rows == 2
+        (average,) = rows_of(market.window_average(spark, work))
+        assert (average["quote_count"], average["moving_avg"]) == (4, 20)
+
+    def test_some_dates_are_replaced_and_the_others_left_alone(self, spark, work):
+        old = [quote("X", at(-DAY), 1.0), quote("X", at(0), 2.0), quote(None, at(0), 3.0), quote("X", None, 4.0)]
+        new = [quote("X", at(-DAY), 5.0), quote("X", at(1), 6.0), quote(None, at(1), 7.0)]
+        maintenance.compact_store(store(spark, old), f"{work}/store", f"{work}/quarantine")
+        with unreadable(f"{work}/store", "utc_date=2024-01-01/*.parquet"):
+            dates = DateRange(date(2024, 1, 2), date(2024, 1, 2))
+            table = maintenance.compact_store(store(spark, old + new), f"{work}/store", f"{work}/quarantine", dates)
+        assert values_of(table, "close") == [1, 2, 6]
+        assert values_of(read_path(spark, f"{work}/quarantine"), "close") == [3, 4, 7]
+
+    def test_stray_dates_share_two_folders_and_keep_their_rows(self, spark, work):
+        times = [datetime(year, 6, 1, tzinfo=UTC) for year in [*range(1700, 1900), *range(2200, 2400)]]
+        stored = store(spark, [quote("X", time, 1.0) for time in times])
+        table = maintenance.compact_store(stored, f"{work}/store", f"{work}/quarantine")
+        assert values_of(table, "utc_date") == [time.date() for time in times]
+        assert len(table.inputFiles()) == len(DailySpans.of(stored).dates) == 2
+
     def test_files_are_few_sorted_and_account_for_every_row(self, spark, odd_data_dir, work):
         stored = read_table(spark, odd_data_dir, "stored_quotes")
-        first = maintenance.compact_store(stored, f"{work}/store", f"{work}/quarantine")
+        first = maintenance.compact_store(stored, f"{work}/store", f"{work}/quarantine").toArrow()
         again = maintenance.compact_store(stored, f"{work}/store", f"{work}/quarantine")
         assert_same_rows(again, first)
         assert sum(values_of(again, "copies")) + read_path(spark, f"{work}/quarantine").count() == stored.count()
-        assert len(again.inputFiles()) == len(set(values_of(again, "utc_date")))
+        assert len(again.inputFiles()) == len(DailySpans.of(again).dates)
         for path in again.inputFiles():
-            order = [(row["symbol"], row["event_time"]) for row in pq.read_table(path).to_pylist()]
+            rows = pq.read_table(path).to_pylist()
+            order = [(row["event_time"].date(), row["symbol"], row["event_time"]) for row in rows]
             assert order == sorted(order)
 
     def test_a_compacted_store_reads_like_the_original(self, spark, odd_data_dir, work, monkeypatch):
@@ -87,15 +153,15 @@ class TestRefreshingAverages:
     DELIVERY = [*series("X", [99.0, 99.0, 40.0]), quote("X", at(2), 40.0), quote("Y", at(0), 5.0)]
     REFRESHED = [(1, 1.0, "kept"), (3, 30.0, "updated"), (1, 5.0, "inserted")]
 
-    def refresh(self, spark, work, delivery):
-        table = refresh_averages(store(spark, self.STORED), store(spark, delivery), work)
+    def refresh(self, spark, work, delivery, first_id=0):
+        table = refresh_averages(store(spark, self.STORED), delivered(spark, delivery, first_id), work)
         return [tuple(row.values())[2:] for row in rows_of(table, "symbol", "window_start")]
 
     def test_deliveries_add_up_but_never_count_twice(self, spark, work):
         assert self.refresh(spark, work, self.DELIVERY) == self.REFRESHED
         assert self.refresh(spark, work, self.DELIVERY) == self.REFRESHED
-        overlapping = [quote("X", at(2), 40.0), quote("X", at(3), 10.0)]
-        assert self.refresh(spark, work, overlapping)[1] == (4, 25.0, "updated")
+        replayed_and_new = [*self.DELIVERY[3:], quote("X", at(2), 10.0)]
+        assert self.refresh(spark, work, replayed_and_new, first_id=3)[1:] == [(4, 25.0, "updated"), self.REFRESHED[2]]
 
     @pytest.mark.parametrize("commit", [2, 3])
     def test_a_stop_leaves_the_earlier_table(self, spark, work, commit):
@@ -105,22 +171,32 @@ class TestRefreshingAverages:
         assert self.refresh(spark, work, self.DELIVERY) == self.REFRESHED
 
 
-def test_refreshed_indicators_equal_fresh_ones_and_spare_other_days(spark, work):
-    quotes = wave("X", 40) + wave("IDLE", 12) + [quote("X", at(-DAY), 90.0), quote("X", at(DAY), 95.0)]
-    stored = store(spark, quotes)
-    deliveries = [[quote("X", at(20.5), 50.0)] * 2 + wave("NEW", 11), [quote("X", at(2.5), None)]]
-
-    def files_of_the_day_before(table):
-        return [path for path in table.inputFiles() if "2024-01-01" in path]
-
-    untouched = files_of_the_day_before(refresh_indicators(stored, store(spark, []), work))
-    for delivery in deliveries:
-        quotes = quotes + delivery
-        for _ in range(2):
-            table = refresh_indicators(stored, store(spark, delivery), work)
-            assert_same_rows(table.drop("is_new"), quote_indicators(store(spark, quotes)))
-    assert table.where(F.col("is_new")).count() == sum(map(len, deliveries))
-    assert files_of_the_day_before(table) == untouched != []
+class TestRefreshingIndicators:
+    def test_they_equal_fresh_ones_however_the_messages_are_cut(self, spark, work):
+        quotes = wave("X", 40) + wave("IDLE", 12) + [quote("X", at(-DAY), 90.0), quote("X", at(DAY), 95.0)]
+        stored = store(spark, quotes)
+        first = [quote("X", at(20.5), 50.0)] * 2 + wave("NEW", 11)
+        second = [quote("X", at(2.5), None), quote("X", at(20.5), 60.0), quote("NEW", at(11), 1.0)]
+
+        def files_of_the_day_before(table):
+            return [path for path in table.inputFiles() if "2024-01-01" in path]
+
+        untouched = files_of_the_day_before(refresh_indicators(stored, delivered(spark, []), work))
+        for delivery, first_id, so_far in [(first, 0, first), (second, len(first), first + second), (first, 0, first + second)]:
+            table = refresh_indicators(stored, delivered(spark, delivery, first_id), work)
+            assert_same_rows(table.drop("is_new"), quote_indicators(store(spark, quotes + so_far)))
+            assert table.where(F.col("is_new")).count() == len(so_far)
+        assert files_of_the_day_before(table) == untouched != []
+
+    def test_quotes_in_order_need_no_earlier_date_even_after_a_stop(self, spark, work):
+        quotes = wave("X", 12)
+        later = [quote("X", at(12), 80.0), quote("X", at(DAY), 90.0)]
+        with stop_after_commit(3), pytest.raises(Stopped):
+            refresh_indicators(store(spark, quotes), delivered(spark, later[:1]), work)
+        refresh_indicators(store(spark, quotes), delivered(spark, later[:1]), work)
+        with unreadable(work, "utc_date=2024-01-02/*.parquet"):
+            table = refresh_indicators(store(spark, quotes), delivered(spark, later[1:], first_id=1), work)
+        assert_same_rows(table.drop("is_new"), quote_indicators(store(spark, quotes + later)))
 
 
 class TestDailySpans:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quoteloom.operators.chunks import pack_chunks
 from quoteloom.operators.numbering import number_rows
 from quoteloom.operators.series import Series, last_rows
+from quoteloom.session import parallelism
 from tests.brute_force import grouped
 from tests.builders import rows_of, session_settings, values_of
 
@@ -40,13 +41,13 @@ def in_order(series):
 
 
 def test_positions_totals_and_running_maxima(series, points):
-    result = series.with_position("place", start=1).with_totals({"total": F.sum("value")})
+    result = series.with_position("place", start=1).with_totals({"total": F.sum("value")}).with_count("count")
     groups = in_order(result.with_running_max("peak", F.col("value")))
     assert sum(map(len, groups)) == len(points)
     for rows in groups:
         values = [row["value"] for row in rows]
         assert [row["place"] for row in rows] == list(range(1, len(rows) + 1))
-        assert {row["total"] for row in rows} == {sum(values)}
+        assert {(row["total"], row["count"]) for row in rows} == {(sum(values), len(values))}
         assert [row["peak"] for row in rows] == list(accumulate(values, max))
 
 
@@ -104,13 +105,17 @@ def test_rows_are_numbered_across_ranges(spark):
     assert str(values_of(numbered, "value", "seq")) == str([*sorted(values[2:]), float("nan"), None])
 
 
-def test_chunks_overlap_and_can_be_dealt_out(spark):
-    rows = spark.range(14).withColumn("key", F.lit("a"))
+def test_chunks_overlap(spark):
+    packed = pack_chunks(spark.range(14).withColumn("key", F.lit("a")), ["key"], "id", [], size=4, overlap=1)
+    chunks = values_of(packed.withColumn("ids", F.col("items.id")), "ids", "chunk_no")
+    assert chunks == [[0, 1, 2, 3, 4], [4, 5, 6, 7, 8], [8, 9, 10, 11, 12], [12, 13]]
 
-    def chunks(**options):
-        packed = pack_chunks(rows, ["key"], "id", [], size=4, overlap=1, **options)
-        return values_of(packed.withColumn("ids", F.col("items.id")), "ids", "chunk_no")
 
-    assert chunks() == [[0, 1, 2, 3, 4], [4, 5, 6, 7, 8], [8, 9, 10, 11, 12], [12, 13]]
-    assert chunks(hands=F.lit(2)) == [[0, 1, 2, 3, 4, 8, 9, 10, 11, 12], [4, 5, 6, 7, 8, 12, 13]]
-    assert chunks(hands=F.lit(1)) == [list(range(14))]
+@pytest.mark.usefixtures("split_series")
+def test_series_above_the_ceiling_are_split_even_within_their_fair_share(spark, monkeypatch):
+    monkeypatch.setattr("quoteloom.operators.series.MAX_WHOLE_ROWS", 16)
+    keys = 2 * parallelism(spark)
+    rows = spark.range(20 * keys).select((F.col("id") % keys).alias("key"), F.col("id").alias("time"))
+    series = Series.of(rows, "key", ["time"]).with_position("place")
+    assert series.short.isEmpty()
+    assert values_of(series.rows, "place", "time") == [time // keys for time in range(20 * keys)]

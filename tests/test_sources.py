@@ -17,7 +17,7 @@ from quoteloom.sources.tables import read_path, read_quotes
 from quoteloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from quoteloom.sources.versioned import VersionedTable
 from tests.builders import START, messages, series, session_settings, store, values_of
-from tests.faults import Stopped
+from tests.faults import Stopped, unreadable
 
 KAFKA_RECORDS = "key binary, value binary, partition int, offset long, timestamp timestamp"
 
@@ -64,6 +64,14 @@ class TestVersionedTable:
         table.replace(spark.range(5))
         assert earlier.count() == 2
 
+    def test_a_plain_reader_sees_the_current_rows_or_none(self, spark, work):
+        for plain in (True, False):
+            table = VersionedTable(spark, f"{work}/{plain}", "day", plain=plain)
+            table.replace(entries(spark, ("a", 1, 1), ("b", 2, 2)))
+            table.upsert(entries(spark, ("b", 2, 3)), ["key"])
+        assert values_of(spark.read.parquet(f"{work}/True"), "n") == [1, 3]
+        assert spark.read.schema("n int").parquet(f"{work}/False").isEmpty()
+
     def test_only_folders_without_a_use_are_obsolete(self, spark, work):
         table = VersionedTable(spark, work, "day")
         (replaced,) = table.replace(entries(spark, ("x", 1, 0))).inputFiles()
@@ -149,10 +157,12 @@ class TestTopics:
         assert read.dtypes == messages(spark, []).dtypes
         assert len(set(values_of(read, "message_id"))) == len(records)
 
-    def test_later_messages_in_a_folder_get_greater_ids(self, spark, work):
+    def test_later_messages_in_a_folder_get_greater_ids_without_reading_earlier_ones(self, spark, work):
         topic = FolderTopic(f"{work}/topic")
-        for value in (b"1", b"2"):
-            topic.publish(messages(spark, [value] * 3))
+        topic.publish(messages(spark, [b"1"] * 3), key="first")
+        with unreadable(topic.path, "*.parquet"):
+            topic.publish(messages(spark, [b"2"] * 3))
+        assert topic.has_published(spark, "first") and not topic.has_published(spark, "second")
         assert values_of(topic.read(spark), "value", "message_id") == [b"1"] * 3 + [b"2"] * 3
         assert len(set(values_of(topic.read(spark), "message_id"))) == 6
 

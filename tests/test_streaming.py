@@ -10,9 +10,13 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from quoteloom.functions.times import DateRange
 from quoteloom.operators.archive import describe_lines
 from quoteloom.operators.averages import average_coverage
+from quoteloom.operators.delivery import replayed_updates
 from quoteloom.plans.ingest import normalize_quotes
 from quoteloom.plans.ingest_sql import DECODED_QUOTES
 from quoteloom.plans.live import stream_frequent_symbols
@@ -20,6 +24,7 @@ from quoteloom.schemas import QUOTE_COLUMNS
 from quoteloom.sources.archives import read_lines
 from quoteloom.sources.tables import read_path, read_quotes, stream_table
 from quoteloom.sources.topics import FolderTopic
+from quoteloom.sources.versioned import VersionedTable
 from quoteloom.streaming import averages, boards, enrichment, flows, ingest, sessions
 from quoteloom.streaming.runner import StreamRunner, await_queries
 from tests.builders import (
@@ -36,7 +41,7 @@ from tests.builders import (
     wave,
 )
 from tests.comparison import assert_same_rows, run_sql
-from tests.faults import stop_after_commit, stop_before_commit
+from tests.faults import stop_after_commit, stop_before_commit, unreadable
 
 
 class Job:
@@ -86,6 +91,12 @@ class TestKeepingMessages:
         job.run(quote("X", at(0), 1.0))
         assert values_of(read_quotes(spark, job.output), "symbol") == [None, "X", "X"]
 
+    def test_the_store_can_be_kept_by_date(self, spark, work):
+        job = Job(spark, work, ingest.start_store, by_date=True)
+        job.run(quote("X", at(0), 1.0), quote("X", at(2000), 2.0), b"{oops")
+        assert read_quotes(spark, job.output).count() == 3
+        assert values_of(read_quotes(spark, job.output, dates=DateRange(first=at(2000).date())), "close") == [2]
+
     def test_a_crash_between_the_outputs_of_validation_loses_and_doubles_nothing(self, spark, work):
         job = Job(spark, work, ingest.start_validation, quarantine=f"{work}/quarantine")
         job.crash(quote("X", at(0), 1.0), b"\xff")
@@ -117,6 +128,11 @@ class TestAverages:
         counts = [(row["stored_count"], row["averaged_count"]) for row in rows_of(coverage, "window_start")]
         assert counts == [(5, 4), (4, 4)]
 
+        minute = F.dense_rank().over(Window.orderBy("_metadata.file_name"))
+        replayed = replayed_updates(mailbox.topic.read(spark).withColumn("broker_time", F.timestamp_seconds(60 * minute)))
+        columns = ["window_start", "update_no", "quote_count", "moving_avg"]
+        assert_same_rows(replayed.select(columns), averages.number_updates(feed).select(columns))
+
     @pytest.mark.parametrize("state_store", ["HDFSBacked", "RocksDB"])
     def test_open_windows_survive_a_crash(self, spark, work, state_store):
         provider = f"org.apache.spark.sql.execution.streaming.state.{state_store}StateStoreProvider"
@@ -144,13 +160,13 @@ class TestAverages:
         latest = averages.latest_averages(job.result(quote("X", at(2), 20.0), quote("X", at(2), None)))
         assert values_of(latest, "moving_avg", "window_start") == [10, 10, 15, 15, 15, 20, 20]
 
-    def test_without_a_feed_averages_go_to_the_console(self, spark, work):
+    def test_without_a_feed_every_average_is_printed(self, spark, work, capsys):
+        symbols = [f"A_SYMBOL_WITH_A_VERY_LONG_NAME_{number:02d}" for number in range(30)]
         mailbox = Mailbox(spark, f"{work}/topic")
-        mailbox.deliver(quote("X", at(0), 10.0), quote("Y", at(0), 10.0))
-        query = averages.start_live_average(mailbox.stream(), None, StreamRunner(f"{work}/checkpoint"))
-        await_queries(query)
-        sink = query.recentProgress[0].sink
-        assert "ConsoleTable" in sink.description and sink.numOutputRows == 2
+        mailbox.deliver(*(quote(symbol, at(0), 10.0) for symbol in symbols))
+        await_queries(averages.start_live_average(mailbox.stream(), None, StreamRunner(f"{work}/checkpoint")))
+        printed = [line.split("\t")[2:] for line in capsys.readouterr().out.splitlines() if line.startswith("2024")]
+        assert sorted(printed) == [[symbol, "1", "10.0"] for symbol in symbols]
 
 
 class TestFlows:
@@ -165,6 +181,15 @@ class TestFlows:
         assert read_quotes(spark, f"{work}/store").count() == published
         assert sum(values_of(averages.latest_averages(read_path(spark, f"{work}/feed")), "quote_count")) == published
 
+    def test_a_crash_after_publishing_to_a_folder_doubles_nothing(self, spark, odd_data_dir, work):
+        responses, topic = stream_table(spark, odd_data_dir, "vendor_responses"), FolderTopic(f"{work}/topic")
+        locations = [f"{work}/{name}" for name in ("archive", "store", "feed", "checkpoint")]
+        with stop_after_commit(1), pytest.raises(StreamingQueryException):
+            flows.process_responses(responses, topic, *locations)
+        flows.process_responses(responses, topic, *locations)
+        counts = values_of(averages.latest_averages(read_path(spark, f"{work}/feed")), "quote_count")
+        assert sum(counts) == normalize_quotes(spark, odd_data_dir).count()
+
     @pytest.mark.parametrize(("max_lead", "expected"), [(None, [10, 99]), (timedelta(minutes=5), [15])])
     def test_a_quote_from_the_future_can_be_kept_from_closing_all_windows(self, spark, work, max_lead, expected):
         mailbox, runner = Mailbox(spark, f"{work}/topic"), StreamRunner(f"{work}/checkpoint")
@@ -260,19 +285,37 @@ class TestEnrichment:
         assert result.count() > 40
         assert_same_rows(result.drop("batch_no"), new_job("at_once").result(*self.QUOTES).drop("batch_no"))
 
-    def test_slightly_delayed_quotes_still_find_their_place(self, new_job):
-        first, second = self.QUOTES[:60] + self.QUOTES[61:62], self.QUOTES[60:61] + self.QUOTES[62:]
-        job = new_job("reordering", reorder=timedelta(minutes=2))
-        job.run(*first)
-        result = job.result(*second, quote("A", at(500), 1.0))
-        assert_same_rows(result.drop("batch_no"), new_job("at_once").result(*first, *second).drop("batch_no"))
-
-    def test_a_late_quote_is_kept_without_indicators_but_counts_for_later_ones(self, spark, work):
-        job = Job(spark, work, enrichment.start_indicators)
+    def test_late_quotes_get_their_true_look_back_without_reading_distant_dates(self, new_job, work):
+        quotes = [quote("A", at(72 * number - 600), row["close"]) for number, row in enumerate(wave("A", 200))]
+        late = [quotes[101], quotes[198]]
+        job = new_job("late")
+        job.run(*(row for row in quotes[:-1] if row not in late))
+        with unreadable(f"{work}/late/checkpoint", "utc_date=2024-01-0[23]/*.parquet"):
+            result = job.result(quotes[-1], *late)
+        at_once = new_job("at_once").result(*quotes)
+        assert result.count() == at_once.count()
+        numbering = ["batch_no", "message_id", "feature_no"]
+        newest = result.where("batch_no = 1").drop(*numbering)
+        assert_same_rows(newest, at_once.join(newest, "event_time", "left_semi").select(newest.columns))
+
+    def test_the_quotes_after_a_late_one_can_be_revised(self, spark, work):
+        job = Job(spark, work, enrichment.start_indicators, revise=True)
         job.run(*(quote("X", at(minute), 10.0) for minute in range(12)))
-        late, newest = rows_of(job.result(quote("X", at(10.5), 60.0), quote("X", at(12), 10.0)), "message_id")[-2:]
-        assert (late["close"], late["price_diff"], late["moving_avg_5"]) == (60, None, None)
-        assert (newest["price_diff"], newest["moving_avg_5"]) == (0, 20)
+        result = job.result(quote("X", at(10.5), 60.0), quote("X", at(12), 10.0)).where("batch_no = 1")
+        found = [(row["reason"], row["price_diff"], row["moving_avg_5"]) for row in rows_of(result, "event_time")]
+        assert found == [("late", 50, 20), ("revised", -50, 20), ("in_order", 0, 20)]
+
+    @pytest.mark.parametrize("late", [3, 35])
+    def test_a_late_quote_costs_no_forecast_and_a_new_model_serves_the_next_batch(self, spark, work, late):
+        quotes, registry = wave("A", 40), VersionedTable(spark, f"{work}/models")
+        job = Job(spark, work, enrichment.start_forecasts, models=registry.path)
+        registry.replace(table(spark, "saved_models", [random_model(1, "A")]))
+        job.run(*quotes[:late], *quotes[late + 1 :])
+        registry.replace(table(spark, "saved_models", [random_model(2, "A")]))
+        result = job.result(quotes[late])
+        assert values_of(result, "event_time") == [at(minute) for minute in range(28, 40)]
+        assert values_of(result, "feature_no") == list(range(19, 31))
+        assert values_of(result, "model_id") == [1] * 11 + [2]
 
     def test_a_resent_quote_is_forecast_again(self, spark, work):
         job = Job(spark, work, enrichment.start_forecasts, models=table(spark, "saved_models", [random_model(1, "A")]))

@@ -5,7 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from quoteloom.forecasting.scoring import score_history
+from quoteloom.forecasting import tasks
+from quoteloom.forecasting.scoring import evaluate_models, forecast_ahead, score_history
 from quoteloom.forecasting.training import TrainingSettings
 from quoteloom.jobs.training import TrainingRun
 from quoteloom.plans import features, models
@@ -101,6 +102,13 @@ class TestWholeJob:
         for means in written(finished, "mean_metrics"):
             assert means["mean_rmse"] == pytest.approx(np.mean([fold["rmse"] for fold in folds[means["symbol"]]]))
 
+    def test_every_fold_keeps_its_curve_and_its_report_line(self, finished):
+        curves = grouped(written(finished, "fold_curves", "epoch_no"), "symbol", "fold")
+        for fold in written(finished, "fold_metrics"):
+            assert_stops_by_the_rule(curves.pop((fold["symbol"], fold["fold"])), patience=5, max_epochs=30)
+            assert fold["report"].startswith(f"MAE: {fold['mae']:.4f}, MSE")
+        assert not curves
+
     def test_saved_models_can_be_served(self, spark, finished):
         scored = score_history(finished.quotes, read_path(spark, f"{finished.model_dir}/models"))
         assert scored.count() == len(FEATURES["WAVE"]) + len(FEATURES["FLAT"]) - 40
@@ -115,16 +123,71 @@ def test_a_seed_fixes_the_result_and_a_new_run_replaces_the_old(spark, work):
     assert [row["symbol"] for row in written(run, "models", "symbol")] == ["FLAT", "FLAT", "WAVE", "WAVE"]
 
 
-def test_a_long_symbol_is_trained_across_shards(spark, work):
-    quotes = [row for row in QUOTES if row["symbol"] != "FLAT"] + series("FLAT", [5.0] * 200)
-    settings = {"shard_samples": 128, "max_epochs": 5, "final_patience": 2, "batch_size": 8}
-    run = training_run(spark, work, ["WAVE", "FLAT", "UNLISTED"], quotes, **settings)
-    curves = grouped(rows_of(run.train(), "epoch_no"), "symbol")
-    assert curves.keys() == {"WAVE", "FLAT", "UNLISTED"}
-    assert len(curves["FLAT"]) == 3
-    for curve in curves.values():
-        assert_stops_by_the_rule(curve, patience=2, max_epochs=5)
-    assert_saved_models_reproduce_the_curve(run, "WAVE")
+def test_the_size_of_the_pieces_changes_neither_curves_nor_weights(spark, work, monkeypatch):
+    monkeypatch.setattr("quoteloom.forecasting.training.CHUNK_ROWS", 50)
+    quotes = [row for row in QUOTES if row["symbol"] != "FLAT"] + series("FLAT", [5.0] * 220)
+    settings = {"symbols": ["WAVE", "FLAT", "UNLISTED"], "quotes": quotes, "max_epochs": 3, "final_patience": 1}
+    whole, in_pieces = (training_run(spark, f"{work}/{size}", piece_samples=size, **settings) for size in (32_768, 170))
+    assert_same_rows(in_pieces.train(), whole.train(), tolerance=1e-12)
+    assert written(in_pieces, "models", "symbol", "kind") == written(whole, "models", "symbol", "kind")
+    curves = grouped(written(in_pieces, "learning_curves", "epoch_no"), "symbol")
+    assert (len(curves["FLAT"]), len(curves["WAVE"])) == (2, 3)
+
+
+def test_a_symbol_beyond_one_piece_trains_on_all_its_samples(spark, work):
+    """The preset of FLAT never changes its weights, so the training loss must be their error on all samples."""
+    quotes = series("FLAT", (100 + step / 1000 + step % 7 for step in range(42_000)))
+    run = training_run(spark, work, ["FLAT"], quotes, max_epochs=1, batch_size=512)
+    (epoch,) = rows_of(run.train())
+    best, _ = written(run, "models", "kind")
+    scored = score_history(run.quotes, read_path(spark, f"{work}/models")).toArrow().sort_by("feature_no")
+    errors = (scored["predicted"].to_numpy() - scored["actual"].to_numpy())[: len(scored) * 4 // 5]
+    assert len(errors) > run.settings.piece_samples
+    assert epoch["loss"] == pytest.approx(np.mean((errors / (best["data_max"][0] - best["data_min"][0])) ** 2), rel=1e-6)
+
+
+@pytest.mark.parametrize("count", [1, 2, 17, 1000])
+def test_each_epoch_takes_every_training_sample_once_in_a_new_order(count):
+    fit = {"seed": 1, "training_end": count, "first_sample": 0, "sequence_length": 1, "data_min": 0, "data_max": 1}
+    chunk = {"start": 0, "size": None, "values": np.zeros(6 * (count + 3))}
+    first, second = (tasks.turns_in_chunk(fit, epoch_no, chunk) for epoch_no in (1, 2))
+    assert sorted(first) == sorted(second) == [-1, -1, *range(count)]
+    if count == 1000:
+        assert np.abs(np.corrcoef([first[:count], second[:count], range(count)]) - np.eye(3)).max() < 0.1
+
+
+def test_sequence_length_and_fold_count_are_settings_that_saved_models_follow(spark, work, monkeypatch):
+    monkeypatch.setattr("quoteloom.forecasting.scoring.CHUNK_ROWS", 25)
+    run = training_run(spark, work, ["WAVE"], sequence_length=12, fold_count=2, max_epochs=1)
+    vectors = [row["vector"] for row in FEATURES["WAVE"]]
+    holdout = run.forecast().count()
+    assert holdout == len(vectors) - 12 - (len(vectors) - 12) * 4 // 5
+    assert [row["fold"] for row in written(run, "fold_metrics", "fold")] == [1, 2]
+
+    best, _ = written(run, "models", "kind")
+    mixed = table(spark, "saved_models", [best, random_model(1, "UNLISTED")])
+    scored = grouped(rows_of(score_history(run.quotes, mixed), "feature_no"), "symbol")
+    assert [row["feature_no"] for row in scored["WAVE"]] == list(range(12, len(vectors)))
+    assert scored["UNLISTED"][0]["feature_no"] == 20
+    assert scored["WAVE"][30]["predicted"] == pytest.approx(predict_price(best, vectors[30:42]))
+    assert values_of(evaluate_models(run.quotes, mixed).where("symbol = 'WAVE'"), "test_count") == [holdout]
+    ahead = values_of(forecast_ahead(run.quotes, mixed).where("symbol = 'WAVE'"), "predicted", "step")
+    assert ahead[0] == pytest.approx(predict_price(best, vectors[-12:]))
+
+
+def test_all_sequence_lengths_are_tried_on_the_same_targets(spark, work):
+    run = training_run(spark, work, ["WAVE", "UNLISTED"], fold_count=2, max_epochs=2)
+    trials = rows_of(run.tune_sequence_length([5, 30]), "sequence_length", "fold")
+    targets = (len(FEATURES["WAVE"]) - 20) * 4 // 5 - 10
+    layout = [(targets - 2 * (targets // 3), targets // 3), (targets - targets // 3, targets // 3)]
+    assert [(row["train_count"], row["test_count"]) for row in trials] == layout * 2
+    closes = [row["vector"][0] for row in FEATURES["WAVE"]]
+    for row in trials:
+        assert 0 < min(row["val_losses"]) - row["mse"] / np.ptp(closes) ** 2 < 0.02
+    best = min((5, 30), key=lambda length: sum(row["rmse"] for row in trials if row["sequence_length"] == length))
+    assert [row["sequence_length"] for row in trials if row["is_chosen"]] == [best] * 2
+    assert [row["sequence_length"] for row in written(run, "chosen_lengths")] == [best]
+    assert [row["symbol"] for row in written(run, "skipped_symbols")] == ["UNLISTED"]
 
 
 def test_the_test_period_can_be_kept_out_of_training_entirely(spark, work):
@@ -159,19 +222,33 @@ def test_retraining_replaces_only_the_models_that_improve(spark, finished, work)
     flat, improved = rows_of(run.retrain(originals), "symbol")
 
     registry = read_path(spark, f"{work}/models")
+    assert written(run, "retraining_trials", "symbol") == [flat, improved]
     assert (flat["replaced"], improved["replaced"]) == (False, True)
     assert improved["rmse_before"] == pytest.approx(np.sqrt(np.mean(holdout_errors(saved[0]) ** 2)))
     (replacement,) = rows_of(registry.where("model_id = 1"))
     assert improved["rmse_after"] == pytest.approx(np.sqrt(np.mean(holdout_errors(replacement) ** 2)))
-    assert rows_of(registry.where("model_id <> 1"), "model_id") == rows_of(originals.where("model_id <> 1"), "model_id")
+    kept, given = (rows.where("model_id <> 1").drop("sequence_length") for rows in (registry, originals))
+    assert rows_of(kept, "model_id") == rows_of(given, "model_id")
 
 
-@pytest.mark.parametrize("settings", [{"max_epochs": 0}, {"validation_share": 1.0}, {"shard_samples": 20}])
+@pytest.mark.parametrize("settings", [{"max_epochs": 0}, {"validation_share": 1.0}, {"piece_samples": 8}, {"fold_count": 0}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         TrainingSettings(**settings)
 
 
+@pytest.fixture(scope="module")
+def minimum_errors(spark, small_data_dir):
+    """Per symbol and fold, the close's span and the scaled mean squared error of always predicting its minimum."""
+    samples = grouped(rows_of(features.training_sequences(spark, small_data_dir).drop("x"), "sample_no"), "symbol")
+    scalers = grouped(rows_of(features.fit_scalers(spark, small_data_dir).where("feature = 'close'")), "symbol")
+    errors = {}
+    for fold in rows_of(features.cv_folds(spark, small_data_dir)):
+        tested = [row["y"] for row in samples[fold["symbol"]][fold["train_count"] :][: fold["test_count"]]]
+        errors[fold["symbol"], fold["fold"]] = 1 / scalers[fold["symbol"]][0]["scale"], np.mean(np.square(tested))
+    return errors
+
+
 class TestOnRealisticTables:
     def test_forecasts_beat_the_scalers_minimum(self, spark, small_data_dir):
         samples = features.training_sequences(spark, small_data_dir).where("NOT is_train")
@@ -188,12 +265,22 @@ class TestOnRealisticTables:
         for curve in curves:
             assert_stops_by_the_rule(curve, patience=10, max_epochs=30)
 
-    def test_cross_validation_uses_the_laid_out_folds(self, spark, small_data_dir):
+    def test_cross_validation_uses_the_laid_out_folds_and_beats_the_minimum(self, spark, small_data_dir, minimum_errors):
         layout = ["symbol", "fold", "train_count", "test_count"]
         metrics = models.cross_validate_models(spark, small_data_dir)
         folds = features.cv_folds(spark, small_data_dir).where("fold > 0").join(metrics, "symbol", "left_semi")
         assert_same_rows(metrics.select(layout), folds.select(layout))
         assert np.isfinite(values_of(metrics, "rmse")).all()
+        rows = rows_of(metrics)
+        spans, baseline = np.array([minimum_errors[row["symbol"], row["fold"]] for row in rows]).T
+        assert np.mean([row["mse"] for row in rows] / spans**2) < 0.8 * baseline.mean()
+
+    def test_the_chosen_preset_beats_the_minimum_for_most_symbols(self, spark, small_data_dir, minimum_errors):
+        def baseline(symbol):
+            return np.mean([span * mse**0.5 for span, mse in (minimum_errors[symbol, fold] for fold in (1, 2, 3))])
+
+        chosen = rows_of(models.select_presets(spark, small_data_dir).where("is_chosen"))
+        assert np.mean([row["mean_rmse"] < baseline(row["symbol"]) for row in chosen]) > 0.5
 
     def test_retraining_starts_from_the_served_models_error(self, spark, small_data_dir):
         scored = grouped(rows_of(models.score_saved_models(spark, small_data_dir), "feature_no"), "symbol")
