@@ -70,7 +70,8 @@ def common_blocks(lines: Sequence[Mapping], line_count: int, min_chars: int) ->
         for _, numbered in groupby(matches, lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
             block = [by_place[place] for _, (place, _) in numbered]
             if _is_substantial(block, line_count, min_chars):
-                blocks.append({"first_line": block[0]["line_no"], "last_line": block[-1]["line_no"], "seen_in": partner})
+                first_line, last_line = block[0]["line_no"], block[-1]["line_no"]
+                blocks.append({"first_line": first_line, "last_line": last_line, "seen_in": partner})
     needed, lost = [], []
     for block in sorted(blocks, key=lambda block: (block["first_line"], -block["last_line"], block["seen_in"])):
         if block["last_line"] >= len(lost):

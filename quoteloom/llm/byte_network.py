@@ -46,7 +46,8 @@ def chunk_layout(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """
     last_start = np.maximum(np.diff(bounds) - CHUNK_BYTES, 0)
     counts = -(-last_start // CHUNK_STRIDE) + 1
-    starts = np.repeat(bounds[:-1], counts) + np.minimum(ranges(0, counts) * CHUNK_STRIDE, np.repeat(last_start, counts))
+    within = np.minimum(ranges(0, counts) * CHUNK_STRIDE, np.repeat(last_start, counts))
+    starts = np.repeat(bounds[:-1], counts) + within
     return starts, np.minimum(starts + CHUNK_BYTES, np.repeat(bounds[1:], counts)), counts
 
 

@@ -20,8 +20,11 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 3) -> Tree:
-    """Split by least Gini impurity until a node is pure, too deep or too small. A tied leaf answers true."""
+def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_leaf: int = 8) -> Tree:
+    """Split by least Gini impurity until a node is pure, too deep or too small.
+
+    Of equally good features the first is used, and a tied leaf answers true.
+    """
     majority = bool(2 * labels.sum() >= len(labels))
     if max_depth == 0 or len(labels) < 2 * min_leaf or labels.min() == labels.max():
         return majority
@@ -31,7 +34,7 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_
     above, true_above = len(labels) - below, labels.sum() - true_below
     impurity = true_below * (1 - true_below / below) + true_above * (1 - true_above / above)
     impurity[(values[1:] == values[:-1]) | (np.minimum(below, above) < min_leaf)] = np.inf
-    cut, feature = np.unravel_index(impurity.argmin(), impurity.shape)
+    feature, cut = np.unravel_index(impurity.T.argmin(), impurity.T.shape)
     if np.isinf(impurity[cut, feature]):
         return majority
     threshold = float(values[cut : cut + 2, feature].mean())

@@ -15,18 +15,18 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "is_heading",
-    "in_furniture",
     "content_mark",
     "container_share",
+    "is_wrapped",
 )
 
 # Elements that lay out a page, others that start a new block, those without content, and those never read as text.
-_CONTAINERS = frozenset("article aside body center dialog div footer form header html main nav section td".split())
+_CONTAINERS = frozenset("article aside center dialog div footer form header main nav section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS.union(
     _HEADINGS,
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend li menu ol p pre".split(),
-    "summary table tbody tfoot th thead tr ul".split(),
+    "body html summary table tbody tfoot th thead tr ul".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
@@ -59,6 +59,8 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*"|=\s*+'[^']*'|[^>])*+)>?""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# Classes that name a topic or a state, such as `tag-social` or `has-sidebar`, do not say what an element is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Eight are already beyond all code points.
@@ -68,16 +70,21 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 def page_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The texts of a page's blocks in page order, and for each its `FEATURES`.
 
-    `content_mark` is 1 inside what the page marks as its article, -1 outside, and 0 if it marks none.
-    `container_share` is the share of the page's unlinked words, furniture aside, that lie in the same layout element
-    as the block. It is 1 throughout a marked article.
+    `content_mark` is 1 inside what the page marks as its article, -1 outside it or in marked furniture, and otherwise
+    0. `container_share` is the share of the page's unlinked words that lie in the same layout element as the block,
+    and `is_wrapped` says that this element is not just the page itself.
     """
     blocks = _BlockReader().read(html)
     plain = [block for block in blocks if not block.element.in_furniture]
     total = sum(block.unlinked_words for block in plain) or 1
-    by_container, by_rank = Counter(), Counter()
+    block_counts, by_container, by_rank = Counter(block.element.container for block in blocks), Counter(), Counter()
+
+    def container(element: _Element) -> int:
+        """A layout element with a single block is used as a paragraph."""
+        return element.container if block_counts[element.container] > 1 else element.outer_container
+
     for block in plain:
-        by_container[block.element.container] += block.unlinked_words
+        by_container[container(block.element)] += block.unlinked_words
         by_rank[block.element.content_rank] += block.unlinked_words
     # Teasers are marked as articles too. A mark is taken for one if it holds little text, a link and no headline.
     headlined = {block.element.content_rank for block in plain if block.element.block_tag == "h1"}
@@ -86,9 +93,9 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     marked_rank = max(by_rank.keys() - teasers, default=0)
 
     def context(element: _Element) -> tuple[float, ...]:
-        mark = marked_rank and (1 if element.content_rank >= marked_rank else -1)
-        around = 0 if element.in_furniture else total if mark > 0 else by_container[element.container]
-        return element.block_tag in _HEADINGS, element.in_furniture, mark, around / total
+        mark = -1 if element.in_furniture or element.content_rank < marked_rank else min(marked_rank, 1)
+        around = container(element)
+        return element.block_tag in _HEADINGS, mark, by_container[around] / total, around > 0
 
     shapes = [(0.0, 0.0), *((block.words, block.link_density) for block in blocks), (0.0, 0.0)]
     features = [
@@ -106,6 +113,7 @@ class _Element:
     parent: _Element | None = None
     block_tag: str = ""
     container: int = 0
+    outer_container: int = 0
     is_unseen: bool = False
     in_link: bool = False
     content_rank: int = 0
@@ -196,9 +204,9 @@ class _BlockReader:
         outer, names = self._current, ()
         if attributes and tag in _BLOCKS and tag not in ("html", "body"):
             named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            names = {word.lower() for word in _NAME_WORD.findall(named)}
-        is_site_header = (tag == "header" or "header" in names) and not outer.content_rank
+            names = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", named))}
         rank = 2 if tag == "article" else int(tag == "main" or not _CONTENT_WORDS.isdisjoint(names))
+        is_site_header = (tag == "header" or "header" in names) and not (rank or outer.content_rank)
         # Later articles are often comments or teasers.
         is_landmark = tag in ("h1", "main") or (tag == "article" and not self._has_landmark)
         self._has_landmark |= is_landmark
@@ -208,6 +216,7 @@ class _BlockReader:
             outer,
             block_tag=tag if tag in _BLOCKS or is_unseen else outer.block_tag,
             container=len(self._elements) + 1 if tag in _CONTAINERS else outer.container,
+            outer_container=outer.container if tag in _CONTAINERS else outer.outer_container,
             is_unseen=outer.is_unseen or is_unseen,
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
             content_rank=max(outer.content_rank, rank),

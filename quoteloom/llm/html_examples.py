@@ -1,7 +1,8 @@
 """Made-up labelled pages, from which a first tree is trained until there are labelled pages of one's own crawl.
 
 The features ignore what a block says, so the texts are numbered filler. Each page is a random choice of the usual
-parts, written with semantic tags, with telling class names, or with bare `div` elements.
+parts, written with semantic tags, with telling class names, with bare `div` elements, or flat, without any
+wrapper. On a flat page, only the words and links of a block and its neighbours tell what it is.
 """
 
 from __future__ import annotations
@@ -9,10 +10,10 @@ from __future__ import annotations
 from itertools import count
 from random import Random
 
-_STYLES = ("tags", "classes", "bare")
+_STYLES = ("tags", "classes", "bare", "flat")
 
 
-def example_pages(pages: int = 150, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(pages: int = 400, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     return [_Page(random, _STYLES[number % len(_STYLES)]).write() for number in range(pages)]
@@ -21,12 +22,13 @@ def example_pages(pages: int = 150, seed: int = 0) -> list[tuple[str, str]]:
 class _Page:
     def __init__(self, random: Random, style: str):
         self._random, self._style, self._serial, self._main = random, style, count(), []
+        self._paragraph = random.choice(["p", "p", "div"])
 
     def write(self) -> tuple[str, str]:
         before = [
             self._part("header", "masthead", f"<p>{self._words(1, 8)}</p>{self._links(1, 2)}"),
             self._part("nav", "menu", self._links(1, 3)),
-            self._part("div", "cookie-notice", f"<p>{self._words(8, 35)} {self._link(1, 3)}</p>"),
+            self._part("div", "cookie-notice", f"<p>{self._words(8, 35)}</p><p>{self._link(1, 3)}</p>"),
             self._advert(),
             self._part("nav", "breadcrumbs", " / ".join(self._link(1, 2) for _ in range(3))),
         ]
@@ -35,36 +37,44 @@ class _Page:
             self._part("section", "comments", f"<h2>{self._words(1, 3)}</h2>{self._comments()}"),
             self._part("form", "newsletter", f"<p>{self._words(4, 20)}</p><input>"),
             self._advert(),
-            self._part("footer", "footer", f"{self._links(1, 3) * self._random.randint(0, 1)}<p>{self._words(3, 25)}</p>"),
+            self._part("footer", "footer", "".join([*self._some([self._links(1, 3)]), f"<p>{self._words(3, 25)}"])),
         ]
         parts = [*self._some(before), self._part("article", "post", self._article(), unnamed=0), *self._some(after)]
         return f"<html><body>{''.join(parts)}</body></html>", "\n".join(self._main)
 
     def _article(self) -> str:
-        """Lines of any length and lone links belong to the article. Adverts and lists of links inside it do not."""
+        """Lines of any length belong to an article, and lone links to a marked one. Adverts and link lists do not."""
+        tag = self._paragraph
         pieces = [
-            (9, lambda: self._kept("p", self._words(20, 160))),
-            (4, lambda: self._kept("p", self._words(1, 20))),
-            (2, lambda: self._kept("p", self._words(2, 40), link=self._words(1, 8))),
-            (1, lambda: self._kept("p", self._words(5, 60)) + self._kept("p", "", link=self._words(1, 12))),
+            (9, lambda: self._kept(tag, self._words(20, 160))),
+            (3, lambda: self._kept(tag, self._words(4, 20))),
+            (2, lambda: self._kept(tag, self._words(1, 3))),
+            (2, lambda: self._kept(tag, self._words(2, 40), link=self._words(1, 8))),
             (2, lambda: self._kept("h2", self._words(1, 8))),
-            (1, lambda: f"<ul>{''.join(self._kept('li', self._words(1, 15)) for _ in range(4))}</ul>"),
+            (1, lambda: f"<ul>{self._items('li', 15)}</ul>"),
             (1, lambda: self._advert()),
         ]
-        if self._style != "bare":
-            pieces.append((1, lambda: f"<table><tr>{''.join(self._kept('td', self._words(1, 4)) for _ in range(4))}</table>"))
-            pieces.append((1, lambda: self._kept("div", self._words(1, 90))))
+        if self._style in ("tags", "classes"):
+            pieces += [
+                (1, lambda: f"<table><tr>{self._items('td', 4)}</table>"),
+                (1, lambda: self._kept(tag, self._words(5, 60)) + self._kept(tag, "", link=self._words(1, 12))),
+            ]
         weights, writers = zip(*pieces)
         html = self._kept("h1", self._words(1, 14)) if self._random.random() < 0.85 else ""
         html += "".join(write() for write in self._random.choices(writers, weights, k=self._random.randint(1, 12)))
         return html + (self._links(1, 8) if self._random.random() < 0.2 else "")
 
+    def _items(self, tag: str, most: int) -> str:
+        return "".join(self._kept(tag, self._words(1, most)) for _ in range(4))
+
     def _kept(self, tag: str, text: str, link: str = "") -> str:
         self._main.append(f"{text} {link}".strip())
         return f'<{tag}>{text} <a href="/">{link}</a></{tag}>'
 
     def _part(self, tag: str, name: str, inner: str, unnamed: float = 0.15) -> str:
-        """Even a page that names its parts leaves some unnamed."""
+        """Even a page that names its parts leaves some unnamed. Flat pages are plain ones, with few parts."""
+        if self._style == "flat":
+            return "" if name in ("cookie-notice", "sidebar", "comments", "newsletter") else f"{inner}<hr>"
         if self._style == "bare" or self._random.random() < unnamed:
             return f"<div>{inner}</div>"
         if self._style == "tags" and tag not in ("div", "section"):
@@ -72,11 +82,14 @@ class _Page:
         return f'<div class="{name}">{inner}</div>'
 
     def _advert(self) -> str:
-        return self._part("div", "ad", self._random.choice([self._words, self._link])(2, 18), unnamed=0)
+        is_link = self._style in ("bare", "flat") or self._random.random() < 0.5
+        return self._part("div", "ad", self._link(2, 18) if is_link else self._words(2, 18), unnamed=0)
 
     def _comments(self) -> str:
-        number = self._random.randint(1, 4)
-        return "".join(f"<div><p>{self._link(1, 2)} {self._words(2, 4)}</p><p>{self._words(3, 60)}</p></div>" for _ in range(number))
+        return "".join(
+            f"<div><p>{self._link(1, 2)} {self._words(2, 4)}</p><p>{self._words(3, 60)}</p></div>"
+            for _ in range(self._random.randint(1, 4))
+        )
 
     def _teaser(self) -> str:
         return f"<p>{self._words(8, 40)}</p>" if self._random.random() < 0.5 else ""
@@ -91,4 +104,5 @@ class _Page:
         return f"w{next(self._serial):04d}" + " words" * (self._random.randint(fewest, most) - 1)
 
     def _some(self, parts: list[str]) -> list[str]:
-        return [part for part in parts if self._random.random() < 0.6]
+        share = self._random.choice([0, 0.5, 0.7, 0.9])
+        return [part for part in parts if self._random.random() < share]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.decision_tree import Tree, decide, grow_tree
+from quoteloom.llm.decision_tree import Split, Tree, decide, grow_tree
 from quoteloom.llm.frames import text_bytes
 from quoteloom.llm.html_blocks import FEATURES, page_blocks
 from quoteloom.llm.html_examples import example_pages
@@ -57,11 +57,17 @@ def main_text(html: str, tree: Tree) -> str:
 
 
 def _grow(pages: Iterable[tuple[str, str]]) -> Tree:
-    """Label each block by whether it is a line of its page's main text, and train on that table."""
+    """Label each block by whether it is a line of its page's main text, and train on that table.
+
+    The first splits are on `content_mark`, so that rules for pages without marks never spill over to those with.
+    """
     rows, labels = [], []
     for html, text in pages:
         wanted = {" ".join(line.split()) for line in text.split("\n")}
         texts, features = page_blocks(html)
         rows += features
         labels += [block in wanted for block in texts]
-    return grow_tree(np.array(rows, float).reshape(-1, len(FEATURES)), np.array(labels, int))
+    table, kept = np.array(rows, float).reshape(-1, len(FEATURES)), np.array(labels, int)
+    mark = FEATURES.index("content_mark")
+    outside, unmarked, inside = (grow_tree(table[own], kept[own]) for own in table[:, mark] == [[-1], [0], [1]])
+    return Split(mark, -0.5, outside, Split(mark, 0.5, unmarked, inside))

@@ -112,7 +112,8 @@ def _on_lines(function: Callable[[list[dict], int, int], object], result_type: s
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def on_batch(lines: pa.Array, counts: pa.Array) -> pa.Array:
-        return pa.array((function(own.as_py(), count.as_py(), min_chars) for own, count in zip(lines, counts)), arrow_type)
+        results = (function(own.as_py(), count.as_py(), min_chars) for own, count in zip(lines, counts))
+        return pa.array(results, arrow_type)
 
     # Marked so that Spark does not copy the call into the filters above it.
     return arrow_function(on_batch, result_type).asNondeterministic()("lines", "line_count")

@@ -97,7 +97,8 @@ def _search(asked: DataFrame, indexed: DataFrame, k: int, hashes: StableHashes |
     def search_tile(tile: pa.Table) -> pa.Table:
         return _nearest_in_shard(tile.filter(pc.field("is_query")), tile.filter(~pc.field("is_query")), k, hashes)
 
-    both = placed(asked, "block", blocks, "shard", shards).unionByName(placed(indexed, "shard", shards, "block", blocks))
+    in_blocks = placed(asked, "block", blocks, "shard", shards)
+    both = in_blocks.unionByName(placed(indexed, "shard", shards, "block", blocks))
     both = both.select("id", "vector", "is_query", (F.col("block") * shards + F.col("shard")).cast("int").alias("tile"))
     tiles = both.repartitionById(tasks, "tile").groupBy("tile")
     nearest = tiles.applyInArrow(search_tile, "query_id long, id long, score double")

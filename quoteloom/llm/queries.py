@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm import embedding_dedup, html_extraction, line_dedup, mixing, neighbours, quality, simhash, token_files
+from quoteloom.llm import (
+    embedding_dedup,
+    html_extraction,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    token_files,
+)
 from quoteloom.llm.byte_bpe import ByteBpe, read_ranks
 from quoteloom.llm.byte_network import Network
 from quoteloom.llm.tables import read_corpus_table, tokenizer_file

@@ -71,7 +71,8 @@ def judge_urls(
     probes = _covering_patterns(rows.select("url", "moment"), listed).join(listed, "pattern")
 
     depth = _depths()
-    precedence = F.struct(depth["segments"], depth["labels"], (F.col("action") == "block").alias("blocked"), *_ENTRY, "valid_from")
+    blocks = (F.col("action") == "block").alias("blocked")
+    precedence = F.struct(depth["segments"], depth["labels"], blocks, *_ENTRY, "valid_from")
     in_force = _as_of(stage(probes.distinct()), intervals)
     verdicts = lookup_table(in_force.groupBy("url", "moment").agg(F.max(precedence).alias("verdict")))
     return unpacked(
@@ -83,7 +84,8 @@ def judge_urls(
 
 def _covering_patterns(visits: DataFrame, listed: DataFrame) -> DataFrame:
     """Each visit with every `pattern` that would cover it and is no longer than the longest listed one."""
-    most_labels, most_segments = listed.agg(*(F.coalesce(F.max(depth), F.lit(1)) for depth in _depths().values())).first()
+    greatest = (F.coalesce(F.max(depth), F.lit(1)) for depth in _depths().values())
+    most_labels, most_segments = listed.agg(*greatest).first()
     labels, segments = _labels_and_segments(F.col("url"))
     parts = visits.withColumns({"labels": labels, "segments": segments})
     labels, segments = F.col("labels"), F.col("segments")
@@ -110,7 +112,8 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     borders = F.inline(F.array(border("valid_from", _BEGINNING, number), border("valid_to", _END, -number)))
     timeline = probes.withColumn("change", F.lit(0)).unionByName(intervals.select(*_ENTRY, borders), True)
     summed = with_prefix_sum(timeline, [*_ENTRY, "moment", F.asc_nulls_first("url")], "change", "interval_no")
-    return summed.where(F.col("change") == 0).select("url", "moment", "interval_no").where(number > 0).join(intervals, "interval_no")
+    covered = summed.where((F.col("change") == 0) & (number > 0))
+    return covered.select("url", "moment", "interval_no").join(intervals, "interval_no")
 
 
 def _labels_and_segments(url: Column) -> tuple[Column, Column]:

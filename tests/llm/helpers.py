@@ -32,7 +32,7 @@ ODD_TEXTS = [
     "a" * 5_000,
 ]
 
-_CLASHING = "row id key node size score digest lost bucket moment url_ copies before base rate vector _range a.b".split()
+_CLASHING = "row id key node size score digest lost bucket moment copies before base rate vector _range a.b".split()
 
 
 def prose(seed: int, words: int) -> str:

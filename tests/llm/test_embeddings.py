@@ -60,7 +60,8 @@ def test_groups_match_brute_force_with_a_crowd_of_near_copies(spark):
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
     rows = embeddings(spark, zip(range(len(vectors)), vectors, labels.tolist()))
     with session_settings(spark, SPREAD_OUT):
-        found = embedding_groups(rows, 0.93, "label", filters=CapFilters(words=256, filters_per_vector=256), slice_rows=25)
+        filters = CapFilters(words=256, filters_per_vector=256)
+        found = embedding_groups(rows, 0.93, "label", filters=filters, slice_rows=25)
         found = rows_of(found, "vec_id")
     assert [row["n_links"] for row in found] == linked.sum(axis=1).tolist()
     assert [row["component_id"] for row in found] == smallest_in_reach(linked).tolist()

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ LAYOUTS = {
     "class names": f"""<div id=topMenu><ul>{MENU}</ul></div><div class='cookie-bar'>{ASIDE}</div>
         <div class="entry-content">{BODY}<p class="ad">{ASIDE}</p></div><div class="right sidebar">{ASIDE}</div>""",
     "bare": f"<div><ul>{MENU}</ul></div><div>{BODY}</div><div>All rights reserved.</div>",
+    "flat": f"<p>My site<ul>{MENU}</ul>{BODY}<ul>{MENU}</ul><p>All rights reserved.",
+    "divs as paragraphs": f"<div><ul>{MENU}</ul></div><div><div>{TEXT.replace(chr(10), '</div><div>')}</div></div>",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{BODY}<tr><td>All rights reserved.</table>",
     "more comments than article": f"""<article>{BODY}<section id="comments"><h2>Comments</h2>
         {f'<article><div class="content">{ASIDE}</div></article>' * 9}</section></article>""",
@@ -48,6 +51,13 @@ def test_the_article_is_found_in_any_layout(tree, layout):
     assert main_text(LAYOUTS[layout], tree) == TEXT
 
 
+def test_unlinked_text_in_a_marked_article_stays_whatever_its_neighbours(tree):
+    words, densities = (1, 3, 8, 15, 40, 500), (0, 0.5, 1)
+    for own, *neighbours, is_heading in product(words, (0, *words), densities, (0, *words), densities, (False, True)):
+        assert decide(tree, (own, 0, *neighbours, is_heading, 1, 0.01, True))
+        assert not decide(tree, (own, 0, *neighbours, is_heading, -1, 0.9, True))
+
+
 def test_references_white_space_and_inline_markup(tree):
     html = '<article><p title="a > b"> caf&eacute;\n &amp;amp;&nbsp;<b>t</b>ea &#x1F642; 1 < 2 <br>next</p></article>'
     assert main_text(html, tree) == "café &amp; tea 🙂 1 < 2\nnext"
@@ -83,7 +93,7 @@ def test_a_tree_learns_a_rule_of_two_features():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- --> p a li td script svg hidden = ' \" / &# 9 ; x".split() + [" "])))
+@given(st.lists(st.sampled_from("<|>|</|<!|<![|<!--|-->|p|a|li|td|script|svg|hidden|=|'|\"|/|&#|9|;|x| ".split("|"))))
 def test_broken_markup_never_fails(pieces):
     texts, _ = page_blocks("".join(pieces))
     assert all(text == " ".join(text.split()) != "" for text in texts)
@@ -97,7 +107,8 @@ def test_a_flood_of_broken_markup_is_read_in_one_pass(tree, piece):
 def test_odd_rows(spark):
     long_page = f"<article>{f'<p>{FIRST}</p>' * 3_000}<div>End.</div></article>"
     pages = [(0, None), (1, ""), (2, "<nav>only a menu</nav>"), (3, BODY), (3, BODY), (None, long_page)]
-    rows = with_clashing_columns(frame(spark, pages, page_id=pa.int64(), html=pa.string())).withColumnRenamed("key", "text")
+    rows = with_clashing_columns(frame(spark, pages, page_id=pa.int64(), html=pa.string()))
+    rows = rows.withColumnRenamed("key", "text")
     found = rows_of(extract_main_text(rows), "page_id")
     assert [row["text"] for row in found] == [f"{FIRST}\n" * 3_000 + "End.", "", "", "", TEXT, TEXT]
     assert extract_main_text(rows.limit(0)).count() == 0
@@ -107,7 +118,7 @@ def test_a_tree_follows_the_labels_that_it_is_given(spark):
     only_menus = [(f"<ul>{MENU}</ul><p>{prose(seed, 20)}</p>", "Home\nNews\nAbout us") for seed in range(5)]
     labelled = frame(spark, [*only_menus, (None, None)], html=pa.string(), text=pa.string())
     assert main_text(only_menus[0][0], fit_block_tree(labelled)) == "Home\nNews\nAbout us"
-    assert fit_block_tree(labelled.limit(0)) is True
+    assert main_text(f"<nav>Menu</nav>{BODY}", fit_block_tree(labelled.limit(0))) == f"Menu\n{TEXT}"
 
 
 def test_the_query_returns_the_article_of_every_page(spark, data_dir):

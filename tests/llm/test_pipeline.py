@@ -84,7 +84,8 @@ def test_the_mix_repeats_documents(outputs):
 
 
 def test_every_document_of_the_mix_is_encoded(outputs):
-    digests = [(row["doc_id"], hashlib.sha256((row["text"] or "").encode()).hexdigest()) for row in outputs["source_mix"]]
+    mixed = outputs["source_mix"]
+    digests = [(row["doc_id"], hashlib.sha256((row["text"] or "").encode()).hexdigest()) for row in mixed]
     assert Counter((row["doc_id"], row["decoded_sha256"]) for row in outputs["byte_bpe"]) == Counter(digests)
     assert all(row["n_tokens"] == len(row["ids"]) for row in outputs["byte_bpe"])
 

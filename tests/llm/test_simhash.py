@@ -10,7 +10,7 @@ import xxhash
 from quoteloom.llm import queries
 from quoteloom.llm.components import spanning_forest
 from quoteloom.llm.simhash import close_fingerprints, drop_near_duplicates, simhash_groups
-from tests.builders import rows_of, session_settings, values_of
+from tests.builders import session_settings, values_of
 from tests.llm.helpers import (
     ODD_TEXTS,
     SPREAD_OUT,
@@ -56,7 +56,8 @@ def test_blocks_connect_exactly_the_close_fingerprints(spark, max_distance, key_
 
 def test_odd_rows(spark):
     long_text = prose(0, 70_000)
-    rows = [*enumerate([*ODD_TEXTS, "ONE", long_text, f"{long_text} more"]), (40, "again"), (40, "again"), (None, "one")]
+    texts = [*ODD_TEXTS, "ONE", long_text, f"{long_text} more"]
+    rows = [*enumerate(texts), (40, "again"), (40, "again"), (None, "one")]
     found = simhash_groups(with_clashing_columns(documents(spark, rows))).collect()
     assert sorted(map(tuple, found), key=str) == sorted(expected_rows(rows), key=str)
 

@@ -95,7 +95,8 @@ def test_encoding_and_decoding_odd_rows(spark, ranks, library):
 
     lists = [None, [], [None], [-1], [64, 999_999], [64]]
     odd_ids = frame(spark, list(enumerate(lists)), place=pa.int32(), ids=pa.list_(pa.int32()))
-    assert values_of(odd_ids.withColumn("back", bpe.decode("ids")), "back", "place") == [None, b"", None, None, None, b"a"]
+    decoded = odd_ids.withColumn("back", bpe.decode("ids"))
+    assert values_of(decoded, "back", "place") == [None, b"", None, None, None, b"a"]
 
 
 def test_a_vocabulary_must_have_every_byte(spark):
@@ -126,7 +127,8 @@ def test_a_tokenizer_that_keeps_spaces_cannot_go_by_words(spark):
 
 
 @pytest.mark.parametrize(
-    ("name", "end_id", "by_words", "width"), [(queries.WORD_TOKENIZER, 1, True, 2), ("byte_bpe_50k.json", 70_000, False, 4)]
+    ("name", "end_id", "by_words", "width"),
+    [(queries.WORD_TOKENIZER, 1, True, 2), ("byte_bpe_50k.json", 70_000, False, 4)],
 )
 def test_files_hold_all_documents_in_order(spark, tmp_path, name, end_id, by_words, width):
     rows = [*enumerate(ODD_TEXTS, -3), (50, "twice"), (50, "twice"), (60, prose(0, 50_000)), (None, "no id")]
@@ -147,7 +149,8 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, name, end_id, by_wor
     assert len(shards) > 1 and {shard["token_bytes"] for shard in shards} == {width}
     mapped = [np.memmap(f"{folder}/shards/{shard['name']}.tokens", f"<u{width}", "r") for shard in shards]
     assert np.array_equal(np.concatenate(mapped), np.concatenate(expected))
-    offsets = [shard["base"] + np.memmap(f"{folder}/shards/{shard['name']}.offsets", "<u8", "r")[:-1] for shard in shards]
+    within = [np.memmap(f"{folder}/shards/{shard['name']}.offsets", "<u8", "r") for shard in shards]
+    offsets = [shard["base"] + own[:-1] for shard, own in zip(shards, within)]
     assert np.concatenate(offsets).tolist() == starts
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, tokenizer_file(name), end_id)

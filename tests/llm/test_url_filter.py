@@ -16,7 +16,7 @@ def time_of(minute):
 
 
 def entries_of(spark, rows):
-    timed = [(name, pattern, time_of(dated), action, time_of(expires)) for name, pattern, dated, action, expires in rows]
+    timed = [(name, pattern, time_of(dated), action, time_of(end)) for name, pattern, dated, action, end in rows]
     return frame(spark, timed, list_name=TEXT, pattern=TEXT, dated_at=TIME, action=TEXT, expires_at=TIME)
 
 
@@ -66,16 +66,19 @@ def test_captures_worked_out_by_hand(spark):
         ("http://stillborn.example", 7, False),
         *((url, 12, False) for url in (None, "", "http:///", "not a url")),
     ]
-    captures = with_clashing_columns(captures_of(spark, [case[:2] for case in cases])).withColumnRenamed("key", "pattern")
+    captures = with_clashing_columns(captures_of(spark, [case[:2] for case in cases]))
+    captures = captures.withColumnRenamed("key", "pattern")
     found = rows_of(judge_urls(captures, with_clashing_columns(entries_of(spark, ENTRIES))), "page_id")
     assert [row["blocked"] for row in found] == [blocked for _, _, blocked in cases]
     assert {row["moment"] for row in found} == {"mine"}
-    assert (found[14]["list_name"], found[14]["pattern"], found[14]["valid_from"]) == ("review", "bad.example/docs", at(15))
+    reason = [found[14][name] for name in ("list_name", "pattern", "valid_from")]
+    assert reason == ["review", "bad.example/docs", at(15)]
 
 
 def test_a_hot_host_with_a_long_history_matches_brute_force(spark):
     random, hosts = Random(0), ["hot.example"] * 6 + ["a.example", "b.example"]
-    entries = [(random.choice("xy"), random.choice(hosts), random.randrange(99), random.choice(ACTIONS)) for _ in range(90)]
+    choices = ("xy", hosts, range(99), ACTIONS)
+    entries = [tuple(map(random.choice, choices)) for _ in range(90)]
     captures = [(random.choice(hosts), random.randrange(-5, 105)) for _ in range(600)]
 
     def is_blocked(host, minute):
