@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quoteloom.llm import line_dedup, mixing, quality, queries, simhash
 from quoteloom.llm.tables import read_corpus_table
 from quoteloom.session import build_session
-from quoteloom.sources.scratch import stage
+from quoteloom.sources.scratch import new_folder, scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the data folder's documents."""
+    """Apply all stages to the data folder's documents. A stage's working files go once its result is written."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        result = f"{new_folder(spark, name)}/docs"
+        with scope():
+            apply(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
