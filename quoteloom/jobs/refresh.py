@@ -102,7 +102,8 @@ def _rows_to_build_on(table: VersionedTable, tails: DataFrame, late: DataFrame)
     if since is None:
         return tails
     older_dates = {date for date in table.dates() if date < since}
-    recent = only_symbols(table.read(table.dates() - older_dates), starts).join(starts.toDF("symbol", "start"), "symbol")
+    recent = only_symbols(table.read(table.dates() - older_dates), starts)
+    recent = recent.join(starts.withColumnRenamed("event_time", "start"), "symbol")
     before = stage(_warm_up_rows(recent.where("event_time < start")))
     warm = before.groupBy("symbol").agg(((F.count("*") == indicators.WARM_UP) | (F.min("seq") == 1)).alias("is_warm"))
     older = only_symbols(table.read(older_dates), starts.join(warm.where("is_warm"), "symbol", "left_anti"))

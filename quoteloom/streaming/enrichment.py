@@ -41,7 +41,7 @@ def start_indicators(messages: DataFrame, output: str, runner: StreamRunner, rev
 
     def enrich(batch: Batch) -> None:
         quotes = _enriched(batch, batch.rows, history, WARM_UP, weight=F.lit(1))
-        due = quotes.where(F.col("reason").isNotNull()).select("message_id", "symbol", "event_time", *FEATURES, "reason")
+        due = quotes.dropna(subset="reason").select("message_id", "symbol", "event_time", *FEATURES, "reason")
         batch.append(due if revise else due.where(F.col("reason") != "revised").drop("reason"), output)
 
     return runner.start_batches(finite_quotes(decode_closes(messages, keep=["message_id"])), enrich)
@@ -86,13 +86,14 @@ def _enriched(batch: Batch, arrivals: DataFrame, history: QuoteHistory, depth: i
         return {"follows_new": F.max("is_new").over(window.rowsBetween(-WARM_UP, -1))}
 
     place = F.struct(*history.order)
-    reason = F.when(F.col("is_new"), F.when(place < F.col("last_place"), "late").otherwise("in_order"))
+    punctuality = F.when(place < F.col("last_place"), "late").otherwise("in_order")
+    reason = F.when(F.col("is_new"), punctuality).when(F.col("follows_new"), "revised")
     with cached(arrivals):
         earlier = history.around(batch, arrivals, depth).select(*arrivals.columns, F.lit(False).alias("is_new"))
         lasts = lookup_table(earlier.groupBy("symbol").agg(F.max(place).alias("last_place")))
         quotes = arrivals.withColumn("is_new", F.lit(True)).union(earlier)
-        series = with_indicators(Series.of(quotes, "symbol", history.order).with_neighbours(follows_new, before=WARM_UP))
-        judged = series.rows.join(lasts, "symbol", "left").withColumn("reason", reason.when(F.col("follows_new"), "revised"))
+        series = with_indicators(Series.of(quotes, "symbol", history.order).with_neighbours(follows_new, WARM_UP))
+        judged = series.rows.join(lasts, "symbol", "left").withColumn("reason", reason)
         enriched = stage(judged.drop("follows_new", "last_place"))
     history.record(batch, enriched.where("is_new").select(*arrivals.columns, weight.alias("weight")), depth)
     return enriched

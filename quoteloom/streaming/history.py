@@ -30,7 +30,7 @@ class QuoteHistory:
         self._tails, self._tally = CarriedRows(f"{folder}/recent_quotes"), CarriedRows(f"{folder}/quotes_per_date")
 
     def around(self, batch: Batch, arrivals: DataFrame, depth: int) -> DataFrame:
-        """Earlier quotes that weigh `depth` on either side of each arrival, or all there are, and each symbol's last."""
+        """Each symbol's last earlier quotes, and as many around each arrival as weigh `depth` on either side."""
         like = arrivals.withColumn("weight", F.lit(0))
         tails = self._tails.receive(batch, like)
         if batch.number == 0:
@@ -38,7 +38,8 @@ class QuoteHistory:
         tally = self._tally.receive(batch, _tally_of(like))
         firsts = lookup_table(arrivals.groupBy("symbol").agg(F.min("event_time").alias("first_arrival")))
         look_back = F.sum(F.when(F.col("event_time") < F.col("first_arrival"), F.col("weight")).otherwise(0))
-        at_hand = tails.join(firsts, "symbol").groupBy("symbol").agg(look_back.alias("weight"), F.count("*").alias("held"))
+        at_hand = tails.join(firsts, "symbol").groupBy("symbol")
+        at_hand = at_hand.agg(look_back.alias("weight"), F.count("*").alias("held"))
         totals = tally.groupBy("symbol").agg(F.sum("quotes").alias("quotes"))
         lacking = at_hand.join(totals, "symbol").where((F.col("weight") < depth) & (F.col("held") < F.col("quotes")))
         lacking = lookup_table(lacking.select("symbol"))
@@ -61,7 +62,8 @@ class QuoteHistory:
         dates = [date for (date,) in days.select(F.col("utc_date").cast("string")).distinct().collect()]
         layout = like.withColumns({"batch_no": F.lit(0), "utc_date": filing_date()}).schema
         reader = batch.spark.read.schema(layout).option("basePath", self._log)
-        earlier = reader.parquet(*(f"{self._log}/utc_date={date}" for date in dates)).where(F.col("batch_no") < batch.number)
+        logged = reader.parquet(*(f"{self._log}/utc_date={date}" for date in dates))
+        earlier = logged.where(F.col("batch_no") < batch.number)
         return only_symbols(earlier, days).join(days, days.columns, "left_semi").select(*like.columns)
 
 

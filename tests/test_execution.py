@@ -82,7 +82,8 @@ def test_the_scan_for_short_series_skips_the_long_ones(spark, odd_data_dir, plan
 
 @pytest.mark.usefixtures("split_series")
 @pytest.mark.parametrize(
-    ("query", "scans"), [(features.complete_features, 2), (features.training_sequences, 3), (features.scaler_leakage, 3)]
+    ("query", "scans"),
+    [(features.complete_features, 2), (features.training_sequences, 3), (features.scaler_leakage, 3)],
 )
 def test_split_series_are_not_scanned_again_for_positions_and_counts(spark, odd_data_dir, plan_of, query, scans):
     assert count_nodes(plan_of(query(spark, odd_data_dir)), "Scan parquet ?") == scans

@@ -182,7 +182,8 @@ class TestRefreshingIndicators:
             return [path for path in table.inputFiles() if "2024-01-01" in path]
 
         untouched = files_of_the_day_before(refresh_indicators(stored, delivered(spark, []), work))
-        for delivery, first_id, so_far in [(first, 0, first), (second, len(first), first + second), (first, 0, first + second)]:
+        both = first + second
+        for delivery, first_id, so_far in [(first, 0, first), (second, len(first), both), (first, 0, both)]:
             table = refresh_indicators(stored, delivered(spark, delivery, first_id), work)
             assert_same_rows(table.drop("is_new"), quote_indicators(store(spark, quotes + so_far)))
             assert table.where(F.col("is_new")).count() == len(so_far)

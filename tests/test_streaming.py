@@ -129,7 +129,8 @@ class TestAverages:
         assert counts == [(5, 4), (4, 4)]
 
         minute = F.dense_rank().over(Window.orderBy("_metadata.file_name"))
-        replayed = replayed_updates(mailbox.topic.read(spark).withColumn("broker_time", F.timestamp_seconds(60 * minute)))
+        one_batch_a_minute = mailbox.topic.read(spark).withColumn("broker_time", F.timestamp_seconds(60 * minute))
+        replayed = replayed_updates(one_batch_a_minute)
         columns = ["window_start", "update_no", "quote_count", "moving_avg"]
         assert_same_rows(replayed.select(columns), averages.number_updates(feed).select(columns))
 

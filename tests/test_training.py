@@ -143,7 +143,8 @@ def test_a_symbol_beyond_one_piece_trains_on_all_its_samples(spark, work):
     scored = score_history(run.quotes, read_path(spark, f"{work}/models")).toArrow().sort_by("feature_no")
     errors = (scored["predicted"].to_numpy() - scored["actual"].to_numpy())[: len(scored) * 4 // 5]
     assert len(errors) > run.settings.piece_samples
-    assert epoch["loss"] == pytest.approx(np.mean((errors / (best["data_max"][0] - best["data_min"][0])) ** 2), rel=1e-6)
+    span = best["data_max"][0] - best["data_min"][0]
+    assert epoch["loss"] == pytest.approx(np.mean((errors / span) ** 2), rel=1e-6)
 
 
 @pytest.mark.parametrize("count", [1, 2, 17, 1000])
@@ -231,7 +232,9 @@ def test_retraining_replaces_only_the_models_that_improve(spark, finished, work)
     assert rows_of(kept, "model_id") == rows_of(given, "model_id")
 
 
-@pytest.mark.parametrize("settings", [{"max_epochs": 0}, {"validation_share": 1.0}, {"piece_samples": 8}, {"fold_count": 0}])
+@pytest.mark.parametrize(
+    "settings", [{"max_epochs": 0}, {"validation_share": 1.0}, {"piece_samples": 8}, {"fold_count": 0}]
+)
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         TrainingSettings(**settings)
@@ -265,7 +268,7 @@ class TestOnRealisticTables:
         for curve in curves:
             assert_stops_by_the_rule(curve, patience=10, max_epochs=30)
 
-    def test_cross_validation_uses_the_laid_out_folds_and_beats_the_minimum(self, spark, small_data_dir, minimum_errors):
+    def test_cross_validation_beats_the_minimum_on_the_laid_out_folds(self, spark, small_data_dir, minimum_errors):
         layout = ["symbol", "fold", "train_count", "test_count"]
         metrics = models.cross_validate_models(spark, small_data_dir)
         folds = features.cv_folds(spark, small_data_dir).where("fold > 0").join(metrics, "symbol", "left_semi")

@@ -75,7 +75,8 @@ def test_return_correlations(run):
 def test_chart_envelope(run):
     points = run(market.chart_envelope, series("X", [1000.0 - step for step in range(750)]))
     assert len(points) == 500
-    assert points[:2] == [("X", 0, 2, at(0), at(1), 999, 999, 1000, 1000, 1), ("X", 1, 1, at(2), at(2), 998, 998, 998, 1000, 1)]
+    assert points[0] == ("X", 0, 2, at(0), at(1), 999, 999, 1000, 1000, 1)
+    assert points[1] == ("X", 1, 1, at(2), at(2), 998, 998, 998, 1000, 1)
 
 
 def test_price_spikes(run):
@@ -88,7 +89,8 @@ def test_stale_price_runs(run):
 
 
 def test_polling_gaps(run):
-    assert run(store.polling_gaps, closes_at("X", {0: 1, 5: 1, 12.5: 1, DAY: 1})) == [("X", at(5), at(12.5), TODAY, 450, 6)]
+    quotes = closes_at("X", {0: 1, 5: 1, 12.5: 1, DAY: 1})
+    assert run(store.polling_gaps, quotes) == [("X", at(5), at(12.5), TODAY, 450, 6)]
 
 
 def test_quote_quality(run):
@@ -98,7 +100,7 @@ def test_quote_quality(run):
 
 
 def test_watchlist_coverage(run):
-    quotes = closes_at("A", {0: 1, DAY + 1: 1}) + closes_at("B", {0: 1}) + closes_at("C", {1: 1}) + closes_at("a", {0: 1})
+    quotes = closes_at("A", {0: 1, DAY + 1: 1}) + series("B", [1.0]) + closes_at("C", {1: 1}) + series("a", [1.0])
     assert run(store.watchlist_coverage, quotes, watchlist=[{"symbol": symbol} for symbol in "AABCD"]) == [
         ("A", 2, 2, at(DAY + 1), "active"),
         ("B", 1, 1, at(0), "silent"),
@@ -121,7 +123,8 @@ def test_poll_health(run):
         {"symbol": "AB"[number % 2], "fetched_at": at(number), "status": status, "body": body}
         for number, (status, body) in enumerate(answers)
     ]
-    failures = [(at(0), outcome, 1, 1, 1 / 8) for outcome in ("bad_body", "http_error", "no_price", "rate_limited", "timeout")]
+    outcomes = ("bad_body", "http_error", "no_price", "rate_limited", "timeout")
+    failures = [(at(0), outcome, 1, 1, 1 / 8) for outcome in outcomes]
     assert run(ingest.poll_health, vendor_responses=responses) == sorted([*failures, (at(0), "ok", 3, 2, 3 / 8)])
 
 
