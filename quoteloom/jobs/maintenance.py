@@ -72,10 +72,9 @@ def compact_store(stored: DataFrame, compacted: str, quarantine: str, dates: Dat
 
     distinct = timed_quotes(due).groupBy(*QUOTE_COLUMNS).agg(F.count("*").alias("copies"))
     dated = distinct.select(utc_date("event_time").alias("utc_date"), "*")
+    table = VersionedTable(spark, compacted, "utc_date", plain=True, sort_by=("symbol", "event_time"))
     # Ranges split a busy day or symbol over several files, and adaptive execution merges small ones.
-    layout = ["utc_date", "symbol", "event_time"]
-    table = VersionedTable(spark, compacted, "utc_date", plain=True)
-    table.replace(dated.repartitionByRange(*layout).sortWithinPartitions(*layout), check_balance, dates)
+    table.replace(dated.repartitionByRange("utc_date", *table.sort_by), check_balance, dates)
     return table.read()
 
 

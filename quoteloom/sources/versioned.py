@@ -42,7 +42,7 @@ class VersionedTable:
     """The table at `path`.
 
     With `date_column`, rows lie in one folder per `folder_date`, and updates rewrite only the dates that
-    they touch.
+    they touch. Each of their files is sorted by the columns `sort_by`.
 
     A `plain` table moves its current folders into `data`, so that any Parquet reader finds them at `path`.
     As with any plain folder, a read that overlaps an update can then fail, or come up short.
@@ -56,6 +56,7 @@ class VersionedTable:
     date_column: str | None = None
     tag: str | None = None
     plain: bool = False
+    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -191,7 +192,7 @@ class VersionedTable:
             return [folder]
         day, filed = F.col(self.date_column), folder_date(self.date_column)
         rows = rows.withColumns({"stray_date": F.when(day != filed, day), self.date_column: filed})
-        rows.write.parquet(path, partitionBy=self.date_column)
+        rows.sortWithinPartitions(self.date_column, *self.sort_by).write.parquet(path, partitionBy=self.date_column)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
     def _show(self, folders: Collection[str]) -> None:
