@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom.llm.tasks import prepare_tasks
 from quoteloom.sources.scratch import lookup_table, stage
 
-# The links that one task joins up in memory. More links take more rounds, and give the same components.
+# The links that one task joins up in memory. More links take more passes, and give the same components.
 LINKS_PER_TASK = 1_000_000
 
 
@@ -45,7 +45,7 @@ def component_ids(nodes: DataFrame, links: DataFrame, links_per_task: int = LINK
 def _roots(links: DataFrame, links_per_task: int) -> DataFrame:
     """Each linked `node` that is not the smallest of its component, with that smallest as `other`.
 
-    In a round, each task reduces its share of the links to a forest. Then all that a node points to is tied to
+    In a pass, each task reduces its share of the links to a forest. Then all that a node points to is tied to
     the lowest of them, and each link skips one step down. The links never grow in number, and a hub is only
     ever aggregated or joined, so no task has to hold all its neighbours.
     """

@@ -73,11 +73,15 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 def _fit(hashes: StableHashes, indexed: DataFrame, k: int, recall: float, sample_rows: int) -> StableHashes:
     """Fit on the sample's own neighbours: as few of them as lie about as far off as the `k` nearest of all rows."""
-    sample = indexed.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()["vector"].combine_chunks()
+    total = indexed.count()
+    # Without the filter, every task would send in a full sample of its own.
+    lot = F.pmod(F.xxhash64("id"), F.lit(max(total, 1)))
+    drawn = indexed.where(lot < 2 * sample_rows).orderBy(lot, "id").limit(sample_rows)
+    sample = drawn.toArrow()["vector"].combine_chunks()
     matrix = max((rows for _, rows in matrices(sample)), key=len, default=())
     if len(matrix) < 2:
         return hashes
-    wanted = min(math.ceil(k * len(sample) / indexed.count()), len(matrix) - 1)
+    wanted = min(math.ceil(k * len(sample) / total), len(matrix) - 1)
     trial = matrix[:_TRIAL_QUERIES]
     apart = np.einsum("ij,ij->i", matrix, matrix) - 2 * trial @ matrix.T
     np.fill_diagonal(apart, np.inf)
