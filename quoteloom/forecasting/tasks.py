@@ -15,7 +15,7 @@ from quoteloom.functions.scaling import MIN_SPAN
 from quoteloom.operators.indicators import LONG_AVERAGE, SHORT_AVERAGE, VOLATILITY_RETURNS, WARM_UP
 from quoteloom.schemas import FEATURES
 
-_SHUFFLE_ROUNDS = 6
+_SHUFFLE_PASSES = 6
 _SCRAMBLE = 0x9E3779B97F4A7C15
 
 
@@ -164,7 +164,7 @@ def _turns(fit: Mapping, epoch_no: int, sample_nos: np.ndarray) -> np.ndarray:
     """
     count = int(fit["training_end"])
     half = (count.bit_length() + 1) // 2
-    keys = _random_source(fit, 2, epoch_no).integers(1 << 64, size=_SHUFFLE_ROUNDS, dtype=np.uint64)
+    keys = _random_source(fit, 2, epoch_no).integers(1 << 64, size=_SHUFFLE_PASSES, dtype=np.uint64)
     pending = (sample_nos >= 0) & (sample_nos < count)
     turns = np.where(pending, sample_nos, -1)
     while pending.any():
