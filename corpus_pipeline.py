@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Its result is written as
 Parquet and read back, so a lost executor never costs more than part of one stage. All but the last stage return the
-columns of `documents`.
+columns of `documents`, and pass on any others, whatever their names. No rows give no rows.
 
 Run it as `spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
@@ -21,28 +21,45 @@ from quoteloom.sources.scratch import new_folder, scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, trained on the data folder's labels, rejects."""
+    """Drop the documents that the classifier, trained on the data folder's labels, rejects.
+
+    Only the whole text decides, and a null text is judged as an empty one. Repeated rows stay or go together.
+    """
     return quality.keep_good_documents(docs, queries.quality_model(spark, sf_dir), queries.MIN_QUALITY)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that an earlier document has, and the documents of which nothing is left."""
+    """Delete the blocks of lines that an earlier document has, and the documents of which nothing is left.
+
+    `n_chars` is counted anew. Null and empty texts, and rows with a null id, stay as they are. Rows with the same id
+    do not cost each other lines.
+    """
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and empty texts form one group, a repeated row stays once, and a null id comes last.
+    """
     return simhash.drop_near_duplicates(docs, **queries.SIMHASH_SETTINGS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share of the words."""
+    """Drop or repeat documents until each source has its share of the words.
+
+    A repeat keeps its `doc_id`. Null is a source like any other, rows are sampled one by one whatever their ids, and
+    documents without words are left out.
+    """
     weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, mixing.word_count("text"), **queries.MIX_SETTINGS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document of the mix its token `ids`, with digests of them and of the bytes that they decode to."""
+    """Give each document of the mix its token `ids`, with digests of them and of the bytes that they decode to.
+
+    Every row gives one row. A null text counts as empty and has no ids.
+    """
     return queries.byte_bpe_tokens(docs)
 
 
