@@ -35,8 +35,8 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None, html_column: s
 
 
 def built_in_tree() -> Tree:
-    """A tree trained on the built-in examples."""
-    return _grow(example_pages())
+    """A tree trained on the built-in examples. They are many and random, so small leaves would only learn noise."""
+    return _grow(example_pages(), min_leaf=8)
 
 
 def fit_block_tree(
@@ -56,7 +56,7 @@ def main_text(html: str, tree: Tree) -> str:
     return "\n".join(text for text, features in zip(*page_blocks(html)) if decide(tree, features))
 
 
-def _grow(pages: Iterable[tuple[str, str]]) -> Tree:
+def _grow(pages: Iterable[tuple[str, str]], min_leaf: int = 3) -> Tree:
     """Label each block by whether it is a line of its page's main text, and train on that table.
 
     The first splits are on `content_mark`, so that rules for pages without marks never spill over to those with.
@@ -69,5 +69,6 @@ def _grow(pages: Iterable[tuple[str, str]]) -> Tree:
         labels += [block in wanted for block in texts]
     table, kept = np.array(rows, float).reshape(-1, len(FEATURES)), np.array(labels, int)
     mark = FEATURES.index("content_mark")
-    outside, unmarked, inside = (grow_tree(table[own], kept[own]) for own in table[:, mark] == [[-1], [0], [1]])
+    parts = (table[:, mark] == value for value in (-1, 0, 1))
+    outside, unmarked, inside = (grow_tree(table[part], kept[part], min_leaf=min_leaf) for part in parts)
     return Split(mark, -0.5, outside, Split(mark, 0.5, unmarked, inside))
