@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from quoteloom.functions.arrow import arrow_function
 from quoteloom.llm.components import component_ids, spanning_forest
 from quoteloom.llm.product_code import CapFilters, ProductCode
-from quoteloom.llm.tasks import bounds_of, list_bounds, map_batches, per_worker
+from quoteloom.llm.sign_sketches import SKETCH_BYTES, has_partner, sign_sketches, tolerated_bits
+from quoteloom.llm.tasks import bounds_of, cut_bytes, flat_bytes, list_bounds, map_batches, per_worker
 from quoteloom.llm.tiles import deal_to_tiles, gather_tiles
 from quoteloom.llm.vectors import is_usable, matrices, unit_rows
 from quoteloom.session import parallelism
 from quoteloom.sources.scratch import lookup_table, stage
 
 _FILTERS_AT_ONCE = 4096
+_SEATS = "bucket long, low int, high int, node long, pos int, upper boolean"
 
 
 def embedding_groups(
@@ -37,7 +39,8 @@ def embedding_groups(
     Two vectors link if they share one of the `filters` and have a cosine of `min_cosine` or more, in double
     precision. With `within`, they must also have the same non-null value in that column. `n_links` counts the
     other rows linked directly, `component_id` is the smallest id that links lead to, and the row with that id is
-    `kept`. Exact copies always link, and are folded before the search. `slice_rows` bounds memory only.
+    `kept`. Exact copies always link, and are folded before the search. Pairs are screened by sign sketches before
+    their cosine is taken, which loses under one link in a million. `slice_rows` bounds memory only.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Vectors of
     different lengths never link. A repeated row counts as a copy. A row with a null id links too, but names no
@@ -52,7 +55,8 @@ def embedding_groups(
 
     folded = rows.where(F.col("digest").isNotNull()).groupBy("digest", "scope", "vector")
     folded = folded.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).repartition(parallelism(spark))
-    nodes = stage(folded.withColumns({"node": F.monotonically_increasing_id(), "filters": _passed(spark, filters)}))
+    summaries = {"filters": _passed(spark, filters), "sketch": _sketch(filters.seed)}
+    nodes = stage(folded.withColumns({"node": F.monotonically_increasing_id(), **summaries}))
     found = stage(_search(nodes, min_cosine, slice_rows))
 
     linked = lookup_table(found.groupBy("node").agg(F.sum("linked").alias("linked")))
@@ -87,21 +91,46 @@ def _codes_by_length(*family: int) -> Callable[[int], ProductCode]:
     return lru_cache(maxsize=4)(partial(ProductCode, CapFilters(*family)))
 
 
+def _sketch(seed: int) -> Column:
+    """The sign sketch of `vector`."""
+
+    def on_batch(vectors: pa.Array) -> pa.Array:
+        sketches = np.empty((len(vectors), SKETCH_BYTES), np.uint8)
+        for places, matrix in matrices(vectors):
+            sketches[places] = sign_sketches(unit_rows(matrix), seed)
+        return cut_bytes(sketches.ravel(), np.arange(len(vectors) + 1) * SKETCH_BYTES).cast(pa.binary())
+
+    return arrow_function(on_batch, "binary")("vector")
+
+
 def _search(nodes: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame:
     """Rows of a `node`, an `other` node of its component, and a share of the rows that are `linked` to it.
 
-    Only numbers are joined on the filters. Vectors follow to those filters in which they are not alone.
+    Only numbers are joined on the filters. Sketches follow to the filters in which they are not alone, and vectors
+    only to those in which their sketch finds a partner. So meeting by chance seldom moves a vector.
     """
     passes = nodes.select("node", "scope", F.size("vector").alias("length"), F.posexplode("filters"))
     members = passes.select("node", "pos", F.xxhash64("scope", "length", "col").alias("bucket"))
-    dealt = lookup_table(deal_to_tiles(members, slice_rows)).join(nodes, "node")
-    dealt = dealt.withColumn("earlier", F.slice("filters", 1, F.col("pos")))
+    sketched = deal_to_tiles(members, slice_rows).join(lookup_table(nodes.select("node", "sketch")), "node")
+    screen = partial(_screen_tiles, max_bits=tolerated_bits(min_cosine))
+    promising = map_batches(gather_tiles(sketched, "node", "pos", "upper", "sketch"), screen, _SEATS)
+    dealt = lookup_table(promising).join(nodes, "node").withColumn("earlier", F.slice("filters", 1, F.col("pos")))
     tiles = gather_tiles(dealt, "node", "upper", "copies", "vector", "earlier", apart=["scope"])
     verify = partial(_verify_tiles, min_cosine=min_cosine)
     tiles = tiles.select((F.col("low") == F.col("high")).alias("is_diagonal"), "members")
     return map_batches(tiles, verify, "node long, other long, linked long")
 
 
+def _screen_tiles(tiles: pa.RecordBatch, max_bits: int) -> pa.RecordBatch:
+    """One row for each member of a tile whose sketch is close to that of a member which it has to meet there."""
+    members, bounds = tiles["members"].flatten(), list_bounds(tiles["members"])
+    seats = {name: np.repeat(tiles[name].to_numpy(), np.diff(bounds)) for name in ("bucket", "low", "high")}
+    seats |= {name: members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "pos", "upper")}
+    sides = np.where(seats["low"] == seats["high"], np.arange(len(members)), seats["upper"])
+    sketches, _ = flat_bytes(members.field("sketch"))
+    return pa.record_batch(seats).filter(has_partner(sketches, sides, bounds, max_bits))
+
+
 def _verify_tiles(tiles: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
     members, is_diagonal = tiles["members"].flatten(), tiles["is_diagonal"].to_pylist()
     tile_of = np.repeat(np.arange(tiles.num_rows), np.diff(list_bounds(tiles["members"])))

@@ -9,6 +9,7 @@ from quoteloom.llm import queries
 from quoteloom.llm.embedding_dedup import embedding_groups
 from quoteloom.llm.neighbours import nearest_neighbours
 from quoteloom.llm.product_code import CapFilters, ProductCode
+from quoteloom.llm.sign_sketches import has_partner, sign_sketches, tolerated_bits
 from quoteloom.llm.stable_hashing import StableHashes
 from quoteloom.llm.vectors import unit_rows
 from tests.builders import rows_of, session_settings
@@ -48,6 +49,30 @@ def test_filters_join_close_pairs_and_few_others():
     assert share_met(0.0) < 0.01
 
 
+@pytest.mark.parametrize("length", [8, 64, 384])
+def test_sketches_pass_every_close_pair_and_few_that_merely_share_a_cap(length):
+    random = np.random.default_rng(5)
+    units = unit_rows(random.standard_normal((20_000, length)))
+
+    def share_passed(cosine):
+        differing = sign_sketches(units, 0) ^ sign_sketches(at_cosine(units, cosine, random), 0)
+        return np.mean(np.bitwise_count(differing).sum(axis=1) <= tolerated_bits(0.93))
+
+    assert share_passed(0.93) == 1
+    assert share_passed(0.3) < 0.001
+
+
+def test_partners_among_sketches_match_brute_force():
+    random = np.random.default_rng(6)
+    sketches, sides = sign_sketches(random.standard_normal((60, 3)), 0), random.integers(2, size=60)
+    bounds = np.array([0, 1, 3, 20, 60])
+    group = np.repeat(np.arange(4), np.diff(bounds))
+    close = np.bitwise_count(sketches[:, None] ^ sketches).sum(axis=2) <= 30
+    expected = (close & (group[:, None] == group) & (sides[:, None] != sides)).any(axis=1)
+    assert 0 < expected.sum() < 60
+    assert np.array_equal(has_partner(sketches, sides, bounds, 30), expected)
+
+
 def test_groups_match_brute_force_with_a_crowd_of_near_copies(spark):
     random = np.random.default_rng(2)
     seeds = unit_rows(random.standard_normal((12, 64)))
