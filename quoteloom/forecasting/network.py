@@ -253,8 +253,10 @@ def _batch_norm(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
     centred = x - per_sample(mean)
     variance = total(centred * centred) / count if training else moving_var
     if training:
-        # A plain mean over the first steps, because a short fit would never outgrow the starting values.
-        pace = max(1 - _NORM_MOMENTUM, 1 / training.number)
+        pace = 1 - _NORM_MOMENTUM
+        if layer.spec.get("moving_mean") is None:
+            # A fresh layer takes a plain mean at first, because a short fit would never outgrow its starting values.
+            pace = max(pace, 1 / training.number)
         moving_mean += pace * (mean - moving_mean)
         moving_var += pace * (variance - moving_var)
     spread = np.sqrt(variance + _NORM_EPSILON)

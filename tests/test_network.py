@@ -55,3 +55,17 @@ def test_built_in_presets_have_their_stated_size(spark):
     for row in presets:
         layers = Network(row["layers"], np.random.default_rng(0)).export()
         assert sum(len(layer.get(name, [])) for layer in layers for name in WEIGHT_FIELDS) == row["parameter_count"]
+
+
+def test_training_on_moves_saved_statistics_only_by_their_momentum():
+    rng = np.random.default_rng(0)
+    fresh = Network(TINY_LAYERS, rng)
+    saved = fresh.export()
+    loaded = Network([{**spec, **weights} for spec, weights in zip(TINY_LAYERS, saved, strict=True)])
+    x, y = rng.random((16, 20, 6)), rng.random(16)
+    for network in (fresh, loaded):
+        network.gradient(x, y, np.random.default_rng(1))
+    place = [spec["kind"] for spec in TINY_LAYERS].index("batch_norm")
+    for name in ("moving_mean", "moving_var"):
+        of_batch = fresh.export()[place][name]
+        assert loaded.export()[place][name] == pytest.approx(0.99 * saved[place][name] + 0.01 * of_batch)
