@@ -15,6 +15,7 @@ from quoteloom.forecasting.scoring import evaluate_models, score_history
 from quoteloom.forecasting.training import TrainingSettings
 from quoteloom.functions.times import MARKET_ZONE, DateRange
 from quoteloom.jobs import maintenance, preparation, publishing, refresh, reporting, simple_models
+from quoteloom.jobs.backtest import backtest_nightly_training
 from quoteloom.jobs.training import TrainingRun
 from quoteloom.operators.averages import LATENESS, WINDOW
 from quoteloom.operators.messages import decode_closes, without_future_quotes
@@ -283,6 +284,14 @@ def retrain(
     _preview(run.retrain(read_path(spark, models, schemas.SAVED_MODELS)), model_dir)
 
 
+def backtest(
+    spark: SparkSession, store: str, models: str, output: str, settings: TrainingSettings, presets: str | None = None
+) -> None:
+    """Replay nightly training of the saved networks, and compare each day's error with that of the unchanged ones."""
+    quotes, saved = read_quotes(spark, store), read_path(spark, models, schemas.SAVED_MODELS)
+    _preview(backtest_nightly_training(quotes, saved, _presets(spark, presets), output, settings), output)
+
+
 def evaluate(spark: SparkSession, store: str, models: str, output: str) -> None:
     """Measure the holdout errors of the saved networks."""
     errors = evaluate_models(read_quotes(spark, store), read_path(spark, models, schemas.SAVED_MODELS))
@@ -348,6 +357,7 @@ ALL = (
     forecast,
     tune,
     retrain,
+    backtest,
     evaluate,
     score,
     fit,
@@ -389,11 +399,14 @@ def _training_run(
     presets: str | None,
     settings: TrainingSettings,
 ) -> TrainingRun:
-    quotes = read_quotes(spark, store)
-    networks = read_path(spark, presets, schemas.MODEL_PRESETS) if presets else built_in_presets(spark)
+    quotes, networks = read_quotes(spark, store), _presets(spark, presets)
     return TrainingRun(quotes, _listed_symbols(quotes, symbols, watchlist), networks, model_dir, settings)
 
 
+def _presets(spark: SparkSession, path: str | None) -> DataFrame:
+    return read_path(spark, path, schemas.MODEL_PRESETS) if path else built_in_presets(spark)
+
+
 def _listed_symbols(quotes: DataFrame, symbols: Sequence[str] | None, watchlist: str | None) -> DataFrame:
     """The named symbols, else those that the watchlist marks, else all that were quoted."""
     spark = quotes.sparkSession

@@ -59,11 +59,20 @@ def train_piece(fit: Mapping, progress: Mapping | None, values: np.ndarray | Non
     """Go on with an epoch. `values` holds its next samples in order, each as its rows and its target row."""
     run = _Fit(fit, progress)
     if values is not None:
-        samples = _scale(fit, _as_rows(values)).reshape(-1, fit["sequence_length"] + 1, len(FEATURES))
-        run.train(samples, np.arange(len(samples)))
+        run.train_in_order(values)
     return run.progress()
 
 
+def train_days(fit: Mapping, progress: Mapping | None, parts: Sequence[Mapping]) -> dict:
+    """Like `train_piece` for parts of consecutive days. Also gives the weights with which each new day starts."""
+    run, mornings = _Fit(fit, progress), []
+    for part in parts:
+        if part["starts_day"]:
+            mornings.append({"day_no": part["day_no"], "layers": run.network.export()})
+        run.train_in_order(part["values"])
+    return {"progress": run.progress(), "mornings": mornings}
+
+
 def measure_chunk(fit: Mapping, progress: Mapping, chunk: Mapping) -> np.ndarray:
     """The sums of the squared and the absolute errors on the validation samples that start in `chunk`."""
     return _Fit(fit, progress).measure(*_samples(fit, chunk))
@@ -112,6 +121,10 @@ class _Fit:
             network.descend(gradient, self.fit["learning_rate"])
             self.training_sums = self.training_sums + _error_sums(errors)
 
+    def train_in_order(self, values: np.ndarray) -> None:
+        samples = _scale(self.fit, _as_rows(values)).reshape(-1, self.fit["sequence_length"] + 1, len(FEATURES))
+        self.train(samples, np.arange(len(samples)))
+
     def measure(self, sample_nos: np.ndarray, samples: np.ndarray) -> np.ndarray:
         """A network that will be saved is measured in double precision, so that reloading gives the same loss."""
         fit = self.fit

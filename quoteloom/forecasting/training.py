@@ -35,7 +35,7 @@ _FIT_DETAILS = [*FIT_KEYS, "first_sample", "train_count", "test_count", "data_mi
 _EPOCH_FIELDS = ("epoch_no", "loss", "val_loss", "mae", "val_mae")
 _HISTORY = "array<struct<epoch_no int, loss double, val_loss double, mae double, val_mae double>>"
 _OUTCOME = f"struct<history {_HISTORY}, best_epoch int, best_layers {SAVED_LAYERS}, final_layers {SAVED_LAYERS}>"
-_PROGRESS = """struct<state array<float>, steps_taken bigint, training_sums array<double>, history array<double>,
+PROGRESS = """struct<state array<float>, steps_taken bigint, training_sums array<double>, history array<double>,
     best_weights array<float>, is_finished boolean>"""
 
 # Fits get a task each until there are this many times more of them than the session has shuffle tasks.
@@ -154,8 +154,8 @@ def _instructions(settings: TrainingSettings) -> Column:
 
 def _fit_in_one_task(fits: DataFrame, features: DataFrame, fit_count: int) -> DataFrame:
     rows = features.join(fits, "symbol", "left_semi").groupBy("symbol")
-    work = fits.join(rows.agg(_end_to_end("feature_no", F.array(*FEATURES)).alias("values")), "symbol")
-    trained = _task_each(work, fit_count).withColumn("outcome", numpy_call(tasks.fit_whole, _OUTCOME, "fit", "values"))
+    work = fits.join(rows.agg(end_to_end("feature_no", F.array(*FEATURES)).alias("values")), "symbol")
+    trained = task_each(work, fit_count).withColumn("outcome", numpy_call(tasks.fit_whole, _OUTCOME, "fit", "values"))
     return trained.select(*_FIT_DETAILS, "outcome.*")
 
 
@@ -170,7 +170,7 @@ def _fit_in_pieces(
     chunk = F.struct(*(part.alias(name) for name, part in parts.items()))
     chunks = deal_out(stage(packed.select("symbol", "chunk_no", chunk.alias("chunk"))), "chunk_no", ["symbol"])
 
-    running, epochs = fits.withColumn("progress", F.lit(None).cast(_PROGRESS)), []
+    running, epochs = fits.withColumn("progress", F.lit(None).cast(PROGRESS)), []
     piece_size = settings.piece_samples // settings.batch_size * settings.batch_size
     while not running.isEmpty():
         epochs.append(f"{new_folder(spark, 'epoch')}/fits")
@@ -185,23 +185,17 @@ def _fit_in_pieces(
 
 def _train_epoch(running: DataFrame, chunks: DataFrame, epoch_no: int, piece_size: int, fit_count: int) -> DataFrame:
     """Advance each fit's `progress` over all its training samples, one piece after the other."""
-
-    def sample(turn: Column, place: Column) -> Column:
-        values = F.slice("chunk.values", place * len(FEATURES) + 1, (F.col("fit.sequence_length") + 1) * len(FEATURES))
-        return F.struct(turn.alias("turn"), values.alias("values"))
-
-    turns = numpy_call(tasks.turns_in_chunk, "array<bigint>", "fit", F.lit(epoch_no), "chunk")
-    placed = chunks.join(running.select("symbol", "fit_no", "fit"), "symbol").withColumn("turns", turns)
-    samples = placed.select("fit_no", F.inline(F.transform("turns", sample))).where(F.col("turn") >= 0)
+    placed = chunks.join(running.select("symbol", "fit_no", "fit"), "symbol")
+    samples = samples_in_turn(placed, F.lit(epoch_no), "fit_no")
     samples = samples.withColumn("piece_no", quotient("turn", piece_size)).repartition("piece_no", "fit_no")
-    pieces = samples.groupBy("piece_no", "fit_no").agg(_end_to_end("turn", F.col("values")).alias("values"))
+    pieces = samples.groupBy("piece_no", "fit_no").agg(end_to_end("turn", F.col("values")).alias("values"))
     pieces = stage(pieces, partition_by="piece_no")
 
     (last_piece,) = running.agg(quotient(F.max("fit.training_end") - 1, piece_size)).first()
-    progress = numpy_call(tasks.train_piece, _PROGRESS, "fit", "progress", "values")
+    progress = numpy_call(tasks.train_piece, PROGRESS, "fit", "progress", "values")
     for piece_no in range(last_piece + 1):
         piece = pieces.where(F.col("piece_no") == piece_no).drop("piece_no").hint("merge")
-        work = _task_each(running.join(piece, "fit_no", "left"), fit_count)
+        work = task_each(running.join(piece, "fit_no", "left"), fit_count)
         running = stage(work.withColumn("progress", progress).drop("values"))
     return running
 
@@ -212,16 +206,28 @@ def _validate_epoch(trained: DataFrame, chunks: DataFrame) -> DataFrame:
     is_needed = (first < F.col("fit.validation_end")) & (first + F.col("chunk.size") > F.col("fit.validation_start"))
     sums = numpy_call(tasks.measure_chunk, "array<double>", "fit", "progress", "chunk")
     measured = chunks.join(trained, "symbol").where(is_needed).select("fit_no", "chunk_no", sums.alias("sums"))
-    per_fit = measured.groupBy("fit_no").agg(_end_to_end("chunk_no", F.col("sums")).alias("sums"))
-    progress = numpy_call(tasks.end_epoch, _PROGRESS, "fit", "progress", "sums")
+    per_fit = measured.groupBy("fit_no").agg(end_to_end("chunk_no", F.col("sums")).alias("sums"))
+    progress = numpy_call(tasks.end_epoch, PROGRESS, "fit", "progress", "sums")
     return trained.join(per_fit, "fit_no").withColumn("progress", progress).drop("sums")
 
 
-def _end_to_end(order: str, numbers: Column) -> Column:
+def samples_in_turn(placed: DataFrame, epoch_no: Column, *keep: str) -> DataFrame:
+    """For rows of a `fit` and a `chunk`: each training sample's `turn` in that epoch and its `values`."""
+
+    def sample(turn: Column, place: Column) -> Column:
+        values = F.slice("chunk.values", place * len(FEATURES) + 1, (F.col("fit.sequence_length") + 1) * len(FEATURES))
+        return F.struct(turn.alias("turn"), values.alias("values"))
+
+    placed = placed.withColumn("turns", numpy_call(tasks.turns_in_chunk, "array<bigint>", "fit", epoch_no, "chunk"))
+    return placed.select(*keep, F.inline(F.transform("turns", sample))).where(F.col("turn") >= 0)
+
+
+def end_to_end(order: str, numbers: Column) -> Column:
     """An aggregate: the arrays `numbers` of a group, joined in `order`."""
     return F.flatten(F.sort_array(F.collect_list(F.struct(order, numbers.alias("numbers"))))["numbers"])
 
 
-def _task_each(work: DataFrame, fit_count: int) -> DataFrame:
+def task_each(work: DataFrame, fit_count: int) -> DataFrame:
+    """Deal rows out by `fit_no`, so that fits share a task only when there are very many."""
     task_count = max(min(fit_count, _MAX_TASK_WAVES * parallelism(work.sparkSession)), 1)
     return work.repartitionById(task_count, F.col("fit_no").cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.forecasting import presets, scoring
 from quoteloom.forecasting.training import TrainingSettings
-from quoteloom.jobs import simple_models
+from quoteloom.jobs import backtest, simple_models
 from quoteloom.jobs.training import TrainingRun
 from quoteloom.operators.quotes import distinct_symbols, retrain_symbols
 from quoteloom.sources.scratch import new_folder
@@ -75,6 +75,16 @@ def retrain_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training_run(spark, data_dir).retrain(read_table(spark, data_dir, "saved_models"))
 
 
+def backtest_nightly_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's error of every network in service, as saved and as if it had been trained every night before.
+
+    It shows whether nightly training pays, and leaves the models in service as they are.
+    """
+    quotes, saved = _quotes_and_models(spark, data_dir)
+    networks = read_table(spark, data_dir, "model_presets")
+    return backtest.backtest_nightly_training(quotes, saved, networks, new_folder(spark, "backtest"))
+
+
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved networks' one-step predictions over their symbols' stored history.
 
