@@ -50,16 +50,23 @@ def plan_mix(
     A document is expected `target / source_size` times. These expectations are laid end to end within the source
     and shifted by one offset drawn from `seed`, and a document gets a copy for each whole number that its stretch
     crosses. That is its expectation rounded up or down. Documents are lined up by size, so a source misses its
-    target by no more than its largest document, and then by a hash of their id, so reruns agree.
+    target by no more than its largest document, and then by a hash of their id, so reruns agree. Only these keys
+    are sorted. Sorting whole rows would gather the longest texts in one task.
 
     Null is a source like any other. A source without a positive weight gets no copies, and nor does a document
     whose size is null, zero or negative, which counts as 0. Repeated rows are sampled one by one; which gets
     which count is open only among rows of equal source, size and id. Columns named like the added ones are
     replaced, and no rows give no rows.
     """
+    if total_share < 0 or max_repeats < 0:
+        raise ValueError("total_share and max_repeats cannot be negative")
+    prepare_tasks(docs.sparkSession)
     rows = packed(docs, id=id_column, source=source_column, size=F.greatest(as_column(size).cast("long"), F.lit(0)))
-    sampled = _sample(rows, weights, total_share, max_repeats, seed)
-    return unpacked(sampled, size="size", source_size="source_size", target="target", copies="copies")
+    rows = stage(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    sampled = _sample(rows.drop("row"), weights, total_share, max_repeats, seed)
+    # Both sides have a row per document, so neither is one to broadcast.
+    planned = rows.select("row_no", "row").join(sampled.hint("merge"), "row_no", "left")
+    return unpacked(planned, size="size", source_size="source_size", target="target", copies="copies")
 
 
 def mix_sources(
@@ -77,9 +84,6 @@ def mix_sources(
 
 
 def _sample(rows: DataFrame, weights: DataFrame, total_share: float, max_repeats: float, seed: int) -> DataFrame:
-    if total_share < 0 or max_repeats < 0:
-        raise ValueError("total_share and max_repeats cannot be negative")
-    prepare_tasks(rows.sparkSession)
     rate = F.round(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)) * _ONE_COPY).cast("long")
     sources = _targets(rows, weights, total_share, max_repeats).withColumn("rate", rate)
     sources = with_prefix_sum(sources.withColumn("all", F.col("rate") * F.col("filled")), ["source"], "all", "base")
