@@ -14,18 +14,15 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 
 from quoteloom.llm.frames import text_bytes
 from quoteloom.llm.perfect_hash import find_displacements, slots_of
 from quoteloom.llm.piece_memo import PieceMemo
+from quoteloom.llm.pre_tokens import SPLIT_PATTERN, splitter
 from quoteloom.llm.tasks import bounds_of, cut_bytes, flat_bytes, list_bounds, per_worker, text_function
 from quoteloom.sources import files
 
-# Contractions, then runs of letters, digits or signs with one space before them, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """Read a rank file, in which each line has a token in base 64 and its rank."""
@@ -44,8 +41,8 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
-        if regex.compile(pattern).groups:
-            raise ValueError("the split pattern may not have capturing groups")
+        # An unusable pattern fails here, and not in every task.
+        splitter(pattern)
         self._codec = per_worker(spark, Codec, dict(ranks), find_displacements(list(ranks)), pattern)
 
     def encode(self, text: Column | str) -> Column:
@@ -73,7 +70,7 @@ class Codec:
     """What a worker does with one batch. It resolves each distinct pre-token of the batch once."""
 
     def __init__(self, ranks: dict[bytes, int], displacements: np.ndarray, pattern: str):
-        self._split, self._displacements = regex.compile(pattern).findall, displacements
+        self._split, self._displacements = splitter(pattern), displacements
         tokens, ids = pa.array(list(ranks), pa.large_binary()), pa.array(ranks.values(), pa.int32())
         by_slot = np.argsort(slots_of(list(ranks), displacements))
         self._slot_tokens = tokens.take(by_slot)
@@ -83,10 +80,10 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each UTF-8 text."""
-        split = [pa.array(self._split(text.as_py().decode()), pa.large_binary()) for text in texts]
-        pieces = pa.chunked_array(split, pa.large_binary()).combine_chunks().dictionary_encode()
+        pieces, first_pieces = self._split(texts)
+        pieces = pieces.dictionary_encode()
         ids = self._resolve(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(list_bounds(ids)[bounds_of([len(text) for text in split])], ids.flatten())
+        return pa.ListArray.from_arrays(list_bounds(ids)[first_pieces], ids.flatten())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids, or null where there is no such text."""

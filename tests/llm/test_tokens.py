@@ -2,11 +2,13 @@
 
 import hashlib
 import zlib
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quoteloom.llm import queries
-from quoteloom.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Codec, merge_bytes, read_ranks
+from quoteloom.llm.byte_bpe import ByteBpe, Codec, merge_bytes, read_ranks
 from quoteloom.llm.perfect_hash import find_displacements, slots_of
 from quoteloom.llm.piece_memo import PieceMemo
+from quoteloom.llm.pre_tokens import SPLIT_PATTERN, splitter
 from quoteloom.llm.tables import tokenizer_file
 from quoteloom.llm.text_encoders import WordEncoder
 from quoteloom.llm.token_files import read_token_files, write_token_files
@@ -85,6 +88,33 @@ def test_any_text_gets_the_librarys_ids_and_comes_back(codec, library, texts):
     assert trips == [{"ids": library.encode_ordinary(text), "decoded": text.encode()} for text in texts]
 
 
+def test_all_short_texts_are_split_as_the_pattern_says():
+    texts = ["".join(text) for size in range(6) for text in product("'slreé1! \n\u2003", repeat=size)]
+    pieces, bounds = splitter(SPLIT_PATTERN)(pa.array(texts, pa.binary()))
+    pieces = pieces.cast(pa.large_string()).to_pylist()
+    assert [pieces[start:end] for start, end in pairwise(bounds)] == [*map(regex.compile(SPLIT_PATTERN).findall, texts)]
+
+
+def test_every_code_point_has_the_librarys_class():
+    """Here a letter, a digit and a sign merge with any byte after them, so the ids show where a text was cut."""
+    tokens = [before + bytes([byte]) for before in (b"", b"a", b"1", b"!") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    own = Codec(ranks, find_displacements(tokens), SPLIT_PATTERN)
+    library = tiktoken.Encoding("cuts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    text = "".join(f"a{character}\n1{character}\n!{character}\n" for character in [*assigned, "\ue000", "\U0010ffff"])
+    assert np.array_equal(own.encode(pa.array([text.encode()])).flatten(), library.encode_ordinary(text))
+
+
+def test_a_pattern_of_ones_own(spark, ranks):
+    pattern, texts = r"\p{N}{1,3}|\P{N}+", ["In 1234567 it's late", ""]
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoded = documents(spark, enumerate(texts)).withColumn("ids", ByteBpe(spark, ranks, pattern).encode("text"))
+    assert values_of(encoded, "ids", "doc_id") == [library.encode_ordinary(text) for text in texts]
+    with pytest.raises(ValueError, match="capturing groups"):
+        ByteBpe(spark, ranks, "(a)")
+
+
 def test_encoding_and_decoding_odd_rows(spark, ranks, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 100_000)]
     bpe, docs = ByteBpe(spark, ranks), with_clashing_columns(documents(spark, enumerate(texts)))
