@@ -9,7 +9,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
-from itertools import groupby
+from hashlib import blake2b
+from itertools import chain, groupby
+from struct import pack
 
 Match = tuple[int, int]
 
@@ -40,28 +42,62 @@ def patience_diff(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> list[
     return sorted(matches)
 
 
-def nominate_partners(lines: Sequence[Mapping], line_count: int, min_chars: int) -> list[dict]:
+def line_windows(lines: Sequence[Mapping], line_count: int, min_chars: int) -> list[dict]:
+    """The distinct windows of consecutive `lines`: their `key`, `size`, `length` in lines and all their `starts`.
+
+    The shortest windows of `min_chars` characters from each line on, and up to each line, cover every block of that
+    size. Smaller ones are listed because they may be the whole of another document. Single lines are left out, as
+    their first holders are known. A window is `substantial` if this document loses it to any earlier holder.
+    """
+    starts, windows = defaultdict(set), {}
+    for run in _runs(lines):
+        backwards = (part[::-1] for part in _shortest_parts(run[::-1], min_chars))
+        for part in chain(_shortest_parts(run, min_chars), backwards, _smaller_parts(run, min_chars)):
+            if len(part) > 1:
+                digest = blake2b(pack(f"<{len(part)}q", *(line["key"] for line in part)), digest_size=8).digest()
+                starts[digest].add(part[0]["place"])
+                if digest not in windows:
+                    windows[digest] = {
+                        "key": int.from_bytes(digest, signed=True),
+                        "size": sum(line["size"] for line in part),
+                        "length": len(part),
+                        "substantial": _is_substantial(part, line_count, min_chars),
+                    }
+    return [{**window, "starts": sorted(starts[digest])} for digest, window in windows.items()]
+
+
+def nominate_partners(
+    lines: Sequence[Mapping], line_count: int, windows: Sequence[Mapping] | None, min_chars: int
+) -> list[dict]:
     """Each of `lines`, once for every earlier document, its `partner`, against which it is worth aligning.
 
     `lines` are those that an earlier document has too, in order, with their `uses` in the corpus and their `first`
     holder. The rarest line of a run of them says best where the run came from. A run may have several origins, so
     the rarest line of each part that is just long enough to delete has a say as well.
+
+    Lines that first appeared apart do not lead to the document that has them together. So each of the copied
+    `windows` names its first holder too, and the line at its `start` notes how many lines are `known` to be there.
     """
-    asked = {}
-    for _, numbered in groupby(enumerate(lines), lambda item: item[1]["place"] - item[0]):
-        run = [line for _, line in numbered]
+    asked, known = {}, defaultdict(int)
+    by_place = {line["place"]: line for line in lines}
+    for window in windows or ():
+        partner, start, length = window["partner"], window["start"], window["length"]
+        asked.update({(partner, place): by_place[place] for place in range(start, start + length)})
+        known[partner, start] = max(known[partner, start], length)
+    for run in _runs(lines):
         if not _is_substantial(run, line_count, min_chars):
             continue
         for part in [run, *_shortest_parts(run, min_chars), *_shortest_parts(run[::-1], min_chars)]:
             partner = min(part, key=lambda line: (line["uses"], -line["first"]))["first"]
             asked.update({(partner, line["place"]): line for line in part})
-    return [{**line, "partner": partner} for (partner, _), line in asked.items()]
+    return [{**line, "partner": partner, "known": known[partner, place]} for (partner, place), line in asked.items()]
 
 
 def common_blocks(lines: Sequence[Mapping], line_count: int, min_chars: int) -> dict:
     """The `blocks` that a document should lose, and as `lost` a flag for each line up to the last of them.
 
-    `lines` come ordered by `partner` and place, each with `theirs`, its places in that partner.
+    `lines` come ordered by `partner` and place, each with `theirs`, its places in that partner. Where the partner
+    repeats lines, a diff may pair them so that it splits a `known` window, which therefore is a block by itself.
     """
     blocks = []
     for partner, group in groupby(lines, lambda line: line["partner"]):
@@ -72,6 +108,10 @@ def common_blocks(lines: Sequence[Mapping], line_count: int, min_chars: int) ->
             if _is_substantial(block, line_count, min_chars):
                 first_line, last_line = block[0]["line_no"], block[-1]["line_no"]
                 blocks.append({"first_line": first_line, "last_line": last_line, "seen_in": partner})
+        for place, line in by_place.items():
+            if line["known"]:
+                last_line = by_place[place + line["known"] - 1]["line_no"]
+                blocks.append({"first_line": line["line_no"], "last_line": last_line, "seen_in": partner})
     needed, lost = [], []
     for block in sorted(blocks, key=lambda block: (block["first_line"], -block["last_line"], block["seen_in"])):
         if block["last_line"] >= len(lost):
@@ -106,6 +146,11 @@ def _outline(keys: Mapping[int, int]) -> tuple[list[int | None], list[Hashable]]
     return places, items
 
 
+def _runs(lines: Sequence[Mapping]) -> Iterator[list[Mapping]]:
+    for _, numbered in groupby(enumerate(lines), lambda item: item[1]["place"] - item[0]):
+        yield [line for _, line in numbered]
+
+
 def _is_substantial(block: Sequence[Mapping], line_count: int, min_chars: int) -> bool:
     return len(block) == line_count or sum(line["size"] for line in block) >= min_chars
 
@@ -122,6 +167,17 @@ def _shortest_parts(run: Sequence[Mapping], min_chars: int) -> Iterator[Sequence
         chars -= line["size"]
 
 
+def _smaller_parts(run: Sequence[Mapping], min_chars: int) -> Iterator[Sequence[Mapping]]:
+    """All stretches of fewer than `min_chars` characters."""
+    for start in range(len(run)):
+        chars = 0
+        for last in range(start, len(run)):
+            chars += run[last]["size"]
+            if chars >= min_chars:
+                break
+            yield run[start : last + 1]
+
+
 def _places(items: Sequence[Hashable], stretch: range) -> dict[Hashable, list[int]]:
     places = defaultdict(list)
     for place in stretch:

@@ -1,8 +1,9 @@
 """Deleting blocks of lines that an earlier document already has, by aligning pairs of documents.
 
-Rare lines point a document to the first document that holds them. So a line that a third of the corpus shares
-makes one pair per holder, and none has to be set aside as too frequent. A pair is aligned by patience diff, for
-which only the hashes of its common lines travel. Texts are shuffled once at most, to meet what they lose.
+Rare lines, and windows of consecutive lines, point a document to the first document that holds them. So a line that
+a third of the corpus shares makes one pair per holder, and none has to be set aside as too frequent. A pair is
+aligned by patience diff, for which only the hashes of its common lines travel. Texts are shuffled once at most, to
+meet what they lose.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from quoteloom.functions.arrow import arrow_function
-from quoteloom.llm.alignment import common_blocks, nominate_partners
+from quoteloom.llm.alignment import common_blocks, line_windows, nominate_partners
 from quoteloom.llm.frames import packed, unpacked
 from quoteloom.llm.tasks import prepare_tasks
 from quoteloom.sources.scratch import lookup_table, stage
@@ -25,7 +26,8 @@ MIN_BLOCK_CHARS = 30
 
 _MARGIN = " \t\r\f\v"
 _DOCUMENT = ["id", "digest", "line_count"]
-_NOMINATIONS = "array<struct<partner long, place int, line_no int, size int, key long>>"
+_WINDOWS = "array<struct<key long, size int, length int, substantial boolean, starts array<int>>>"
+_NOMINATIONS = "array<struct<partner long, place int, line_no int, size int, key long, known int>>"
 _LOSSES = "blocks array<struct<first_line int, last_line int, seen_in long>>, lost array<boolean>"
 
 
@@ -94,26 +96,37 @@ def _losses(lines: DataFrame, min_chars: int) -> DataFrame:
     shared = stage(lines.join(lookup_table(holders.where("first < last").drop("last")), ["key", "size"]))
 
     repeats = _per_document(shared.where("first < id"), "place", "line_no", "size", "key", "uses", "first")
-    asked = repeats.select(*_DOCUMENT, F.inline(_on_lines(nominate_partners, _NOMINATIONS, min_chars)))
+    repeats = repeats.join(_copied_windows(shared, min_chars), _DOCUMENT, "left")
+    asked = repeats.select(*_DOCUMENT, F.inline(_on_lines(nominate_partners, _NOMINATIONS, min_chars, "windows")))
     places = shared.groupBy(F.col("id").alias("partner"), "key", "size").agg(F.collect_set("place").alias("theirs"))
     common = asked.join(lookup_table(places), ["partner", "key", "size"])
 
-    pairs = _per_document(common, "partner", "place", "line_no", "size", "key", "theirs")
+    pairs = _per_document(common, "partner", "place", "line_no", "size", "key", "known", "theirs")
     losses = pairs.select("id", "digest", _on_lines(common_blocks, _LOSSES, min_chars).alias("losses"))
     return losses.select("id", "digest", "losses.*").where(F.size("lost") > 0)
 
 
+def _copied_windows(shared: DataFrame, min_chars: int) -> DataFrame:
+    """Per document, the `windows` that it must lose, each with its first holder as `partner`."""
+    held = _per_document(shared, "place", "size", "key").where(F.exists("lines", lambda line: line["size"] < min_chars))
+    windows = stage(held.select(*_DOCUMENT, F.inline(_on_lines(line_windows, _WINDOWS, min_chars))))
+    holders = windows.groupBy("key", "size").agg(F.min("id").alias("partner"), F.max("id").alias("last"))
+    copies = windows.join(lookup_table(holders.where("partner < last").drop("last")), ["key", "size"])
+    lost = copies.where("partner < id and substantial").withColumn("start", F.explode("starts"))
+    return lost.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("partner", "start", "length")).alias("windows"))
+
+
 def _per_document(lines: DataFrame, *fields: str) -> DataFrame:
     """Each document's `lines` in the order of `fields`. As a set, they do not grow when a row is repeated."""
     return lines.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("lines"))
 
 
-def _on_lines(function: Callable[[list[dict], int, int], object], result_type: str, min_chars: int) -> Column:
+def _on_lines(function: Callable[..., object], result_type: str, min_chars: int, *more: str) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def on_batch(lines: pa.Array, counts: pa.Array) -> pa.Array:
-        results = (function(own.as_py(), count.as_py(), min_chars) for own, count in zip(lines, counts))
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        results = (function(*(value.as_py() for value in row), min_chars) for row in zip(*columns))
         return pa.array(results, arrow_type)
 
     # Marked so that Spark does not copy the call into the filters above it.
-    return arrow_function(on_batch, result_type).asNondeterministic()("lines", "line_count")
+    return arrow_function(on_batch, result_type).asNondeterministic()("lines", "line_count", *more)

@@ -1,5 +1,7 @@
 """Aligned blocks of lines go from the later document, and nothing else does."""
 
+from random import Random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -65,6 +67,39 @@ def test_blocks_worked_out_by_hand(spark):
     assert [tuple(block.values()) for block in mixed["removed_blocks"]] == [(1, 15, 7), (16, 16, 3)]
 
 
+def test_a_copied_block_goes_although_its_lines_first_appeared_apart(spark):
+    menu = VERSE[:8]
+    originals = [text(f"note {number}", line) for number, line in enumerate([*menu, A, "up", "down"])]
+    originals.append(text(*menu))
+    copies = {
+        text(*menu): "",
+        text("before", *menu[1:7], "after"): text("before", "after"),
+        text("up", A, "down"): text("up", "down"),
+        text("own", "up", A, "down"): "own",
+        text(*menu[2:4]): "",
+        text("mine", *menu[5:7]): text("mine", *menu[5:7]),
+    }
+    with session_settings(spark, SPREAD_OUT):
+        found = rows_of(dedup_lines(documents(spark, enumerate([*originals, *copies]))), "doc_id")
+    assert [row["text"] for row in found] == [*originals, *copies.values()]
+    assert found[len(originals)]["removed_blocks"] == [{"first_line": 0, "last_line": 7, "seen_in": 11}]
+
+
+def test_documents_of_few_distinct_lines_lose_what_a_search_of_all_blocks_finds(spark):
+    random = Random(0)
+    choices = [letter * size for letter, size in zip("abcdefg", (1, 1, 2, 2, 3, 3, 6))]
+    corpus = [random.choices(choices, k=random.randint(1, 14)) for _ in range(150)]
+    found = rows_of(dedup_lines(documents(spark, enumerate(text(*lines) for lines in corpus)), 6), "doc_id")
+    seen = set()
+    for lines, result in zip(corpus, found, strict=True):
+        spans = [range(start, stop) for stop in range(len(lines) + 1) for start in range(stop)]
+        blocks = {span: tuple(lines[no] for no in span) for span in spans}
+        large = [span for span in spans if len("".join(blocks[span])) >= 6 or len(span) == len(lines)]
+        lost = {no for span in large if blocks[span] in seen for no in span}
+        assert result["text"] == text(*(line for no, line in enumerate(lines) if no not in lost))
+        seen.update(blocks.values())
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     rows = [(number, text(f"note {number}", A, B)) for number in range(500)] + [(500, text(A, B)), (501, None)]
     kept = drop_repeated_lines(documents(spark, rows))
