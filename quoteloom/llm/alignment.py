@@ -46,14 +46,14 @@ def line_windows(lines: Sequence[Mapping], line_count: int, min_chars: int) -> l
     """The distinct windows of consecutive `lines`: their `key`, `size`, `length` in lines and all their `starts`.
 
     The shortest windows of `min_chars` characters from each line on, and up to each line, cover every block of that
-    size. Smaller ones are listed because they may be the whole of another document. Single lines are left out, as
-    their first holders are known. A window is `substantial` if this document loses it to any earlier holder.
+    size. Smaller ones are listed because they may be frequent, or the whole of another document. A line that is long
+    enough by itself needs no window. A window is `substantial` if this document loses it to any earlier holder.
     """
     starts, windows = defaultdict(set), {}
     for run in _runs(lines):
         backwards = (part[::-1] for part in _shortest_parts(run[::-1], min_chars))
         for part in chain(_shortest_parts(run, min_chars), backwards, _smaller_parts(run, min_chars)):
-            if len(part) > 1:
+            if len(part) > 1 or part[0]["size"] < min_chars:
                 digest = blake2b(pack(f"<{len(part)}q", *(line["key"] for line in part)), digest_size=8).digest()
                 starts[digest].add(part[0]["place"])
                 if digest not in windows:

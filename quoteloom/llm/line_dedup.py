@@ -8,6 +8,7 @@ meet what they lose.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -37,8 +38,9 @@ def dedup_lines(
     """Every row of `docs`, without the blocks of lines that align with a document of smaller whole-number id.
 
     Lines end at line feeds and compare without the white space around them. Blank lines neither match nor break a
-    block, and go only from inside one. A block goes if it has `min_block_chars` characters or is the whole document,
-    so short lines that agree by chance stay. The first holder of a line always keeps it, however often.
+    block, and go only from inside one. A block goes if it has `min_block_chars` characters or is the whole document.
+    A shorter one goes if more documents hold it than chance explains in a corpus of this size, so a licence line goes
+    and a "Yes." stays. The first holder of a line always keeps it, however often.
 
     Adds `removed_lines`, and `removed_blocks` with the `first_line` and `last_line` of each, counted from 0, and the
     document that it was `seen_in`. Columns of these names are replaced; all others pass through.
@@ -96,7 +98,8 @@ def _losses(lines: DataFrame, min_chars: int) -> DataFrame:
     shared = stage(lines.join(lookup_table(holders.where("first < last").drop("last")), ["key", "size"]))
 
     repeats = _per_document(shared.where("first < id"), "place", "line_no", "size", "key", "uses", "first")
-    repeats = repeats.join(_copied_windows(shared, min_chars), _DOCUMENT, "left")
+    corpus_lines = lines.where("id is not null").count()
+    repeats = repeats.join(_copied_windows(shared, corpus_lines, min_chars), _DOCUMENT, "left")
     asked = repeats.select(*_DOCUMENT, F.inline(_on_lines(nominate_partners, _NOMINATIONS, min_chars, "windows")))
     places = shared.groupBy(F.col("id").alias("partner"), "key", "size").agg(F.collect_set("place").alias("theirs"))
     common = asked.join(lookup_table(places), ["partner", "key", "size"])
@@ -106,16 +109,30 @@ def _losses(lines: DataFrame, min_chars: int) -> DataFrame:
     return losses.select("id", "digest", "losses.*").where(F.size("lost") > 0)
 
 
-def _copied_windows(shared: DataFrame, min_chars: int) -> DataFrame:
+def _copied_windows(shared: DataFrame, corpus_lines: int, min_chars: int) -> DataFrame:
     """Per document, the `windows` that it must lose, each with its first holder as `partner`."""
     held = _per_document(shared, "place", "size", "key").where(F.exists("lines", lambda line: line["size"] < min_chars))
     windows = stage(held.select(*_DOCUMENT, F.inline(_on_lines(line_windows, _WINDOWS, min_chars))))
-    holders = windows.groupBy("key", "size").agg(F.min("id").alias("partner"), F.max("id").alias("last"))
-    copies = windows.join(lookup_table(holders.where("partner < last").drop("last")), ["key", "size"])
-    lost = copies.where("partner < id and substantial").withColumn("start", F.explode("starts"))
+    holders = windows.groupBy("key", "size").agg(F.min("id").alias("partner"), F.count_distinct("id").alias("uses"))
+    frequent = _is_beyond_chance(F.col("uses") - 1, F.col("size"), corpus_lines, min_chars)
+    copies = windows.join(lookup_table(holders.where("uses > 1").withColumn("frequent", frequent)), ["key", "size"])
+    lost = copies.where("partner < id and (substantial or frequent)").withColumn("start", F.explode("starts"))
     return lost.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("partner", "start", "length")).alias("windows"))
 
 
+def _is_beyond_chance(repeats: Column, size: Column, corpus_lines: int, min_chars: int) -> Column:
+    """Whether `repeats` of a block of `size` characters are less likely by chance than one match of `min_chars`.
+
+    Text carries about one bit a character, so a block is expected to begin at one line in `2 ** size`. Its
+    surprise is the Chernoff bound on the Poisson tail. A fixed count would not do: every stock reply and closing
+    brace reaches it once the corpus is large enough.
+    """
+    log_expected = math.log(max(corpus_lines, 1)) - size * math.log(2)
+    expected = F.exp(log_expected)
+    surprise = repeats * (F.log(repeats) - log_expected) - repeats + expected
+    return (repeats > expected) & (surprise >= min_chars * math.log(2))
+
+
 def _per_document(lines: DataFrame, *fields: str) -> DataFrame:
     """Each document's `lines` in the order of `fields`. As a set, they do not grow when a row is repeated."""
     return lines.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("lines"))

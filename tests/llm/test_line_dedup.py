@@ -100,6 +100,18 @@ def test_documents_of_few_distinct_lines_lose_what_a_search_of_all_blocks_finds(
         seen.update(blocks.values())
 
 
+def test_a_short_block_goes_if_too_many_documents_hold_it_for_chance(spark):
+    notice, twice, chorus = "All rights reserved.", "Two documents say this.", "One document sings this."
+    rows = [(n, text(notice, f"note {n}", "Yes.", f"end {n}", "Home", "Help", "Login")) for n in range(40)]
+    expected = [rows[0], *((n, text(f"note {n}", "Yes.", f"end {n}")) for n in range(1, 40))]
+    rare = [(40, text(*(f"filler {n}" for n in range(1_000)))), (41, text(twice, "own", *[chorus] * 20))]
+    rare += [(42, text(chorus, "mine", twice))] * 20
+    with session_settings(spark, SPREAD_OUT):
+        found = rows_of(dedup_lines(documents(spark, rows + rare)), "doc_id")
+    assert [(row["doc_id"], row["text"]) for row in found] == expected + rare
+    assert [tuple(block.values()) for block in found[1]["removed_blocks"]] == [(0, 0, 0), (4, 6, 0)]
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     rows = [(number, text(f"note {number}", A, B)) for number in range(500)] + [(500, text(A, B)), (501, None)]
     kept = drop_repeated_lines(documents(spark, rows))
