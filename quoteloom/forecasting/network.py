@@ -5,13 +5,14 @@ MLlib has no recurrent model, so the four layer kinds that presets use are writt
 (Srivastava et al. 2014) and a linear output. They are trained with Adam (Kingma and Ba 2015).
 
 Between layers, values have the shape (steps, width, samples). Each layer function returns its output and
-a function that maps the output's gradient to the input's, storing that of the weights on the way.
+a function that maps the output's gradient to the input's, storing that of the weights on the way. Both
+hold only until the layer gets its next batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -24,22 +25,11 @@ _ADAM_BETA_1, _ADAM_BETA_2, _ADAM_EPSILON = 0.9, 0.999, 1e-7
 
 _PREDICTION_BATCH = 48
 
-# As arrays, because a Python number would be converted again at every one of many small steps.
-_ZERO, _HALF = np.array(0, np.float32), np.array(0.5, np.float32)
+# An epoch has full batches and a last one, both in training and in validation.
+_KEPT_BATCH_SHAPES = 4
 
-
-def _sigmoid_of_double(z: np.ndarray) -> np.ndarray:
-    """Turn `z` into the sigmoid of twice its values, by way of tanh, which cannot overflow."""
-    return np.add(np.multiply(np.tanh(z, z), _HALF, z), _HALF, z)
-
-
-# Each activation, which writes to its second argument, and its slope as a function of its output.
-_ACTIVATIONS = {
-    "tanh": (np.tanh, lambda a: 1 - a * a),
-    "sigmoid": (lambda z, out: _sigmoid_of_double(np.multiply(z, _HALF, out)), lambda a: a * (1 - a)),
-    "relu": (lambda z, out: np.maximum(z, _ZERO, out=out), np.sign),
-    "linear": (np.positive, np.ones_like),
-}
+# Each activation's slope as a function of its output.
+_SLOPES = {"tanh": lambda a: 1 - a * a, "sigmoid": lambda a: a * (1 - a), "relu": np.sign, "linear": np.ones_like}
 
 
 class _Layer(NamedTuple):
@@ -49,6 +39,8 @@ class _Layer(NamedTuple):
     parts: dict[str, slice]
     weights: np.ndarray
     gradient: np.ndarray
+    is_first: bool
+    unrolled: dict[tuple, _UnrolledLstm]
 
 
 class _TrainingStep(NamedTuple):
@@ -85,7 +77,7 @@ class Network:
                 "activation": spec["activation"],
                 **{name: weights[rows].astype(np.float64).ravel() for name, rows in parts.items()},
             }
-            for spec, parts, weights, _ in self._layers
+            for spec, parts, weights, *_ in self._layers
         ]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -112,10 +104,13 @@ class Network:
         """Take one Adam step."""
         weights, mean, mean_square = self.state
         self.steps_taken += 1
-        mean += (1 - _ADAM_BETA_1) * (gradient - mean)
-        mean_square += (1 - _ADAM_BETA_2) * (gradient * gradient - mean_square)
+        change, square = gradient - mean, gradient * gradient
+        mean += np.multiply(change, 1 - _ADAM_BETA_1, change)
+        square -= mean_square
+        mean_square += np.multiply(square, 1 - _ADAM_BETA_2, square)
         correction = (1 - _ADAM_BETA_2**self.steps_taken) ** 0.5 / (1 - _ADAM_BETA_1**self.steps_taken)
-        weights -= learning_rate * correction * mean / (np.sqrt(mean_square) + _ADAM_EPSILON)
+        spread = np.add(np.sqrt(mean_square, square), _ADAM_EPSILON, square)
+        weights -= np.divide(np.multiply(mean, learning_rate * correction, change), spread, change)
 
     def _forward(self, x: np.ndarray, training: _TrainingStep | None):
         values, backward_steps = x.transpose(1, 2, 0).astype(self.state.dtype), []
@@ -124,10 +119,10 @@ class Network:
             backward_steps.append(backward)
             if layer is self._last_lstm:
                 values = values[-1:]
-        return values[0, 0], backward_steps
+        return values[0, 0].copy(), backward_steps
 
     def _penalised_kernels(self):
-        for spec, parts, weights, gradient in self._layers:
+        for spec, parts, weights, gradient, *_ in self._layers:
             if spec.get("l2"):
                 yield spec["l2"], weights[parts["kernel"]], gradient[parts["kernel"]]
 
@@ -158,12 +153,12 @@ def _lay_out(
 ) -> Iterator[_Layer]:
     """Give each layer its stretch of the two vectors, shaped like its initial arrays stacked."""
     start = 0
-    for spec, arrays in zip(specs, initial, strict=True):
+    for place, (spec, arrays) in enumerate(zip(specs, initial, strict=True)):
         edges = list(accumulate(map(len, arrays.values()), initial=0))
         parts = {name: slice(*rows) for name, rows in zip(arrays, pairwise(edges), strict=True)}
         own = slice(start, start + sum(array.size for array in arrays.values()))
         shape = (max(edges[-1], 1), -1)
-        yield _Layer(spec, parts, values[own].reshape(shape), gradient[own].reshape(shape))
+        yield _Layer(spec, parts, values[own].reshape(shape), gradient[own].reshape(shape), place == 0, {})
         start = own.stop
 
 
@@ -185,57 +180,122 @@ def _dense(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
 
 
 def _lstm(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):
-    activate, slope = _ACTIVATIONS[layer.spec["activation"]]
-    (steps, width, samples), units = x.shape, int(layer.spec["units"])
-    # A step sees its input, a 1 for the bias and the previous output, so its gates take a single product.
-    seen = np.empty((steps + 1, len(layer.weights), samples), x.dtype)
-    hidden = seen[:, width + 1 :]
-    gates = np.empty((steps, 4 * units, samples), x.dtype)
-    admit, forget, proposed, emit = _gate_blocks(gates)
-    cell = np.empty((steps + 1, units, samples), x.dtype)
-    candidate, shown = np.empty((2, steps, units, samples), x.dtype)
-    seen[:-1, :width], seen[:, width], hidden[0], cell[0] = x, 1, 0, 0
-    # The three sigmoid gates are computed at half scale.
-    matrix = np.ascontiguousarray((layer.weights * np.repeat(np.float32([0.5, 0.5, 1, 0.5]), units)).T)
-    for t, z in enumerate(gates):
-        matrix.dot(seen[t], z)
-        proposal = activate(proposed[t], candidate[t])
-        _sigmoid_of_double(z)
-        memory = np.add(forget[t] * cell[t], admit[t] * proposal, cell[t + 1])
-        np.multiply(emit[t], activate(memory, shown[t]), hidden[t + 1])
+    key = (x.shape, training is not None)
+    if key not in layer.unrolled:
+        if len(layer.unrolled) == _KEPT_BATCH_SHAPES:
+            layer.unrolled.clear()
+        layer.unrolled[key] = _UnrolledLstm(layer, *key)
+    unrolled = layer.unrolled[key]
+    return unrolled.forward(x), unrolled.backward
 
-    def backward(flow):
-        hidden_by_cell = emit * slope(shown)
-        # How the cell moves with the first three gates' inputs, and the output with the fourth's.
-        gate_flow = 1 - gates
-        gate_flow *= gates
-        by_admit, by_forget, by_proposed, by_emit = _gate_blocks(gate_flow)
-        by_admit *= candidate
-        by_forget *= cell[:-1]
-        np.multiply(admit, slope(candidate), by_proposed)
-        by_emit *= shown
-
-        into_cell = gate_flow.reshape(steps, 4, units, samples)[:, :3]
-        recurrent = layer.weights[width + 1 :]
-        hidden_flow, cell_flow = np.zeros((2, units, samples), x.dtype)
-        for t in range(-1, -steps - 1, -1):
-            if -t <= len(flow):
-                hidden_flow += flow[t]
-            cell_flow += hidden_flow * hidden_by_cell[t]
-            cell_gates, output_gate = into_cell[t], by_emit[t]
-            cell_gates *= cell_flow
-            output_gate *= hidden_flow
-            recurrent.dot(gate_flow[t], hidden_flow)
-            cell_flow *= forget[t]
-        _outer_sum(seen[:-1], gate_flow, layer.gradient)
-        return layer.weights[:width] @ gate_flow
-
-    return hidden[1:], backward
-
-
-def _gate_blocks(gates: np.ndarray) -> np.ndarray:
-    steps, _, samples = gates.shape
-    return gates.reshape(steps, 4, -1, samples).swapaxes(0, 1)
+
+class _UnrolledLstm:
+    """An LSTM layer's working arrays for batches of one shape, and every step's views of them.
+
+    A step is so small that allocating, slicing or broadcasting costs more than its arithmetic. So all that is done
+    once, here, and the loops only combine contiguous arrays in place.
+    """
+
+    def __init__(self, layer: _Layer, shape: tuple[int, int, int], is_training: bool):
+        (steps, width, samples), units, dtype = shape, int(layer.spec["units"]), layer.weights.dtype
+        self.weights, self.gradient, self.is_first = layer.weights, layer.gradient, layer.is_first
+        self.activation, self.width, self.units = layer.spec["activation"], width, units
+        self.slope = _SLOPES[self.activation]
+        # As arrays, because a Python number would be converted again at every step.
+        self.zero, self.half = np.zeros((units, samples), dtype), np.array(0.5, dtype)
+        self.matrix = np.empty(layer.weights.T.shape, dtype)
+        self.shares = np.empty((2, units, samples), dtype)
+
+        # A step sees its input, a 1 for the bias and the previous output, so its gates take a single product.
+        self.seen = np.zeros((steps + 1, len(layer.weights), samples), dtype)
+        self.seen[:, width] = 1
+        self.hidden = self.seen[1:, width + 1 :]
+        # Per step: the emit, admit and forget gates, the candidate, and the cell before it. Only training looks back.
+        self.blocks = np.zeros((steps + 1 if is_training else 1, 5, units, samples), dtype)
+        self.shown = np.empty((steps if is_training else 1, units, samples), dtype)
+        self.steps_forward = [self._forward_views(step) for step in range(steps)]
+        if is_training:
+            self.by_block = np.empty((5, steps, units, samples), dtype)
+            self.factors = np.empty_like(self.by_block)
+            self.gate_flow = np.empty((steps, 4 * units, samples), dtype)
+            per_gate = self.gate_flow.reshape(steps, 4, units, samples).swapaxes(0, 1)
+            self.steps_back = list(zip(*self.factors, self.by_block[2], self.gate_flow, *per_gate))[::-1]
+            # The weights' gradient needs a column per step and sample. A step's samples are copied as one item.
+            sources, item = (self.seen[:-1], self.gate_flow), f"V{samples * dtype.itemsize}"
+            self.columns = [np.empty((source.shape[1], steps * samples), dtype) for source in sources]
+            self.copies = [(to.view(item), source.view(item)[:, :, 0].T) for to, source in zip(self.columns, sources)]
+
+    def _forward_views(self, step: int) -> tuple[np.ndarray, ...]:
+        own, following = (self.blocks[place % len(self.blocks)] for place in (step, step + 1))
+        gates = own[:4].reshape(4 * self.units, -1)
+        squashed = own[: 4 if self.activation in ("tanh", "sigmoid") else 3]
+        sigmoids = own[: 4 if self.activation == "sigmoid" else 3]
+        outputs = following[4], self.shown[step % len(self.shown)], self.hidden[step]
+        return self.seen[step], gates, squashed, sigmoids, own[0], own[3], own[1:3], own[3:], *outputs
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        add, multiply, tanh, maximum, product = np.add, np.multiply, np.tanh, np.maximum, self.matrix.dot
+        activation, units, zero, half, shares = self.activation, self.units, self.zero, self.half, self.shares
+        admitted, kept = shares
+        self.seen[:-1, : self.width], self.blocks[0, 4] = x, 0
+        # A sigmoid is taken as tanh at half scale, which cannot overflow.
+        self.matrix[:units], self.matrix[units:] = self.weights.T[-units:], self.weights.T[:-units]
+        self.matrix[: (4 if activation == "sigmoid" else 3) * units] *= half
+        for views in self.steps_forward:
+            seen, gates, squashed, sigmoids, emit, candidate, openings, sources, cell, shown, hidden = views
+            product(seen, gates)
+            tanh(squashed, squashed)
+            add(multiply(sigmoids, half, sigmoids), half, sigmoids)
+            if activation == "relu":
+                maximum(candidate, zero, out=candidate)
+            multiply(openings, sources, shares)
+            add(kept, admitted, cell)
+            if activation == "tanh":
+                tanh(cell, shown)
+            elif activation == "relu":
+                maximum(cell, zero, out=shown)
+            elif activation == "sigmoid":
+                add(multiply(tanh(multiply(cell, half, shown), shown), half, shown), half, shown)
+            else:
+                shown[:] = cell
+            multiply(emit, shown, hidden)
+        return self.hidden
+
+    def backward(self, flow: np.ndarray) -> np.ndarray | None:
+        """Nothing lies before the first layer, so that one computes no gradient for its input."""
+        self._find_factors()
+        add, multiply, product = np.add, np.multiply, self.weights[self.width + 1 :].dot
+        hidden_flow, cell_flow, through_output = np.zeros((3, *self.zero.shape), self.zero.dtype)
+        later_gates = None
+        for views, arriving in zip_longest(self.steps_back, flow[::-1]):
+            by_emit, by_admit, by_forget, by_proposed, by_cell, kept, gates, admit, forget, proposed, emit = views
+            if later_gates is not None:
+                product(later_gates, hidden_flow)
+            if arriving is not None:
+                add(hidden_flow, arriving, hidden_flow)
+            add(cell_flow, multiply(hidden_flow, by_cell, through_output), cell_flow)
+            multiply(by_admit, cell_flow, admit)
+            multiply(by_forget, cell_flow, forget)
+            multiply(by_proposed, cell_flow, proposed)
+            multiply(by_emit, hidden_flow, emit)
+            multiply(cell_flow, kept, cell_flow)
+            later_gates = gates
+        for to, source in self.copies:
+            to[:] = source
+        np.dot(self.columns[0], self.columns[1].T, self.gradient)
+        return None if self.is_first else self.weights[: self.width] @ self.gate_flow
+
+    def _find_factors(self) -> None:
+        """How each step's output moves with its emit gate's input and its cell, and the cell with the other inputs."""
+        self.by_block[:] = self.blocks[:-1].swapaxes(0, 1)
+        emit, admit, _, candidate, _ = self.by_block
+        by_emit, _, _, by_proposed, by_cell = self.factors
+        gates, by_gates = self.by_block[:3], self.factors[:3]
+        np.multiply(np.subtract(1, gates, by_gates), gates, by_gates)
+        by_emit *= self.shown
+        by_gates[1:] *= self.by_block[3:]
+        np.multiply(admit, self.slope(candidate), by_proposed)
+        np.multiply(emit, self.slope(self.shown), by_cell)
 
 
 def _batch_norm(layer: _Layer, x: np.ndarray, training: _TrainingStep | None):

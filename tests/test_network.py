@@ -1,5 +1,7 @@
 """The arithmetic inside training tasks."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -69,3 +71,29 @@ def test_training_on_moves_saved_statistics_only_by_their_momentum():
     for name in ("moving_mean", "moving_var"):
         of_batch = fresh.export()[place][name]
         assert loaded.export()[place][name] == pytest.approx(0.99 * saved[place][name] + 0.01 * of_batch)
+
+
+def test_later_training_steps_allocate_less_than_one_set_of_gates():
+    rng, units = np.random.default_rng(0), 32
+    network = Network([{**TINY_LAYERS[0], "units": units}, TINY_LAYERS[-1]], rng)
+    x, y = rng.random((16, 20, 6)), rng.random(16)
+    network.gradient(x, y, rng)
+    tracemalloc.start()
+    try:
+        network.descend(network.gradient(x, y, rng)[1], 0.01)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * 20 * 4 * units * x.itemsize
+
+
+@pytest.mark.parametrize("activation", ["tanh", "sigmoid", "relu", "linear"])
+def test_a_batch_leaves_nothing_behind_for_the_next(activation):
+    rng = np.random.default_rng(0)
+    layers = [{**TINY_LAYERS[0], "units": units, "activation": activation} for units in (5, 1)]
+    used = Network(layers, np.random.default_rng(1))
+    for samples, steps in [(16, 20), (16, 20), (1, 20), (16, 1), (100, 3), (16, 20)]:
+        x, y = rng.random((samples, steps, 6)), rng.random(samples)
+        fresh = Network(layers, np.random.default_rng(1))
+        np.testing.assert_array_equal(used.gradient(x, y, rng)[1], fresh.gradient(x, y, rng)[1])
+        np.testing.assert_allclose(used.predict(x), fresh.gradient(x, y, rng)[0] + y, atol=1e-12)
