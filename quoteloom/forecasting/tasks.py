@@ -178,14 +178,20 @@ def _turns(fit: Mapping, epoch_no: int, sample_nos: np.ndarray) -> np.ndarray:
     count = int(fit["training_end"])
     half = (count.bit_length() + 1) // 2
     keys = _random_source(fit, 2, epoch_no).integers(1 << 64, size=_SHUFFLE_PASSES, dtype=np.uint64)
-    pending = (sample_nos >= 0) & (sample_nos < count)
-    turns = np.where(pending, sample_nos, -1)
-    while pending.any():
-        left, right = np.divmod(turns[pending].astype(np.uint64), 1 << half)
+
+    def permuted(numbers: np.ndarray) -> np.ndarray:
+        left, right = np.divmod(numbers.astype(np.uint64), 1 << half)
         for key in keys:
             mixed = (right ^ key) * _SCRAMBLE
             left, right = right, left ^ ((mixed ^ (mixed >> 32)) * _SCRAMBLE >> (64 - half))
-        turns[pending] = (left << half) | right
+        return (left << half) | right
+
+    # A task that holds all samples meets most of the numbers, so it permutes them once and looks them up.
+    move = permuted(np.arange(4**half)).take if count <= len(sample_nos) else permuted
+    pending = (sample_nos >= 0) & (sample_nos < count)
+    turns = np.where(pending, sample_nos, -1)
+    while pending.any():
+        turns[pending] = move(turns[pending])
         pending = turns >= count
     return turns
 

@@ -11,6 +11,7 @@ on the seed, the fit and the epoch. A symbol's length decides only how those ste
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.forecasting import tasks
+from quoteloom.forecasting.presets import network_size
 from quoteloom.forecasting.scoring import CHUNK_ROWS, predict_closes
 from quoteloom.functions.arrow import numpy_call
 from quoteloom.functions.numbers import quotient
@@ -38,8 +40,10 @@ _OUTCOME = f"struct<history {_HISTORY}, best_epoch int, best_layers {SAVED_LAYER
 PROGRESS = """struct<state array<float>, steps_taken bigint, training_sums array<double>, history array<double>,
     best_weights array<float>, is_finished boolean>"""
 
-# Fits get a task each until there are this many times more of them than the session has shuffle tasks.
-_MAX_TASK_WAVES = 64
+# Starting a Python task costs about as much as a short fit, so fits share tasks. A few tasks per core even out the
+# load, and the limit per task bounds both its memory and what a lost executor costs.
+_TASKS_PER_CORE = 8
+_MAX_FITS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -93,9 +97,11 @@ def run_fits(fits: DataFrame, features: DataFrame, settings: TrainingSettings) -
     The result is staged, so that using it never trains again.
     """
     is_whole = sample_count(F.col("sequence_length")) <= settings.piece_samples
-    fits = stage(fits.select(*_FIT_DETAILS, is_whole.alias("is_whole"), _instructions(settings).alias("fit")))
+    _, weight_count = network_size()
+    effort = (weight_count * F.col("sequence_length") * F.col("train_count").cast("double")).alias("effort")
+    fits = stage(fits.select(*_FIT_DETAILS, is_whole.alias("is_whole"), effort, _instructions(settings).alias("fit")))
     # The longest fits come first, so that none of them is left running alone at the end.
-    fits = number_rows(fits, [F.desc("is_whole"), F.desc("train_count"), *FIT_KEYS], "fit_no")
+    fits = number_rows(fits, [F.desc("is_whole"), F.desc("effort"), *FIT_KEYS], "fit_no")
     count, whole_count, longest = fits.agg(F.count("*"), F.count_if("is_whole"), F.max("sequence_length")).first()
     outcomes = _fit_in_one_task(fits.where("is_whole"), features, whole_count)
     if whole_count < count:
@@ -228,6 +234,8 @@ def end_to_end(order: str, numbers: Column) -> Column:
 
 
 def task_each(work: DataFrame, fit_count: int) -> DataFrame:
-    """Deal rows out by `fit_no`, so that fits share a task only when there are very many."""
-    task_count = max(min(fit_count, _MAX_TASK_WAVES * parallelism(work.sparkSession)), 1)
+    """Deal rows out by `fit_no`. Fits get a task each until there are enough tasks to keep every core busy."""
+    spark = work.sparkSession
+    enough = max(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, parallelism(spark))
+    task_count = max(min(fit_count, enough), math.ceil(fit_count / _MAX_FITS_PER_TASK), 1)
     return work.repartitionById(task_count, F.col("fit_no").cast("int"))

@@ -4,10 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quoteloom.forecasting import tasks
 from quoteloom.forecasting.scoring import evaluate_models, forecast_ahead, score_history
-from quoteloom.forecasting.training import TrainingSettings
+from quoteloom.forecasting.training import TrainingSettings, task_each
 from quoteloom.jobs.training import TrainingRun
 from quoteloom.plans import features, models
 from quoteloom.sources.tables import read_path
@@ -157,6 +158,13 @@ def test_each_epoch_takes_every_training_sample_once_in_a_new_order(count):
         assert np.abs(np.corrcoef([first[:count], second[:count], range(count)]) - np.eye(3)).max() < 0.1
 
 
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_few_fits_get_a_task_each_and_many_share_tasks_of_bounded_size(spark, is_crowded):
+    count = 320 * max(spark.sparkContext.defaultParallelism, 8) if is_crowded else 8
+    dealt = task_each(spark.range(count).toDF("fit_no"), count)
+    assert set(values_of(dealt.groupBy(F.spark_partition_id()).count(), "count")) == {32 if is_crowded else 1}
+
+
 def test_sequence_length_and_fold_count_are_settings_that_saved_models_follow(spark, work, monkeypatch):
     monkeypatch.setattr("quoteloom.forecasting.scoring.CHUNK_ROWS", 25)
     run = training_run(spark, work, ["WAVE"], sequence_length=12, fold_count=2, max_epochs=1)
