@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +41,20 @@ def smoothed_indicators(quotes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
 
 
 def _trends(chunks: pa.Array) -> pa.Array:
-    """The trend fields for every close of every list of closes."""
+    """The trend fields for every close of every list of closes.
+
+    pandas needs many times the size of its input, so it gets whole lists of about `CHUNK_ROWS` closes at a time.
+    """
+    offsets = chunks.offsets.to_numpy()
+    offsets = offsets - offsets[0]
+    fields = np.empty((len(_TREND_FIELDS), offsets[-1]))
+    _, firsts = np.unique(offsets[:-1] // CHUNK_ROWS, return_index=True)
+    for first, end in pairwise([*firsts, len(chunks)]):
+        fields[:, offsets[first] : offsets[end]] = _trend_fields(chunks[first:end])
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields), _TREND_FIELDS))
+
+
+def _trend_fields(chunks: pa.Array) -> list[np.ndarray]:
     chunk_of_row = chunks.value_parent_indices().to_numpy()
 
     def average(values, length: int):
@@ -46,6 +62,4 @@ def _trends(chunks: pa.Array) -> pa.Array:
 
     closes = chunks.flatten().to_numpy()
     fast, slow = average(closes, FAST), average(closes, SLOW)
-    trends = pa.StructArray.from_arrays([fast, slow, fast - slow, average(fast - slow, SIGNAL)], _TREND_FIELDS)
-    offsets = chunks.offsets.to_numpy()
-    return pa.ListArray.from_arrays(offsets - offsets[0], trends)
+    return [fast, slow, fast - slow, average(fast - slow, SIGNAL)]

@@ -19,6 +19,8 @@ LIBRARY_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON may repeat a key, in which case its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A row may hold a long text or a chunk of a series, and Python needs many times a batch's size to work on it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _STARTUP_SETTINGS = {

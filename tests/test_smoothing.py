@@ -1,15 +1,19 @@
 """Exponential averages equal the plain recurrence over a symbol's whole history."""
 
 import math
+import tracemalloc
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from quoteloom.operators.smoothing import RUN_IN_ROWS, smoothed_indicators
+from quoteloom.functions.arrow import arrow_function
+from quoteloom.operators.smoothing import CHUNK_ROWS, RUN_IN_ROWS, _trends, smoothed_indicators
 from quoteloom.plans import market
 from quoteloom.sources.tables import read_table
 from tests.brute_force import grouped, priced_closes
-from tests.builders import rows_of, series, store
+from tests.builders import rows_of, series, store, values_of
 
 
 def exponential_average(values, length):
@@ -38,3 +42,25 @@ def test_chunks_lose_nothing_even_of_an_enormous_spike(spark):
     closes[chunk_rows - 1] = 1e300
     smoothed = smoothed_indicators(store(spark, series("LONG", closes)), chunk_rows)
     assert_follows_recurrence(rows_of(smoothed, "seq"), closes)
+
+
+def test_a_task_hands_its_chunks_to_python_a_few_at_a_time(spark):
+    chunks = spark.range(20, numPartitions=1).select(F.array_repeat(F.col("id") + 1.0, CHUNK_ROWS).alias("closes"))
+    batch_size = arrow_function(lambda closes: pa.array([len(closes)] * len(closes)), "long")
+    assert max(values_of(chunks.select(batch_size("closes").alias("size")), "size")) <= 6
+
+
+def test_a_large_batch_needs_little_more_memory_than_its_result():
+    rng = np.random.default_rng(0)
+    lists = [rng.uniform(1, 200, length) for length in [1, CHUNK_ROWS + RUN_IN_ROWS, 300, 2] * 15]
+    chunks = pa.array(lists)[1:]
+    tracemalloc.start()
+    try:
+        trends = _trends(chunks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * trends.nbytes
+    assert trends.value_lengths().to_pylist() == [len(closes) for closes in lists[1:]]
+    for place in (-1, -2, -3, -4):
+        np.testing.assert_allclose(trends[place].values.field("ema_26"), exponential_average(lists[place], 26), 1e-12)
