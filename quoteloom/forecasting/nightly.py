@@ -66,12 +66,16 @@ def morning_weights(networks: DataFrame, chunks: DataFrame, settings: TrainingSe
     fit = F.struct("layers", "start_layers", "learning_rate", *_SCALER, _seed(settings), *fixed)
     running = networks.select("fit_no", fit.alias("fit"), F.lit(None).cast(PROGRESS).alias("progress"))
 
+    def dealt(rows: DataFrame) -> DataFrame:
+        """With `fit_no` in the type of a task's number, the join keeps the deal, so a piece is shuffled only once."""
+        return task_each(rows.withColumn("fit_no", F.col("fit_no").cast("int")), fit_count)
+
     trained = numpy_call(tasks.train_days, _TRAINED, "fit", "progress", "parts").alias("trained")
     folder, last_piece = new_folder(spark, "nights"), pieces.agg(F.max("piece_no")).first()[0] or 0
     results = [f"{folder}/{piece_no}" for piece_no in range(last_piece + 1)]
     for piece_no, result in enumerate(results):
-        work = running.join(pieces.where(F.col("piece_no") == piece_no).hint("merge"), "fit_no")
-        done = task_each(work, fit_count).select("fit_no", "fit", trained).select("fit_no", "fit", "trained.*")
+        work = dealt(running).join(dealt(pieces.where(F.col("piece_no") == piece_no)).hint("merge"), "fit_no")
+        done = work.select("fit_no", "fit", trained).select("fit_no", "fit", "trained.*")
         done.write.parquet(result)
         running = spark.read.schema(done.schema).parquet(result).drop("mornings")
 
@@ -89,6 +93,8 @@ def predict_days(networks: DataFrame, chunks: DataFrame, weights: DataFrame) ->
         return F.slice(closes, 1, F.col("chunk.size").cast("int"))
 
     paired = chunks.join(weights, _DAY).join(networks.select("fit_no", "start_layers"), "fit_no")
+    # The joins may gather a whole day or symbol in one task. Moving a chunk's weights costs far less than using them.
+    paired = deal_out(paired, "chunk_no", _DAY)
     scored = paired.withColumns({"frozen": prices("start_layers"), "updated": prices("layers")})
     samples = scored.select("*", F.posexplode(F.arrays_zip("frozen", "updated")))
     feature_no = F.col("chunk.start") + F.col("pos") + F.col("sequence_length")

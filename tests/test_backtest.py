@@ -5,13 +5,18 @@ from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from quoteloom.forecasting import nightly
 from quoteloom.forecasting.training import TrainingSettings
 from quoteloom.jobs.backtest import backtest_nightly_training
+from quoteloom.operators.chunks import deal_out
 from quoteloom.plans import models
+from quoteloom.session import parallelism
+from quoteloom.sources.scratch import stage
 from quoteloom.sources.tables import read_path, read_table
 from tests.brute_force import feature_rows, grouped, predict_price
-from tests.builders import TINY_LAYERS, at, quote, random_model, rows_of, store, table, wave
+from tests.builders import TINY_LAYERS, at, quote, random_model, rows_of, session_settings, store, table, wave
 
 DAY_LENGTHS = [12, 60, 1, 75, 40]
 MINUTES = [day * 1440 + minute for day, length in enumerate(DAY_LENGTHS) for minute in range(length)]
@@ -58,6 +63,22 @@ def test_neither_later_days_nor_the_size_of_the_pieces_change_a_day(spark, finis
     assert [day["updated_rmse"] for day in shorter] == pytest.approx([day["updated_rmse"] for day in finished[1][:-1]])
 
 
+def test_one_busy_day_is_predicted_by_all_tasks_when_its_weights_are_not_broadcast(spark):
+    saved = table(spark, "saved_models", MODELS[:1]).withColumns({"fit_no": F.lit(0), "day_no": F.lit(1)})
+    saved = stage(saved.withColumn("sequence_length", F.lit(20)))
+    chunks = saved.drop("layers").selectExpr(
+        "*", "explode(sequence(0, 15)) AS chunk_no", "DATE '2025-01-02' AS trade_date", "16 AS sample_count"
+    )
+    chunk = "named_struct('start', chunk_no, 'size', 1, 'values', array_repeat(1D, 21 * 6)) AS chunk"
+    chunks = chunks.selectExpr("*", "0 AS trained_count", chunk)
+    networks = saved.withColumnRenamed("layers", "start_layers")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        dealt = deal_out(chunks, "chunk_no", ["fit_no", "day_no"])
+        predicted = nightly.predict_days(networks, dealt, saved.select("fit_no", "day_no", "layers"))
+        tasks = [row["task"] for row in rows_of(predicted.withColumn("task", F.spark_partition_id()))]
+    assert (len(tasks), len(set(tasks))) == (16, min(16, parallelism(spark)))
+
+
 def test_no_samples_give_no_days(spark, work):
     assert backtest(spark, work, []) == []
 
